@@ -1,0 +1,144 @@
+"""Finding similar texts without comparing all pairs."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from instalake.operators.joins import lookup_join
+from instalake.operators.screening import with_columns_once
+from instalake.operators.sequences import top_per_group
+from instalake.operators.skew import RowSample, task_count
+from instalake.workspace import materialize
+
+GAP = ("digits", "before", "after")
+
+# Texts with more distinct trigrams than this are signed by single trigrams, since they would have too many pairs.
+LONG_TEXT_TRIGRAMS = 100
+_SLACK = 1e-9
+
+
+def gap_signatures(texts: DataFrame, text_id: str, text: str) -> DataFrame:
+    """Rows of `text_id` and `GAP`. Two texts share a gap just if one edit that involves no ASCII digit joins them.
+
+    A gap is a place between two characters, or a non-digit character left out, and is named by hashes of what lies
+    before and after it. Both are running XORs over (character, distance from that end), so the work is linear in
+    the length of the text.
+    """
+    measured = with_columns_once(
+        texts.select(text_id, text).repartition(task_count(texts.sparkSession), text_id),
+        digits=F.xxhash64(F.regexp_replace(text, "[^0-9]+", "")),
+        length=F.char_length(text),
+    )
+    characters_and_end = F.array_append(F.split(text, ""), F.lit(None).cast("string"))
+    places = measured.select(text_id, "digits", "length", F.posexplode(characters_and_end).alias("place", "character"))
+    character = F.col("character")
+
+    def mark(distance: Column) -> Column:
+        return F.when(character.isNotNull(), F.xxhash64(character, distance)).otherwise(0)
+
+    from_start, from_end = mark(F.col("place")), mark(F.col("length") - F.col("place"))
+    in_text = Window.partitionBy(text_id).orderBy("place")
+    so_far, whole = (in_text.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    around = places.withColumns(
+        {
+            "before": F.bit_xor(from_start).over(so_far).bitwiseXOR(from_start),
+            "rest": F.bit_xor(from_end).over(whole).bitwiseXOR(F.bit_xor(from_end).over(so_far)),
+        }
+    )
+    with_character, without_character = F.col("rest").bitwiseXOR(from_end), F.when(~character.between("0", "9"), F.col("rest"))
+    gaps = around.select(text_id, "digits", "before", F.explode(F.array(with_character, without_character)).alias("after"))
+    return gaps.where(F.isnotnull("after"))
+
+
+def with_trigrams(texts: DataFrame, text: str) -> DataFrame:
+    """Add `grams`: the sorted set of the text's runs of three code points, each packed exactly into one integer.
+
+    Texts that are too short to have any are left out.
+    """
+    long_enough = texts.where(F.char_length(text) >= 3)
+    coded = with_columns_once(long_enough, _codes=F.transform(F.split(text, ""), lambda char: F.ascii(char).cast("bigint")))
+
+    def trigram(start: Column) -> Column:
+        return sum(F.shiftleft(F.get("_codes", start + offset), 21 * offset) for offset in range(3))
+
+    grams = F.transform(F.sequence(F.lit(0), F.size("_codes") - 3), trigram)
+    return with_columns_once(coded, grams=F.sort_array(F.array_distinct(grams))).drop("_codes")
+
+
+def best_matches(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """Each query's most similar target by the Jaccard index of their `grams`, if that reaches `threshold`.
+
+    Takes materialized (`query_id`, `grams`) and (`target_id`, `grams`); returns the two ids and `similarity`.
+    The threshold must be above one half. The search is exact:
+
+    * With trigrams ordered from rare to common, two sets this similar share their first two common trigrams within
+      the leading part of each (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). They meet on that pair.
+    * Targets that agree on everything after such a pair overlap equally with a query that they first meet there, so
+      the smallest stands for them all. A large family of near copies therefore costs no more than one member.
+    """
+    if not 0.5 < threshold <= 1:
+        raise ValueError("the threshold must be above 0.5 and at most 1")
+    distinct_targets = materialize(targets.groupBy("grams").agg(F.min("target_id").alias("target_id")))
+    looked_up = materialize(lookup_join(queries, distinct_targets, ["grams"]))
+    identical = looked_up.where(F.isnotnull("target_id")).select("query_id", "target_id", F.lit(1.0).alias("similarity"))
+    others = looked_up.where(F.isnull("target_id")).drop("target_id")
+
+    frequencies = materialize(distinct_targets.select(F.explode("grams").alias("gram")).groupBy("gram").count())
+    size = F.size("grams")
+    probes = _signatures(
+        _rarest_first(others, "query_id", frequencies), threshold, size <= LONG_TEXT_TRIGRAMS, size > LONG_TEXT_TRIGRAMS
+    )
+    postings = _signatures(
+        _rarest_first(distinct_targets, "target_id", frequencies),
+        threshold,
+        size * threshold <= LONG_TEXT_TRIGRAMS + _SLACK,
+        size >= threshold * LONG_TEXT_TRIGRAMS,
+    )
+    representatives = top_per_group(postings, ["signature", "tail"], [F.asc("size"), F.asc("target_id")], 1).select(
+        "signature", "target_id", F.col("size").alias("target_size"), F.col("reach").alias("target_reach")
+    )
+    needed = threshold / (1 + threshold) * (F.col("size") + F.col("target_size")) - _SLACK
+    met = lookup_join(probes, representatives, ["signature"], "inner").where(F.least("reach", "target_reach") >= needed)
+    candidates = materialize(met.select("query_id", "target_id").distinct())
+
+    sample = RowSample(candidates)
+    pairs = lookup_join(candidates, others, ["query_id"], "inner", sample)
+    pairs = lookup_join(pairs, distinct_targets.withColumnRenamed("grams", "target_grams"), ["target_id"], "inner", sample)
+    shared = F.col("shared")
+    scored = with_columns_once(pairs, shared=F.size(F.array_intersect("grams", "target_grams"))).select(
+        "query_id", "target_id", (shared / (size + F.size("target_grams") - shared)).alias("similarity")
+    )
+    best = top_per_group(scored.where(F.col("similarity") >= threshold), ["query_id"], [F.desc("similarity"), F.asc("target_id")], 1)
+    return identical.unionByName(best.drop("place"))
+
+
+def _rarest_first(sets: DataFrame, set_id: str, frequencies: DataFrame) -> DataFrame:
+    """Reorder `grams` by their frequency among the targets, and count the `unknown` ones that lead."""
+    counted = lookup_join(sets.select(set_id, F.explode("grams").alias("gram")), frequencies, ["gram"])
+    ordered = counted.repartition(task_count(sets.sparkSession), set_id).groupBy(set_id).agg(
+        F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+        F.count_if(F.isnull("count")).cast("int").alias("unknown"),
+    )
+    return materialize(ordered)
+
+
+def _signatures(sets: DataFrame, threshold: float, by_pairs: Column, by_singles: Column) -> DataFrame:
+    """One row per way in which a set could first meet a match.
+
+    `reach` is the greatest overlap that such a match can have, and `tail` a hash of the trigrams still to come.
+    """
+    size, first, last = F.size("grams"), F.col("first"), F.col("last")
+
+    def places(low: Column, high: Column) -> Column:
+        return F.explode(F.when(low <= high, F.sequence(low, high)))
+
+    may_miss = size - F.ceil(threshold * size - _SLACK).cast("int")
+    ends = sets.withColumn("last", places(F.col("unknown"), F.least(may_miss + by_pairs.cast("int"), size - 1)))
+    ends = with_columns_once(ends, tail=F.xxhash64(F.slice("grams", last + 1, size)))
+    starts = ends.withColumn("first", places(F.when(by_pairs, F.col("unknown")).otherwise(last), last - (~by_singles).cast("int")))
+    return starts.withColumns(
+        {
+            "signature": F.xxhash64(F.get("grams", first), F.get("grams", last)),
+            "size": size,
+            "reach": size - last + (first < last).cast("int"),
+        }
+    ).drop("grams", "unknown", "first", "last")
