@@ -17,8 +17,10 @@ def run_summary_publishing(blacklist: DataFrame, path: str) -> None:
 
 def prescreen(applications: DataFrame, summary_path: str) -> DataFrame:
     """Add `maybe_listed` from the published summary alone. Only those applications need an exact lookup."""
-    summary = VersionedTable(applications.sparkSession, summary_path, FILTER_SCHEMA).read()
-    return with_membership(applications, "ctn", summary, "maybe_listed")
+    summary = VersionedTable(applications.sparkSession, summary_path, FILTER_SCHEMA)
+    if not summary.exists():
+        raise FileNotFoundError(f"no blacklist summary has been published at {summary_path}")
+    return with_membership(applications, "ctn", summary.read(), "maybe_listed")
 
 
 def blacklist_prescreen(spark: SparkSession, data_dir: str) -> DataFrame:

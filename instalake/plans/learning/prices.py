@@ -21,12 +21,12 @@ def train_price_model(offers: DataFrame) -> PipelineModel | None:
 
     Each configuration is represented by its median, which mistyped amounts cannot move.
     """
-    # At three decimals there are few enough distinct logarithms for the built-in percentile, however hot the cell.
+    # Prices within 0.1% of each other count as one, which bounds what the percentile holds however hot the cell.
     sightings = (
         priced_offers(offers)
         .where(is_finite(F.ln("price")))
-        .groupBy(brand_of(F.col("title")).alias("brand"), "ram", "memory", F.round(F.ln("price"), 3).alias("log_price"))
-        .agg(F.count("*").alias("offers"))
+        .groupBy(brand_of(F.col("title")).alias("brand"), "ram", "memory", F.round(F.ln("price"), 3))
+        .agg(F.min(F.ln("price")).alias("log_price"), F.count("*").alias("offers"))
     )
     cells = materialize(
         sightings.groupBy(_traits().alias("traits")).agg(

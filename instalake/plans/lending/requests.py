@@ -38,6 +38,7 @@ class DecisionOutputs:
 
 def append_to_log(answers: DataFrame, log: AppendTable, load_id: str | None = None) -> DataFrame:
     """Log the answers under serial ids that continue from the log's highest, and return those rows."""
+    log.create()
     highest = log.highest("id")
     rows = log_rows(answers, 1 if highest is None else highest + 1)
     log.append(rows, load_id)

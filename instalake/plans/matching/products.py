@@ -15,8 +15,8 @@ from instalake.functions.prices import is_finite, usable_price
 from instalake.functions.specs import megabytes
 from instalake.functions.text import normal_form
 from instalake.operators.joins import lookup_join
+from instalake.operators.screening import with_columns_once
 from instalake.operators.similarity import GAP, gap_signatures
-from instalake.operators.skew import RowSample
 from instalake.plans.matching.titles import catalog_titles
 from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
@@ -71,25 +71,31 @@ def correct_spelling(mentions: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def learn_cosmetic_words(titles: DataFrame, evidence: Evidence) -> DataFrame:
-    """The words that come and go within a `family` of titles without moving the price, with the evidence for each."""
-
-    def totals(prefix: str) -> list[Column]:
-        priced = F.when(F.isnotnull("log_price"), F.col("offers")).otherwise(0)
-        sums = {"titles": F.lit(1), "offers": F.col("offers"), "priced": priced, "log_sum": priced * F.col("log_price")}
-        return [F.sum(value).alias(f"{prefix}_{name}") for name, value in sums.items()]
-
-    families = titles.groupBy("family").agg(*totals("all")).where(F.col("all_titles") > 1)
-    usages = titles.withColumn("word", F.explode("words")).groupBy("family", "word").agg(*totals("with"))
-    price_with = F.try_divide("with_log_sum", "with_priced")
-    price_without = F.try_divide(F.col("all_log_sum") - F.col("with_log_sum"), F.col("all_priced") - F.col("with_priced"))
-    words = (
-        lookup_join(usages, families, ["family"], "inner", RowSample(titles))
-        .groupBy("word")
-        .agg(
-            F.count(price_with - price_without).alias("families"),
-            F.avg(1 - F.col("with_offers") / F.col("all_offers")).alias("absence"),
-            F.median(F.round(F.abs(price_with - price_without), 3)).alias("price_gap"),
-        )
+    """The words that come and go within a `family` of titles without moving the price, with the evidence for each.
+
+    Each title is compared with its family's most offered one. Of the titles that differ from that in a word, the
+    one that differs least otherwise shows best what the word alone does to the price.
+    """
+    leader = F.max_by(F.struct("words", "log_price"), F.struct("offers", "title")).alias("leader")
+    families = titles.groupBy("family").agg(leader, F.sum("offers").alias("family_offers"), F.count("*").alias("members"))
+    related = lookup_join(titles, families.where(F.col("members") > 1), ["family"], "inner")
+    either, both = F.array_union("words", "leader.words"), F.array_intersect("words", "leader.words")
+    difference = F.struct(F.size(either) - F.size(both), F.abs(F.col("log_price") - F.col("leader.log_price")).alias("gap"))
+
+    def usage(word: Column) -> Column:
+        return F.struct(word.alias("word"), F.array_contains("words", word).alias("used"), ~F.array_contains(both, word))
+
+    compared = with_columns_once(related, difference=difference).select(
+        "family", "family_offers", "offers", "difference", F.inline(F.transform(either, usage)).alias("word", "used", "differs")
+    )
+    by_family = compared.groupBy("word", "family", "family_offers").agg(
+        F.sum(F.when(F.col("used"), F.col("offers")).otherwise(0)).alias("using_offers"),
+        F.min(F.when(F.col("differs") & F.isnotnull("difference.gap"), F.col("difference")))["gap"].alias("gap"),
+    )
+    words = by_family.groupBy("word").agg(
+        F.count("gap").alias("families"),
+        F.avg(1 - F.col("using_offers") / F.col("family_offers")).alias("absence"),
+        F.median(F.round("gap", 3)).alias("price_gap"),
     )
     return words.where(
         (F.col("families") >= evidence.min_families)

@@ -101,15 +101,16 @@ class DatabaseTable:
         self.schema = schema
         self.column_types = column_types
 
-    def read(self) -> DataFrame:
+    def create(self) -> None:
         self._create(self.name, self.schema, self.column_types)
+
+    def read(self) -> DataFrame:
         split_column = column_names(self.schema)[0]
         low, high = self._extremes(split_column)
         split = {} if low is None else {"partitionColumn": split_column, "lowerBound": low, "upperBound": high}
         return self._load(dbtable=self.name, **split).to(StructType.fromDDL(self.schema))
 
     def highest(self, column: str) -> int | None:
-        self._create(self.name, self.schema, self.column_types)
         return self._extremes(column)[1]
 
     def replace(self, rows: DataFrame) -> None:
@@ -132,7 +133,7 @@ class DatabaseTable:
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         """Fill a new staging table and yield the statement that copies it into this table."""
-        self._create(self.name, self.schema, self.column_types)
+        self.create()
         rows = rows.to(StructType.fromDDL(self.schema))
         columns = ", ".join(f'"{name}"' for name in rows.columns)
         expected = rows.count()

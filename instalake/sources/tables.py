@@ -13,8 +13,11 @@ from instalake.sources.filesystem import Folder, run_stamp
 class AppendTable(Protocol):
     """A table that grows by loads, in a folder or in a database."""
 
+    def create(self) -> None:
+        """Create the table, empty, if it is absent."""
+
     def read(self) -> DataFrame:
-        """The rows as they stand; none if the table does not exist yet."""
+        """The rows as they stand. A missing table is an error, so that a mistyped blacklist never passes for empty."""
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Create the table if absent and add all the rows or none. A load whose id is already stored is skipped."""
@@ -42,8 +45,11 @@ class FolderTable:
         self.folder = Folder(spark, path)
         self._highest: dict[str, tuple[set[str], int | None]] = {}
 
+    def create(self) -> None:
+        self.folder.create()
+
     def read(self) -> DataFrame:
-        return self._scan(self.folder.path) if self.folder.exists() else no_rows(self.spark, self.schema)
+        return self._scan(self.folder.path)
 
     def read_loads(self, *load_ids: str) -> DataFrame:
         """The rows that the given loads added."""
@@ -88,7 +94,11 @@ class VersionedTable:
         self._snapshots = Folder(spark, path).child("snapshots")
         self._changes = Folder(spark, path).child("changes")
 
+    def exists(self) -> bool:
+        return self._versions()[0] > 0
+
     def read(self) -> DataFrame:
+        """The current rows; none before the first write."""
         snapshot, pending = self._versions()
         rows = no_rows(self.spark, self.schema)
         if snapshot:

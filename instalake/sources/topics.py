@@ -37,7 +37,7 @@ class FolderTopic:
         self.messages.append(messages.withColumns(envelope), load_id)
 
     def stream(self) -> DataFrame:
-        self.messages.folder.create()
+        self.messages.create()
         return stream_parquet(self.messages.spark, self.messages.folder.path, schemas.BLACKLIST_TOPIC)
 
 

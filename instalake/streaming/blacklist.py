@@ -35,6 +35,7 @@ def start_ingest(messages: DataFrame, blacklist: AppendTable, quarantine: Quaran
         quarantine.put("ingest", rejected(screened).select(*batch.columns, "reason"), load_id)
         blacklist.append(accepted(screened), load_id)
 
+    blacklist.create()
     return progress.start(messages, store)
 
 
@@ -60,6 +61,7 @@ def start_distinct_ingest(
         quarantine.put("ingest", new.where(F.isnotnull("invalid")).select("invalid.*"), load_id)
         blacklist.append(new.where(F.isnull("invalid")), load_id)
 
+    blacklist.create()
     return progress.start(seen, store, "update")
 
 
@@ -104,11 +106,14 @@ def start_dump_loading(
         records.append(accepted(screened), load_id)
         loaded_files.append(new_files.withColumn("load_id", F.lit(load_id)), load_id)
 
+    records.create()
+    loaded_files.create()
     return progress.start(dumps, store)
 
 
 def start_topic_copy(messages: DataFrame, archive: AppendTable, progress: Progress) -> StreamingQuery:
     """Append every message as it is, so that the topic's history outlives the broker's retention."""
+    archive.create()
     return progress.start(messages, archive.append)
 
 

@@ -41,6 +41,7 @@ def start_request_decisions(
     def store(batch: DataFrame, load_id: str) -> None:
         run_decisions(batch, lookups.blacklist(), lookups.catalog(), outputs, policy, load_id)
 
+    outputs.log.create()
     return progress.start(requests, store)
 
 
@@ -52,6 +53,7 @@ def start_application_decisions(
     def store(batch: DataFrame, load_id: str) -> None:
         decisions.append(with_outcomes(batch, lookups.blacklist(), lookups.catalog(), policy), load_id)
 
+    decisions.create()
     return progress.start(applications, store)
 
 

@@ -38,7 +38,10 @@ def pin(rows: DataFrame) -> DataFrame:
 
     Only for results whose size is bounded by the number of tasks, never by the size of the data.
     """
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    # Arrow refuses a null struct whose fields are declared never to be null.
+    schema = rows.schema.toNullable()
+    relaxed = rows.select(*(rows[field.name].cast(field.dataType) for field in schema))
+    return rows.sparkSession.createDataFrame(relaxed.toArrow(), schema)
 
 
 def _shared_folder(spark: SparkSession) -> str:

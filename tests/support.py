@@ -1,13 +1,20 @@
 """Helpers shared by the tests."""
 
+import csv
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from io import StringIO
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from hypothesis import HealthCheck, settings
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +30,9 @@ AS_IF_HUGE = {
     TASK_EDGES_SETTING: "20",
 }
 
+# A Spark job per example is slow, so property tests draw a few long lists.
+in_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+
 START = datetime(2024, 3, 1)
 
 
@@ -31,17 +41,50 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    """A DataFrame from tuples, or from mappings in which missing columns are null."""
+def arrow_table(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    """A table from tuples, or from mappings in which missing columns are null."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Iterable[tuple | Mapping]]) -> str:
+    """Make `folder` a data folder with these input tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(schemas.TABLES[name], rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def records(data_dir: str, name: str) -> list[dict]:
+    """An input table as plain Python values."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def csv_rows(folder: str, header: list[str]) -> list[list[str]]:
+    """The records of a CSV output as Python's own reader sees them; every file must start with `header`."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            first, *others = csv.reader(file)
+        assert first == header
+        rows += others
+    return rows
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> list:
+    """Apply a column function to each value."""
+    rows = table(spark, f"place int, value {kind}", enumerate(values))
+    return [row[1] for row in sorted(rows.select("place", function(rows["value"])).collect())]
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
+def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -87,3 +130,27 @@ def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
         return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=exact_values_first)
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[-1]
+
+
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crashing(target: object, method: str, after_calls: int = 1) -> Iterator[None]:
+    """Let `method` do its work, and fail just after it has done so for the `after_calls`-th time."""
+    original, calls = getattr(target, method), count(1)
+
+    def then_crash(*arguments, **options):
+        original(*arguments, **options)
+        if next(calls) == after_calls:
+            raise Crash
+
+    with patch.object(target, method, then_crash):
+        yield
