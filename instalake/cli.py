@@ -50,7 +50,9 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 signature = inspect.signature(function)
-                is_query = list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+                is_query = (
+                    list(signature.parameters) == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+                )
                 if is_query and not name.startswith("_"):
                     found[name] = function
     return dict(sorted(found.items()))
@@ -64,11 +66,15 @@ def open_table(spark: SparkSession, location: str, schema: str, types: str = "")
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
     url = urlsplit(location)
-    return KafkaTopic(spark, url.netloc, url.path.lstrip("/")) if url.scheme == "kafka" else FolderTopic(spark, location)
+    return (
+        KafkaTopic(spark, url.netloc, url.path.lstrip("/")) if url.scheme == "kafka" else FolderTopic(spark, location)
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("instalake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser = argparse.ArgumentParser(
+        "instalake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, rejects: bool = True, **required: str) -> argparse.ArgumentParser:
@@ -83,7 +89,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("extract", _extract, pages="PARQUET", output="FOLDER")
     options.add_argument("--page-count", type=int, help="listings to cover (default: all)")
-    options.add_argument("--listing-prefix", default=DEFAULT_SHOP.listing_prefix, help="a listing's url before its number")
+    options.add_argument(
+        "--listing-prefix", default=DEFAULT_SHOP.listing_prefix, help="a listing's url before its number"
+    )
     options.add_argument("--item-type", default=DEFAULT_SHOP.card.value, help="the itemtype of a listing's cards")
 
     options = command("catalog", _catalog, rejects=False, products="CSV", output="FOLDER")
@@ -99,7 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--distinct", action="store_true", help="store each entry only once")
     options.add_argument("--poll-seconds", type=float, help="keep running instead of stopping when drained")
 
-    options = command("decide", _decide, requests="PARQUET", blacklist="TABLE", catalog="TABLE", answers="FOLDER", log="TABLE")
+    options = command(
+        "decide", _decide, requests="PARQUET", blacklist="TABLE", catalog="TABLE", answers="FOLDER", log="TABLE"
+    )
     options.add_argument("--term-months", type=int, default=DEFAULT_POLICY.term_months)
     options.add_argument("--income-share", type=float, default=DEFAULT_POLICY.income_share)
     mode = options.add_mutually_exclusive_group()
@@ -109,13 +119,17 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command("query", _query, rejects=False, data="FOLDER")
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
-    options.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows")
+    options.add_argument(
+        "--output", metavar="FOLDER", help="write the result as Parquet instead of showing its first rows"
+    )
     return parser
 
 
 def _extract(spark: SparkSession, given: argparse.Namespace) -> None:
     """Turn stored pages into a products CSV and print its path."""
-    shop = replace(DEFAULT_SHOP, listing_prefix=given.listing_prefix, card=DEFAULT_SHOP.card._replace(value=given.item_type))
+    shop = replace(
+        DEFAULT_SHOP, listing_prefix=given.listing_prefix, card=DEFAULT_SHOP.card._replace(value=given.item_type)
+    )
     fetches = FolderTable(spark, given.pages, schemas.SHOP_PAGES).read()
     print(run_extraction(fetches, given.output, _quarantine(spark, given), given.page_count, shop).csv_path)
 
@@ -148,7 +162,8 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decide raw requests, in one batch or as a stream, and write the answers and the audit log."""
     lookups = Lookups(
-        open_table(spark, given.blacklist, schemas.BLACKLIST).read, open_table(spark, given.catalog, schemas.SMARTPHONES).read
+        open_table(spark, given.blacklist, schemas.BLACKLIST).read,
+        open_table(spark, given.catalog, schemas.SMARTPHONES).read,
     )
     outputs = DecisionOutputs(
         FolderTable(spark, given.answers, ANSWERS, file_format="json"),
@@ -157,7 +172,9 @@ def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
     )
     policy = Policy(given.term_months, given.income_share)
     if given.progress:
-        requests, progress = stream_parquet(spark, given.requests, schemas.API_REQUESTS), Progress(given.progress, given.poll_seconds)
+        requests, progress = (
+            stream_parquet(spark, given.requests, schemas.API_REQUESTS), Progress(given.progress, given.poll_seconds)
+        )
         start_request_decisions(requests, lookups, outputs, progress, policy).awaitTermination()
     else:
         requests = FolderTable(spark, given.requests, schemas.API_REQUESTS).read()

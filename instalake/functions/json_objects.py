@@ -2,8 +2,8 @@
 
 `from_json` alone is too forgiving for validation: it ignores whatever follows the first value, and when members are
 read as text it cannot tell `"12"` from `12`. So `read_object` first puts a mark at the start of every JSON string,
-and parses the text as the first element of an array that must end in an unmarked sentinel. The other functions take
-its result.
+and parses the text as the first element of an array that must end in an unmarked sentinel. `member` picks one raw
+value from its result, and the `as_*` functions type such a value.
 """
 
 from pyspark.sql import Column
@@ -13,7 +13,7 @@ from instalake.functions.prices import is_finite
 from instalake.functions.text import fully_matches, parse_integer
 
 _MARK = "~"
-_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _SENTINEL = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,32 +43,30 @@ def has_exactly(members: Column, names: tuple[str, ...]) -> Column:
     return F.sort_array(F.array_distinct(F.map_keys(members))).eqNullSafe(expected)
 
 
-def string_member(members: Column, name: str, or_integer: bool = False) -> Column:
-    """The member if it is a string or, with `or_integer`, the digits of an integer; else null."""
-    value = _member(members, name)
+def member(members: Column, name: str) -> Column:
+    """The last raw value given for `name`. The parsed map keeps repeated keys, and a plain lookup finds the first."""
+    from_end = F.array_position(F.reverse(F.map_keys(members)), _MARK + name).cast("int")
+    return F.get(F.map_values(members), F.size(members) - from_end)
+
+
+def as_string(value: Column, or_integer: bool = False) -> Column:
+    """The value if it is a string or, with `or_integer`, the digits of an integer; else null."""
     text = F.when(value.startswith(_MARK), _without_mark(value))
     return text.when(fully_matches(value, "-?[0-9]+"), value) if or_integer else text
 
 
-def integer_member(members: Column, name: str, or_quoted: bool = False) -> Column:
-    """The member if it is a 64-bit integer, with `or_quoted` also one in a string; else null."""
-    value = _member(members, name)
+def as_integer(value: Column, or_quoted: bool = False) -> Column:
+    """The value if it is a 64-bit integer, with `or_quoted` also one in a string; else null."""
     return parse_integer(_unquoted(value) if or_quoted else value)
 
 
-def number_member(members: Column, name: str) -> Column:
-    """The member as a double if it is a finite number, bare or in a string; else null."""
-    text = _unquoted(_member(members, name))
+def as_number(value: Column) -> Column:
+    """The value as a double if it is a finite number, bare or in a string; else null."""
+    text = _unquoted(value)
     number = text.try_cast("double")
     return F.when(fully_matches(text, _NUMBER) & is_finite(number), number)
 
 
-def _member(members: Column, name: str) -> Column:
-    """The last value given for `name`: the parsed map keeps repeated keys, and a plain lookup finds the first."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), _MARK + name).cast("int")
-    return F.get(F.map_values(members), F.size(members) - from_end)
-
-
 def _without_mark(value: Column) -> Column:
     return F.substr(value, F.lit(len(_MARK) + 1))
 

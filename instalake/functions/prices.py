@@ -42,7 +42,9 @@ def merged_totals(totals: Column) -> Column:
     """Aggregate: several groups' `price_totals` as one. Amounts whose sum overflowed count as not added."""
     added = F.when(totals["total"].isNotNull(), totals["added"]).otherwise(0)
     return F.struct(
-        F.try_sum(totals["total"]).alias("total"), F.sum(added).alias("added"), F.sum(totals["numbers"]).alias("numbers")
+        F.try_sum(totals["total"]).alias("total"),
+        F.sum(added).alias("added"),
+        F.sum(totals["numbers"]).alias("numbers"),
     )
 
 

@@ -26,7 +26,9 @@ def format_time(time: Column) -> Column:
 
 def make_time(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
     """The time with these fields; null unless it is real, within years 1 to 9999 and no leap second."""
-    return F.when(year.between(1, 9999) & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
+    return F.when(
+        year.between(1, 9999) & (second < 60), F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+    )
 
 
 def whole_seconds(time: Column) -> Column:
@@ -34,6 +36,12 @@ def whole_seconds(time: Column) -> Column:
     return F.make_timestamp_ntz(*(field(time) for field in (F.year, F.month, F.day, F.hour, F.minute, F.second)))
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since the start of 1970, which are far cheaper to add and compare than times."""
+    seconds = F.unix_date(time.cast("date")).cast("bigint") * 86_400 + F.hour(time) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("second"), time) * 1_000_000).cast("bigint")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the time's month."""
     return F.trunc(time.cast("date"), "month")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instalake.functions.binary import single_bit
 from instalake.operators.joins import lookup_join
 
 FILTER_SCHEMA = "word_no bigint, bits bigint, words bigint"
@@ -39,8 +40,7 @@ def _word_no(key: str, words: int) -> Column:
 
 
 def _mask(key: str) -> Column:
-    """A shift looks at six bits of its distance, so successive sixes of one hash pick the key's bits."""
+    """Successive groups of six bits in one hash pick the key's bits."""
     choice = F.xxhash64(key, F.lit("bits"))
-    one = F.lit(1).cast("bigint")
-    distances = (F.shiftright(choice, 6 * place).bitwiseAND(63).cast("int") for place in range(BITS_PER_KEY))
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), (F.call_function("shiftleft", one, by) for by in distances))
+    bits = (single_bit(F.shiftright(choice, 6 * place)) for place in range(BITS_PER_KEY))
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

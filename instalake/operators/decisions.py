@@ -23,7 +23,12 @@ INCOME_REASON = "Клиент не имеет достаточный урове
 ARRIVAL = ("received_at", "application_id")
 
 # The name under which reports count each outcome.
-OUTCOME_COUNTS = {"approve": "approved", "blacklist": "blacklist_rejects", "income": "income_rejects", "error": "errors"}
+OUTCOME_COUNTS = {
+    "approve": "approved",
+    "blacklist": "blacklist_rejects",
+    "income": "income_rejects",
+    "error": "errors",
+}
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,9 @@ def with_blacklist_hits(applications: DataFrame, blacklist: DataFrame, sample: R
 
 def with_catalog(applications: DataFrame, catalog: DataFrame, sample: RowSample | None = None) -> DataFrame:
     """Add the `brand` and `price` of the requested smartphone, null if it is unknown."""
-    models = catalog.select("smartphone_id", F.col("smartphone_brand").alias("brand"), F.col("smartphone_price").alias("price"))
+    models = catalog.select(
+        "smartphone_id", F.col("smartphone_brand").alias("brand"), F.col("smartphone_price").alias("price")
+    )
     return lookup_join(applications, models, ["smartphone_id"], sample=sample)
 
 
@@ -145,7 +152,9 @@ def answer_requests(
     return (
         decided.withColumn("error", error)
         .withColumns({"result": F.when(answered, result_text()), "reason": F.when(answered, reason)})
-        .withColumn("response_json", F.when(answered, F.to_json(F.struct("result", "reason"), {"ignoreNullFields": "true"})))
+        .withColumn(
+            "response_json", F.when(answered, F.to_json(F.struct("result", "reason"), {"ignoreNullFields": "true"}))
+        )
         .select(*requests.columns, "ctn", "result", "reason", "error", "response_json")
     )
 

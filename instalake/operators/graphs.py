@@ -35,8 +35,8 @@ def star_edges(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every `node` that has an edge, with its `component`: one of the nodes it is connected to, the same for all.
 
-    In each pass every node merges into the first of itself and its neighbours in a fresh random order, which shrinks
-    any graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass every node merges into the first of itself and its neighbours in a random order, which shrinks any
+    graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     limit = _task_edges(edges.sparkSession)
     edges, merges = materialize(edges), []
@@ -69,31 +69,40 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     Components of a checked size are searched side by side, each inside a task. In the others the frontier advances
     by joins and the nodes behind it are cut away, until they too have fallen apart or the frontier dies out.
     """
-    limit = _task_edges(edges.sparkSession)
     edges = materialize(edges)
     frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    reached = []
+    return reduce(DataFrame.unionByName, _visits(edges, frontier))
+
+
+def _visits(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
+    """Finding components is dearer than one hop, so ever more hops are taken between two attempts."""
     for attempt in count(1):
-        components = connected_components(edges)
-        pieces = with_component(edges, "src", components).unionByName(
-            with_component(frontier, "node", components), allowMissingColumns=True
-        )
-        pieces = materialize(pieces)
-        sizes = pieces.groupBy("component").agg((F.count("src") <= limit).alias("_small"), F.count("node").alias("_seeds"))
-        sizes = materialize(sizes.where(F.col("_seeds") > 0).drop("_seeds"))
-        pieces = lookup_join(pieces, sizes, ["component"], "inner")
-        small = pieces.where("_small").repartition("component").sortWithinPartitions("component")
-        reached.append(small.mapInArrow(_search_components, frontier.schema))
-        if sizes.where("not _small").isEmpty():
-            break
-        edges = pieces.where("not _small and src is not null").select(edges.columns)
-        frontier = pieces.where("not _small and node is not null").select(frontier.columns)
+        small, large = _split_by_component_size(edges, frontier)
+        side_by_side = small.repartition("component").sortWithinPartitions("component")
+        yield side_by_side.mapInArrow(_search_components, frontier.schema)
+        if large is None:
+            return
+        edges, frontier = (large.select(part.columns).dropna() for part in (edges, frontier))
         for _ in range(4**attempt):
-            reached.append(frontier)
+            yield frontier
             edges, frontier = _advance(edges, frontier)
             if frontier.isEmpty():
-                return reduce(DataFrame.unionByName, reached)
-    return reduce(DataFrame.unionByName, reached)
+                return
+
+
+def _split_by_component_size(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The edges and frontier nodes of the components that fit into a task, and of the others if there are any.
+
+    Components that the frontier does not touch can never be reached and are left out.
+    """
+    components = connected_components(edges)
+    own_edges, own_nodes = with_component(edges, "src", components), with_component(frontier, "node", components)
+    parts = materialize(own_edges.unionByName(own_nodes, allowMissingColumns=True))
+    sizes = parts.groupBy("component").agg(F.count("src").alias("_edges"), F.count("node").alias("_frontier_nodes"))
+    sizes = materialize(sizes.where(F.col("_frontier_nodes") > 0))
+    parts = lookup_join(parts, sizes, ["component"], "inner")
+    fits = F.col("_edges") <= _task_edges(edges.sparkSession)
+    return parts.where(fits), None if sizes.where(~fits).isEmpty() else parts.where(~fits)
 
 
 def _task_edges(spark: SparkSession) -> int:
@@ -101,10 +110,11 @@ def _task_edges(spark: SparkSession) -> int:
 
 
 def _first_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    """The first pass orders nodes by value, which merges the stars of `star_edges` at once."""
+    """An order serves two passes, which collapse any star. The first is by value, which suits `star_edges`."""
+    seed = pass_no // 2
 
     def rank(node: Column) -> Column:
-        return F.struct((F.xxhash64(node, F.lit(pass_no)) if pass_no else F.lit(0)).alias("order"), node.alias("node"))
+        return F.struct((F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)).alias("order"), node.alias("node"))
 
     first_end = F.least(rank(F.col("src")), rank(F.col("dst"))).alias("first")
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"), first_end)
@@ -126,7 +136,8 @@ def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFram
         marked = lookup_join(marked, visits, [end], sample=sample)
     marked = materialize(marked)
     outward = marked.where(F.isnull("src_visit") != F.isnull("dst_visit"))
-    beyond, visit = F.when(F.isnull("src_visit"), F.col("src")).otherwise(F.col("dst")), F.coalesce("src_visit", "dst_visit")
+    beyond = F.when(F.isnull("src_visit"), F.col("src")).otherwise(F.col("dst"))
+    visit = F.coalesce("src_visit", "dst_visit")
     next_frontier = outward.groupBy(beyond.alias("node")).agg(
         (F.min(visit["hops"]) + 1).alias("hops"), F.min(visit["source"]).alias("source")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instalake.functions.binary import from_big_endian, to_big_endian, utf8_text
-from instalake.functions.json_objects import integer_member, read_object, string_member
+from instalake.functions.json_objects import as_integer, as_string, member, read_object
 from instalake.functions.times import format_time, parse_time
 from instalake.operators.records import ENTRY
 from instalake.operators.screening import BLACKLIST_LIMITS, accepted, exceeds, first_that_applies, with_columns_once
@@ -20,7 +20,9 @@ def with_messages(screened_entries: DataFrame, key_bytes: int = KEY_BYTES) -> Da
     """
     key = to_big_endian(F.col("id"), key_bytes)
     value = F.to_json(F.struct("id", "phone", format_time(F.col("datetime")).alias("datetime"))).cast("binary")
-    checked = screened_entries.withColumn("reason", F.coalesce("reason", first_that_applies(id_outside_key=key.isNull())))
+    checked = screened_entries.withColumn(
+        "reason", F.coalesce("reason", first_that_applies(id_outside_key=key.isNull()))
+    )
     good = F.isnull("reason")
     return checked.withColumns({"msg_key": F.when(good, key), "msg_value": F.when(good, value)})
 
@@ -32,11 +34,13 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     of the wrong kind, and 'too_wide' if the blacklist table cannot hold it. Other members are ignored.
     """
     members, key = F.col("members"), F.col("msg_key")
+    parsed = with_columns_once(messages, members=read_object(utf8_text(F.col("msg_value"))))
+    raw = {f"raw_{name}": member(members, name) for name in ENTRY}
     entries = with_columns_once(
-        with_columns_once(messages, members=read_object(utf8_text(F.col("msg_value")))),
-        id=integer_member(members, "id"),
-        phone=string_member(members, "phone"),
-        datetime=parse_time(string_member(members, "datetime")),
+        parsed.withColumns(raw),
+        id=as_integer(F.col("raw_id")),
+        phone=as_string(F.col("raw_phone")),
+        datetime=parse_time(as_string(F.col("raw_datetime"))),
     )
     reason = first_that_applies(
         unreadable=members.isNull(),
@@ -44,7 +48,7 @@ def screen_messages(messages: DataFrame) -> DataFrame:
         too_wide=exceeds(BLACKLIST_LIMITS),
     )
     key_id = F.when(F.length(key).between(1, LONGEST_KEY_BYTES), from_big_endian(key))
-    return entries.withColumns({"key_id": key_id, "reason": reason}).drop("members")
+    return entries.withColumns({"key_id": key_id, "reason": reason}).drop("members", *raw)
 
 
 def valid_entries(messages: DataFrame) -> DataFrame:

@@ -164,4 +164,6 @@ def screen_cards(parsed_pages: DataFrame, shop: Shop = DEFAULT_SHOP, page_count:
         no_memory=F.isnull("memory"),
     )
     linked = attach_pages(cards(listings(parsed_pages, shop, page_count)), products)
-    return linked.select("page_no", "card_no", "link", "title", "price", "seller", "ram", "memory", reason.alias("reason"))
+    return linked.select(
+        "page_no", "card_no", "link", "title", "price", "seller", "ram", "memory", reason.alias("reason")
+    )

@@ -61,5 +61,7 @@ def screen_csv_fields(fields: DataFrame) -> DataFrame:
             "datetime": parse_time(F.col("datetime"), padded=False),
         }
     )
-    reason = first_that_applies(bad_line=F.isnotnull("malformed_line"), bad_id=F.isnull("id"), bad_time=F.isnull("datetime"))
+    reason = first_that_applies(
+        bad_line=F.isnotnull("malformed_line"), bad_id=F.isnull("id"), bad_time=F.isnull("datetime")
+    )
     return typed.withColumn("reason", reason)

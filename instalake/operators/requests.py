@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instalake.functions.json_objects import has_exactly, integer_member, number_member, read_object, string_member
+from instalake.functions.json_objects import as_integer, as_number, as_string, has_exactly, member, read_object
 from instalake.operators.screening import with_columns_once
 
-# The keys of a request's body. All are required and no other is allowed.
+# The keys of a request's body, and the columns they become. All are required and no other is allowed.
 REQUEST_KEYS = ("ctn", "iin", "smartphoneID", "income", "creationDate")
-
 APPLICATION_FIELDS = ("ctn", "iin", "smartphone_id", "income", "creation_date")
 
 
@@ -20,13 +19,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """
     members = F.col("members")
     parsed = with_columns_once(requests, members=read_object(F.col("body")))
-    fields = {
-        "ctn": string_member(members, "ctn", or_integer=True),
-        "iin": string_member(members, "iin", or_integer=True),
-        "smartphone_id": integer_member(members, "smartphoneID", or_quoted=True),
-        "income": number_member(members, "income"),
-        "creation_date": string_member(members, "creationDate", or_integer=True),
-    }
     checked = parsed.withColumn("accepted", has_exactly(members, REQUEST_KEYS))
-    typed = with_columns_once(checked, **{name: F.when(F.col("accepted"), value) for name, value in fields.items()})
-    return typed.drop("members")
+    raw = {
+        field: F.when(F.col("accepted"), member(members, key)) for field, key in zip(APPLICATION_FIELDS, REQUEST_KEYS)
+    }
+    typed = {
+        "ctn": as_string(F.col("ctn"), or_integer=True),
+        "iin": as_string(F.col("iin"), or_integer=True),
+        "smartphone_id": as_integer(F.col("smartphone_id"), or_quoted=True),
+        "income": as_number(F.col("income")),
+        "creation_date": as_string(F.col("creation_date"), or_integer=True),
+    }
+    return with_columns_once(checked, **raw).withColumns(typed).drop("members")

@@ -6,11 +6,14 @@ different tasks. Each slice is summed up in one row, and those few rows tell eve
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instalake.operators.joins import null_safe_join
+from instalake.operators.screening import with_columns_once
 from instalake.operators.skew import RowSample
 from instalake.workspace import materialize, pin
 
@@ -66,27 +69,24 @@ class OrderedGroups:
     """Rows grouped by `keys`, null equal to null, each group ascending by `order`, which must be unique in it.
 
     `sliced` has the column `SLICE`: the slice's number within a hot group, null in all other groups.
+    `hot_slices` lists the keys and numbers of those slices, and is None if no group is hot.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_hot_groups: bool
+    hot_slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: RowSample | None = None
+    ) -> "OrderedGroups":
         """Slice `rows`. They are scanned a few times, so materialize them first if they are costly."""
-        cuts = RowSample(rows).cut_points(keys, order)
+        cuts = (sample or RowSample(rows)).cut_points(keys, order)
         if cuts is None:
-            return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, False)
-
-        sliced = null_safe_join(rows, F.broadcast(cuts), keys).withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-        most_cuts = max(row[0] for row in cuts.select(F.size("_cuts")).collect())
-        # A binary search for the number of cuts at or before the row, unrolled so that it stays in generated code.
-        for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-            passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.struct(*order)
-            sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-        return cls(sliced.drop("_cuts"), keys, order, True)
+            return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, None)
+        hot_slices = cuts.select(*keys, F.explode(F.sequence(F.lit(0), F.size("_cuts"))).alias(SLICE))
+        return cls(_with_slices(rows, cuts, keys, order), keys, order, hot_slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -96,7 +96,7 @@ class OrderedGroups:
         """Add one column per fold. Chained calls may use earlier results and share one shuffle."""
         in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         rows, carried = self.sliced, {name: F.lit(None) for name in folds}
-        if self.has_hot_groups:
+        if self.hot_slices is not None:
             rows = null_safe_join(rows, F.broadcast(self._carried(folds)), [*self.keys, SLICE])
             carried = {name: F.col("_carried")[name] for name in folds}
         results = {
@@ -108,9 +108,10 @@ class OrderedGroups:
     def _carried(self, folds: dict[str, Fold]) -> DataFrame:
         """One row per slice of a hot group, with each fold's result over the group's other slices."""
         position = F.struct(*self.order)
+        contributes = reduce(or_, (fold.value.isNotNull() for fold in folds.values()))
         summaries = (
-            self.sliced.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.keys, SLICE)
+            self.sliced.where(F.isnotnull(SLICE) & contributes)
+            .groupBy(SLICE, *self.keys)
             .agg(*(fold.over_slice(fold.value, position).alias(name) for name, fold in folds.items()))
         )
         across = Window.partitionBy(*self.keys).orderBy(SLICE)
@@ -118,11 +119,18 @@ class OrderedGroups:
             fold.over_window(F.col(name)).over(across.rowsBetween(*fold.frame)).alias(name)
             for name, fold in folds.items()
         )
-        return pin(summaries.select(*self.keys, SLICE, F.struct(*carried).alias("_carried")))
+        every_slice = null_safe_join(self.hot_slices, summaries, [*self.keys, SLICE])
+        return pin(every_slice.select(*self.keys, SLICE, F.struct(*carried).alias("_carried")))
 
 
 def as_of_join(
-    rows: DataFrame, history: DataFrame, keys: Sequence[str], at: Column, since: Column, row_id: str, strict: bool = False
+    rows: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    at: Column,
+    since: Column,
+    row_id: str,
+    strict: bool = False,
 ) -> DataFrame:
     """Give each row the columns of the `history` row with its keys and the greatest `since` up to its `at`.
 
@@ -158,3 +166,19 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def _with_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A row's slice is the number of its group's cuts at or before it.
+
+    That is found by a binary search, unrolled so that it stays in generated code.
+    """
+    most_cuts = max(row[0] for row in cuts.select(F.size("_cuts")).collect())
+    passed = F.col("_passed")
+    searched = null_safe_join(rows, F.broadcast(cuts), keys).withColumns(
+        {"_passed": F.when(F.isnotnull("_cuts"), 0), "_position": F.struct(*order)}
+    )
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        is_beyond = F.get("_cuts", passed + (step - 1)) <= F.col("_position")
+        searched = searched.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
+    return with_columns_once(searched, **{SLICE: passed}).select(*rows.columns, SLICE)

@@ -18,7 +18,9 @@ DEFAULT_MIN_SLICE_ROWS = 20_000
 
 SLICES_PER_TASK = 4
 SAMPLED_ROWS_PER_SLICE = 32
-SMALL_INPUT_BYTES = 256 * 1024**2
+
+# Spark gives a task at least this much of a file, so a smaller input leaves cores idle.
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 def task_count(spark: SparkSession) -> int:
@@ -39,9 +41,8 @@ def will_be_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal a small input out to all cores. A large one has enough splits as it is."""
-    if rows.isStreaming or estimated_bytes(rows) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.isStreaming or estimated_bytes(rows) > cores * SMALLEST_SPLIT_BYTES else rows.repartition(cores)
 
 
 class RowSample:

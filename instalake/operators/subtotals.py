@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instalake.operators.screening import first_that_applies
+from instalake.operators.sequences import top_per_group
 
 
-def with_subtotals(
-    rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column, source: DataFrame | None = None
-) -> DataFrame:
-    """Aggregate `rows` by each grain's columns in one pass. `grain` tells a subtotal's null from a null group.
+def with_subtotals(rows: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column) -> DataFrame:
+    """Aggregate `rows`, in one pass, by each grain's columns and once overall as the grain 'all'.
 
-    Spark's grouping sets give no grand total for an empty input, so that case is looked for first, in `source` if
-    `rows` are costly to compute and that table is empty whenever they are.
+    The column `grain` tells a subtotal's null from a group whose value is null.
     """
+    grains = {**grains, "all": []}
     columns = list(dict.fromkeys(name for names in grains.values() for name in names))
 
     def grouping_id(names: Sequence[str]) -> int:
@@ -23,8 +22,8 @@ def with_subtotals(
 
     grain = first_that_applies(**{label: F.grouping_id() == grouping_id(names) for label, names in grains.items()})
     totals = rows.groupingSets(list(grains.values()), *columns).agg(grain.alias("grain"), *aggregates)
-    overall = [label for label, names in grains.items() if not names]
-    if overall and (rows if source is None else source).isEmpty():
-        grand_total = rows.agg(F.lit(overall[0]).alias("grain"), *aggregates)
-        totals = totals.unionByName(grand_total, allowMissingColumns=True)
-    return totals.select("grain", *(name for name in totals.columns if name != "grain"))
+    # Spark's grouping sets give no row at all for an empty input, so the total of no rows stands by.
+    of_nothing = rows.limit(0).agg(F.lit("all").alias("grain"), *aggregates, F.lit(True).alias("stand_in"))
+    candidates = totals.unionByName(of_nothing, allowMissingColumns=True)
+    chosen = top_per_group(candidates, ["grain", *columns], [F.asc_nulls_first("stand_in")], 1)
+    return chosen.select("grain", *(name for name in totals.columns if name != "grain"))

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from instalake.operators.messages import KEY_BYTES
 from instalake.operators.records import DEFAULT_LAYOUT, ENTRY, RecordLayout, screen_csv_fields, screen_records
-from instalake.operators.screening import BLACKLIST_LIMITS, accepted, exceeds, first_that_applies, only_if_rejected, rejected
+from instalake.operators.screening import (
+    BLACKLIST_LIMITS,
+    accepted,
+    exceeds,
+    first_that_applies,
+    only_if_rejected,
+    rejected,
+)
 from instalake.sources import csv_files
 from instalake.sources.datasets import read_table
 from instalake.sources.fixed_width import chunk_payloads, read_chunks, split_records

@@ -40,4 +40,6 @@ def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications whose phone is listed, once each, with the time it was first listed."""
     applications, blacklist = read_tables(spark, data_dir, "applications", "blacklist")
-    return lookup_join(applications, listed_phones(blacklist), ["ctn"], "inner").select("application_id", "ctn", "listed_at")
+    return lookup_join(applications, listed_phones(blacklist), ["ctn"], "inner").select(
+        "application_id", "ctn", "listed_at"
+    )

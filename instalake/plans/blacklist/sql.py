@@ -19,7 +19,8 @@ RECORDS = f"""{RAW_RECORDS}, record_fields AS (
                 THEN try(make_timestamp(y, t[1], t[2], t[3], t[4], t[5])) END AS datetime
     FROM record_fields
 ), records AS (
-    SELECT *, CASE WHEN phone IS NULL THEN 'bad_phone' WHEN datetime IS NULL THEN 'bad_time' END AS reason FROM timed_records
+    SELECT *, CASE WHEN phone IS NULL THEN 'bad_phone' WHEN datetime IS NULL THEN 'bad_time' END AS reason
+    FROM timed_records
 )"""
 
 
@@ -71,7 +72,8 @@ _LINES = f"""split_lines AS (
     FROM typed_lines
 ), encoded_lines AS (
     SELECT *, CASE WHEN reason IS NULL THEN printf('%04x', id) END AS key_hex,
-           CASE WHEN reason IS NULL THEN json_object('id', id, 'phone', phone, 'datetime', datetime)::VARCHAR END AS value_json
+           CASE WHEN reason IS NULL
+                THEN json_object('id', id, 'phone', phone, 'datetime', datetime)::VARCHAR END AS value_json
     FROM screened_lines
 )"""
 
@@ -103,9 +105,9 @@ PUBLISHED_LINES = (
     f"WITH {_LINES} SELECT file_id, line_no, key_hex, value_json, {ENTRY} FROM encoded_lines WHERE reason IS NULL"
 )
 PUBLISHED_MESSAGES = f"SELECT key_hex, value_json FROM ({PUBLISHED_LINES})"
-LINE_TIMES = (
-    f"WITH {_LINES} SELECT file_id, line_no, written, parsed, datetime AS formatted FROM screened_lines WHERE well_formed"
-)
+LINE_TIMES = f"""
+WITH {_LINES} SELECT file_id, line_no, written, parsed, datetime AS formatted FROM screened_lines WHERE well_formed
+"""
 
 DECODED_MESSAGES = f"WITH {MESSAGES} SELECT *, coalesce(key_id = id, false) AS key_matches FROM messages"
 

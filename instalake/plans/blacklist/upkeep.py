@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from instalake import schemas
 from instalake.operators.records import ENTRY
-from instalake.operators.screening import BLACKLIST_LIMITS, accepted, exceeds, first_that_applies, only_if_rejected, rejected
+from instalake.operators.screening import (
+    BLACKLIST_LIMITS,
+    accepted,
+    exceeds,
+    first_that_applies,
+    only_if_rejected,
+    rejected,
+)
 from instalake.plans.blacklist.dumps import stored_records
 from instalake.sources.datasets import read_table
 from instalake.sources.quarantine import Quarantine
@@ -28,9 +35,10 @@ def run_backfill(records: DataFrame, blacklist: AppendTable, quarantine: Quarant
     reason = F.coalesce("reason", first_that_applies(too_wide=exceeds(BLACKLIST_LIMITS)))
     records = materialize(only_if_rejected(records.withColumn("reason", reason), "record_no", "record"))
     quarantine.put("backfill", rejected(records).drop(*ENTRY))
-    entries = accepted(records).groupBy(*ENTRY).agg(F.count("*").alias("copies"))
-    stored = blacklist.read().groupBy(*ENTRY).agg(F.count("*").alias("stored"))
-    missing = materialize(entries.join(stored, list(ENTRY), "left").where(F.isnull("stored")).select(*ENTRY))
+    offered = accepted(records).select(*ENTRY, F.lit(False).alias("stored"))
+    sightings = offered.unionByName(blacklist.read().withColumn("stored", F.lit(True)))
+    entries = sightings.groupBy(*ENTRY).agg(F.bool_or("stored").alias("stored"))
+    missing = materialize(entries.where(~F.col("stored")).drop("stored"))
     blacklist.append(missing)
     return missing
 

@@ -19,7 +19,8 @@ LAST_CRAWL_PRICES = f"""last_prices AS (
     FROM model_offers WHERE crawled_at = (SELECT max(crawled_at) FROM offers) GROUP BY ALL
 )"""
 CRAWL_PRICES = f"""crawl_prices AS (
-    SELECT {MODEL}, crawled_at, {MEAN_PRICE} AS crawl_price FROM model_offers GROUP BY ALL HAVING crawl_price IS NOT NULL
+    SELECT {MODEL}, crawled_at, {MEAN_PRICE} AS crawl_price
+    FROM model_offers GROUP BY ALL HAVING crawl_price IS NOT NULL
 )"""
 
 
@@ -38,17 +39,20 @@ WITH {MODEL_OFFERS} SELECT {MODEL}, {MEAN_PRICE} AS smartphone_price, count(*) A
 """
 
 NUMBERED_CATALOG = f"""
-SELECT row_number() OVER (ORDER BY {MODEL_ORDER}) - 1 AS smartphone_id, {MODEL}, smartphone_price FROM ({AVERAGE_PRICES})
+SELECT row_number() OVER (ORDER BY {MODEL_ORDER}) - 1 AS smartphone_id, {MODEL}, smartphone_price
+FROM ({AVERAGE_PRICES})
 """
 
 NEW_AND_PREVIOUS_IDS = f"""
-SELECT rebuilt.smartphone_brand, rebuilt.smartphone_model, rebuilt.smartphone_id, smartphones.smartphone_id AS previous_id
+SELECT rebuilt.smartphone_brand, rebuilt.smartphone_model, rebuilt.smartphone_id,
+       smartphones.smartphone_id AS previous_id
 FROM ({NUMBERED_CATALOG}) rebuilt LEFT JOIN smartphones ON {same_model("rebuilt", "smartphones")}
 """
 
 MERGED_CATALOG = f"""
 WITH {MODEL_OFFERS}, {LAST_CRAWL_PRICES}
-SELECT s.smartphone_id, s.smartphone_brand, s.smartphone_model, coalesce(new_price, s.smartphone_price) AS smartphone_price,
+SELECT s.smartphone_id, s.smartphone_brand, s.smartphone_model,
+       coalesce(new_price, s.smartphone_price) AS smartphone_price,
        CASE WHEN new_price IS NOT NULL AND new_price IS DISTINCT FROM s.smartphone_price THEN 'updated'
             ELSE 'kept' END AS action
 FROM smartphones s LEFT JOIN last_prices p ON {same_model("s", "p")}

@@ -18,7 +18,9 @@ def product_fetches(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
 
 def specifications(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """One row per 'name: value' piece in the excerpt of each product's latest fetch; all pieces are numbered."""
-    pages = latest_fetches(read_markup(product_fetches(fetches, shop), shop).select("url", "fetched_at", "fetch_id", "excerpt"))
+    pages = latest_fetches(
+        read_markup(product_fetches(fetches, shop), shop).select("url", "fetched_at", "fetch_id", "excerpt")
+    )
     pieces = pages.select("url", F.posexplode(F.split("excerpt", PIECE_SEPARATOR)).alias("place", "piece"))
     parts = F.split("piece", LABEL_SEPARATOR, 2)
     return pieces.where(F.col("piece").contains(LABEL_SEPARATOR)).select(
@@ -39,7 +41,9 @@ def excerpt_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product fetch's price text beside the whole number read from it."""
-    return product_fields(spark, data_dir).select("fetch_id", "price_text", page_price(F.col("price_text")).alias("price"))
+    return product_fields(spark, data_dir).select(
+        "fetch_id", "price_text", page_price(F.col("price_text")).alias("price")
+    )
 
 
 def extract_ram(spark: SparkSession, data_dir: str) -> DataFrame:

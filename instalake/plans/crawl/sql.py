@@ -4,7 +4,8 @@ SUCCESSFUL_FETCHES = "SELECT * FROM shop_pages WHERE status = 200"
 
 LISTING_STATES = r"""
 WITH stored AS (
-    SELECT try_cast(regexp_extract(url, '^https://shop\.example/phones/page([1-9][0-9]*)#products$', 1) AS BIGINT) AS page_no,
+    SELECT try_cast(regexp_extract(url, '^https://shop\.example/phones/page([1-9][0-9]*)#products$', 1) AS BIGINT)
+               AS page_no,
            status, count(*) OVER (PARTITION BY url) AS fetches
     FROM shop_pages
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1

@@ -30,7 +30,9 @@ def find_rings(uses: DataFrame) -> DataFrame:
         F.count_distinct("ctn").alias("ring_phones"),
         F.count_distinct(F.when(F.col("blacklisted"), F.col("ctn"))).alias("listed_phones"),
     )
-    return lookup_join(members.select("iin", "component").distinct(), rings, ["component"], sample=RowSample(members)).drop("component")
+    return lookup_join(
+        members.select("iin", "component").distinct(), rings, ["component"], sample=RowSample(members)
+    ).drop("component")
 
 
 def distances_to_listed(uses: DataFrame) -> DataFrame:
@@ -42,12 +44,20 @@ def distances_to_listed(uses: DataFrame) -> DataFrame:
     def phone(name: str) -> Column:
         return F.substr(name, F.lit(2))
 
-    edges = uses.dropna().select(node("p", "ctn").alias("src"), node("i", "iin").alias("dst"))
+    links = uses.dropna()
+    bridges = links.groupBy("iin").count().where(F.col("count") > 1)
+    edges = lookup_join(links, bridges, ["iin"], "semi").select(
+        node("p", "ctn").alias("src"), node("i", "iin").alias("dst")
+    )
     listed = uses.where("blacklisted").select(node("p", "ctn").alias("node")).distinct()
     return (
         nearest_sources(edges, listed)
         .where(F.col("node").startswith("p"))
-        .select(phone("node").alias("ctn"), (F.col("hops") / 2).cast("int").alias("hops"), phone("source").alias("nearest_listed"))
+        .select(
+            phone("node").alias("ctn"),
+            (F.col("hops") / 2).cast("int").alias("hops"),
+            phone("source").alias("nearest_listed"),
+        )
     )
 
 

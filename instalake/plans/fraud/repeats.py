@@ -56,11 +56,14 @@ def find_raised_incomes(decided: DataFrame, within: timedelta = timedelta(days=7
 
 def find_format_misses(applications: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The applications whose phone is not listed as written, but is once both are reduced to their canonical form."""
-    listed = materialize(listed_phones(blacklist).select("ctn", "hits", canonical_phone(F.col("ctn")).alias("canonical")))
+
+    def with_canonical(rows: DataFrame) -> DataFrame:
+        return with_columns_once(rows, canonical=canonical_phone(F.col("ctn")))
+
+    listed = materialize(with_canonical(listed_phones(blacklist).select("ctn", "hits")))
     forms = listed.groupBy("canonical").agg(F.min("ctn").alias("listed_phone"), F.sum("hits").alias("hits"))
-    calls = with_columns_once(applications.select("application_id", "ctn"), canonical=canonical_phone(F.col("ctn")))
-    sample = RowSample(calls)
-    alike = lookup_join(calls, forms, ["canonical"], "inner", sample)
+    sample = RowSample(applications, with_canonical)
+    alike = lookup_join(with_canonical(applications), forms, ["canonical"], "inner", sample)
     missed = lookup_join(alike, listed.select("ctn"), ["ctn"], "anti", sample)
     return missed.select("application_id", "ctn", "canonical", "listed_phone", "hits")
 

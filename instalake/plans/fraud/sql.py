@@ -15,7 +15,8 @@ RAISED_INCOMES = f"""
 WITH {DECIDED}, attempts AS (
     SELECT *, row_number() OVER (PARTITION BY iin ORDER BY received_at, application_id) AS place FROM decided
 )
-SELECT later.application_id, earlier.application_id AS rejected_id, earlier.income AS old_income, later.income AS new_income,
+SELECT later.application_id, earlier.application_id AS rejected_id, earlier.income AS old_income,
+       later.income AS new_income,
        earlier.smartphone_id = later.smartphone_id AS same_model
 FROM attempts later JOIN attempts earlier ON earlier.iin = later.iin AND earlier.place = later.place - 1
 WHERE later.outcome = 'approve' AND earlier.outcome = 'income' AND earlier.income < later.income
@@ -28,10 +29,12 @@ WITH flagged AS (
     SELECT *, coalesce(received_at > lag(received_at) OVER alike + INTERVAL 60 SECOND, true) AS starts_chain
     FROM applications WINDOW alike AS (PARTITION BY {_FORM} ORDER BY received_at, application_id)
 ), chained AS (
-    SELECT *, count(*) FILTER (starts_chain) OVER (PARTITION BY {_FORM} ORDER BY received_at, application_id) AS chain_no
+    SELECT *,
+           count(*) FILTER (starts_chain) OVER (PARTITION BY {_FORM} ORDER BY received_at, application_id) AS chain_no
     FROM flagged
 )
-SELECT application_id, first_value(application_id) OVER in_chain AS original_id, row_number() OVER in_chain - 1 AS repeat_no
+SELECT application_id, first_value(application_id) OVER in_chain AS original_id,
+       row_number() OVER in_chain - 1 AS repeat_no
 FROM chained WINDOW in_chain AS (PARTITION BY {_FORM}, chain_no ORDER BY received_at, application_id)
 QUALIFY repeat_no > 0
 """

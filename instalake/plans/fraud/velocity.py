@@ -1,56 +1,73 @@
 """How busy an application's phone has recently been."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instalake.functions.times import interval
+from instalake.functions.times import epoch_micros
 from instalake.operators.sequences import OrderedGroups, last_before, max_before, sum_before
+from instalake.operators.skew import RowSample
 from instalake.sources.datasets import read_table
 from instalake.workspace import materialize
 
-# At one instant, applications enter a period, then are counted, then leave it: both ends are included.
-_ENTER, _COUNT, _LEAVE = range(3)
-_COUNTERS = ("last_hour", "last_day", "iins_last_day")
+_HOUR = 3600 * 10**6
+_DAY = 24 * _HOUR
+
+# The events in an application's life. At one instant they happen in this order, so a period includes both its ends.
+_EVENTS = _ARRIVES, _IS_COUNTED, _HOUR_ENDS, _DAY_ENDS, _TAKES_OVER = range(5)
 
 
 def phone_activity(applications: DataFrame) -> DataFrame:
-    """Per application with a phone: that phone's applications in the last hour and day, itself and ties included,
-    the distinct people among the latter, the application just before it and the number of `earlier` ones.
+    """The recent activity of each application's phone, the application itself and ties included.
+
+    That is its applications in the `last_hour` and `last_day`, the distinct people among the latter, the
+    application just before, and the number of all `earlier` ones.
 
     A sliding window would count its whole frame again for every row. Instead each application adds one to a
     counter when it arrives and takes one away when it expires, and a running sum reads the counters off. A person
-    who is still counted when they apply again enters anew only when their earlier application expires.
+    who applies again while still counted is taken over by the new application when the earlier one expires.
     """
-    calls = applications.where(F.isnotnull("ctn")).select("ctn", "iin", "received_at", "application_id")
-    now, hour, day = F.col("received_at"), interval(timedelta(hours=1)), interval(timedelta(days=1))
-    visits = OrderedGroups.of(calls, ["ctn", "iin"], ["received_at", "application_id"]).fold(last_visit=max_before(now))
-    counted_until = F.col("last_visit") + day
-    person = F.isnotnull("iin").cast("int")
-    returning = F.when(counted_until >= now, person).otherwise(0)
-
-    def event(time: Column, phase: int, **changes: Column | int) -> Column:
-        steps = (F.lit(changes.get(name, 0)).cast("tinyint").alias(f"{name}_step") for name in _COUNTERS)
-        return F.struct(time.alias("time"), F.lit(phase).alias("phase"), *steps)
-
-    schedule = F.array(
-        event(now, _ENTER, last_hour=1, last_day=1, iins_last_day=person - returning),
-        event(now, _COUNT),
-        event(now + hour, _LEAVE, last_hour=-1),
-        event(now + day, _LEAVE, last_day=-1, iins_last_day=-person),
-        F.when(returning == 1, event(counted_until, _LEAVE, iins_last_day=1)),
+    calls = applications.where(F.isnotnull("ctn")).withColumn("arrival", epoch_micros(F.col("received_at")))
+    by_person = OrderedGroups.of(calls, ["ctn", "iin"], ["arrival", "application_id"])
+    visits = by_person.fold(counted_until=max_before(F.col("arrival") + _DAY)).rows.select(
+        "ctn",
+        "application_id",
+        "arrival",
+        F.isnotnull("iin").alias("is_person"),
+        F.when(F.col("counted_until") >= F.col("arrival"), F.col("counted_until")).alias("takeover"),
+    )
+    visits = materialize(visits)
+
+    event = F.col("event")
+    is_reading = event == _IS_COUNTED
+    person_enters = event == F.when(F.isnull("takeover"), _ARRIVES).otherwise(_TAKES_OVER)
+    by_phone = OrderedGroups.of(
+        _events(visits), ["ctn"], ["time", "event", "application_id"], RowSample(visits, _events)
     )
-    events = materialize(visits.rows).select("ctn", "application_id", F.inline(schedule)).where(F.isnotnull("phase"))
-    is_reading = F.col("phase") == _COUNT
-    swept = OrderedGroups.of(events, ["ctn"], ["time", "phase", "application_id"]).fold(
-        **{name: sum_before(F.col(f"{name}_step")) for name in _COUNTERS},
+    counted = by_phone.fold(
+        last_hour=sum_before(F.when(event == _ARRIVES, 1).when(event == _HOUR_ENDS, -1)),
+        last_day=sum_before(F.when(event == _ARRIVES, 1).when(event == _DAY_ENDS, -1)),
+        iins_last_day=sum_before(F.when(F.col("is_person"), F.when(person_enters, 1).when(event == _DAY_ENDS, -1))),
         previous_id=last_before(F.when(is_reading, F.col("application_id"))),
-        earlier=sum_before(is_reading.cast("int")),
+        earlier=sum_before(F.when(is_reading, 1)),
+    )
+    return counted.rows.where(is_reading).select(
+        "application_id", "last_hour", "last_day", "iins_last_day", "previous_id", "earlier"
     )
-    return swept.rows.where(is_reading).select("application_id", *_COUNTERS, "previous_id", "earlier")
 
 
 def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent activity behind every application."""
     return phone_activity(read_table(spark, data_dir, "applications")).drop("earlier")
+
+
+def _events(visits: DataFrame) -> DataFrame:
+    event, arrival = F.col("event"), F.col("arrival")
+    time = (
+        F.when(event == _HOUR_ENDS, arrival + _HOUR)
+        .when(event == _DAY_ENDS, arrival + _DAY)
+        .when(event == _TAKES_OVER, F.col("takeover"))
+        .otherwise(arrival)
+    )
+    return (
+        visits.withColumn("event", F.explode(F.lit(list(_EVENTS)))).withColumn("time", time).where(F.isnotnull("time"))
+    )

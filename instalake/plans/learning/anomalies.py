@@ -5,34 +5,47 @@ applications. Frequencies need no assumption about the shape of a distribution,
 as the rarities they are, and do not flag what is odd but commonplace, such as a filler phone.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from instalake.operators.decisions import with_catalog
 from instalake.operators.joins import lookup_join
 from instalake.operators.numbering import number_rows
+from instalake.operators.screening import first_that_applies
 from instalake.operators.skew import RowSample
 from instalake.plans.learning.traits import magnitude
 from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
 
-# Each factor is the probability of some bands, given others.
+
+class Factor(NamedTuple):
+    """How rare the `judged` bands are among the applications that have the same `given` ones."""
+
+    judged: tuple[str, ...]
+    given: tuple[str, ...] = ()
+
+
 FACTORS = {
-    "income": (["income_band"], ["price_band"]),
-    "timing": (["hour", "burst_band"], []),
-    "model": (["price_band"], []),
-    "sharing": (["people_band", "phones_band"], []),
+    "income": Factor(("income",), given=("price",)),
+    "timing": Factor(("hour", "same_day")),
+    "model": Factor(("price",)),
+    "sharing": Factor(("people", "phones")),
 }
 
 
 def describe_applications(applications: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each application's hour and its bands of income, price, same-day applications, people per phone and phones per person."""
+    """Each application's `hour` and its other traits as bands on a logarithmic scale.
+
+    They are its `income` and `price`, its person's `phones` and `same_day` applications, and its phone's `people`.
+    """
     dated = applications.withColumn("day", F.col("received_at").cast("date"))
     uses = materialize(applications.select("ctn", "iin").dropna().distinct())
     context = {
         ("ctn",): uses.groupBy("ctn").agg(F.count("*").alias("people")),
         ("iin",): uses.groupBy("iin").agg(F.count("*").alias("phones")),
-        ("iin", "day"): dated.groupBy("iin", "day").agg(F.count("*").alias("burst")),
+        ("iin", "day"): dated.groupBy("iin", "day").agg(F.count("*").alias("same_day")),
     }
     sample = RowSample(dated)
     described = with_catalog(dated, catalog, sample)
@@ -41,33 +54,42 @@ def describe_applications(applications: DataFrame, catalog: DataFrame) -> DataFr
     return described.select(
         "application_id",
         F.hour("received_at").alias("hour"),
-        *(magnitude(F.col(name), 2).alias(f"{name}_band") for name in ("income", "price")),
-        *(magnitude(F.coalesce(name, F.lit(1))).alias(f"{name}_band") for name in ("burst", "people", "phones")),
+        *(magnitude(F.col(name), steps_per_doubling=2).alias(name) for name in ("income", "price")),
+        *(magnitude(F.coalesce(name, F.lit(1))).alias(name) for name in ("same_day", "people", "phones")),
     )
 
 
 def rank_anomalies(applications: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Every application with its `review_rank` from 1, its `score`, each factor's bits and the `main_factor`.
-
-    A factor's bits are counted from its most common case, so an ordinary application scores near zero.
-    """
+    """Every application with its `review_rank` from 1, its `score`, the `main_factor` and each factor's bits."""
     described = materialize(describe_applications(applications, catalog))
-    bands = [name for name in described.columns if name != "application_id"]
-    cells = materialize(described.groupBy(*bands).agg(F.count("*").alias("applications")))
+    cells = materialize(described.groupBy(described.drop("application_id").columns).count())
     sample, scored = RowSample(described), described
-    for factor, (judged, given) in FACTORS.items():
-        frequencies = cells.groupBy(*judged, *given).agg(F.sum("applications").alias("applications"))
-        usual = F.max("applications").over(Window.partitionBy(*given)) if given else F.lit(frequencies.agg(F.max("applications")).first()[0])
-        surprises = frequencies.select(*judged, *given, F.log2(usual / F.col("applications")).alias(f"{factor}_bits"))
-        scored = lookup_join(scored, surprises, [*judged, *given], sample=sample)
+    for name, factor in FACTORS.items():
+        surprises = _surprises(cells, factor).withColumnRenamed("bits", f"{name}_bits")
+        scored = lookup_join(scored, surprises, factor.judged + factor.given, sample=sample)
 
-    bits = {factor: F.col(f"{factor}_bits") for factor in FACTORS}
-    main_factor = F.greatest(*(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items()))["name"]
-    scored = scored.select("application_id", sum(bits.values()).alias("score"), main_factor.alias("main_factor"), *bits.values())
-    ranked = number_rows(scored.withColumn("_calm", -F.col("score")), ["_calm", "application_id"], "review_rank", first=1)
-    return ranked.select("application_id", "review_rank", *scored.columns[1:])
+    bits = {name: F.col(f"{name}_bits") for name in FACTORS}
+    main_factor = first_that_applies(**{name: own == F.greatest(*bits.values()) for name, own in bits.items()})
+    queue = scored.select("application_id", *bits.values(), (-sum(bits.values())).alias("ordinariness"))
+    return number_rows(queue, ["ordinariness", "application_id"], "review_rank", first=1).select(
+        "application_id",
+        "review_rank",
+        sum(bits.values()).alias("score"),
+        main_factor.alias("main_factor"),
+        *bits.values(),
+    )
 
 
 def application_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applications, ranked by how unusual their income, timing, model and phone sharing are together."""
     return rank_anomalies(*read_tables(spark, data_dir, "applications", "smartphones"))
+
+
+def _surprises(cells: DataFrame, factor: Factor) -> DataFrame:
+    """The `bits` of each combination of bands, counted from the most common one, which therefore scores zero."""
+    frequencies = cells.groupBy(*factor.judged, *factor.given).agg(F.sum("count").alias("count"))
+    if factor.given:
+        usual = F.max("count").over(Window.partitionBy(*factor.given))
+    else:
+        usual = F.lit(frequencies.agg(F.max("count")).first()[0])
+    return frequencies.withColumn("bits", F.log2(usual / F.col("count"))).drop("count")

@@ -27,7 +27,9 @@ def daily_demand(applications: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Forecast `days` days from `first_day` on for every brand seen before it, using only the days before it."""
-    past = demand.where(F.isnotnull("brand") & (F.col("day") < first_day)).withColumn("age", F.datediff(F.lit(first_day), "day"))
+    past = demand.where(F.isnotnull("brand") & (F.col("day") < first_day)).withColumn(
+        "age", F.datediff(F.lit(first_day), "day")
+    )
     known_days = min(past.agg(F.max("age")).first()[0] or 1, 7 * HISTORY_WEEKS)
     totals = dict(past.where(F.col("age") <= known_days).groupBy("age").agg(F.sum("actual")).collect())
     ages = np.arange(known_days, 0, -1)
@@ -38,7 +40,9 @@ def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataF
     ahead = shares.select("brand", "share", F.posexplode(F.lit(curve[known_days:].tolist())).alias("offset", "level"))
     # Absolute errors are least at the median, which for counts lies just below the mean and is a whole number.
     median = F.floor(F.col("share") * F.col("level") + 1 / 3).cast("double")
-    return ahead.select("brand", F.date_add(F.lit(first_day), F.col("offset")).alias("forecast_date"), median.alias("forecast"))
+    return ahead.select(
+        "brand", F.date_add(F.lit(first_day), F.col("offset")).alias("forecast_date"), median.alias("forecast")
+    )
 
 
 def backtest_demand(applications: DataFrame, catalog: DataFrame, days: int = 14) -> DataFrame:

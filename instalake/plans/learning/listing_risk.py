@@ -25,7 +25,9 @@ def risk_cases(applications: DataFrame, blacklist: DataFrame, horizon: timedelta
     Their `traits` look only backwards: at the form itself, and at what its phone had done until then.
     """
     listed_at, received_at = F.col("listed_at"), F.col("received_at")
-    unlisted = lookup_join(applications, listed_phones(blacklist), ["ctn"]).where(listed_at.isNull() | (listed_at > received_at))
+    unlisted = lookup_join(applications, listed_phones(blacklist), ["ctn"]).where(
+        listed_at.isNull() | (listed_at > received_at)
+    )
     described = traits(
         time_of_day=F.floor(F.hour(received_at) / 2),
         income=magnitude(F.col("income")),
@@ -45,7 +47,9 @@ def train_risk_model(cases: DataFrame) -> PipelineModel:
     One imaginary case of each label keeps the fit finite when the cases are few, all alike or absent.
     """
     cells = cases.groupBy("traits").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
-    prior = cases.sparkSession.range(1).select(F.lit(["prior"]).alias("traits"), F.lit(0.5).alias("label"), F.lit(2).alias("weight"))
+    prior = cases.sparkSession.range(1).select(
+        F.lit(["prior"]).alias("traits"), F.lit(0.5).alias("label"), F.lit(2).alias("weight")
+    )
     regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-4)
     return fit_on_traits(materialize(cells.unionByName(prior)), regression)
 

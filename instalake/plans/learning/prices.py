@@ -35,7 +35,9 @@ def train_price_model(offers: DataFrame) -> PipelineModel | None:
     )
     if cells.isEmpty():
         return None
-    return fit_on_traits(cells, LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False))
+    return fit_on_traits(
+        cells, LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
+    )
 
 
 def with_predicted_prices(configurations: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -52,7 +54,11 @@ def run_price_model(offers: DataFrame, model_path: str) -> DataFrame:
     model = train_price_model(earlier)
     if model is not None:
         model.save(model_path)
-    on_offer = last_crawl.withColumn("brand", brand_of(F.col("title"))).groupBy(*CONFIGURATION).agg(F.count("*").alias("offers"))
+    on_offer = (
+        last_crawl.withColumn("brand", brand_of(F.col("title")))
+        .groupBy(*CONFIGURATION)
+        .agg(F.count("*").alias("offers"))
+    )
     return with_predicted_prices(on_offer, model)
 
 

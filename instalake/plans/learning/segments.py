@@ -34,7 +34,9 @@ def catalog_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _standardised(rows: DataFrame, axes: Sequence[Column]) -> Column:
     moments = rows.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
-    return F.array(*((axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, moments)))
+    return F.array(
+        *((axis - mean) / deviation if varies else F.lit(0.0) for axis, (mean, deviation, varies) in zip(axes, moments))
+    )
 
 
 def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
@@ -57,5 +59,8 @@ def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     def squared_distance(centre: Sequence[float]) -> Column:
         return sum((F.col("features")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
-    options = (F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("segment")) for number, centre in enumerate(centres))
+    options = (
+        F.struct(squared_distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in enumerate(centres)
+    )
     return F.array_min(F.array(*options))

@@ -9,11 +9,16 @@ from instalake import schemas
 from instalake.functions.times import interval
 from instalake.operators.decisions import APPROVED, REFUSED, listed_phones
 from instalake.operators.joins import lookup_join
+from instalake.operators.skew import task_count
 from instalake.sources.datasets import read_table, read_tables
 from instalake.sources.filesystem import Folder
 from instalake.workspace import materialize, scratch_path
 
-RECOVERY_PERIODS = {"within_day": timedelta(days=1), "within_week": timedelta(days=7), "within_month": timedelta(days=30)}
+RECOVERY_PERIODS = {
+    "within_day": timedelta(days=1),
+    "within_week": timedelta(days=7),
+    "within_month": timedelta(days=30),
+}
 
 
 class LogArchive:
@@ -49,8 +54,11 @@ class LogArchive:
     def _load_range(self, logs: DataFrame, low: int, high: int) -> None:
         """A write to many day folders is not atomic, so rows that an interrupted load has stored are left out."""
         in_range = F.col("id").between(low, high)
-        rows = logs.where(in_range).join(self.read().where(in_range), "id", "anti")
-        by_day = rows.withColumn("log_date", F.col("log_timestamp").cast("date")).hint("rebalance", "log_date")
+        rows = logs.where(in_range).withColumn("log_date", F.col("log_timestamp").cast("date"))
+        if any(int(attempted) >= low for attempted in self._progress.labels("begun-")):
+            rows = rows.join(self.read().where(in_range), "id", "anti")
+        self._progress.child(f"begun-{high}").create()
+        by_day = rows.repartitionByRange(task_count(self.spark), "log_date", "id")
         by_day.write.mode("append").partitionBy("log_date").parquet(self._days.path)
         self._progress.child(f"through-{high}").create()
 
@@ -70,10 +78,14 @@ def daily_totals(archived: DataFrame) -> DataFrame:
 def listed_approvals(logs: DataFrame, blacklist: DataFrame) -> DataFrame:
     """The logged approvals whose phone is listed now: 'listed_later', 'already_listed' at the time, or 'undated'."""
     listed_at, approved_at = F.col("listed_at"), F.col("log_timestamp")
-    timing = F.when(listed_at.isNull(), "undated").when(listed_at > approved_at, "listed_later").otherwise("already_listed")
+    timing = (
+        F.when(listed_at.isNull(), "undated").when(listed_at > approved_at, "listed_later").otherwise("already_listed")
+    )
     approvals = lookup_join(logs.where(F.col("result") == APPROVED), listed_phones(blacklist), ["ctn"], "inner")
     days_until = F.datediff(listed_at.cast("date"), approved_at.cast("date"))
-    return approvals.select(F.col("id").alias("log_id"), "ctn", listed_at, timing.alias("timing"), days_until.alias("days_until"))
+    return approvals.select(
+        F.col("id").alias("log_id"), "ctn", listed_at, timing.alias("timing"), days_until.alias("days_until")
+    )
 
 
 def recovery_cohorts(logs: DataFrame) -> DataFrame:

@@ -46,7 +46,9 @@ def burden_quantiles(
     """Per brand, quantiles of the share of a positive income that the monthly payment takes."""
     income = F.col("income")
     priced = with_catalog(applications.where(is_finite(income) & (income > 0)), catalog).where(F.isnotnull("price"))
-    burdens = F.percentile_approx(policy.payment(F.col("price")) / income, list(QUANTILES.values()), math.ceil(1 / rank_error))
+    burdens = F.percentile_approx(
+        policy.payment(F.col("price")) / income, list(QUANTILES.values()), math.ceil(1 / rank_error)
+    )
     return priced.groupBy("brand").agg(
         F.count("*").alias("applications"), *(burdens[place].alias(name) for place, name in enumerate(QUANTILES))
     )

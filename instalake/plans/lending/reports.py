@@ -15,7 +15,7 @@ def summarize_outcomes(decided: DataFrame) -> DataFrame:
     """Outcomes, distinct applicants and approval rate by month and brand, with every subtotal."""
     totals = with_subtotals(
         decided.withColumn("month_start", month_start(F.col("received_at"))),
-        {"month_brand": ["month_start", "brand"], "month": ["month_start"], "brand": ["brand"], "all": []},
+        {"month_brand": ["month_start", "brand"], "month": ["month_start"], "brand": ["brand"]},
         *outcome_counts(),
         F.count_distinct("iin").alias("applicants"),
     )
@@ -54,7 +54,9 @@ def profile_applicants(decided: DataFrame) -> DataFrame:
     """One row per person: activity, outcomes, phones and the latest phone and income that they gave."""
 
     def latest(name: str) -> Column:
-        return F.max_by(name, F.when(F.isnotnull(name), F.struct("received_at", "application_id"))).alias(f"latest_{name}")
+        return F.max_by(
+            name, F.when(F.isnotnull(name), F.struct("received_at", "application_id"))
+        ).alias(f"latest_{name}")
 
     return (
         decided.where(F.isnotnull("iin"))

@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instalake.operators.catalog import MODEL, average_prices, split_at_last_crawl, with_new_prices
-from instalake.operators.decisions import DEFAULT_POLICY, Policy, listed_phones, outcome, with_blacklist_hits, with_outcomes
+from instalake.operators.decisions import (
+    DEFAULT_POLICY,
+    Policy,
+    listed_phones,
+    outcome,
+    with_blacklist_hits,
+    with_outcomes,
+)
 from instalake.operators.joins import lookup_join
 from instalake.operators.sequences import as_of_join
 from instalake.operators.skew import RowSample
@@ -21,7 +28,11 @@ SHARES_PERCENT = (10, 15, 20, 25, 30)
 
 
 def replay_decisions(
-    applications: DataFrame, blacklist: DataFrame, catalog: DataFrame, offers: DataFrame, policy: Policy = DEFAULT_POLICY
+    applications: DataFrame,
+    blacklist: DataFrame,
+    catalog: DataFrame,
+    offers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Decide each application with only what was known when it arrived.
 
@@ -63,16 +74,28 @@ def compare_policies(
 
 
 def changed_by_prices(
-    applications: DataFrame, blacklist: DataFrame, catalog: DataFrame, prices: DataFrame, policy: Policy = DEFAULT_POLICY
+    applications: DataFrame,
+    blacklist: DataFrame,
+    catalog: DataFrame,
+    prices: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The applications whose outcome would differ if the catalog took on the models' new `prices`."""
-    repriced = with_new_prices(catalog, prices).select("smartphone_id", F.col("smartphone_price").alias("old_price"), "new_price")
+    repriced = with_new_prices(catalog, prices).select(
+        "smartphone_id", F.col("smartphone_price").alias("old_price"), "new_price"
+    )
     old, new = F.col("old_price"), F.col("new_price")
     sample = RowSample(applications)
     affected = lookup_join(applications, repriced.where(~old.eqNullSafe(new)), ["smartphone_id"], "inner", sample)
     return (
         with_blacklist_hits(affected, blacklist, sample)
-        .select("application_id", old, new, outcome(old, policy).alias("old_outcome"), outcome(new, policy).alias("new_outcome"))
+        .select(
+            "application_id",
+            old,
+            new,
+            outcome(old, policy).alias("old_outcome"),
+            outcome(new, policy).alias("new_outcome"),
+        )
         .where(F.col("old_outcome") != F.col("new_outcome"))
     )
 

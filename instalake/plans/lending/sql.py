@@ -3,6 +3,7 @@
 from instalake.plans.catalog.sql import CRAWL_PRICES, LAST_CRAWL_PRICES, MODEL_OFFERS, same_model
 
 IS_LISTED = "EXISTS (SELECT 1 FROM blacklist WHERE phone = ctn)"
+_WAS_LISTED = "EXISTS (SELECT 1 FROM blacklist WHERE phone = ctn AND coalesce(datetime <= received_at, true))"
 
 
 def outcome(price: str, is_listed: str = IS_LISTED) -> str:
@@ -16,7 +17,8 @@ DECIDED = f"""decided AS (
            smartphone_brand AS brand, smartphone_price AS price, {outcome("smartphone_price")} AS outcome
     FROM applications LEFT JOIN smartphones USING (smartphone_id)
 )"""
-OUTCOME_COUNTS = """count(*) FILTER (outcome = 'approve') AS approved, count(*) FILTER (outcome = 'blacklist') AS blacklist_rejects,
+OUTCOME_COUNTS = """count(*) FILTER (outcome = 'approve') AS approved,
+    count(*) FILTER (outcome = 'blacklist') AS blacklist_rejects,
     count(*) FILTER (outcome = 'income') AS income_rejects, count(*) FILTER (outcome = 'error') AS errors"""
 FINANCED = "coalesce(sum(price) FILTER (outcome = 'approve'), 0)::BIGINT AS financed"
 _RESULT = "CASE WHEN outcome = 'approve' THEN 'Одобрение' WHEN outcome <> 'error' THEN 'Отказ' END"
@@ -44,7 +46,8 @@ _REQUESTS = f"""shaped AS (
 
 def answers(catalog: str = "smartphones", is_listed: str = IS_LISTED) -> str:
     return f"""{_REQUESTS}, judged AS (
-        SELECT *, {outcome("smartphone_price", is_listed)} AS verdict FROM parsed LEFT JOIN {catalog} USING (smartphone_id)
+        SELECT *, {outcome("smartphone_price", is_listed)} AS verdict
+        FROM parsed LEFT JOIN {catalog} USING (smartphone_id)
     ), checked AS (
         SELECT request_id, url, ctn, received_at,
                CASE WHEN NOT accepted THEN 'bad_request' WHEN length(ctn) > 10 OR length(url) > 255 THEN 'too_long'
@@ -73,7 +76,8 @@ FROM answers WHERE error IS NULL
 """
 
 FITTING_LOG_COLUMNS = f"""
-WITH {_REQUESTS} SELECT request_id, length(url) <= 255 AS url_fits, coalesce(length(ctn) <= 10, true) AS ctn_fits FROM parsed
+WITH {_REQUESTS}
+SELECT request_id, length(url) <= 255 AS url_fits, coalesce(length(ctn) <= 10, true) AS ctn_fits FROM parsed
 """
 
 REQUEST_SHAPES = f"""
@@ -89,7 +93,8 @@ REQUESTED_PRICES = f"WITH {DECIDED} SELECT application_id, smartphone_id, brand,
 
 PAYMENTS_AND_BUDGETS = f"""
 WITH {DECIDED}
-SELECT application_id, price / 12 AS monthly_payment, CASE WHEN isfinite(income) THEN income * 0.2::DOUBLE END AS monthly_budget,
+SELECT application_id, price / 12 AS monthly_payment,
+       CASE WHEN isfinite(income) THEN income * 0.2::DOUBLE END AS monthly_budget,
        monthly_payment < monthly_budget AS affordable
 FROM decided
 """
@@ -97,7 +102,8 @@ FROM decided
 APPENDED_LOG_ROWS = f"""
 WITH {DECIDED}
 SELECT application_id,
-       (SELECT coalesce(max(id), 0) FROM decision_logs) + row_number() OVER (ORDER BY received_at, application_id) AS id,
+       (SELECT coalesce(max(id), 0)
+        FROM decision_logs) + row_number() OVER (ORDER BY received_at, application_id) AS id,
        'https://batch.lender.example/get_result' AS url, ctn, {_RESULT} AS result,
        date_trunc('second', received_at) AS log_timestamp
 FROM decided WHERE outcome <> 'error' AND coalesce(length(ctn), 0) <= 10
@@ -108,11 +114,12 @@ WITH {MODEL_OFFERS}, {CRAWL_PRICES}, priced AS (
     SELECT a.*, crawled_at AS priced_at, crawl_price AS price
     FROM applications a LEFT JOIN smartphones s USING (smartphone_id)
     LEFT JOIN crawl_prices p
-        ON p.smartphone_brand = s.smartphone_brand AND p.smartphone_model = s.smartphone_model AND crawled_at <= received_at
+        ON p.smartphone_brand = s.smartphone_brand AND p.smartphone_model = s.smartphone_model
+            AND crawled_at <= received_at
     QUALIFY row_number() OVER (PARTITION BY application_id ORDER BY crawled_at DESC) = 1
 )
 SELECT application_id, priced_at, price,
-       {outcome("price", "EXISTS (SELECT 1 FROM blacklist WHERE phone = ctn AND coalesce(datetime <= received_at, true))")} AS outcome
+       {outcome("price", _WAS_LISTED)} AS outcome
 FROM priced
 """
 
@@ -182,7 +189,8 @@ WITH {DECIDED}, models AS (
 )
 SELECT month_start, brand,
        (row_number() OVER (PARTITION BY month_start, brand ORDER BY approved DESC, smartphone_id))::INTEGER AS place,
-       smartphone_id, requested, approved, approved / sum(approved) OVER (PARTITION BY month_start, brand) AS brand_share
+       smartphone_id, requested, approved,
+       approved / sum(approved) OVER (PARTITION BY month_start, brand) AS brand_share
 FROM models QUALIFY place <= 3
 """
 
@@ -198,7 +206,8 @@ FROM decided WHERE iin IS NOT NULL GROUP BY iin
 
 DAILY_LOG_TOTALS = """
 SELECT log_timestamp::DATE AS log_date, count(*) AS log_rows, count(*) FILTER (result = 'Одобрение') AS approved,
-       count(*) FILTER (result = 'Отказ') AS rejected, count(DISTINCT ctn) AS phones, min(id) AS first_id, max(id) AS last_id
+       count(*) FILTER (result = 'Отказ') AS rejected, count(DISTINCT ctn) AS phones, min(id) AS first_id,
+       max(id) AS last_id
 FROM decision_logs GROUP BY ALL
 """
 
@@ -213,12 +222,14 @@ WHERE result = 'Одобрение'
 
 RECOVERY_COHORTS = """
 WITH calls AS (
-    SELECT *, row_number() OVER (PARTITION BY ctn ORDER BY log_timestamp, id) AS place FROM decision_logs WHERE ctn IS NOT NULL
+    SELECT *, row_number() OVER (PARTITION BY ctn ORDER BY log_timestamp, id) AS place
+    FROM decision_logs WHERE ctn IS NOT NULL
 ), refusals AS (
     SELECT ctn, min(place) AS place, min(log_timestamp) AS refused_at FROM calls WHERE result = 'Отказ' GROUP BY ctn
 ), phones AS (
     SELECT refused_at,
-           (SELECT min(log_timestamp) FROM calls WHERE ctn = r.ctn AND place > r.place AND result = 'Одобрение') AS back_at
+           (SELECT min(log_timestamp)
+            FROM calls WHERE ctn = r.ctn AND place > r.place AND result = 'Одобрение') AS back_at
     FROM refusals r
 )
 SELECT date_trunc('week', refused_at)::DATE AS week_start, count(*) AS phones,

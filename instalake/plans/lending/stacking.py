@@ -25,7 +25,7 @@ def stack_plans(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     """
     plans = materialize(decided.where(is_approved() & F.isnotnull("iin")).select("iin", *ARRIVAL, "price", "income"))
     people = OrderedGroups.of(plans, ["iin"], ARRIVAL)
-    openings = _opening_balances(people.sliced.where(F.isnotnull(SLICE)), policy) if people.has_hot_groups else None
+    openings = None if people.hot_slices is None else _opening_balances(people.sliced.where(F.isnotnull(SLICE)), policy)
     return _walk(people.sliced, openings, policy).select("application_id", "iin", "committed", "granted")
 
 
@@ -40,8 +40,12 @@ def _opening_balances(hot_plans: DataFrame, policy: Policy) -> DataFrame:
     guess = None
     while True:
         walked = _walk(hot_plans, guess, policy)
-        spent = walked.groupBy("iin", SLICE).agg(F.sum(F.when(F.col("granted"), F.col("price")).otherwise(0)).alias("spent"))
-        implied = pin(spent.select("iin", SLICE, (F.sum("spent").over(earlier_slices) - F.col("spent")).alias("opening")))
+        spent = walked.groupBy("iin", SLICE).agg(
+            F.sum(F.when(F.col("granted"), F.col("price")).otherwise(0)).alias("spent")
+        )
+        implied = pin(
+            spent.select("iin", SLICE, (F.sum("spent").over(earlier_slices) - F.col("spent")).alias("opening"))
+        )
         if guess is not None and set(implied.collect()) == set(guess.collect()):
             return implied
         guess = implied
@@ -68,4 +72,6 @@ def _walk(sliced_plans: DataFrame, openings: DataFrame | None, policy: Policy) -
     else:
         plans = sliced_plans.join(F.broadcast(openings), ["iin", SLICE], "left")
     in_order = plans.repartition("iin", SLICE).sortWithinPartitions("iin", SLICE, *ARRIVAL)
-    return in_order.mapInArrow(walk_sorted_rows, f"{plans.schema.toNullable().toDDL()}, committed bigint, granted boolean")
+    return in_order.mapInArrow(
+        walk_sorted_rows, f"{plans.schema.toNullable().toDDL()}, committed bigint, granted boolean"
+    )

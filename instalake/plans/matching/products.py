@@ -16,12 +16,14 @@ from instalake.functions.specs import megabytes
 from instalake.functions.text import normal_form
 from instalake.operators.joins import lookup_join
 from instalake.operators.screening import with_columns_once
-from instalake.operators.similarity import GAP, gap_signatures
+from instalake.operators.typos import GAP, gaps_of
 from instalake.plans.matching.titles import catalog_titles
 from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:\.[0-9]+)?\+?"
+_SIZES = ("ram_mb", "storage_mb")
+_LONGEST_WORD_PAIR = 80
 
 
 @dataclass(frozen=True)
@@ -38,90 +40,102 @@ class Evidence:
     max_price_gap: float = 0.08
 
 
+DEFAULT_EVIDENCE = Evidence()
+
+
 def describe_titles(offers: DataFrame) -> DataFrame:
-    """One row per title with a word: its offers, typical `log_price`, most often stated sizes and distinct `words`."""
+    """One row per title with a word: its offers, typical `log_price`, sizes, distinct `words` and `family`.
+
+    A size is the one most often stated for the title or, failing that, for titles with the same numbers in them.
+    """
     price = usable_price(F.col("price"))
     # At two decimals there are few enough distinct logarithms for the built-in median, however hot the title.
     log_price = F.when(is_finite(price), F.round(F.ln(price), 2))
-    titles = offers.groupBy("title").agg(
-        F.count("*").alias("offers"),
-        F.median(log_price).alias("log_price"),
-        F.mode(megabytes(F.col("ram")), deterministic=True).alias("ram_mb"),
-        F.mode(megabytes(F.col("memory")), deterministic=True).alias("storage_mb"),
+    words = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0)))
+    titles = materialize(
+        offers.groupBy("title")
+        .agg(
+            F.count("*").alias("offers"),
+            F.median(log_price).alias("log_price"),
+            F.mode(megabytes(F.col("ram")), deterministic=True).alias("ram_mb"),
+            F.mode(megabytes(F.col("memory")), deterministic=True).alias("storage_mb"),
+        )
+        .withColumns({"words": words, "title_id": F.monotonically_increasing_id()})
+        .withColumn("numbers", F.xxhash64(F.filter("words", _is_number)))
+        .where(F.size("words") > 0)
+    )
+    usual = titles.groupBy("numbers").agg(*(F.mode(size, deterministic=True).alias(f"usual_{size}") for size in _SIZES))
+    return (
+        lookup_join(titles, usual, ["numbers"])
+        .withColumns({size: F.coalesce(size, f"usual_{size}") for size in _SIZES})
+        .withColumn("family", F.xxhash64("numbers", *_SIZES))
+        .select("title_id", "title", "offers", "log_price", *_SIZES, "words", "family")
+    )
+
+
+def learn_typos(mentions: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) -> DataFrame:
+    """Each mistyped `word` with the far more common words that were `meant`. Words with digits are left alone."""
+    # An id that starts with the word's frequency lets `max` find the commonest word at a gap.
+    word_id = F.struct("count", F.monotonically_increasing_id().alias("serial"))
+    vocabulary = materialize(
+        mentions.where(~_is_number(F.col("word"))).groupBy("word").count().withColumn("word_id", word_id)
     )
-    words = F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0))
-    return materialize(titles.withColumns({"words": words, "title_id": F.monotonically_increasing_id()})).where(F.size("words") > 0)
-
-
-def correct_spelling(mentions: DataFrame, evidence: Evidence) -> DataFrame:
-    """Replace each mistyped `word` with the far more common one next to it. Words with digits are left alone."""
-    counted = mentions.where(~_is_number(F.col("word"))).groupBy("word").agg(F.count("*").alias("titles"))
-    vocabulary = materialize(counted.withColumn("word_id", F.struct("titles", F.monotonically_increasing_id().alias("serial"))))
-    gaps = materialize(gap_signatures(vocabulary, "word_id", "word"))
-    commonest = gaps.groupBy(*GAP).agg(F.max("word_id").alias("meant_id"))
-    typos = (
-        lookup_join(gaps, commonest, GAP, "inner")
-        .where(F.col("meant_id.titles") >= evidence.typo_ratio * F.col("word_id.titles"))
+    return (
+        _one_edit_away(vocabulary)
+        .unionByName(_run_together(vocabulary))
+        .where(F.col("meant_count") >= evidence.typo_ratio * F.col("word_id.count"))
         .groupBy("word_id")
-        .agg(F.max("meant_id").alias("meant_id"))
+        .agg(F.max(F.struct("meant_count", "meant"))["meant"].alias("meant"))
+        .join(vocabulary, "word_id")
+        .select("word", "meant")
     )
-    meanings = vocabulary.select(F.col("word_id").alias("meant_id"), F.col("word").alias("meant"))
-    corrections = materialize(typos.join(vocabulary, "word_id").join(meanings, "meant_id").select("word", "meant"))
-    return lookup_join(mentions, corrections, ["word"]).withColumn("word", F.coalesce("meant", "word")).drop("meant")
 
 
-def learn_cosmetic_words(titles: DataFrame, evidence: Evidence) -> DataFrame:
+def learn_cosmetic_words(titles: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) -> DataFrame:
     """The words that come and go within a `family` of titles without moving the price, with the evidence for each.
 
-    Each title is compared with its family's most offered one. Of the titles that differ from that in a word, the
-    one that differs least otherwise shows best what the word alone does to the price.
+    Of the titles that differ from their family's leader in a word, the one that differs least otherwise shows best
+    what that word alone does to the price.
     """
-    leader = F.max_by(F.struct("words", "log_price"), F.struct("offers", "title")).alias("leader")
-    families = titles.groupBy("family").agg(leader, F.sum("offers").alias("family_offers"), F.count("*").alias("members"))
-    related = lookup_join(titles, families.where(F.col("members") > 1), ["family"], "inner")
-    either, both = F.array_union("words", "leader.words"), F.array_intersect("words", "leader.words")
-    difference = F.struct(F.size(either) - F.size(both), F.abs(F.col("log_price") - F.col("leader.log_price")).alias("gap"))
-
-    def usage(word: Column) -> Column:
-        return F.struct(word.alias("word"), F.array_contains("words", word).alias("used"), ~F.array_contains(both, word))
-
-    compared = with_columns_once(related, difference=difference).select(
-        "family", "family_offers", "offers", "difference", F.inline(F.transform(either, usage)).alias("word", "used", "differs")
-    )
-    by_family = compared.groupBy("word", "family", "family_offers").agg(
-        F.sum(F.when(F.col("used"), F.col("offers")).otherwise(0)).alias("using_offers"),
-        F.min(F.when(F.col("differs") & F.isnotnull("difference.gap"), F.col("difference")))["gap"].alias("gap"),
-    )
-    words = by_family.groupBy("word").agg(
-        F.count("gap").alias("families"),
-        F.avg(1 - F.col("using_offers") / F.col("family_offers")).alias("absence"),
-        F.median(F.round("gap", 3)).alias("price_gap"),
-    )
-    return words.where(
-        (F.col("families") >= evidence.min_families)
-        & (F.col("absence") >= evidence.min_absence)
-        & (F.col("price_gap") <= evidence.max_price_gap)
+    trial = F.when(F.col("differs") & F.isnotnull("price_gap"), F.struct("differences", "price_gap"))
+    return (
+        _compare_with_leaders(titles)
+        .groupBy("word", "family")
+        .agg(
+            (1 - F.sum(F.col("share") * F.col("used").cast("int"))).alias("absence"),
+            F.min(trial)["price_gap"].alias("price_gap"),
+        )
+        .groupBy("word")
+        .agg(
+            F.count("price_gap").alias("families"),
+            F.avg("absence").alias("absence"),
+            F.median(F.round("price_gap", 3)).alias("price_gap"),
+        )
+        .where(
+            (F.col("families") >= evidence.min_families)
+            & (F.col("absence") >= evidence.min_absence)
+            & (F.col("price_gap") <= evidence.max_price_gap)
+        )
     )
 
 
-def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence = Evidence()) -> DataFrame:
+def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) -> DataFrame:
     """One row per title as written, with the product it belongs to.
 
     `product_id` is a hash of the product's words and sizes, `product_title` its most offered title, and
     `smartphone_id` the catalog row under the most offered of its titles that has one.
     """
-    described = describe_titles(offers)
-    mentions = correct_spelling(described.select("title_id", F.explode("words").alias("word")), evidence)
-    family = F.xxhash64(F.filter("words", _is_number), F.to_json(F.struct("ram_mb", "storage_mb")))
-    titles = materialize(described.drop("words").join(_word_sets(mentions), "title_id").withColumn("family", family))
-
-    cosmetic = materialize(learn_cosmetic_words(titles, evidence).select("word"))
-    telling = lookup_join(titles.select("title_id", F.explode("words").alias("word")), cosmetic, ["word"], "anti")
-    identity = F.struct(F.coalesce("telling_words", "words").alias("words"), "ram_mb", "storage_mb")
+    titles = describe_titles(offers)
+    corrected = lookup_join(_mentions(titles), materialize(learn_typos(_mentions(titles), evidence)), ["word"])
+    corrected = corrected.withColumn("word", F.explode(F.coalesce("meant", F.array("word"))))
+    titles = materialize(_with_words(titles, corrected))
+    telling = lookup_join(_mentions(titles), materialize(learn_cosmetic_words(titles, evidence)), ["word"], "anti")
+
+    product_id = F.md5(F.to_json(F.struct("words", *_SIZES)))
     published = catalog_titles(catalog).groupBy("normal_title").agg(F.min("smartphone_id").alias("own_id"))
     members = materialize(
-        titles.join(_word_sets(telling).withColumnRenamed("words", "telling_words"), "title_id", "left")
-        .select("title", "offers", F.md5(F.to_json(identity)).alias("product_id"), normal_form(F.col("title")).alias("normal_title"))
+        _with_words(titles, telling)
+        .select("title", "offers", product_id.alias("product_id"), normal_form(F.col("title")).alias("normal_title"))
         .join(published, "normal_title", "left")
     )
     most_offered = F.struct(-F.col("offers"), "title")
@@ -129,7 +143,7 @@ def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence =
         F.min_by("title", most_offered).alias("product_title"),
         F.min_by("own_id", F.when(F.isnotnull("own_id"), most_offered)).alias("smartphone_id"),
     )
-    return lookup_join(members, products, ["product_id"]).select("title", "offers", "product_id", "product_title", "smartphone_id")
+    return lookup_join(members, products, ["product_id"]).select("title", "offers", *products.columns)
 
 
 def offer_product_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +155,60 @@ def _is_number(word: Column) -> Column:
     return word.rlike("[0-9]")
 
 
-def _word_sets(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("title_id").agg(F.sort_array(F.collect_set("word")).alias("words"))
+def _one_edit_away(vocabulary: DataFrame) -> DataFrame:
+    gaps = materialize(gaps_of(vocabulary, "word_id", "word"))
+    neighbours = lookup_join(gaps, gaps.groupBy(*GAP).agg(F.max("word_id").alias("meant_id")), GAP, "inner")
+    commonest = neighbours.groupBy("word_id").agg(F.max("meant_id").alias("meant_id"))
+    meanings = vocabulary.withColumnRenamed("word_id", "meant_id")
+    return commonest.join(meanings, "meant_id").select(
+        "word_id", F.array("word").alias("meant"), F.col("count").alias("meant_count")
+    )
+
+
+def _run_together(vocabulary: DataFrame) -> DataFrame:
+    """The ways to read a word as two known ones between which a space was lost."""
+    length, cut = F.char_length("word"), F.col("cut")
+    cuts = vocabulary.where(length.between(2, _LONGEST_WORD_PAIR)).withColumn(
+        "cut", F.explode(F.sequence(F.lit(1), length - 1))
+    )
+    halves = cuts.select("word_id", F.array(F.left("word", cut), F.right("word", length - cut)).alias("meant"))
+    counted = lookup_join(halves.withColumn("word", F.explode("meant")), vocabulary.drop("word_id"), ["word"])
+    return counted.groupBy("word_id", "meant").agg(F.min(F.coalesce("count", F.lit(0))).alias("meant_count"))
+
+
+def _mentions(titles: DataFrame) -> DataFrame:
+    return titles.select("title_id", F.explode("words").alias("word"))
+
+
+def _with_words(titles: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The titles with the words in `mentions`. One that would be left without any keeps its own."""
+    word_sets = mentions.groupBy("title_id").agg(F.sort_array(F.collect_set("word")).alias("new_words"))
+    joined = titles.join(word_sets, "title_id", "left")
+    return joined.withColumn("words", F.coalesce("new_words", "words")).drop("new_words")
+
+
+def _compare_with_leaders(titles: DataFrame) -> DataFrame:
+    """One row per title and word in it or in its family's most offered title: is it `used`, and is that a change?"""
+    families = titles.groupBy("family").agg(
+        F.max_by(F.struct("words", "log_price"), F.struct("offers", "title")).alias("leader"),
+        F.sum("offers").alias("family_offers"),
+        F.count("*").alias("members"),
+    )
+    added, dropped = F.array_except("words", "leader.words"), F.array_except("leader.words", "words")
+    compared = with_columns_once(
+        lookup_join(titles, families.where(F.col("members") > 1), ["family"], "inner"),
+        share=F.col("offers") / F.col("family_offers"),
+        differences=F.size(added) + F.size(dropped),
+        price_gap=F.abs(F.col("log_price") - F.col("leader.log_price")),
+    )
+
+    def tagged(words: Column, **tags: bool) -> Column:
+        flags = [F.lit(value).alias(name) for name, value in tags.items()]
+        return F.transform(words, lambda word: F.struct(word.alias("word"), *flags))
+
+    all_words = F.concat(
+        tagged(F.array_intersect("words", "leader.words"), used=True, differs=False),
+        tagged(added, used=True, differs=True),
+        tagged(dropped, used=False, differs=True),
+    )
+    return compared.select("family", "share", "differences", "price_gap", F.inline(all_words))

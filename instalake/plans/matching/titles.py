@@ -7,7 +7,8 @@ from instalake.functions.text import normal_form
 from instalake.operators.graphs import connected_components, star_edges, with_component
 from instalake.operators.joins import lookup_join
 from instalake.operators.screening import with_columns_once
-from instalake.operators.similarity import GAP, best_matches, gap_signatures, with_trigrams
+from instalake.operators.trigrams import best_matches, with_trigrams
+from instalake.operators.typos import GAP, gaps_of
 from instalake.sources.datasets import read_table, read_tables
 from instalake.workspace import materialize
 
@@ -27,12 +28,9 @@ def catalog_titles(catalog: DataFrame) -> DataFrame:
 
 
 def group_variants(offers: DataFrame) -> DataFrame:
-    """Group the normal titles that chains of single typos connect, each group under its most offered title.
-
-    A typo inserts, deletes or replaces one character and involves no digit, since digits tell models apart.
-    """
+    """Group the normal titles that chains of single typos connect, each group under its most offered title."""
     titles = materialize(normal_titles(offers))
-    gaps = materialize(gap_signatures(titles, "title_id", "normal_title"))
+    gaps = materialize(gaps_of(titles, "title_id", "normal_title"))
     members = materialize(with_component(titles, "title_id", connected_components(star_edges(gaps, GAP, "title_id"))))
     groups = members.groupBy("component").agg(
         F.min_by("normal_title", F.struct(-F.col("offers"), "normal_title")).alias("group_title"),
@@ -41,12 +39,19 @@ def group_variants(offers: DataFrame) -> DataFrame:
     return lookup_join(members, groups, ["component"]).select("normal_title", "offers", "group_title", "group_size")
 
 
-def match_to_catalog(offers: DataFrame, catalog: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Each normal title's most similar catalog row by shared trigrams, if the Jaccard index reaches `threshold`."""
+def match_to_catalog(
+    offers: DataFrame, catalog: DataFrame, threshold: float = 0.7, exact_from: float = 0.8
+) -> DataFrame:
+    """Each normal title's most similar catalog row by shared trigrams, if the Jaccard index reaches `threshold`.
+
+    A best match that reaches `exact_from` is always found, and a weaker one nearly always.
+    """
     titles = materialize(with_trigrams(normal_titles(offers), "normal_title").withColumnRenamed("title_id", "query_id"))
     models = with_trigrams(catalog_titles(catalog), "normal_title").withColumnRenamed("smartphone_id", "target_id")
-    matches = best_matches(titles.select("query_id", "grams"), models, threshold)
-    return titles.join(matches, "query_id").select("normal_title", F.col("target_id").alias("smartphone_id"), "similarity")
+    matches = best_matches(titles.select("query_id", "grams"), models, threshold, exact_from)
+    return titles.join(matches, "query_id").select(
+        "normal_title", F.col("target_id").alias("smartphone_id"), "similarity"
+    )
 
 
 def title_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def rank_sellers(offers: DataFrame, places: int = 3) -> DataFrame:
     newest_and_cheapest = [F.desc("crawled_at"), F.asc("price"), F.asc("seller")]
     leaders = top_per_group(seller_quotes(offers), ["title"], newest_and_cheapest, places)
     dated = leaders.withColumn("last_crawl", F.max("crawled_at").over(Window.partitionBy("title")))
-    return dated.where(F.col("crawled_at") == F.col("last_crawl")).select("title", "place", "seller", "price", "crawled_at")
+    return dated.where(F.col("crawled_at") == F.col("last_crawl")).select(
+        "title", "place", "seller", "price", "crawled_at"
+    )
 
 
 def index_sellers(offers: DataFrame) -> DataFrame:

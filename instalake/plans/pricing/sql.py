@@ -28,7 +28,8 @@ FROM priced GROUP BY ALL
 MARKET_MEDIANS = f"""
 WITH {_PRICED}
 SELECT * FROM (
-    SELECT title, crawled_at, count(*) AS sellers, median(price) AS median_price FROM quotes WHERE title <> '' GROUP BY ALL
+    SELECT title, crawled_at, count(*) AS sellers, median(price) AS median_price
+    FROM quotes WHERE title <> '' GROUP BY ALL
 ) JOIN (SELECT title, crawled_at, avg(price) AS mean_price FROM priced GROUP BY ALL) USING (title, crawled_at)
 """
 
@@ -37,7 +38,8 @@ WITH {_PRICED}, newest AS (
     SELECT * FROM quotes WHERE title <> '' AND seller IS NOT NULL
     QUALIFY crawled_at = max(crawled_at) OVER (PARTITION BY title)
 )
-SELECT title, (row_number() OVER (PARTITION BY title ORDER BY price, seller))::INTEGER AS place, seller, price, crawled_at
+SELECT title, (row_number() OVER (PARTITION BY title ORDER BY price, seller))::INTEGER AS place, seller, price,
+       crawled_at
 FROM newest QUALIFY place <= 3
 """
 
@@ -61,7 +63,8 @@ WITH {_PRICED}, steps AS (
 )
 SELECT coalesce(now.later, was.later) AS crawled_at, coalesce(now.title, was.title) AS title,
        coalesce(now.seller, was.seller) AS seller,
-       CASE WHEN was.price IS NULL THEN 'added' WHEN now.price IS NULL THEN 'removed' ELSE 'repriced' END AS change_kind,
+       CASE WHEN was.price IS NULL THEN 'added' WHEN now.price IS NULL THEN 'removed'
+            ELSE 'repriced' END AS change_kind,
        was.price AS old_price, now.price AS new_price
 FROM was FULL JOIN now
     ON was.later = now.later AND was.title IS NOT DISTINCT FROM now.title AND was.seller IS NOT DISTINCT FROM now.seller
@@ -81,7 +84,8 @@ FROM rivalries GROUP BY seller
 
 BRAND_ROLLUP = f"""
 WITH {_PRICED}
-SELECT CASE grouping(crawled_at, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'crawl' ELSE 'all' END AS grain, crawled_at, brand,
+SELECT CASE grouping(crawled_at, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'crawl' ELSE 'all' END AS grain, crawled_at,
+       brand,
        count(*) AS offers, count(DISTINCT title) AS titles, count(DISTINCT seller) AS sellers,
        count(*) - count(price) AS unpriced, {_PRICE_RANGE}
 FROM amounts GROUP BY ROLLUP (crawled_at, brand)

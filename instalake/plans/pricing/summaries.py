@@ -12,15 +12,20 @@ from instalake.sources.datasets import read_table
 
 
 def prices_by_configuration(offers: DataFrame) -> DataFrame:
-    """Priced offers by brand, RAM and storage in megabytes; unreadable sizes form a null group."""
+    """Priced offers by brand, RAM and storage in megabytes; unreadable sizes form a null group.
+
+    Offers are first added up by the sizes as written, so each wording is parsed once.
+    """
+    wordings = priced_offers(offers).groupBy(brand_of(F.col("title")).alias("brand"), "ram", "memory")
     return (
-        priced_offers(offers)
-        .groupBy(
-            brand_of(F.col("title")).alias("brand"),
-            megabytes(F.col("ram")).alias("ram_mb"),
-            megabytes(F.col("memory")).alias("storage_mb"),
+        wordings.agg(F.count("*").alias("offers"), *_price_range())
+        .groupBy("brand", megabytes(F.col("ram")).alias("ram_mb"), megabytes(F.col("memory")).alias("storage_mb"))
+        .agg(
+            F.sum("offers").alias("offers"),
+            F.min("min_price").alias("min_price"),
+            F.max("max_price").alias("max_price"),
+            (F.sum(F.col("mean_price") * F.col("offers")) / F.sum("offers")).alias("mean_price"),
         )
-        .agg(F.count("*").alias("offers"), *_price_range())
     )
 
 
@@ -29,7 +34,7 @@ def roll_up_brands(offers: DataFrame) -> DataFrame:
     branded = offers.withColumns({"brand": brand_of(F.col("title")), "price": usable_price(F.col("price"))})
     return with_subtotals(
         branded,
-        {"brand": ["crawled_at", "brand"], "crawl": ["crawled_at"], "all": []},
+        {"brand": ["crawled_at", "brand"], "crawl": ["crawled_at"]},
         F.count("*").alias("offers"),
         F.count_distinct("title").alias("titles"),
         F.count_distinct("seller").alias("sellers"),

@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from instalake.session import is_local
+from instalake.sources.filesystem import Folder
 from instalake.sources.tables import column_names, no_rows
+from instalake.workspace import scratch_path
 
 URL_SETTING = "spark.instalake.jdbc.url"
 _CREDENTIAL_SETTINGS = {"user": "spark.instalake.jdbc.user", "password": "spark.instalake.jdbc.password"}
@@ -31,7 +34,7 @@ class Database:
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[Callable[..., int]]:
-        """Yield a function that runs one statement and returns the rows it changed. All commit together or not at all."""
+        """Yield a function that runs a statement and counts the rows it changed. All statements commit or none does."""
         java = spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
@@ -75,9 +78,11 @@ def required_database(spark: SparkSession) -> Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """A new, empty Derby database in the memory of a local session. It needs no server and opens no port."""
+    """A new, empty Derby database inside a local session's own process. It needs no server and opens no port."""
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return Database(f"jdbc:derby:memory:instalake_{uuid.uuid4().hex};create=true")
+    location = urlsplit(Folder(spark, scratch_path(spark, "database")).uri())
+    storage = "directory" if location.scheme == "file" else "memory"
+    return Database(f"jdbc:derby:{storage}:{unquote(location.path)};create=true")
 
 
 class DatabaseTable:

@@ -8,11 +8,12 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instalake.operators.skew import task_count
+from instalake.sources.datasets import file_stream_options
 
 RECORDS_PER_CHUNK = 1024
 RECORDS_PER_RANGE = 1024 * RECORDS_PER_CHUNK
@@ -45,7 +46,7 @@ def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: i
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for wanted in (row for batch in batches for row in batch.to_pylist()):
-            system, location = pa.fs.FileSystem.from_uri(quote(wanted["file"], safe="/:@"))
+            system, location = FileSystem.from_uri(quote(wanted["file"], safe="/:@"))
             with system.open_input_file(location) as file:
                 payload = file.read_at(range_bytes, wanted["first_record"] * width)
             yield pa.RecordBatch.from_pylist([{**wanted, "payload": payload}])
@@ -56,6 +57,13 @@ def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: i
     return _cut(small.unionByName(large), width, RECORDS_PER_CHUNK)
 
 
+def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """The files that land in a folder, each under 2 GiB, as a stream of `file` and `payload`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema).options(**file_stream_options(spark)).load(path)
+    return files.select(F.col("path").alias("file"), F.col("content").alias("payload"))
+
+
 def split_records(chunks: DataFrame, width: int, keep_empty_files: bool = False) -> DataFrame:
     """One row per record: `record_no`, its place in the file from 0, and `record`, its bytes.
 

@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from instalake.operators.joins import null_safe_join
+from instalake.operators.sequences import top_per_group
 from instalake.sources.filesystem import Folder, run_stamp
 
 
@@ -110,14 +112,9 @@ class VersionedTable:
             .option("basePath", self._changes.path)
             .parquet(*(f"{self._changes.path}/version={version}" for version in pending))
         )
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("version"), "deleted")
-        return (
-            rows.withColumn("deleted", F.lit(False))
-            .unionByName(changes, allowMissingColumns=True)
-            .withColumn("age", F.row_number().over(newest_first))
-            .where((F.col("age") == 1) & ~F.col("deleted"))
-            .select(rows.columns)
-        )
+        latest = top_per_group(changes, self.keys, [F.desc("version"), F.asc("deleted")], 1)
+        unchanged = null_safe_join(rows, changes, self.keys, "anti")
+        return unchanged.unionByName(latest.where(~F.col("deleted")).select(rows.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from its current contents."""

@@ -1,12 +1,12 @@
 """Fraud alerts raised from streams."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instalake.functions.times import interval, moment
+from instalake.functions.times import epoch_micros, interval
 from instalake.operators.decisions import REFUSED
 from instalake.operators.joins import rows_in_spans
 from instalake.operators.messages import valid_entries
@@ -14,7 +14,7 @@ from instalake.operators.sequences import as_of_join
 from instalake.sources.datasets import stream_table
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.streaming.progress import Progress
-from instalake.workspace import scratch_path
+from instalake.workspace import materialize, scratch_path
 
 REFUSAL_ALERTS = "ctn string, window_start timestamp_ntz, decisions bigint, refusals bigint"
 LISTING_ALERTS = "application_id bigint, ctn string, listed_at timestamp_ntz"
@@ -59,10 +59,12 @@ def start_listing_alerts(
 
     def store(batch: DataFrame, load_id: str) -> None:
         events.append(batch, load_id)
-        spans = events.read_loads(load_id).groupBy("ctn").agg(
-            (F.min("time") - interval(horizon)).alias("since"), (F.max("time") + interval(horizon)).alias("until")
-        )
-        alerts.upsert(next_listings(rows_in_spans(events.read(), spans, "ctn", "time"), horizon))
+        affected = events.read()
+        if alerts.exists():
+            since, until = F.min("time") - interval(horizon), F.max("time") + interval(horizon)
+            spans = events.read_loads(load_id).groupBy("ctn").agg(since.alias("since"), until.alias("until"))
+            affected = rows_in_spans(affected, spans, "ctn", "time")
+        alerts.upsert(next_listings(affected, horizon))
 
     return progress.start(applied.unionByName(listed, allowMissingColumns=True), store)
 
@@ -72,10 +74,10 @@ def next_listings(events: DataFrame, horizon: timedelta) -> DataFrame:
     is_listing = F.isnull("application_id")
     listings = events.where(is_listing).select("ctn", F.col("time").alias("listed_at")).distinct()
     # Counting time backwards turns "the first one after" into the as-of join's "the last one before".
-    origin = moment(datetime(1970, 1, 1))
     applied_at, listed_at = F.col("time"), F.col("listed_at")
+    at, since = -epoch_micros(applied_at), -epoch_micros(listed_at)
     matched = as_of_join(
-        events.where(~is_listing), listings, ["ctn"], origin - applied_at, origin - listed_at, "application_id", strict=True
+        events.where(~is_listing), materialize(listings), ["ctn"], at, since, "application_id", strict=True
     )
     return matched.where(listed_at <= applied_at + interval(horizon)).select("application_id", "ctn", "listed_at")
 

@@ -21,10 +21,12 @@ from instalake.workspace import materialize, scratch_path
 
 PHONE_STATES = "phone string, messages bigint, first_listed timestamp_ntz, last_listed timestamp_ntz, latest_id bigint"
 LOADED_RECORDS = f"content_hash string, record_no bigint, {schemas.BLACKLIST}"
-LOADED_FILES = "content_hash string, file_name string, load_id string"
+LOADED_FILES = "content_hash string, file string, load_id string"
 
 
-def start_ingest(messages: DataFrame, blacklist: AppendTable, quarantine: Quarantine, progress: Progress) -> StreamingQuery:
+def start_ingest(
+    messages: DataFrame, blacklist: AppendTable, quarantine: Quarantine, progress: Progress
+) -> StreamingQuery:
     """Append the entry of every valid message to the blacklist, repeats included.
 
     Invalid messages go to the quarantine's 'ingest' stage with their partition and offset.
@@ -88,20 +90,18 @@ def start_dump_loading(
     progress: Progress,
     layout: RecordLayout = DEFAULT_LAYOUT,
 ) -> StreamingQuery:
-    """Append the valid records of each arriving dump (`file_name`, `payload`) unless its content was loaded before.
+    """Append the valid records of each arriving dump unless the same content was loaded before.
 
-    `loaded_files` keeps one row per content, with its SHA-256. Copies are told by their hashes alone, so their
-    bytes are neither decoded nor gathered in one task.
+    A dump has a `payload` and a `file` that names it uniquely. `loaded_files` keeps one row per content, with its
+    SHA-256. Copies are told by their hashes alone, so their bytes are neither decoded nor gathered in one task.
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        hashed = batch.select(F.sha2("payload", 256).alias("content_hash"), "file_name", "payload")
-        files = materialize(hashed.withColumn("file_no", F.monotonically_increasing_id()))
-        contents = files.groupBy("content_hash").agg(F.min("file_no").alias("file_no"))
-        known = loaded_files.read().where(F.col("load_id") != load_id)
-        first_copies = contents.join(known, "content_hash", "left").where(F.isnull("load_id")).select("file_no")
-        new_files = files.join(first_copies, "file_no", "semi").drop("file_no")
-        screened = materialize(only_if_rejected(records_in_payloads(new_files, layout), "file_name", "record"))
+        contents = batch.groupBy(F.sha2("payload", 256).alias("content_hash")).agg(F.min("file").alias("file"))
+        known = loaded_files.read().where(F.col("load_id") != load_id).drop("file")
+        new_files = materialize(contents.join(known, "content_hash", "left").where(F.isnull("load_id")).drop("load_id"))
+        decoded = records_in_payloads(batch.select("file", "payload").join(new_files, "file"), layout)
+        screened = materialize(only_if_rejected(decoded, "file", "record"))
         quarantine.put("decode", rejected(screened).drop(*ENTRY), load_id)
         records.append(accepted(screened), load_id)
         loaded_files.append(new_files.withColumn("load_id", F.lit(load_id)), load_id)
@@ -119,12 +119,16 @@ def start_topic_copy(messages: DataFrame, archive: AppendTable, progress: Progre
 
 def ingest_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into a copy of the blacklist and return that table."""
-    return _drain_topic(spark, data_dir, start_ingest, copy_blacklist(spark, data_dir, scratch_path(spark, "blacklist")))
+    return _drain_topic(
+        spark, data_dir, start_ingest, copy_blacklist(spark, data_dir, scratch_path(spark, "blacklist"))
+    )
 
 
 def blacklist_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the blacklist from the topic alone, in a table that does not exist yet."""
-    return _drain_topic(spark, data_dir, start_ingest, FolderTable(spark, scratch_path(spark, "blacklist"), schemas.BLACKLIST))
+    return _drain_topic(
+        spark, data_dir, start_ingest, FolderTable(spark, scratch_path(spark, "blacklist"), schemas.BLACKLIST)
+    )
 
 
 def stream_blacklist_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ def stream_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_path(spark, "dump-loading")
     records = FolderTable(spark, f"{output}/records", LOADED_RECORDS)
     start_dump_loading(
-        stream_table(spark, data_dir, "blacklist_dumps"),
+        stream_table(spark, data_dir, "blacklist_dumps").withColumn("file", F.concat_ws("/", "dump_id", "file_name")),
         records,
         FolderTable(spark, f"{output}/files", LOADED_FILES),
         Quarantine(spark, f"{output}/quarantine"),
@@ -165,8 +169,12 @@ def topic_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
-def _drain_topic(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], blacklist: AppendTable) -> DataFrame:
+def _drain_topic(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], blacklist: AppendTable
+) -> DataFrame:
     output = scratch_path(spark, "ingest")
     messages = stream_table(spark, data_dir, "blacklist_topic")
-    start(messages, blacklist, Quarantine(spark, f"{output}/quarantine"), Progress(f"{output}/progress")).awaitTermination()
+    start(
+        messages, blacklist, Quarantine(spark, f"{output}/quarantine"), Progress(f"{output}/progress")
+    ).awaitTermination()
     return blacklist.read()

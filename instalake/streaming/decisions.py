@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instalake.operators.decisions import DEFAULT_POLICY, OUTCOME_COUNTS, Policy, financed, outcome_counts, with_outcomes
+from instalake.operators.decisions import (
+    DEFAULT_POLICY,
+    OUTCOME_COUNTS,
+    Policy,
+    financed,
+    outcome_counts,
+    with_outcomes,
+)
 from instalake.plans.lending.requests import DecisionOutputs, run_decisions
 from instalake.sources.datasets import read_table, stream_table
 from instalake.sources.tables import AppendTable, VersionedTable
@@ -15,7 +22,9 @@ from instalake.streaming.progress import Progress
 from instalake.workspace import scratch_path
 
 HOURLY_TOTALS = (*OUTCOME_COUNTS.values(), "financed")
-HOURLY_OUTCOMES = ", ".join(["hour_start timestamp_ntz", *(f"{name} bigint" for name in HOURLY_TOTALS), "load_id string"])
+HOURLY_OUTCOMES = ", ".join(
+    ["hour_start timestamp_ntz", *(f"{name} bigint" for name in HOURLY_TOTALS), "load_id string"]
+)
 
 
 class Lookups(NamedTuple):
@@ -46,7 +55,11 @@ def start_request_decisions(
 
 
 def start_application_decisions(
-    applications: DataFrame, lookups: Lookups, decisions: AppendTable, progress: Progress, policy: Policy = DEFAULT_POLICY
+    applications: DataFrame,
+    lookups: Lookups,
+    decisions: AppendTable,
+    progress: Progress,
+    policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Append each typed application with its outcome. Later changes to the lookups never revise a decision."""
 
@@ -58,7 +71,11 @@ def start_application_decisions(
 
 
 def start_hourly_outcomes(
-    applications: DataFrame, lookups: Lookups, hours: VersionedTable, progress: Progress, policy: Policy = DEFAULT_POLICY
+    applications: DataFrame,
+    lookups: Lookups,
+    hours: VersionedTable,
+    progress: Progress,
+    policy: Policy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Keep the outcomes and the financed amount of every clock hour up to date.
 

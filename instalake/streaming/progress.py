@@ -31,7 +31,9 @@ class Progress:
         """
         stream_id = self._stream_id(stream)
         polling = self.poll_seconds is not None
-        trigger = {"processingTime": f"{int(self.poll_seconds * 1000)} milliseconds"} if polling else {"availableNow": True}
+        trigger = (
+            {"processingTime": f"{int(self.poll_seconds * 1000)} milliseconds"} if polling else {"availableNow": True}
+        )
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint={stream_id}")

@@ -53,15 +53,15 @@ def start_sessions(
     longest_pause: timedelta = LONGEST_PAUSE,
 ) -> StreamingQuery:
     """Keep every known person's sessions, open ones included. A late application may join two of them into one."""
-    pause = interval(longest_pause)
 
     def store(batch: DataFrame, load_id: str) -> None:
         activity.append(batch, load_id)
+        if not sessions.exists():
+            sessions.replace(find_sessions(activity.read(), longest_pause))
+            return
         time = F.col("received_at")
         arrivals = activity.read_loads(load_id).select("iin", time.alias("session_start"), time.alias("session_end"))
-        within_reach = (F.col("session_end") >= F.col("since") - pause) & (F.col("session_start") <= F.col("until") + pause)
-        touched = lookup_join(sessions.read(), _spans(arrivals), ["iin"], "inner").where(within_reach)
-        touched = materialize(touched.select(arrivals.columns))
+        touched = materialize(_within_reach(sessions.read(), arrivals, longest_pause))
         affected = rows_in_spans(activity.read(), _spans(arrivals.union(touched)), "iin", "received_at")
         sessions.upsert(find_sessions(affected, longest_pause), deletions=touched)
 
@@ -78,5 +78,12 @@ def stream_applicant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.read()
 
 
+def _within_reach(sessions: DataFrame, arrivals: DataFrame, longest_pause: timedelta) -> DataFrame:
+    """The stored sessions that a person's new applications could extend or join."""
+    pause = interval(longest_pause)
+    is_near = (F.col("session_end") >= F.col("since") - pause) & (F.col("session_start") <= F.col("until") + pause)
+    return lookup_join(sessions, _spans(arrivals), ["iin"], "inner").where(is_near).select(arrivals.columns)
+
+
 def _spans(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy("iin").agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))

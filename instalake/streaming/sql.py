@@ -33,7 +33,8 @@ FROM model_offers GROUP BY ALL
 LOGGED_REQUESTS = f"SELECT request_id, id AS log_id, url, ctn, result, log_timestamp FROM ({AUDIT_ROWS})"
 
 HOURLY_OUTCOMES = f"""
-WITH {DECIDED} SELECT date_trunc('hour', received_at) AS hour_start, {OUTCOME_COUNTS}, {FINANCED} FROM decided GROUP BY ALL
+WITH {DECIDED}
+SELECT date_trunc('hour', received_at) AS hour_start, {OUTCOME_COUNTS}, {FINANCED} FROM decided GROUP BY ALL
 """
 
 REFUSAL_ALERTS = """
@@ -46,7 +47,8 @@ GROUP BY ALL HAVING refusals >= 3
 LISTING_ALERTS = f"""
 WITH {MESSAGES}
 SELECT application_id, ctn, min(datetime) AS listed_at
-FROM applications JOIN topic_entries ON phone = ctn AND datetime > received_at AND datetime <= received_at + INTERVAL 720 HOUR
+FROM applications JOIN topic_entries ON phone = ctn AND datetime > received_at
+    AND datetime <= received_at + INTERVAL 720 HOUR
 GROUP BY ALL
 """
 

@@ -19,12 +19,15 @@ TITLES = ["Acme One 64GB"] * 8 + [
     "Acme One 128GB", "acme one 64gb", "Acme  One 64GB", "Acme Two", "Acme Tw", "Acmе Two", " Lead X", "Solo", " ",
     "", None, 'Bolt 6.1", blue', "Bolt back\\slash", "Bolt two\nlines", "Ёж 😀", "Ёж ￮",
 ]
-PRICES = ["120000", "120000", "120001", " 60000 ", "60000.50", "0.25", "999999", "7", "0", "-5", "1e3", "12 000", "", None,
-          "9999999999"]
+PRICES = ["120000", "120000", "120001", " 60000 ", "60000.50", "0.25", "999999", "7"]
+PRICES += ["0", "-5", "1e3", "12 000", "", None, "9999999999"]
 SIZES = ["4 Гб", "4 ГБ", "8 gb", "512 Мб", "1  Тб", "64Гб, Слот: есть", "2 модуля", "1.5 Гб", "", None]
 INCOMES = [50000.0, 50001.0, 25000.0, 90000.5, 300000.0, 2e6, 1e12, 0.0, -0.0, -5.0, None, float("nan"), float("inf")]
 SMARTPHONES = [
-    (0, "Acme", "One 64GB", 120000), (1, "Acme", "One 128GB", 180000), (2, "Acme", "Two", 60000), (5, "Acme", "Gone", 60000),
+    (0, "Acme", "One 64GB", 120000),
+    (1, "Acme", "One 128GB", 180000),
+    (2, "Acme", "Two", 60000),
+    (5, "Acme", "Gone", 60000),
     (2**33, "Bolt", '6.1", blue', None), (2**33 + 1, None, None, 90000), (7, "", "Lead X", 30000), (8, "Solo", "", 0),
     (9, "Acme", "Refund", -50000),
 ]
@@ -57,29 +60,55 @@ def awkward_tables() -> dict[str, list[tuple]]:
         return BASE + offset + timedelta(microseconds=pick([0, 0, 0, 1, 999999]) if fraction else 0)
 
     entries = [
-        (pick([0, 1, 2, 65535, 65536, 2**31 - 1]), pick(PHONES[12:17] + ["", "51000000", "скрыт"] + ["1111111111"] * 4), time())
+        (
+            pick([0, 1, 2, 65535, 65536, 2**31 - 1]),
+            pick(PHONES[12:17] + ["", "51000000", "скрыт"] + ["1111111111"] * 4),
+            time(),
+        )
         for _ in range(30)
     ]
-    forms = [(pick(PHONES), pick(PEOPLE), pick(MODEL_IDS), pick(INCOMES), pick(["2024-03-10", None])) for _ in range(160)]
+    forms = [
+        (pick(PHONES), pick(PEOPLE), pick(MODEL_IDS), pick(INCOMES), pick(["2024-03-10", None])) for _ in range(160)
+    ]
     forms += [("5000000000", "000000000000", 0, 2e6, None)] * 50
     return {
         "shop_pages": _pages(),
         "offers": [
-            (pick(CRAWLS), pick(TITLES), pick(PRICES), pick(["A", "A", "B", "C", "я", "", None]), pick(SIZES), pick(SIZES))
+            (
+                pick(CRAWLS),
+                pick(TITLES),
+                pick(PRICES),
+                pick(["A", "A", "B", "C", "я", "", None]),
+                pick(SIZES),
+                pick(SIZES),
+            )
             for _ in range(300)
         ] + [(BASE + timedelta(days=14), "Solo", "по запросу", "A", None, None)],
         "smartphones": SMARTPHONES,
         "blacklist_dumps": _dumps(rng, entries),
         "blacklist_lines": _lines(),
         "blacklist_topic": _topic(rng, entries),
-        "blacklist": rng.choices(entries[:20], k=30) + [(None, None, None)] * 2 + [(3, "5100000009", None), (None, "5100000001", None)],
+        "blacklist": rng.choices(entries[:20], k=30)
+        + [(None, None, None)] * 2
+        + [(3, "5100000009", None), (None, "5100000001", None)],
         "api_requests": [
-            (number - 5, pick(["https://a.example/r", "https://a.example/r?x=1"] * 6 + ["u" * 255, "u" * 256]), time(True), body)
+            (
+                number - 5,
+                pick(["https://a.example/r", "https://a.example/r?x=1"] * 6 + ["u" * 255, "u" * 256]),
+                time(True),
+                body,
+            )
             for number, body in enumerate(_bodies(rng))
         ],
         "applications": [(number, time(True), *pick(forms)) for number in rng.sample(range(-20, 2000), 400)],
         "decision_logs": [
-            (number, pick(["https://a.example/r", "https://b.example/r"]), pick(PHONES), pick(["Отказ", "Отказ", "Одобрение", "отказ"]), time())
+            (
+                number,
+                pick(["https://a.example/r", "https://b.example/r"]),
+                pick(PHONES),
+                pick(["Отказ", "Отказ", "Одобрение", "отказ"]),
+                time(),
+            )
             for number in rng.sample(range(1, 900), 250)
         ],
     }
@@ -122,7 +151,9 @@ def _pages() -> list[tuple]:
         *[(product("promo"), 200, product_page(price="1"))] * 8,
         *((product(name), 200, html) for name, html in products.items()),
     ]
-    return [(number, *fetch, BASE) for number, fetch in enumerate(fetches)] + [(99, page(1), 500, "", BASE - timedelta(days=1))]
+    return [(number, *fetch, BASE) for number, fetch in enumerate(fetches)] + [
+        (99, page(1), 500, "", BASE - timedelta(days=1))
+    ]
 
 
 def _dumps(rng: random.Random, entries: list[tuple]) -> list[tuple]:
@@ -131,18 +162,34 @@ def _dumps(rng: random.Random, entries: list[tuple]) -> list[tuple]:
         pack_record(2**32 - 1, b'"a,\\" b \n\r', 2024, 2, 29, 23, 59, 59),
         pack_record(4, b' "x",\r\ny\\ ', 1, 1, 1, 0, 0, 0),
         pack_record(5, b"\xff100000000", 2024, 2, 30, 0, 0, 0),
-        *(pack_record(6, b"5100000000", *time) for time in [(2023, 2, 29, 0, 0, 0), (0, 1, 1, 0, 0, 0), (10000, 1, 1, 0, 0, 0),
-                                                             (2024, 1, 1, 24, 0, 0), (2024, 1, 1, 0, 0, 60)]),
+        pack_record(6, b"5100000000", 2023, 2, 29, 0, 0, 0),
+        pack_record(6, b"5100000000", 0, 1, 1, 0, 0, 0),
+        pack_record(6, b"5100000000", 10000, 1, 1, 0, 0, 0),
+        pack_record(6, b"5100000000", 2024, 1, 1, 24, 0, 0),
+        pack_record(6, b"5100000000", 2024, 1, 1, 0, 0, 60),
+        pack_record(7, b"51\0\0\0\0\0\0\0\0", 9999, 12, 31, 0, 0, 0),
+    ]
+    payloads = [
+        b"",
+        good[0][:20],
+        b"".join(odd) + b"xy",
+        b"".join(rng.choices(good + odd, k=2500)),
+        *[b"".join(good)] * 3,
     ]
-    payloads = [b"", good[0][:20], b"".join(odd) + b"xy", b"".join(rng.choices(good + odd, k=2500)), *[b"".join(good)] * 3]
     return [(number, f"dump-{number % 5}.bin", BASE, payload) for number, payload in enumerate(payloads)]
 
 
 def _lines() -> list[tuple]:
     header = '"id","phone","datetime"'
     lines = [
-        header, '258,"5100000001","2024-03-10 02:30:05"', '"007", 51 ,2024-3-1 2:3:4', '65535,"a"",""b\\","2024-01-01 00:00:00"',
-        "0,,2024-01-01 00:00:00", '1,"","2024-01-01 00:00:00"', '65536,"1","2024-01-01 00:00:00"', '-1,"1","2024-01-01 00:00:00"',
+        header,
+        '258,"5100000001","2024-03-10 02:30:05"',
+        '"007", 51 ,2024-3-1 2:3:4',
+        '65535,"a"",""b\\","2024-01-01 00:00:00"',
+        "0,,2024-01-01 00:00:00",
+        '1,"","2024-01-01 00:00:00"',
+        '65536,"1","2024-01-01 00:00:00"',
+        '-1,"1","2024-01-01 00:00:00"',
         '1.5,"1","2024-01-01 00:00:00"', '1,"1","2023-02-29 00:00:00"', '1,"1","2024-01-01"', '1,"1"', "", header,
         '1,"1","2024-01-01 00:00:00",', '1,"1"x,"2024-01-01 00:00:00"', '1,"1,2024-01-01 00:00:00',
     ]
@@ -158,10 +205,24 @@ def _topic(rng: random.Random, entries: list[tuple]) -> list[tuple]:
               {"datetime": "2024-3-1 2:3:4"}, {"datetime": None}, {"note": {"id": 9}}]
     values = [value(entry) for entry in rng.choices(entries[10:] + entries[10:11] * 8, k=90)]
     values += [value(entries[0], **fault) for fault in faults]
-    values += [None, None, b"", b"\xff", value(entries[0])[:-1], value(entries[0]) + b"x", b"[" + value(entries[0]) + b"]"]
+    values += [
+        None,
+        None,
+        b"",
+        b"\xff",
+        value(entries[0])[:-1],
+        value(entries[0]) + b"x",
+        b"[" + value(entries[0]) + b"]",
+    ]
     keys = [None, b"", b"\x00\x01", b"\x00\x00\xff\xff", b"\x00" * 5]
     return [
-        (rng.choice([0, 0, 0, 1, 4]), offset, BASE + timedelta(minutes=offset + rng.choice([0, 0, -30])), rng.choice(keys), message)
+        (
+            rng.choice([0, 0, 0, 1, 4]),
+            offset,
+            BASE + timedelta(minutes=offset + rng.choice([0, 0, -30])),
+            rng.choice(keys),
+            message,
+        )
         for offset, message in zip(rng.sample(range(120), len(values)), values)
     ]
 
@@ -177,6 +238,6 @@ def _bodies(rng: random.Random) -> list[str | None]:
         }
         return json.dumps({**members, **changes}, indent=rng.choice([None, 1]), sort_keys=rng.random() < 0.5)
 
-    broken = [None, "", "{}", "null", f"[{body()}]", body()[:-1], body() + "{}", body().replace('"', "'"), body(extra={"ctn": 1}),
-              body().replace("smartphoneID", "smartphoneId")]
+    broken = [None, "", "{}", "null", f"[{body()}]", body()[:-1], body() + "{}", body().replace('"', "'")]
+    broken += [body(extra={"ctn": 1}), body().replace("smartphoneID", "smartphoneId")]
     return [body() for _ in range(150)] + broken

@@ -31,7 +31,9 @@ AS_IF_HUGE = {
 }
 
 # A Spark job per example is slow, so property tests draw a few long lists.
-in_batches = settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+in_batches = settings(
+    max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 START = datetime(2024, 3, 1)
 

@@ -15,27 +15,44 @@ from tests.support import assert_same_rows, at, configured, write_tables
 def test_from_pages_and_dumps_to_the_audit_log(spark, tmp_path, capsys):
     def run(command: str, **options) -> str:
         rejects = {} if command == "catalog" else {"quarantine": tmp_path / "quarantine"}
-        cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in {**options, **rejects}.items())], spark)
+        cli.main(
+            [command, *(f"--{name.replace('_', '-')}={value}" for name, value in {**options, **rejects}.items())], spark
+        )
         return capsys.readouterr().out.strip()
 
     def request(number: int, ctn: str) -> tuple:
-        return number, "/decide", at(), json.dumps({"ctn": ctn, "iin": "1", "smartphoneID": 0, "income": 60000, "creationDate": ""})
+        return (
+            number,
+            "/decide",
+            at(),
+            json.dumps({"ctn": ctn, "iin": "1", "smartphoneID": 0, "income": 60000, "creationDate": ""}),
+        )
 
     pages = [(1, "https://b.example/page1#products", 200, listing("one"), at()), (2, "one", 200, product_page(), at())]
     write_tables(tmp_path, {"shop_pages": pages, "api_requests": [request(1, "0510000001"), request(2, "510000001")]})
     (tmp_path / "dump.bin").write_bytes(pack_record(258, b"0510000001", 2024, 1, 1, 0, 0, 0))
 
     with configured(spark, {URL_SETTING: embedded_database(spark).url}):
-        products = run("extract", pages=tmp_path / "shop_pages.parquet", output=tmp_path, listing_prefix="https://b.example/page")
+        products = run(
+            "extract", pages=tmp_path / "shop_pages.parquet", output=tmp_path, listing_prefix="https://b.example/page"
+        )
         run("catalog", products=products, output=tmp_path / "catalog", table="smartphones")
         entries = run("decode", dumps=tmp_path / "dump.bin", output=tmp_path)
         run("publish", entries=entries, topic=tmp_path / "topic")
         run("ingest", topic=tmp_path / "topic", blacklist="db:blacklist", progress=tmp_path / "ingest")
-        common = {"requests": tmp_path / "api_requests.parquet", "blacklist": "db:blacklist", "answers": tmp_path / "answers", "log": "db:logs"}
+        common = {
+            "requests": tmp_path / "api_requests.parquet",
+            "blacklist": "db:blacklist",
+            "answers": tmp_path / "answers",
+            "log": "db:logs",
+        }
         run("decide", **common, catalog="db:smartphones")
         run("decide", **common, catalog=tmp_path / "catalog", progress=tmp_path / "decide", term_months=6)
         logged = cli.open_table(spark, "db:logs", schemas.DECISION_LOGS).read().select("id", "ctn", "result")
-    assert_same_rows(logged, [(1, "0510000001", REFUSED), (2, "510000001", APPROVED), (3, "0510000001", REFUSED), (4, "510000001", REFUSED)])
+    assert_same_rows(
+        logged,
+        [(1, "0510000001", REFUSED), (2, "510000001", APPROVED), (3, "0510000001", REFUSED), (4, "510000001", REFUSED)],
+    )
 
 
 def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path):
@@ -46,7 +63,10 @@ def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path):
 def test_a_kafka_location_names_servers_and_topic(spark):
     topic = cli.open_topic(spark, "kafka://one.example:9092,two.example:9092/blacklist")
     assert isinstance(topic, KafkaTopic)
-    assert (topic.name, topic.options) == ("blacklist", {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"})
+    assert (topic.name, topic.options) == (
+        "blacklist",
+        {"kafka.bootstrap.servers": "one.example:9092,two.example:9092"},
+    )
 
 
 @pytest.mark.parametrize("name", cli.named_queries())

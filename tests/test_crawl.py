@@ -65,11 +65,15 @@ def test_links(spark, any_dir):
 
 def test_fields_of_every_product_fetch(spark, any_dir):
     fetches = [row for row in records(any_dir, "shop_pages") if row["status"] == 200 and "/p/" in row["url"]]
-    assert_same_rows(fields.product_fields(spark, any_dir), [(row["fetch_id"], *page_fields(row["html"])) for row in fetches])
+    assert_same_rows(
+        fields.product_fields(spark, any_dir), [(row["fetch_id"], *page_fields(row["html"])) for row in fetches]
+    )
     prices = [(row["fetch_id"], page_fields(row["html"])[2], typed_fields(row["html"])[1]) for row in fetches]
     assert_same_rows(fields.parse_price(spark, any_dir), prices)
     for query, place in [(fields.extract_ram, 3), (fields.extract_storage, 4)]:
-        assert_same_rows(query(spark, any_dir), [(row["fetch_id"], typed_fields(row["html"])[place]) for row in fetches])
+        assert_same_rows(
+            query(spark, any_dir), [(row["fetch_id"], typed_fields(row["html"])[place]) for row in fetches]
+        )
 
 
 def test_excerpt_attributes(spark, any_dir):
@@ -119,7 +123,12 @@ def test_each_run_writes_a_new_csv_and_quarantines_the_rest(spark, awkward_dir,
 
 
 def test_another_shop_needs_only_other_settings(spark, quarantine, tmp_path):
-    shop = replace(DEFAULT_SHOP, listing_prefix="https://b.example/list?(p)=", listing_suffix="", title=(Selector("h2"),))
-    pages = [(1, "https://b.example/list?(p)=1", 200, listing("x"), BASE), (2, "x", 200, "<h2>Other</h2>" + product_page(), BASE)]
+    shop = replace(
+        DEFAULT_SHOP, listing_prefix="https://b.example/list?(p)=", listing_suffix="", title=(Selector("h2"),)
+    )
+    pages = [
+        (1, "https://b.example/list?(p)=1", 200, listing("x"), BASE),
+        (2, "x", 200, "<h2>Other</h2>" + product_page(), BASE),
+    ]
     run = extraction.run_extraction(table(spark, schemas.SHOP_PAGES, pages), str(tmp_path), quarantine, shop=shop)
     assert_same_rows(run.products, [(1, 1, "Other", 120000, "Shop One", "4 Гб", "128  Гб")])

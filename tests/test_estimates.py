@@ -33,7 +33,9 @@ def test_burden_quantiles(spark, any_dir):
     for row in found:
         ranked, size = sorted(burdens[row.brand]), row.applications
         for name, share in estimates.QUANTILES.items():
-            lowest, highest = max(math.floor((share - 0.005) * size), 1), min(math.ceil((share + 0.005) * size) + 1, size)
+            lowest, highest = (
+                max(math.floor((share - 0.005) * size), 1), min(math.ceil((share + 0.005) * size) + 1, size)
+            )
             assert ranked[lowest - 1] <= row[name] <= ranked[highest - 1]
 
 

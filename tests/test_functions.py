@@ -37,17 +37,42 @@ def test_normal_form_folds_case_and_all_white_space(spark):
 
 
 def test_canonical_phone(spark):
-    cases = {"+7 (501) 234-56-78": "5012345678", "80012345678": "12345678", "7012345678": "7012345678", "000": None, "١٢": None}
+    cases = {
+        "+7 (501) 234-56-78": "5012345678",
+        "80012345678": "12345678",
+        "7012345678": "7012345678",
+        "000": None,
+        "١٢": None,
+    }
     check(spark, text.canonical_phone, cases)
 
 
 def test_page_price_is_cut_not_rounded(spark):
-    cases = {"120000.90": 120000, " 7 ": 7, "-3.9": -3, "1.x": 1, "120 000": None, ".5": None, "9" * 19: None, None: None}
+    cases = {
+        "120000.90": 120000,
+        " 7 ": 7,
+        "-3.9": -3,
+        "1.x": 1,
+        "120 000": None,
+        ".5": None,
+        "9" * 19: None,
+        None: None,
+    }
     check(spark, prices.page_price, cases)
 
 
 def test_usable_price(spark):
-    cases = {" 10.50 ": 10.5, "007": 7.0, "0.01": 0.01, "0.00": None, "-1": None, "1e3": None, "5.": None, "5\n": None, "\t5": None}
+    cases = {
+        " 10.50 ": 10.5,
+        "007": 7.0,
+        "0.01": 0.01,
+        "0.00": None,
+        "-1": None,
+        "1e3": None,
+        "5.": None,
+        "5\n": None,
+        "\t5": None,
+    }
     check(spark, prices.usable_price, cases)
 
 
@@ -66,7 +91,9 @@ def test_catalog_price_is_an_exact_mean_cut_toward_zero(spark, ansi):
         ("9" * 19, "-" + "9" * 19, "30"): 10,
         ("x",): None,
     }
-    rows = table(spark, "place int, price string", [(place, price) for place, group in enumerate(cases) for price in group])
+    rows = table(
+        spark, "place int, price string", [(place, price) for place, group in enumerate(cases) for price in group]
+    )
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
         means = rows.groupBy("place").agg(prices.catalog_price(F.col("price"))).collect()
     assert [mean for _, mean in sorted(means)] == list(cases.values())
@@ -86,7 +113,10 @@ def test_catalog_price_agrees_with_fractions(spark, amounts):
 @given(
     st.lists(
         st.lists(
-            st.sampled_from([", Оперативная память: ", ", Встроенная память: ", "4", "٤", "1.5", " ", " Гб", ",", "\n"]), max_size=12
+            st.sampled_from(
+                [", Оперативная память: ", ", Встроенная память: ", "4", "٤", "1.5", " ", " Гб", ",", "\n"]
+            ),
+            max_size=12,
         ).map("".join),
         min_size=100,
         max_size=200,
@@ -101,14 +131,31 @@ def test_specification_patterns_agree_with_python(spark, excerpts):
 
 
 def test_megabytes(spark):
-    cases = {"512 Мб": 512, "4ГБ, Цвет": 4096, "999999999  tb": 999999999 * 2**20, "1234567890 MB": None, " 4 Гб": None, "2 модуля": None}
+    cases = {
+        "512 Мб": 512,
+        "4ГБ, Цвет": 4096,
+        "999999999  tb": 999999999 * 2**20,
+        "1234567890 MB": None,
+        " 4 Гб": None,
+        "2 модуля": None,
+    }
     check(spark, specs.megabytes, cases)
 
 
 def test_only_real_times_are_parsed(spark):
     impossible = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00"]
-    misshapen = ["2024-1-1 0:0:0", "2024-01-01T00:00:00", "2024-01-01 00:00:00.5", "2024-01-01 00:00:00\n", "2024-01-01"]
-    check(spark, times.parse_time, {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(impossible + misshapen))
+    misshapen = [
+        "2024-1-1 0:0:0",
+        "2024-01-01T00:00:00",
+        "2024-01-01 00:00:00.5",
+        "2024-01-01 00:00:00\n",
+        "2024-01-01",
+    ]
+    check(
+        spark,
+        times.parse_time,
+        {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)} | dict.fromkeys(impossible + misshapen),
+    )
     check(spark, lambda value: times.parse_time(value, padded=False), {"2024-1-2 3:4:5": datetime(2024, 1, 2, 3, 4, 5)})
 
 
@@ -124,21 +171,54 @@ def test_a_number_is_never_cut_to_fit_its_bytes(spark):
 
 
 def test_only_one_strict_json_object_is_read(spark):
-    loose = ["{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}', "{a: 1}", '{"a": "\t"}', '{"a": "\\x"}', '{"a": 1} // c', "﻿{}"]
-    not_one_object = [None, "", " ", "null", "1", '"a"', "[{}]", "{} {}", "{},{}", "{}]", '{},{"end":0}]', '{"a": "', '{"a": 1}"']
-    good = {" {}\n": [], '{"b": {"c": 1, "c": 2}, "a": "}", "b": 1, "": 0}': ["", "a", "b"], '{"\\u0061\\"": "\\\\"}': ['a"']}
-    check(spark, lambda body: json_objects.member_names(json_objects.read_object(body)), good | dict.fromkeys(loose + not_one_object))
+    loose = [
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+        '{"a": 1,}',
+        "{a: 1}",
+        '{"a": "\t"}',
+        '{"a": "\\x"}',
+        '{"a": 1} // c',
+        "﻿{}",
+    ]
+    not_one_object = [
+        None,
+        "",
+        " ",
+        "null",
+        "1",
+        '"a"',
+        "[{}]",
+        "{} {}",
+        "{},{}",
+        "{}]",
+        '{},{"end":0}]',
+        '{"a": "',
+        '{"a": 1}"',
+    ]
+    good = {
+        " {}\n": [],
+        '{"b": {"c": 1, "c": 2}, "a": "}", "b": 1, "": 0}': ["", "a", "b"],
+        '{"\\u0061\\"": "\\\\"}': ['a"'],
+    }
+    check(
+        spark,
+        lambda body: json_objects.member_names(json_objects.read_object(body)),
+        good | dict.fromkeys(loose + not_one_object),
+    )
 
 
 def test_json_members_keep_their_kind_and_the_last_repeat_wins(spark):
     def read(value):
         members = json_objects.read_object(F.concat(F.lit('{"a": "first", "b": {"a": 0}, "a": '), value, F.lit("}")))
+        raw = json_objects.member(members, "a")
         return F.struct(
-            json_objects.string_member(members, "a"),
-            json_objects.string_member(members, "a", or_integer=True),
-            json_objects.integer_member(members, "a"),
-            json_objects.integer_member(members, "a", or_quoted=True),
-            json_objects.number_member(members, "a"),
+            json_objects.as_string(raw),
+            json_objects.as_string(raw, or_integer=True),
+            json_objects.as_integer(raw),
+            json_objects.as_integer(raw, or_quoted=True),
+            json_objects.as_number(raw),
         )
 
     nothing = (None,) * 5
@@ -156,7 +236,13 @@ def test_json_members_keep_their_kind_and_the_last_repeat_wins(spark):
 
 
 @in_batches
-@given(st.lists(st.lists(st.sampled_from([*'{}[]:,"\\ 1', '"a"', '"a":', '"b":1']), max_size=7).map("".join), min_size=150, max_size=250))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([*'{}[]:,"\\ 1', '"a"', '"a":', '"b":1']), max_size=7).map("".join),
+        min_size=150,
+        max_size=250,
+    )
+)
 def test_json_validity_agrees_with_python(spark, insides):
     def keys(body):
         try:
@@ -165,4 +251,6 @@ def test_json_validity_agrees_with_python(spark, insides):
             return None
 
     bodies = ["{" + inside + "}" for inside in insides]
-    assert evaluate(spark, lambda body: json_objects.member_names(json_objects.read_object(body)), bodies) == list(map(keys, bodies))
+    assert evaluate(
+        spark, lambda body: json_objects.member_names(json_objects.read_object(body)), bodies
+    ) == list(map(keys, bodies))

@@ -52,7 +52,9 @@ def test_connected_components(spark, edges, task_edges):
 def test_nearest_sources(spark, edges, task_edges):
     sources = [edges[100][0], edges[200][0], 950, 940, 7777]
     with configured(spark, {TASK_EDGES_SETTING: task_edges}):
-        found = nearest_sources(table(spark, "src bigint, dst bigint", edges), table(spark, "node bigint", zip(sources)))
+        found = nearest_sources(
+            table(spark, "src bigint, dst bigint", edges), table(spark, "node bigint", zip(sources))
+        )
     assert_same_rows(found, [(node, *visit) for node, visit in search(neighbours_of(edges), sources).items()])
 
 

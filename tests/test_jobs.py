@@ -1,10 +1,10 @@
 """What the batch jobs store, and what running them again does. Phones and identity numbers are made up."""
 
 import json
-from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from instalake import schemas
@@ -36,7 +36,10 @@ def test_a_known_record_is_decoded_and_a_bad_one_costs_only_itself(spark, quaran
 
 def test_a_second_catalog_build_replaces_both_copies(spark, tmp_path):
     database_copy, folder = catalog_table(spark, embedded_database(spark)), f"{tmp_path}/smartphones"
-    for offers in ([("Old One", "5"), ("Old Two", "6"), ("Old Three", "7")], [('B 6.1" X, blue', "100"), ('B 6.1" X, blue', "101"), ("", "x")]):
+    for offers in (
+        [("Old One", "5"), ("Old Two", "6"), ("Old Three", "7")],
+        [('B 6.1" X, blue', "100"), ('B 6.1" X, blue', "101"), ("", "x")],
+    ):
         products = table(spark, schemas.PRODUCTS_CSV, [{"title": title, "price": price} for title, price in offers])
         run_catalog_build(spark, csv_files.write_products(products, str(tmp_path)), folder, database_copy)
     for copy in (spark.read.parquet(folder), database_copy.read()):
@@ -53,7 +56,9 @@ def test_merging_the_same_crawl_again_changes_nothing(spark, awkward_dir, tmp_pa
 
 
 def test_compacting_twice_changes_nothing(spark, awkward_dir, tmp_path):
-    entries, blacklist = read_table(spark, awkward_dir, "blacklist"), VersionedTable(spark, str(tmp_path), schemas.BLACKLIST)
+    entries, blacklist = (
+        read_table(spark, awkward_dir, "blacklist"), VersionedTable(spark, str(tmp_path), schemas.BLACKLIST)
+    )
     blacklist.replace(entries)
     upkeep.run_compaction(blacklist)
     assert {row.copies for row in upkeep.run_compaction(blacklist).collect()} == {1}
@@ -61,7 +66,9 @@ def test_compacting_twice_changes_nothing(spark, awkward_dir, tmp_path):
 
 
 def test_backfilling_twice_inserts_nothing_more(spark, awkward_dir, quarantine, tmp_path):
-    blacklist, dump_records = upkeep.copy_blacklist(spark, awkward_dir, f"{tmp_path}/blacklist"), dumps.stored_records(spark, awkward_dir)
+    blacklist, dump_records = (
+        upkeep.copy_blacklist(spark, awkward_dir, f"{tmp_path}/blacklist"), dumps.stored_records(spark, awkward_dir)
+    )
     inserted = upkeep.run_backfill(dump_records, blacklist, quarantine)
     assert {row.reason for row in quarantine.summary().collect()} == {"bad_phone", "bad_time", "too_wide"}
     assert upkeep.run_backfill(dump_records, blacklist, quarantine).isEmpty()
@@ -70,9 +77,13 @@ def test_backfilling_twice_inserts_nothing_more(spark, awkward_dir, quarantine,
 
 def test_the_blacklist_flow_accounts_for_every_record_and_can_be_repeated(spark, awkward_dir, quarantine, tmp_path):
     dump_records = dumps.stored_records(spark, awkward_dir)
-    topic, blacklist = FolderTopic(spark, f"{tmp_path}/topic"), FolderTable(spark, f"{tmp_path}/blacklist", schemas.BLACKLIST)
+    topic, blacklist = (
+        FolderTopic(spark, f"{tmp_path}/topic"), FolderTable(spark, f"{tmp_path}/blacklist", schemas.BLACKLIST)
+    )
     for _ in range(2):
-        stored = end_to_end.run_blacklist_flow(dump_records, str(tmp_path), topic, blacklist, quarantine, key_bytes=4, load_id="monday")
+        stored = end_to_end.run_blacklist_flow(
+            dump_records, str(tmp_path), topic, blacklist, quarantine, key_bytes=4, load_id="monday"
+        )
     rejects = quarantine.summary().collect()
     assert {row[:2] for row in rejects} == {("decode", "bad_phone"), ("decode", "bad_time"), ("ingest", "too_wide")}
     assert stored.count() + sum(row.rejects for row in rejects) == dump_records.count()
@@ -88,17 +99,28 @@ def test_decisions_answers_log_and_errors(spark, tmp_path):
         ("5020000002", 0, None, None, None, "no_income"),
         ("50200000021", 0, 50001, None, None, "too_long"),
     ]
-    bodies = [json.dumps({"ctn": ctn, "iin": "1", "smartphoneID": model, "income": income, "creationDate": ""}) for ctn, model, income, *_ in cases]
-    requests = table(spark, schemas.API_REQUESTS, [(n, "/decide", at(seconds=n + 0.9), body) for n, body in enumerate(bodies)])
+    bodies = [
+        json.dumps({"ctn": ctn, "iin": "1", "smartphoneID": model, "income": income, "creationDate": ""})
+        for ctn, model, income, *_ in cases
+    ]
+    requests = table(
+        spark, schemas.API_REQUESTS, [(n, "/decide", at(seconds=n + 0.9), body) for n, body in enumerate(bodies)]
+    )
     blacklist = table(spark, schemas.BLACKLIST, [(1, "5010000001", at(days=400))] * 2)
     catalog = table(spark, schemas.SMARTPHONES, [(0, "Acme", "One", 120000)])
     outputs = DecisionOutputs.under(spark, str(tmp_path))
 
     decided = run_decisions(requests, blacklist, catalog, outputs)
     assert_same_rows(decided.drop("response_json"), [(n, *case[3:]) for n, case in enumerate(cases)])
-    assert_same_rows(outputs.log.read(), [(n + 1, "/decide", cases[n][0], cases[n][3], at(seconds=n), n) for n in range(4)])
-    assert_same_rows(outputs.quarantine.read("decide").select("body", "reason"), [(bodies[n], cases[n][5]) for n in range(4, 7)])
-    answers = [json.loads(line) for file in tmp_path.glob("answers/*/*.json") for line in file.read_text("utf-8").splitlines()]
+    assert_same_rows(
+        outputs.log.read(), [(n + 1, "/decide", cases[n][0], cases[n][3], at(seconds=n), n) for n in range(4)]
+    )
+    assert_same_rows(
+        outputs.quarantine.read("decide").select("body", "reason"), [(bodies[n], cases[n][5]) for n in range(4, 7)]
+    )
+    answers = [
+        json.loads(line) for file in tmp_path.glob("answers/*/*.json") for line in file.read_text("utf-8").splitlines()
+    ]
     assert {"request_id": 0, "result": APPROVED} in answers and len(answers) == 4
 
     longer = run_decisions(requests, blacklist, catalog, outputs, Policy(term_months=24))
@@ -107,7 +129,9 @@ def test_decisions_answers_log_and_errors(spark, tmp_path):
 
 
 def test_a_batch_extends_the_log_and_leaves_its_rows_alone(spark, awkward_dir, quarantine, tmp_path):
-    earlier, log = read_table(spark, awkward_dir, "decision_logs"), FolderTable(spark, f"{tmp_path}/logs", schemas.DECISION_LOGS)
+    earlier, log = (
+        read_table(spark, awkward_dir, "decision_logs"), FolderTable(spark, f"{tmp_path}/logs", schemas.DECISION_LOGS)
+    )
     earlier.write.parquet(log.folder.path)
     decided = with_outcomes(*lending_tables(spark, awkward_dir))
     appended = run_batch_logging(decided, log, quarantine).drop("application_id")
@@ -119,7 +143,9 @@ def test_a_batch_extends_the_log_and_leaves_its_rows_alone(spark, awkward_dir, q
 def test_the_decision_flow_resumes_without_storing_anything_twice(spark, awkward_dir, tmp_path):
     catalog = VersionedTable(spark, f"{tmp_path}/smartphones", schemas.SMARTPHONES)
     catalog.replace(read_table(spark, awkward_dir, "smartphones"))
-    blacklist, outputs = upkeep.copy_blacklist(spark, awkward_dir, f"{tmp_path}/blacklist"), DecisionOutputs.under(spark, str(tmp_path))
+    blacklist, outputs = (
+        upkeep.copy_blacklist(spark, awkward_dir, f"{tmp_path}/blacklist"), DecisionOutputs.under(spark, str(tmp_path))
+    )
 
     def run():
         return end_to_end.run_decision_flow(
@@ -148,7 +174,8 @@ def test_the_archive_takes_late_rows_and_survives_a_half_finished_load(spark, aw
     logs, archive = read_table(spark, awkward_dir, "decision_logs"), LogArchive(spark, str(tmp_path))
     dated = logs.withColumn("log_date", F.col("log_timestamp").cast("date"))
     archive.load(logs.where("id < 300"))
-    dated.where("id > 800").write.mode("append").partitionBy("log_date").parquet(str(tmp_path))
+    with crashing(DataFrameWriter, "parquet"), pytest.raises(Crash):
+        archive.load(logs.where("id > 500 and id % 2 = 0"))
     archive.load(logs, loads=2)
     files = set(tmp_path.rglob("*.parquet"))
     archive.load(logs)

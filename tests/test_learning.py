@@ -23,11 +23,16 @@ def test_the_price_model_halves_the_error_of_a_constant_and_can_be_reloaded(spar
     offers = read_table(spark, data_dir, "offers")
     scored = prices.run_price_model(offers, f"{tmp_path}/model")
     predicted = {row[:3]: row.predicted_price for row in scored.collect()}
-    earlier, last = (priced_offers(part).withColumn("brand", brand_of(F.col("title"))).collect() for part in split_at_last_crawl(offers))
+    earlier, last = (
+        priced_offers(part).withColumn("brand", brand_of(F.col("title"))).collect()
+        for part in split_at_last_crawl(offers)
+    )
     constant = median(row.price for row in earlier)
     error = median(abs(math.log(predicted[row.brand, row.ram, row.memory] / row.price)) for row in last)
     assert error <= 0.5 * median(abs(math.log(constant / row.price)) for row in last)
-    assert_same_rows(prices.with_predicted_prices(scored.drop("predicted_price"), PipelineModel.load(f"{tmp_path}/model")), scored)
+    assert_same_rows(
+        prices.with_predicted_prices(scored.drop("predicted_price"), PipelineModel.load(f"{tmp_path}/model")), scored
+    )
 
 
 @pytest.mark.parametrize(("earlier_price", "expected"), [("100", 100.0), ("1", 1.0), ("ask", None)])
@@ -50,8 +55,12 @@ def test_listing_risk_ranks_well_and_never_looks_ahead(spark, data_dir, tmp_path
     assert so_far
     assert_same_rows(so_far, [(row.application_id, risks[row.application_id]) for row in so_far])
 
-    reloaded = listing_risk.with_risk(listing_risk.risk_cases(applications, blacklist), PipelineModel.load(f"{tmp_path}/model"))
-    assert_same_rows([row for row in reloaded.select("application_id", "label", "risk").collect() if row[0] in risks], scored)
+    reloaded = listing_risk.with_risk(
+        listing_risk.risk_cases(applications, blacklist), PipelineModel.load(f"{tmp_path}/model")
+    )
+    assert_same_rows(
+        [row for row in reloaded.select("application_id", "label", "risk").collect() if row[0] in risks], scored
+    )
 
 
 def test_listing_risk_labels_its_cases(spark, awkward_dir):
@@ -69,7 +78,11 @@ def test_listing_risk_labels_its_cases(spark, awkward_dir):
 
 
 def test_segments_are_tight(spark, data_dir):
-    price = {row["smartphone_id"]: row["smartphone_price"] for row in records(data_dir, "smartphones") if row["smartphone_price"]}
+    price = {
+        row["smartphone_id"]: row["smartphone_price"]
+        for row in records(data_dir, "smartphones")
+        if row["smartphone_price"]
+    }
     requests = Counter(row["smartphone_id"] for row in records(data_dir, "applications"))
     found = segments.catalog_segments(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in found], [(model, requests[model]) for model in price])
@@ -84,14 +97,18 @@ def test_segments_are_tight(spark, data_dir):
 
 @pytest.mark.parametrize("distinct_prices", [1, 6, 7])
 def test_few_points_fill_as_many_segments_as_they_can(spark, distinct_prices):
-    catalog = table(spark, schemas.SMARTPHONES, [(n, "Acme", str(n), 10 + min(n, distinct_prices - 1)) for n in range(200)])
+    catalog = table(
+        spark, schemas.SMARTPHONES, [(n, "Acme", str(n), 10 + min(n, distinct_prices - 1)) for n in range(200)]
+    )
     found = segments.segment_catalog(catalog, table(spark, schemas.APPLICATIONS, [])).collect()
     assert {row.segment for row in found} == set(range(min(distinct_prices, 6)))
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     brands = {row["smartphone_id"]: row["smartphone_brand"] for row in records(data_dir, "smartphones")}
-    counts = Counter((brands.get(row["smartphone_id"]), row["received_at"].date()) for row in records(data_dir, "applications"))
+    counts = Counter(
+        (brands.get(row["smartphone_id"]), row["received_at"].date()) for row in records(data_dir, "applications")
+    )
     first_day = max(day for _, day in counts) - timedelta(days=13)
     found = demand.demand_forecast(spark, data_dir).collect()
     known = {brand for brand, day in counts if brand is not None and day < first_day}
@@ -110,7 +127,9 @@ def test_the_forecast_continues_growth_and_the_weekly_rhythm(spark):
 
     first_day = date(2024, 6, 1)
     history = [(first_day + timedelta(days=offset), "Acme", volume(offset)) for offset in range(-100, 0)]
-    for row in demand.forecast_demand(table(spark, "day date, brand string, actual bigint", history), first_day).collect():
+    for row in demand.forecast_demand(
+        table(spark, "day date, brand string, actual bigint", history), first_day
+    ).collect():
         assert row.forecast == pytest.approx(volume((row.forecast_date - first_day).days), rel=0.005)
 
 

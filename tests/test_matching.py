@@ -10,6 +10,7 @@ import pytest
 
 from instalake import schemas
 from instalake.plans.matching import products, titles
+from instalake.sources.datasets import read_tables
 from tests.brute_force import components_of
 from tests.support import assert_same_rows, at, records, table, write_tables
 
@@ -53,10 +54,14 @@ def assert_best_matches(spark, data_dir):
         for form in offered_forms(data_dir)
         if (own := trigrams(form))
     }
-    found = titles.approx_title_match(spark, data_dir).collect()
-    best = [(form, max(similarities.values())) for form, similarities in scores.items()]
-    assert_same_rows([(row.normal_title, row.similarity) for row in found], [match for match in best if match[1] >= 0.7])
-    assert all(scores[form][model] == similarity for form, model, similarity in found)
+    best = {(form, max(similarities.values())) for form, similarities in scores.items()}
+    by_default = titles.approx_title_match(spark, data_dir)
+    throughout = titles.match_to_catalog(*read_tables(spark, data_dir, "offers", "smartphones"), exact_from=0.7)
+    for found, exact_from in [(by_default.collect(), 0.8), (throughout.collect(), 0.7)]:
+        certain = [(row.normal_title, row.similarity) for row in found if row.similarity >= exact_from]
+        assert_same_rows(certain, [match for match in best if match[1] >= exact_from])
+        assert all(scores[form][model] == similarity >= 0.7 for form, model, similarity in found)
+        assert len({row.normal_title for row in found}) == len(found)
 
 
 @pytest.fixture
@@ -70,7 +75,9 @@ def mutated_dir(spark, tmp_path):
             text = text[:place] + rng.choice(["", "a", "1", "😀"]) + text[place + rng.randrange(2) :]
         return text
 
-    originals = ["".join(rng.choices("abcdefgя12", k=length)) for length in (1, 2, 4, 6, 12, 25, 40, 90, 105, 115, 150, 400)]
+    originals = [
+        "".join(rng.choices("abcdefgя12", k=length)) for length in (1, 2, 4, 6, 12, 25, 40, 90, 105, 115, 150, 400)
+    ]
     models = [(number, "", mutate(rng.choice(originals)), 1) for number in range(80)]
     offers = [{"crawled_at": at(), "title": mutate(rng.choice(originals))} for _ in range(400)]
     return write_tables(tmp_path, {"offers": offers, "smartphones": models})
@@ -99,17 +106,25 @@ def test_colours_and_bundles_are_learned_to_be_cosmetic_but_a_dearer_edition_is_
         for model in range(1, 6)
         for wording, factor in wordings.items()
     ]
-    offers += [(at(), "Acne K1 white", "1000", "A", "4 GB", "64 Гб"), (at(), "ACME K1 black", "1500", "A", "4 Гб", "256 Гб")]
+    offers += [
+        (at(), "Acne K1 white", "1000", "A", "4 GB", "64 Гб"),
+        (at(), "ACME K1 black", "1500", "A", "4 Гб", "256 Гб"),
+    ]
+    offers += [(at(), "K1 Acmewhite", None, "A", None, "64 Гб")]
     catalog = table(spark, schemas.SMARTPHONES, [(77, "Acme", "K1 white", 1000)])
     resolved = products.resolve_products(table(spark, schemas.OFFERS, offers), catalog).collect()
     assert len({row.product_id for row in resolved}) == 11
-    plain = {"Acme K1 black", "Acme K1 white", "Acme K1 black, free case", "Acne K1 white"}
+    plain = {"Acme K1 black", "Acme K1 white", "Acme K1 black, free case", "Acne K1 white", "K1 Acmewhite"}
     assert {row.title for row in resolved if row.smartphone_id == 77} == plain
 
 
 def test_resolved_products_agree_with_model_numbers_and_storage(spark, data_dir):
     resolved = products.offer_product_resolution(spark, data_dir).collect()
-    marked = [(row.product_id, match.groups()) for row in resolved if (match := re.search(r"(?is)([0-9]{4}).*?([0-9]+)g?b", row.title))]
+    marked = [
+        (row.product_id, match.groups())
+        for row in resolved
+        if (match := re.search(r"(?is)([0-9]{4}).*?([0-9]+)g?b", row.title))
+    ]
     verdicts = Counter((one[0] == other[0], one[1] == other[1]) for one, other in combinations(marked, 2))
     right = verdicts[True, True]
     assert right / (right + verdicts[True, False]) > 0.98

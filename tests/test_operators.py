@@ -22,7 +22,7 @@ from instalake.operators.sequences import (
     sum_before,
     top_per_group,
 )
-from tests.support import assert_same_rows, plan_of, table
+from tests.support import assert_same_rows, configured, plan_of, table
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
@@ -31,7 +31,10 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 def skewed_rows():
     rng = random.Random(1)
     keys = ["hot"] * 10 + [None] * 6 + [f"cold {n}" for n in range(14)]
-    return [(number, rng.choice(keys), rng.randrange(40), rng.choice([None, None, None, *range(-3, 9)])) for number in range(1500)]
+    return [
+        (number, rng.choice(keys), rng.randrange(40), rng.choice([None, None, None, *range(-3, 9)]))
+        for number in range(1500)
+    ]
 
 
 @pytest.fixture
@@ -65,6 +68,14 @@ def test_a_hot_group_is_sliced_even_when_all_its_times_are_equal(spark):
     assert slices.agg(F.max("count")).first()[0] < 600
 
 
+def test_a_filter_on_slices_does_not_repeat_the_search_for_them(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        sliced = OrderedGroups.of(spark.range(24_000).withColumn("key", F.col("id") < 0), ["key"], ["id"]).sliced
+    last_slice = sliced.where(F.col(SLICE) == 7999)
+    assert plan_of(last_slice).count(" <= ") == 13
+    assert [row.id for row in last_slice.collect()] == [23_997, 23_998, 23_999]
+
+
 def test_folds_see_across_slices(skewed, skewed_rows):
     value = F.col("value")
     folded = (
@@ -75,7 +86,16 @@ def test_folds_see_across_slices(skewed, skewed_rows):
     expected, earlier, totals = [], defaultdict(list), defaultdict(list)
     for number, key, _, own in sorted(skewed_rows, key=lambda row: (row[2], row[0])):
         seen, whole = earlier[key], sum(row[3] or 0 for row in skewed_rows if row[1] == key)
-        expected.append((number, sum(seen), max(seen, default=None), seen[-1] if seen else None, whole, max(totals[key], default=None)))
+        expected.append(
+            (
+                number,
+                sum(seen),
+                max(seen, default=None),
+                seen[-1] if seen else None,
+                whole,
+                max(totals[key], default=None),
+            )
+        )
         totals[key].append(sum(seen))
         seen.extend([] if own is None else [own])
     assert_same_rows(folded.rows.drop("key", "time", "value"), expected)
@@ -85,16 +105,23 @@ def test_folds_see_across_slices(skewed, skewed_rows):
 @pytest.mark.parametrize("strict", [False, True])
 def test_as_of_join(spark, skewed, skewed_rows, strict):
     versions = [(key, since) for key in ("hot", "cold 3", None) for since in (5, 6, 20, 39)]
-    joined = as_of_join(skewed, table(spark, "key string, since int", versions), ["key"], F.col("time"), F.col("since"), "id", strict)
+    joined = as_of_join(
+        skewed, table(spark, "key string, since int", versions), ["key"], F.col("time"), F.col("since"), "id", strict
+    )
 
     def latest(key, time):
-        return max((since for other, since in versions if key and key == other and since <= time - strict), default=None)
+        return max(
+            (since for other, since in versions if key and key == other and since <= time - strict), default=None
+        )
 
     assert_same_rows(joined, [(*row, latest(row[1], row[2])) for row in skewed_rows])
 
 
 def test_exact_medians(skewed, skewed_rows):
-    expected = [(key, float(statistics.median(row[0] for row in skewed_rows if row[1] == key))) for key in {row[1] for row in skewed_rows}]
+    expected = [
+        (key, float(statistics.median(row[0] for row in skewed_rows if row[1] == key)))
+        for key in {row[1] for row in skewed_rows}
+    ]
     assert_same_rows(exact_medians(skewed, ["key"], "id", "median"), expected)
 
 

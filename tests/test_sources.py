@@ -22,7 +22,12 @@ from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from tests.support import assert_same_rows, at, in_batches, table
 
-ENTRIES = [(1, "0012345 ", at(hours=1)), (2**31 - 1, "скрыт", datetime(2024, 3, 10, 2, 30)), (None, None, None), (-5, "", at())]
+ENTRIES = [
+    (1, "0012345 ", at(hours=1)),
+    (2**31 - 1, "скрыт", datetime(2024, 3, 10, 2, 30)),
+    (None, None, None),
+    (-5, "", at()),
+]
 
 
 def failing(rows):
@@ -34,7 +39,9 @@ def failing(rows):
 def blacklist(request, spark, tmp_path):
     if request.param == "folder":
         return FolderTable(spark, f"{tmp_path}/blacklist", schemas.BLACKLIST)
-    return DatabaseTable(spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS))
+    return DatabaseTable(
+        spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS)
+    )
 
 
 @in_batches
@@ -60,7 +67,9 @@ def test_binary_files_of_any_size_are_cut_into_records(spark, tmp_path):
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     found = split_records(read_chunks(spark, str(tmp_path), 7, records_per_range=1100), 7)
-    expected = [(name, n, content[7 * n : 7 * n + 7]) for name, content in contents.items() for n in range(len(content) // 7)]
+    expected = [
+        (name, n, content[7 * n : 7 * n + 7]) for name, content in contents.items() for n in range(len(content) // 7)
+    ]
     assert_same_rows(found.withColumn("file", F.substring_index("file", "/", -1)), expected)
 
 
@@ -100,7 +109,9 @@ def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, blacklist):
 
 
 def test_a_database_replacement_is_all_or_nothing(spark):
-    blacklist = DatabaseTable(spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS))
+    blacklist = DatabaseTable(
+        spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS)
+    )
     blacklist.replace(table(spark, schemas.BLACKLIST, ENTRIES))
     blacklist.replace(table(spark, schemas.BLACKLIST, ENTRIES[:2]))
     with pytest.raises(Py4JJavaError, match="truncation"):
@@ -132,7 +143,9 @@ def test_upserts_overlay_by_key_and_are_folded_into_snapshots(spark, tmp_path):
     assert versioned.read().count() == 0
     for value in range(9):
         changed, deleted = (rng.sample([None, *"abcde"], 2) for _ in range(2))
-        versioned.upsert(table(spark, schema, [(key, value) for key in changed]), table(spark, "key string", zip(deleted)))
+        versioned.upsert(
+            table(spark, schema, [(key, value) for key in changed]), table(spark, "key string", zip(deleted))
+        )
         expected = {key: old for key, old in expected.items() if key not in deleted} | dict.fromkeys(changed, value)
         assert_same_rows(versioned.read(), expected.items())
     assert len(list(tmp_path.glob("snapshots/version=*"))) == 3
@@ -147,7 +160,9 @@ def test_a_failed_replacement_leaves_the_earlier_table_readable(spark, tmp_path)
 
 
 def test_a_strict_quarantine_stores_rejects_and_stops(spark, tmp_path):
-    quarantine, rejects = Quarantine(spark, str(tmp_path), strict=True), table(spark, "line int, reason string", [(3, "bad_id")])
+    quarantine, rejects = (
+        Quarantine(spark, str(tmp_path), strict=True), table(spark, "line int, reason string", [(3, "bad_id")])
+    )
     quarantine.put("decode", rejects.limit(0))
     with pytest.raises(RejectedRowsError):
         quarantine.put("publish", rejects)
@@ -155,14 +170,22 @@ def test_a_strict_quarantine_stores_rejects_and_stops(spark, tmp_path):
 
 
 def test_folder_topic_gives_every_message_its_own_place(spark, tmp_path):
-    topic, messages = FolderTopic(spark, str(tmp_path)), table(spark, "msg_key binary, msg_value binary", [(b"k", b"v")] * 9)
+    topic, messages = (
+        FolderTopic(spark, str(tmp_path)), table(spark, "msg_key binary, msg_value binary", [(b"k", b"v")] * 9)
+    )
     for load_id in ("one", "two", "two"):
         topic.publish(messages, load_id)
-    assert topic.messages.read().count() == topic.messages.read().select("topic_partition", "topic_offset").distinct().count() == 18
+    assert (
+        topic.messages.read().count()
+        == topic.messages.read().select("topic_partition", "topic_offset").distinct().count()
+        == 18
+    )
 
 
 def test_kafka_records_map_to_the_topic_schema_and_back(spark):
-    kafka_schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    kafka_schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
     messages = from_kafka_records(table(spark, kafka_schema, [(b"k", b"v", "blacklist", 3, 7, at(), 0)]))
     assert messages.dtypes == table(spark, schemas.BLACKLIST_TOPIC, []).dtypes
     assert to_kafka_records(messages).first().asDict() == {"key": b"k", "value": b"v"}
@@ -170,7 +193,9 @@ def test_kafka_records_map_to_the_topic_schema_and_back(spark):
 
 def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path, monkeypatch):
     get = spark.conf.get
-    monkeypatch.setattr(spark.conf, "get", lambda name, *rest: str(tmp_path) if name == "spark.checkpoint.dir" else get(name, *rest))
+    monkeypatch.setattr(
+        spark.conf, "get", lambda name, *rest: str(tmp_path) if name == "spark.checkpoint.dir" else get(name, *rest)
+    )
     files = workspace.materialize(spark.range(3)).inputFiles()
     assert files and all(tmp_path in Path(file.removeprefix("file://")).parents for file in files)
 

@@ -1,4 +1,7 @@
-"""Every stream ends with the same table however its input is cut, ordered, stopped or interrupted."""
+"""Every stream ends with the same table however its input is cut, ordered, stopped or interrupted.
+
+Phones and identity numbers are made up.
+"""
 
 import random
 from pathlib import Path
@@ -13,9 +16,11 @@ from instalake.operators.screening import BLACKLIST_LIMITS, column_types
 from instalake.plans.lending.requests import DecisionOutputs
 from instalake.sources.database import DatabaseTable, embedded_database
 from instalake.sources.datasets import BATCH_BYTES_SETTING, stream_table
+from instalake.sources.fixed_width import stream_payloads
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.streaming import alerts, blacklist, catalog, decisions, sessions, sql
 from instalake.streaming.progress import Progress
+from tests.awkward import pack_record
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, configured, crashing, records, table
 
 
@@ -68,14 +73,22 @@ def test_ingest(spark, feed, quarantine, tmp_path, start, expected):
     messages, target = feed.stream("blacklist_topic"), FolderTable(spark, f"{tmp_path}/target", schemas.BLACKLIST)
     feed.run_with_interruptions(lambda: start(messages, target, quarantine, feed.progress), target, "append")
     assert_matches_sql(target.read(), expected, feed.source_dir)
-    invalid = f"WITH {sql.MESSAGES} SELECT topic_partition, topic_offset, status AS reason FROM messages WHERE status <> 'ok'"
-    assert_matches_sql(quarantine.read("ingest").select("topic_partition", "topic_offset", "reason"), invalid, feed.source_dir)
+    invalid = (
+        f"WITH {sql.MESSAGES} SELECT topic_partition, topic_offset, status AS reason FROM messages WHERE status <> 'ok'"
+    )
+    assert_matches_sql(
+        quarantine.read("ingest").select("topic_partition", "topic_offset", "reason"), invalid, feed.source_dir
+    )
 
 
 def test_ingest_into_a_database_and_replay_without_saved_progress(spark, feed, quarantine, tmp_path):
     messages = feed.stream("blacklist_topic")
-    target = DatabaseTable(spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS))
-    feed.run_with_interruptions(lambda: blacklist.start_ingest(messages, target, quarantine, feed.progress), target, "append")
+    target = DatabaseTable(
+        spark, embedded_database(spark), "blacklist", schemas.BLACKLIST, column_types(BLACKLIST_LIMITS)
+    )
+    feed.run_with_interruptions(
+        lambda: blacklist.start_ingest(messages, target, quarantine, feed.progress), target, "append"
+    )
     assert_matches_sql(target.read(), sql.TOPIC_ENTRIES, feed.source_dir)
     once = target.read().collect()
     blacklist.start_ingest(messages, target, quarantine, Progress(f"{tmp_path}/elsewhere")).awaitTermination()
@@ -87,7 +100,13 @@ def test_ingest_into_a_database_and_replay_without_saved_progress(spark, feed, q
     [
         ("offers", catalog.start_running_catalog, catalog.RUNNING_CATALOG, MODEL, sql.RUNNING_CATALOG),
         ("blacklist_topic", blacklist.start_phone_states, blacklist.PHONE_STATES, ["phone"], sql.PHONE_STATES),
-        ("decision_logs", alerts.start_refusal_alerts, alerts.REFUSAL_ALERTS, ["ctn", "window_start"], sql.REFUSAL_ALERTS),
+        (
+            "decision_logs",
+            alerts.start_refusal_alerts,
+            alerts.REFUSAL_ALERTS,
+            ["ctn", "window_start"],
+            sql.REFUSAL_ALERTS,
+        ),
     ],
     ids=["catalog", "phones", "refusals"],
 )
@@ -105,17 +124,34 @@ def test_dump_loading(spark, feed, quarantine, tmp_path, crash_after):
         "files": FolderTable(spark, f"{tmp_path}/files", blacklist.LOADED_FILES),
     }
     feed.run_with_interruptions(
-        lambda: blacklist.start_dump_loading(dumps, *tables.values(), quarantine, feed.progress), tables[crash_after], "append"
+        lambda: blacklist.start_dump_loading(dumps, *tables.values(), quarantine, feed.progress),
+        tables[crash_after],
+        "append",
     )
     assert_matches_sql(tables["records"].read(), sql.RECORDS_OF_DISTINCT_DUMPS, feed.source_dir)
 
 
+def test_a_file_that_lands_again_under_another_name_is_skipped(spark, quarantine, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    loaded = FolderTable(spark, f"{tmp_path}/records", blacklist.LOADED_RECORDS)
+    files, progress = FolderTable(spark, f"{tmp_path}/files", blacklist.LOADED_FILES), Progress(f"{tmp_path}/progress")
+    for name in ("first.bin", "again.bin"):
+        (inbox / name).write_bytes(pack_record(7, b"5550000001", 2024, 3, 1, 0, 0, 0) * 2)
+        blacklist.start_dump_loading(
+            stream_payloads(spark, str(inbox)), loaded, files, quarantine, progress
+        ).awaitTermination()
+    assert_same_rows(loaded.read().drop("content_hash"), [(place, 7, "5550000001", at()) for place in (0, 1)])
+
+
 @pytest.mark.parametrize("crash_after", ["answers", "log"])
 def test_request_decisions(spark, feed, tmp_path, crash_after):
     requests, lookups = feed.stream("api_requests"), decisions.Lookups.in_folder(spark, feed.source_dir)
     outputs = DecisionOutputs.under(spark, str(tmp_path))
     feed.run_with_interruptions(
-        lambda: decisions.start_request_decisions(requests, lookups, outputs, feed.progress), getattr(outputs, crash_after), "append"
+        lambda: decisions.start_request_decisions(requests, lookups, outputs, feed.progress),
+        getattr(outputs, crash_after),
+        "append",
     )
     log = outputs.log.read()
     logged = log.select("request_id", "url", "ctn", "result", "log_timestamp")
@@ -126,7 +162,9 @@ def test_request_decisions(spark, feed, tmp_path, crash_after):
 def test_hourly_outcomes(spark, feed, tmp_path):
     applications, lookups = feed.stream("applications"), decisions.Lookups.in_folder(spark, feed.source_dir)
     hours = VersionedTable(spark, f"{tmp_path}/hours", decisions.HOURLY_OUTCOMES, ["hour_start"])
-    feed.run_with_interruptions(lambda: decisions.start_hourly_outcomes(applications, lookups, hours, feed.progress), hours, "upsert")
+    feed.run_with_interruptions(
+        lambda: decisions.start_hourly_outcomes(applications, lookups, hours, feed.progress), hours, "upsert"
+    )
     assert_matches_sql(hours.read().drop("load_id"), sql.HOURLY_OUTCOMES, feed.source_dir)
 
 
@@ -134,7 +172,9 @@ def test_listing_alerts(spark, feed, tmp_path):
     streams = feed.stream("applications"), feed.stream("blacklist_topic")
     events = FolderTable(spark, f"{tmp_path}/events", alerts.PHONE_EVENTS)
     target = VersionedTable(spark, f"{tmp_path}/alerts", alerts.LISTING_ALERTS, ["application_id"])
-    feed.run_with_interruptions(lambda: alerts.start_listing_alerts(*streams, events, target, feed.progress), events, "append")
+    feed.run_with_interruptions(
+        lambda: alerts.start_listing_alerts(*streams, events, target, feed.progress), events, "append"
+    )
     assert_matches_sql(target.read(), sql.LISTING_ALERTS, feed.source_dir)
 
 
@@ -154,9 +194,14 @@ def test_sessions(feed, session_job):
 def test_a_late_application_joins_two_sessions(feed, session_job):
     start, target = session_job
     for minutes in ([0, 60, 200], [30]):
-        feed.deliver("applications", [{"application_id": m, "received_at": at(minutes=m), "iin": "1", "ctn": "5"} for m in minutes])
+        feed.deliver(
+            "applications",
+            [{"application_id": m, "received_at": at(minutes=m), "iin": "1", "ctn": "5"} for m in minutes],
+        )
         start().awaitTermination()
-    assert_same_rows(target.read(), [("1", at(), at(minutes=60), 3, 0, 1), ("1", at(minutes=200), at(minutes=200), 1, 0, 1)])
+    assert_same_rows(
+        target.read(), [("1", at(), at(minutes=60), 3, 0, 1), ("1", at(minutes=200), at(minutes=200), 1, 0, 1)]
+    )
 
 
 def test_a_running_stream_honours_new_blacklist_entries(spark, feed, tmp_path):
