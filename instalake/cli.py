@@ -21,12 +21,12 @@ from instalake.operators.pages import DEFAULT_SHOP
 from instalake.operators.screening import BLACKLIST_LIMITS, LOG_LIMITS, column_types
 from instalake.plans.blacklist.dumps import records_in_files, run_decoding
 from instalake.plans.blacklist.publishing import run_publishing
-from instalake.plans.catalog.build import catalog_table, run_catalog_build
+from instalake.plans.catalog.build import run_catalog_build
 from instalake.plans.crawl.extraction import run_extraction
 from instalake.plans.lending.requests import ANSWERS, DecisionOutputs, run_decisions
 from instalake.session import build_session
 from instalake.sources import csv_files
-from instalake.sources.database import DatabaseTable, required_database
+from instalake.sources.database import DatabaseTable, configured_database
 from instalake.sources.datasets import stream_parquet
 from instalake.sources.quarantine import Quarantine
 from instalake.sources.tables import AppendTable, FolderTable
@@ -60,7 +60,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def open_table(spark: SparkSession, location: str, schema: str, types: str = "") -> AppendTable:
     if location.startswith(DATABASE_PREFIX):
-        return DatabaseTable(spark, required_database(spark), location.removeprefix(DATABASE_PREFIX), schema, types)
+        return DatabaseTable(spark, configured_database(spark), location.removeprefix(DATABASE_PREFIX), schema, types)
     return FolderTable(spark, location, schema)
 
 
@@ -136,7 +136,7 @@ def _extract(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _catalog(spark: SparkSession, given: argparse.Namespace) -> None:
     """Build the catalog from a products CSV and replace the published one."""
-    table = catalog_table(spark, required_database(spark), given.table) if given.table else None
+    table = DatabaseTable(spark, configured_database(spark), given.table, schemas.SMARTPHONES) if given.table else None
     run_catalog_build(spark, given.products, given.output, table)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from instalake.functions.prices import is_finite
 from instalake.functions.times import whole_seconds
-from instalake.operators.joins import lookup_join
+from instalake.operators.joins import lookup_join, narrowed
 from instalake.operators.numbering import number_rows
 from instalake.operators.requests import parse_requests
 from instalake.operators.screening import LOG_LIMITS, exceeds, first_that_applies
@@ -71,8 +71,9 @@ def listed_phones(blacklist: DataFrame) -> DataFrame:
 
 def with_blacklist_hits(applications: DataFrame, blacklist: DataFrame, sample: RowSample | None = None) -> DataFrame:
     """Add `hits`, the blacklist rows whose phone equals `ctn` as written, and whether it is `blacklisted`."""
-    hits = blacklist.groupBy(F.col("phone").alias("ctn")).agg(F.count("*").alias("hits"))
-    found = lookup_join(applications, hits, ["ctn"], sample=sample)
+    sample = sample or RowSample(applications)
+    phones = narrowed(blacklist.select(F.col("phone").alias("ctn")), "ctn", sample)
+    found = lookup_join(applications, phones.groupBy("ctn").agg(F.count("*").alias("hits")), ["ctn"], sample=sample)
     return found.withColumns({"hits": F.coalesce("hits", F.lit(0)), "blacklisted": F.isnotnull("hits")})
 
 
@@ -81,7 +82,8 @@ def with_catalog(applications: DataFrame, catalog: DataFrame, sample: RowSample
     models = catalog.select(
         "smartphone_id", F.col("smartphone_brand").alias("brand"), F.col("smartphone_price").alias("price")
     )
-    return lookup_join(applications, models, ["smartphone_id"], sample=sample)
+    sample = sample or RowSample(applications)
+    return lookup_join(applications, narrowed(models, "smartphone_id", sample), ["smartphone_id"], sample=sample)
 
 
 def outcome(price: Column, policy: Policy = DEFAULT_POLICY) -> Column:

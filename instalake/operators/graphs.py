@@ -47,6 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if remaining <= limit:
             break
     if remaining:
+        # Just counted: what is left of the graph is within one task's limit.
         merges.append(materialize(edges.coalesce(1).mapInArrow(_union_find, merges[0].schema)))
 
     def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from instalake.operators.skew import RowSample, will_be_broadcast
+from instalake.operators.skew import RowSample, fits_in_broadcast
 from instalake.workspace import materialize
 
 
@@ -30,7 +30,9 @@ def lookup_join(
     Pass a `sample` of the underlying table if `rows` are costly to compute.
     """
     keys = list(keys)
-    hot = None if will_be_broadcast(lookup) else (sample or RowSample(rows)).hot_keys(keys)
+    if fits_in_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hot = (sample or RowSample(rows)).hot_keys(keys)
     if hot is None:
         return rows.join(lookup, keys, how)
 
@@ -42,6 +44,15 @@ def lookup_join(
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 
 
+def narrowed(table: DataFrame, key: str, sample: RowSample) -> DataFrame:
+    """Where the rows behind `sample` are few and `table` is large, only its rows with their keys; else all of it.
+
+    A micro-batch then costs one scan of a huge lookup table instead of a shuffle.
+    """
+    few_rows = None if fits_in_broadcast(table) else sample.all_rows_if_few()
+    return table if few_rows is None else table.join(F.broadcast(few_rows.select(key)), key, "semi")
+
+
 def rows_in_spans(history: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
     """The rows of `history` whose `time` lies from `since` to `until` of their key's one row in `spans`.
 

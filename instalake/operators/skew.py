@@ -33,12 +33,19 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`, so that Spark joins them without a shuffle."""
+def fits_in_broadcast(rows: DataFrame) -> bool:
+    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions costly work on `rows` deserves: one per core at least, more as their size warrants."""
+    spark = rows.sparkSession
+    splits = estimated_bytes(rows) // SMALLEST_SPLIT_BYTES
+    return max(spark.sparkContext.defaultParallelism, min(splits, task_count(spark)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Before costly per-row work, deal a small input out to all cores. A large one has enough splits as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -78,15 +85,19 @@ class RowSample:
         cuts = F.filter(positions, lambda _, place: (place > 0) & (place % per_slice == 0))
         return _pin_if_any(sample.groupBy(*keys).agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0))
 
+    def all_rows_if_few(self) -> DataFrame | None:
+        """All the rows, if they have been counted and fit into the smallest slice."""
+        return self._prepare(self._rows) if self._drawn is None else None
+
     @cached_property
     def _drawn(self) -> tuple[DataFrame, int] | None:
-        """The sample and how many of its rows stand for one slice; None if the whole table fits into one."""
+        """The sample and how many of its rows stand for one slice; None if the table fits into the smallest slice."""
         spark = self._rows.sparkSession
         total = self._rows.count()
         smallest = int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(smallest, total // (SLICES_PER_TASK * task_count(spark)))
-        if total <= slice_rows:
+        if total <= smallest:
             return None
+        slice_rows = max(smallest, total // (SLICES_PER_TASK * task_count(spark)))
         per_slice = min(SAMPLED_ROWS_PER_SLICE, slice_rows)
         return self._prepare(self._rows.sample(per_slice / slice_rows, seed=0)), per_slice
 

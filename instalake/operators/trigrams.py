@@ -17,7 +17,7 @@ from instalake.functions.binary import single_bit
 from instalake.operators.joins import lookup_join
 from instalake.operators.screening import with_columns_once
 from instalake.operators.sequences import top_per_group
-from instalake.operators.skew import RowSample, spread, task_count
+from instalake.operators.skew import RowSample, partitions_for, spread
 from instalake.workspace import materialize
 
 # A query with more trigrams than this would have too many pairs, and meets its targets on single trigrams.
@@ -59,7 +59,7 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: float, exact
 
     frequencies = materialize(targets.select(F.explode("grams").alias("gram")).groupBy("gram").count())
     others = _rarest_first(looked_up.where(F.isnull("target_id")), "query_id", frequencies)
-    index = materialize(_index(_rarest_first(targets, "target_id", frequencies), threshold))
+    index = materialize(_index(_rarest_first(targets, "target_id", frequencies), threshold, exact_from))
 
     def search(probes: DataFrame) -> DataFrame:
         return _scored(materialize(_candidates(probes, index)), others, targets)
@@ -74,14 +74,16 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: float, exact
     return identical.unionByName(best(glanced.unionByName(search(_probes(raised.drop("target_id"))))))
 
 
-def _index(targets: DataFrame, threshold: float) -> DataFrame:
+def _index(targets: DataFrame, threshold: float, exact_from: float) -> DataFrame:
     """The representative targets by `signature` and by how many of their trigrams are skipped before it."""
     may_match_short = F.size("grams") * threshold <= LONG_TEXT_TRIGRAMS + _SLACK
     may_match_long = F.size("grams") >= threshold * LONG_TEXT_TRIGRAMS
     postings = _signatures(targets.withColumn("bar", F.lit(threshold)), may_match_short, may_match_long)
-    return top_per_group(postings, ["signature", "tail"], [F.asc("size"), F.asc("target_id")], 1).select(
+    skipped = F.col("size") - F.col("reach")
+    sought = postings.where((skipped < GLANCE_TRIGRAMS) | (F.col("reach") >= exact_from * F.col("size") - _SLACK))
+    return top_per_group(sought, ["signature", "tail"], [F.asc("size"), F.asc("target_id")], 1).select(
         "signature",
-        (F.col("size") - F.col("reach")).alias("target_skipped"),
+        skipped.alias("target_skipped"),
         "target_id",
         *(F.col(name).alias(f"target_{name}") for name in ("size", "reach", "bitmap")),
     )
@@ -106,7 +108,8 @@ def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
     sizes = F.col("size") + F.col("target_size")
     differences = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("target_bitmap")))
     overlap = F.least("reach", "target_reach", (sizes - differences) / 2)
-    met = lookup_join(probes, index, ["signature", "target_skipped"], "inner")
+    # Spark takes exploded rows for as small as their source, and must not broadcast the probes on that estimate.
+    met = lookup_join(probes.hint("merge"), index, ["signature", "target_skipped"], "inner")
     return met.where(overlap >= F.col("bar") * (sizes - overlap) - _SLACK).select("query_id", "target_id").distinct()
 
 
@@ -123,7 +126,7 @@ def _rarest_first(sets: DataFrame, set_id: str, frequencies: DataFrame) -> DataF
     """Reorder `grams` by their frequency among the targets, count the `unknown` ones that lead, add a `bitmap`."""
     return materialize(
         lookup_join(sets.select(set_id, F.explode("grams").alias("gram")), frequencies, ["gram"])
-        .repartition(task_count(sets.sparkSession), set_id)
+        .repartition(partitions_for(sets), set_id)
         .groupBy(set_id)
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),

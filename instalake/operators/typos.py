@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from instalake.operators.screening import with_columns_once
-from instalake.operators.skew import task_count
+from instalake.operators.skew import partitions_for
 
 GAP = ("digits", "before", "after")
 
@@ -21,7 +21,7 @@ def gaps_of(texts: DataFrame, text_id: str, text: str) -> DataFrame:
     is linear in the text's length. `digits`, which no typo changes, makes a chance collision rarer still.
     """
     measured = with_columns_once(
-        texts.select(text_id, text).repartition(task_count(texts.sparkSession), text_id),
+        texts.select(text_id, text).repartition(partitions_for(texts), text_id),
         digits=F.xxhash64(F.regexp_replace(text, "[^0-9]+", "")),
         length=F.char_length(text),
     )

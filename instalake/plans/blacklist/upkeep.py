@@ -14,13 +14,14 @@ from instalake.operators.screening import (
     rejected,
 )
 from instalake.plans.blacklist.dumps import stored_records
+from instalake.sources.database import DatabaseTable
 from instalake.sources.datasets import read_table
 from instalake.sources.quarantine import Quarantine
 from instalake.sources.tables import AppendTable, FolderTable, VersionedTable
 from instalake.workspace import materialize, scratch_path
 
 
-def run_compaction(blacklist: VersionedTable) -> DataFrame:
+def run_compaction(blacklist: VersionedTable | DatabaseTable) -> DataFrame:
     """Replace the table with its distinct rows; returns them with the number of `copies` that each had."""
     entries = materialize(blacklist.read().groupBy(*ENTRY).agg(F.count("*").alias("copies")))
     blacklist.replace(entries)

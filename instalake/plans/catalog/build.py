@@ -9,7 +9,7 @@ from instalake import schemas
 from instalake.operators.catalog import MODEL, average_prices, number_models, with_brand_and_model
 from instalake.operators.joins import null_safe_join
 from instalake.sources import csv_files
-from instalake.sources.database import URL_SETTING, Database, DatabaseTable, required_database, session_database
+from instalake.sources.database import DatabaseTable, NoDatabaseError, scratch_table
 from instalake.sources.datasets import read_table, read_tables
 from instalake.sources.tables import column_names
 from instalake.workspace import scratch_path
@@ -17,17 +17,13 @@ from instalake.workspace import scratch_path
 logger = logging.getLogger(__name__)
 
 
-def catalog_table(spark: SparkSession, database: Database, name: str = "smartphones") -> DatabaseTable:
-    return DatabaseTable(spark, database, name, schemas.SMARTPHONES)
-
-
-def session_catalog_table(spark: SparkSession) -> DatabaseTable | None:
-    """The catalog table in the session's database, if it has one."""
-    database = session_database(spark)
-    if database is None:
-        logger.warning("%s is not set, so the catalog is published as files only", URL_SETTING)
+def optional_catalog_table(spark: SparkSession) -> DatabaseTable | None:
+    """A scratch table for the catalog's database copy; None on a cluster that has no database."""
+    try:
+        return scratch_table(spark, "smartphones", schemas.SMARTPHONES)
+    except NoDatabaseError as problem:
+        logger.warning("the catalog is published as files only: %s", problem)
         return None
-    return catalog_table(spark, database)
 
 
 def publish_catalog(catalog: DataFrame, folder: str, table: DatabaseTable | None = None) -> DataFrame:
@@ -55,9 +51,9 @@ def run_catalog_build(
 
 
 def renumber_catalog(offers: DataFrame, published: DataFrame) -> DataFrame:
-    """The id that each model on offer gets in a rebuild, beside its `previous_id` in the published catalog."""
+    """The id that each model on offer gets in a rebuild, beside its `previous_id`, the lowest published one."""
     models = number_models(with_brand_and_model(offers).select(*MODEL).distinct())
-    previous = published.select(*MODEL, F.col("smartphone_id").alias("previous_id"))
+    previous = published.groupBy(*MODEL).agg(F.min("smartphone_id").alias("previous_id"))
     return null_safe_join(models, previous, MODEL).select(*MODEL, "smartphone_id", "previous_id")
 
 
@@ -65,7 +61,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the offers of all crawls as a products CSV and run the catalog job on it."""
     output = scratch_path(spark, "catalog")
     products_csv = csv_files.write_products(read_table(spark, data_dir, "offers"), output)
-    return run_catalog_build(spark, products_csv, f"{output}/smartphones", session_catalog_table(spark)).drop("offers")
+    return run_catalog_build(spark, products_csv, f"{output}/smartphones", optional_catalog_table(spark)).drop("offers")
 
 
 def catalog_dense_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +90,7 @@ def catalog_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_jdbc_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the catalog of all crawls to the session's database and read it back."""
-    table = catalog_table(spark, required_database(spark))
+    """Publish the catalog of all crawls to a database table and read it back."""
+    table = scratch_table(spark, "smartphones", schemas.SMARTPHONES)
     table.replace(catalog_ids(spark, data_dir))
     return table.read()

@@ -45,8 +45,8 @@ FROM ({AVERAGE_PRICES})
 
 NEW_AND_PREVIOUS_IDS = f"""
 SELECT rebuilt.smartphone_brand, rebuilt.smartphone_model, rebuilt.smartphone_id,
-       smartphones.smartphone_id AS previous_id
-FROM ({NUMBERED_CATALOG}) rebuilt LEFT JOIN smartphones ON {same_model("rebuilt", "smartphones")}
+       min(smartphones.smartphone_id) AS previous_id
+FROM ({NUMBERED_CATALOG}) rebuilt LEFT JOIN smartphones ON {same_model("rebuilt", "smartphones")} GROUP BY ALL
 """
 
 MERGED_CATALOG = f"""

@@ -1,6 +1,6 @@
 """How busy an application's phone has recently been."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instalake.functions.times import epoch_micros
@@ -16,11 +16,11 @@ _DAY = 24 * _HOUR
 _EVENTS = _ARRIVES, _IS_COUNTED, _HOUR_ENDS, _DAY_ENDS, _TAKES_OVER = range(5)
 
 
-def phone_activity(applications: DataFrame) -> DataFrame:
+def phone_activity(applications: DataFrame, **tallies: Column) -> DataFrame:
     """The recent activity of each application's phone, the application itself and ties included.
 
-    That is its applications in the `last_hour` and `last_day`, the distinct people among the latter, the
-    application just before, and the number of all `earlier` ones.
+    That is its applications in the `last_hour` and `last_day`, the distinct people among the latter, and the
+    application just before. Each of `tallies` counts those of all its applications so far that meet a condition.
 
     A sliding window would count its whole frame again for every row. Instead each application adds one to a
     counter when it arrives and takes one away when it expires, and a running sum reads the counters off. A person
@@ -34,6 +34,7 @@ def phone_activity(applications: DataFrame) -> DataFrame:
         "arrival",
         F.isnotnull("iin").alias("is_person"),
         F.when(F.col("counted_until") >= F.col("arrival"), F.col("counted_until")).alias("takeover"),
+        *(condition.alias(f"counts_as_{name}") for name, condition in tallies.items()),
     )
     visits = materialize(visits)
 
@@ -48,16 +49,16 @@ def phone_activity(applications: DataFrame) -> DataFrame:
         last_day=sum_before(F.when(event == _ARRIVES, 1).when(event == _DAY_ENDS, -1)),
         iins_last_day=sum_before(F.when(F.col("is_person"), F.when(person_enters, 1).when(event == _DAY_ENDS, -1))),
         previous_id=last_before(F.when(is_reading, F.col("application_id"))),
-        earlier=sum_before(F.when(is_reading, 1)),
+        **{name: sum_before(F.when((event == _ARRIVES) & F.col(f"counts_as_{name}"), 1)) for name in tallies},
     )
     return counted.rows.where(is_reading).select(
-        "application_id", "last_hour", "last_day", "iins_last_day", "previous_id", "earlier"
+        "application_id", "last_hour", "last_day", "iins_last_day", "previous_id", *tallies
     )
 
 
 def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent activity behind every application."""
-    return phone_activity(read_table(spark, data_dir, "applications")).drop("earlier")
+    return phone_activity(read_table(spark, data_dir, "applications"))
 
 
 def _events(visits: DataFrame) -> DataFrame:

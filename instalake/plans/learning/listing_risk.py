@@ -18,6 +18,9 @@ from instalake.workspace import materialize, scratch_path
 HORIZON = timedelta(days=30)
 TRAIN_BEFORE = datetime(2024, 4, 1)
 
+# Counts keep growing after training, so each has an open-ended top band that the model has already seen.
+_TOP_BANDS = {"last_day": 16, "iins_last_day": 4, "so_far": 256, "at_night": 32}
+
 
 def risk_cases(applications: DataFrame, blacklist: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     """The applications whose phone was not yet listed, with a `label` of 1 if it was listed within `horizon`.
@@ -25,19 +28,17 @@ def risk_cases(applications: DataFrame, blacklist: DataFrame, horizon: timedelta
     Their `traits` look only backwards: at the form itself, and at what its phone had done until then.
     """
     listed_at, received_at = F.col("listed_at"), F.col("received_at")
-    unlisted = lookup_join(applications, listed_phones(blacklist), ["ctn"]).where(
-        listed_at.isNull() | (listed_at > received_at)
+    is_unlisted = listed_at.isNull() | (listed_at > received_at)
+    activity = phone_activity(applications, so_far=F.lit(True), at_night=F.hour(received_at) < 6)
+    cases = (
+        lookup_join(applications, listed_phones(blacklist), ["ctn"]).where(is_unlisted).join(activity, "application_id")
     )
     described = traits(
-        time_of_day=F.floor(F.hour(received_at) / 2),
+        quarter_of_day=F.floor(F.hour(received_at) / 6),
         income=magnitude(F.col("income")),
-        last_hour=magnitude(F.col("last_hour")),
-        last_day=magnitude(F.col("last_day")),
-        people=magnitude(F.col("iins_last_day")),
-        earlier=magnitude(F.least("earlier", F.lit(256))),
+        **{name: magnitude(F.least(name, F.lit(top))) for name, top in _TOP_BANDS.items()},
     )
     label = F.when(listed_at <= received_at + interval(horizon), 1).otherwise(0)
-    cases = unlisted.join(phone_activity(applications), "application_id")
     return cases.select("application_id", received_at, label.alias("label"), described.alias("traits"))
 
 
@@ -50,7 +51,7 @@ def train_risk_model(cases: DataFrame) -> PipelineModel:
     prior = cases.sparkSession.range(1).select(
         F.lit(["prior"]).alias("traits"), F.lit(0.5).alias("label"), F.lit(2).alias("weight")
     )
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.01, tol=1e-4)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.02, tol=1e-4)
     return fit_on_traits(materialize(cells.unionByName(prior)), regression)
 
 

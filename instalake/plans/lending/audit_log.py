@@ -9,7 +9,7 @@ from instalake import schemas
 from instalake.functions.times import interval
 from instalake.operators.decisions import APPROVED, REFUSED, listed_phones
 from instalake.operators.joins import lookup_join
-from instalake.operators.skew import task_count
+from instalake.operators.skew import partitions_for
 from instalake.sources.datasets import read_table, read_tables
 from instalake.sources.filesystem import Folder
 from instalake.workspace import materialize, scratch_path
@@ -58,7 +58,7 @@ class LogArchive:
         if any(int(attempted) >= low for attempted in self._progress.labels("begun-")):
             rows = rows.join(self.read().where(in_range), "id", "anti")
         self._progress.child(f"begun-{high}").create()
-        by_day = rows.repartitionByRange(task_count(self.spark), "log_date", "id")
+        by_day = rows.repartitionByRange(partitions_for(logs), "log_date", "id")
         by_day.write.mode("append").partitionBy("log_date").parquet(self._days.path)
         self._progress.child(f"through-{high}").create()
 

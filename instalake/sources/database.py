@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from instalake.session import is_local
@@ -20,6 +20,10 @@ URL_SETTING = "spark.instalake.jdbc.url"
 _CREDENTIAL_SETTINGS = {"user": "spark.instalake.jdbc.user", "password": "spark.instalake.jdbc.password"}
 
 
+class NoDatabaseError(RuntimeError):
+    """Work that needs a database was started without one."""
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. `properties` holds credentials and any other JDBC options."""
@@ -56,25 +60,13 @@ class Database:
             connection.close()
 
 
-def session_database(spark: SparkSession) -> Database | None:
-    """The database that the session's `spark.instalake.jdbc.*` settings name.
-
-    Without them, a local session gets a new embedded database. A cluster gets none, because an embedded database
-    is visible only inside the process that opened it.
-    """
+def configured_database(spark: SparkSession) -> Database:
+    """The database that the session's `spark.instalake.jdbc.*` settings name."""
     url = spark.conf.get(URL_SETTING, None)
-    if url:
-        credentials = {name: spark.conf.get(setting, None) for name, setting in _CREDENTIAL_SETTINGS.items()}
-        return Database(url, {name: value for name, value in credentials.items() if value})
-    return embedded_database(spark) if is_local(spark) else None
-
-
-def required_database(spark: SparkSession) -> Database:
-    """The session's database, for work that cannot do without one."""
-    database = session_database(spark)
-    if database is None:
-        raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    return database
+    if not url:
+        raise NoDatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
+    credentials = {name: spark.conf.get(setting, None) for name, setting in _CREDENTIAL_SETTINGS.items()}
+    return Database(url, {name: value for name, value in credentials.items() if value})
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -91,8 +83,8 @@ class DatabaseTable:
     Tasks write to a staging table, and one transaction moves the rows on. Readers therefore never see half a
     write, and neither a retried task nor a repeated load stores a row twice.
 
-    Reads are divided among the connections by the first column, which must be an integer. `column_types`, such as
-    'phone VARCHAR(10)', overrides the database's default types when the table is created.
+    Reads are divided among the connections by the remainder of the first column, an integer; ranges of it would be
+    very uneven. `column_types`, such as 'phone VARCHAR(10)', overrides the default types when the table is created.
     """
 
     STAGING_ATTEMPTS = 3
@@ -110,13 +102,15 @@ class DatabaseTable:
         self._create(self.name, self.schema, self.column_types)
 
     def read(self) -> DataFrame:
-        split_column = column_names(self.schema)[0]
-        low, high = self._extremes(split_column)
-        split = {} if low is None else {"partitionColumn": split_column, "lowerBound": low, "upperBound": high}
-        return self._load(dbtable=self.name, **split).to(StructType.fromDDL(self.schema))
+        column, shares = column_names(self.schema)[0], self.database.connections
+        remainders = [f'ABS(MOD(COALESCE("{column}", 0), {shares})) = {share}' for share in range(shares)]
+        rows = self.spark.read.jdbc(
+            self.database.url, self.name, predicates=remainders, properties=self.database.options()
+        )
+        return rows.to(StructType.fromDDL(self.schema))
 
     def highest(self, column: str) -> int | None:
-        return self._extremes(column)[1]
+        return self._value_of(f'SELECT MAX("{column}") AS highest FROM {self.name}')
 
     def replace(self, rows: DataFrame) -> None:
         """Create the table if absent and make `rows` its whole contents."""
@@ -148,7 +142,7 @@ class DatabaseTable:
             try:
                 self._save(rows, "append", dbtable=staging)
                 # An executor that is lost just after its commit makes Spark write that partition again.
-                if self._load(query=f"SELECT COUNT(*) AS n FROM {staging}").first()[0] == expected:
+                if self._value_of(f"SELECT COUNT(*) AS staged FROM {staging}") == expected:
                     yield f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
                     return
             finally:
@@ -160,11 +154,19 @@ class DatabaseTable:
         types = {"createTableColumnTypes": column_types} if column_types else {}
         self._save(no_rows(self.spark, schema), "ignore", dbtable=name, **types)
 
-    def _extremes(self, column: str) -> Row:
-        return self._load(query=f'SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {self.name}').first()
-
-    def _load(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self.database.options(), **options).load()
+    def _value_of(self, query: str) -> int | None:
+        return self.spark.read.format("jdbc").options(**self.database.options(), query=query).load().first()[0]
 
     def _save(self, rows: DataFrame, mode: str, **options) -> None:
         rows.write.format("jdbc").options(**self.database.options(), **options).mode(mode).save()
+
+
+def scratch_table(spark: SparkSession, label: str, schema: str) -> DatabaseTable:
+    """A table under a new name, so that a trial run never touches a real one.
+
+    It is in the configured database or, failing that, in an embedded one. The latter needs a local session, because
+    no other process can see it.
+    """
+    embed = is_local(spark) and not spark.conf.get(URL_SETTING, None)
+    database = embedded_database(spark) if embed else configured_database(spark)
+    return DatabaseTable(spark, database, f"{label}_{uuid.uuid4().hex[:8]}", schema)

@@ -1,7 +1,8 @@
 """Folder operations on any file system that Hadoop can reach."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,16 @@ class Folder:
             if temporary:
                 self._system.deleteOnExit(self._location)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Folder"]:
+        """A subfolder that is made under a new name for the block and removed after it."""
+        folder = self.child(f"temporary-{uuid.uuid4().hex}")
+        folder.create()
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._location, True)
+
     def labels(self, prefix: str) -> list[str]:
         """What follows `prefix` in the names of the entries that start with it, sorted."""
         if not self.exists():

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instalake.operators.skew import task_count
+from instalake.operators.skew import partitions_for
 from instalake.sources.datasets import file_stream_options
 
 RECORDS_PER_CHUNK = 1024
@@ -26,7 +26,7 @@ def chunk_payloads(files: DataFrame, width: int, records_per_chunk: int = RECORD
     """
     names = [name for name in files.columns if name != "payload"]
     chunks = _cut(files.withColumn("first_record", F.lit(0)), width, records_per_chunk)
-    return chunks.repartition(task_count(files.sparkSession), *names, "first_record")
+    return chunks.repartition(partitions_for(files), *names, "first_record")
 
 
 def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: int = RECORDS_PER_RANGE) -> DataFrame:
@@ -51,7 +51,7 @@ def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: i
                 payload = file.read_at(range_bytes, wanted["first_record"] * width)
             yield pa.RecordBatch.from_pylist([{**wanted, "payload": payload}])
 
-    large = ranges.repartition(task_count(spark), "file", "first_record").mapInArrow(
+    large = ranges.repartition(partitions_for(files), "file", "first_record").mapInArrow(
         fetch, "file string, first_record bigint, payload binary"
     )
     return _cut(small.unionByName(large), width, RECORDS_PER_CHUNK)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instalake.sources.filesystem import Folder
 from instalake.sources.tables import VersionedTable
+from instalake.workspace import short_lived
 
 
 @dataclass(frozen=True)
@@ -30,15 +31,16 @@ class Progress:
         starts afresh in another place gets other ids, so its replay of the input is stored.
         """
         stream_id = self._stream_id(stream)
-        polling = self.poll_seconds is not None
-        trigger = (
-            {"processingTime": f"{int(self.poll_seconds * 1000)} milliseconds"} if polling else {"availableNow": True}
-        )
+
+        def run_batch(batch: DataFrame, batch_no: int) -> None:
+            with short_lived(batch.sparkSession):
+                store(batch, f"{stream_id}-{batch_no}")
+
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint={stream_id}")
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_no: store(batch, f"{stream_id}-{batch_no}"))
+            .trigger(**self._trigger())
+            .foreachBatch(run_batch)
             .start()
         )
 
@@ -46,6 +48,11 @@ class Progress:
         """Upsert the groups of a streaming aggregation that each batch changes. A replay writes the same values."""
         return self.start(aggregates, lambda changed, _: table.upsert(changed), "update")
 
+    def _trigger(self) -> dict:
+        if self.poll_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": f"{int(self.poll_seconds * 1000)} milliseconds"}
+
     def _stream_id(self, stream: DataFrame) -> str:
         known = Folder(stream.sparkSession, self.path).labels("checkpoint=")
         return known[0] if known else uuid.uuid4().hex[:12]

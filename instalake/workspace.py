@@ -6,6 +6,9 @@ made here and removed when the application exits.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +18,24 @@ from instalake.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_inner_folder: ContextVar[Folder | None] = ContextVar("inner_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in this run's workspace that nothing else uses."""
-    return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = _inner_folder.get() or _run_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the intermediate results made in it. For work that repeats without end."""
+    with _run_folder(spark).temporary_child() as folder:
+        outer = _inner_folder.set(folder)
+        try:
+            yield
+        finally:
+            _inner_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -58,8 +75,7 @@ def _run_name(application_id: str) -> str:
     return f"instalake-{application_id}-{uuid.uuid4().hex[:8]}"
 
 
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    folder = Folder(spark, shared).child(_run_name(spark.sparkContext.applicationId))
-    if not folder.exists():
-        folder.create(temporary=True)
-    return folder.path
+def _run_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, _shared_folder(spark)).child(_run_name(spark.sparkContext.applicationId))
+    folder.create(temporary=True)
+    return folder

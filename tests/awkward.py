@@ -30,6 +30,7 @@ SMARTPHONES = [
     (5, "Acme", "Gone", 60000),
     (2**33, "Bolt", '6.1", blue', None), (2**33 + 1, None, None, 90000), (7, "", "Lead X", 30000), (8, "Solo", "", 0),
     (9, "Acme", "Refund", -50000),
+    (10, None, None, None),
 ]
 MODEL_IDS = [0] * 5 + [row[0] for row in SMARTPHONES] + [404, None]
 

@@ -12,8 +12,13 @@ from tests.support import AS_IF_HUGE, configured, write_tables
 @pytest.fixture(scope="session")
 def spark():
     """The zone has daylight saving, so any time that passes through it by mistake shows up."""
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/New_York"}
-    session = build_session("instalake tests", "local[4]", {**settings, "spark.driver.memory": "4g"})
+    settings = {
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+    }
+    session = build_session("instalake tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

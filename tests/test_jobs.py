@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from instalake import schemas
 from instalake.operators.decisions import APPROVED, BLACKLIST_REASON, INCOME_REASON, REFUSED, Policy, with_outcomes
 from instalake.plans.blacklist import dumps, screening, upkeep
-from instalake.plans.catalog.build import catalog_table, run_catalog_build
+from instalake.plans.catalog.build import run_catalog_build
 from instalake.plans.catalog.upkeep import run_catalog_upsert
 from instalake.plans.flows import end_to_end
 from instalake.plans.lending.audit_log import LogArchive
 from instalake.plans.lending.batches import lending_tables, run_batch_logging
 from instalake.plans.lending.requests import DecisionOutputs, run_decisions
 from instalake.sources import csv_files
-from instalake.sources.database import embedded_database
+from instalake.sources.database import DatabaseTable, embedded_database, scratch_table
 from instalake.sources.datasets import read_table, read_tables, stream_table
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.sources.topics import FolderTopic
@@ -35,7 +35,8 @@ def test_a_known_record_is_decoded_and_a_bad_one_costs_only_itself(spark, quaran
 
 
 def test_a_second_catalog_build_replaces_both_copies(spark, tmp_path):
-    database_copy, folder = catalog_table(spark, embedded_database(spark)), f"{tmp_path}/smartphones"
+    database_copy = DatabaseTable(spark, embedded_database(spark), "smartphones", schemas.SMARTPHONES)
+    folder = f"{tmp_path}/smartphones"
     for offers in (
         [("Old One", "5"), ("Old Two", "6"), ("Old Three", "7")],
         [('B 6.1" X, blue', "100"), ('B 6.1" X, blue', "101"), ("", "x")],
@@ -55,10 +56,13 @@ def test_merging_the_same_crawl_again_changes_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(catalog.read(), merged)
 
 
-def test_compacting_twice_changes_nothing(spark, awkward_dir, tmp_path):
-    entries, blacklist = (
-        read_table(spark, awkward_dir, "blacklist"), VersionedTable(spark, str(tmp_path), schemas.BLACKLIST)
-    )
+@pytest.mark.parametrize("in_database", [False, True])
+def test_compacting_twice_changes_nothing(spark, awkward_dir, tmp_path, in_database):
+    entries = read_table(spark, awkward_dir, "blacklist")
+    if in_database:
+        blacklist = scratch_table(spark, "blacklist", schemas.BLACKLIST)
+    else:
+        blacklist = VersionedTable(spark, str(tmp_path), schemas.BLACKLIST)
     blacklist.replace(entries)
     upkeep.run_compaction(blacklist)
     assert {row.copies for row in upkeep.run_compaction(blacklist).collect()} == {1}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from instalake.operators.bloom import build_filter, with_membership
-from instalake.operators.joins import lookup_join, null_safe_join
+from instalake.operators.joins import lookup_join, narrowed, null_safe_join
 from instalake.operators.numbering import number_rows
 from instalake.operators.screening import with_columns_once
 from instalake.operators.sequences import (
@@ -22,6 +22,7 @@ from instalake.operators.sequences import (
     sum_before,
     top_per_group,
 )
+from instalake.operators.skew import RowSample
 from tests.support import assert_same_rows, configured, plan_of, table
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
@@ -56,6 +57,12 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_a_small_batch_takes_only_its_own_keys_from_a_large_table(spark):
+    large, small = spark.range(1000), table(spark, "id bigint", [(5,), (5,), (None,)])
+    assert_same_rows(narrowed(large, "id", RowSample(small)), [(5,)])
+    assert narrowed(large, "id", RowSample(large)) is large
+
+
 def test_full_null_safe_join_keeps_the_keys_of_both_sides(spark):
     left = table(spark, "key string, one int", [(None, 1), ("a", 2)])
     right = table(spark, "key string, other int", [(None, 3), ("b", 4)])

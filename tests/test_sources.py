@@ -200,6 +200,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path, monkeypat
     assert files and all(tmp_path in Path(file.removeprefix("file://")).parents for file in files)
 
 
+def test_only_short_lived_results_are_removed(spark):
+    lasting = workspace.materialize(spark.range(3))
+    with workspace.short_lived(spark):
+        files = workspace.materialize(lasting).inputFiles()
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+    assert workspace.materialize(lasting).count() == 3
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda name, default=None: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -118,7 +118,7 @@ def test_running_aggregates(spark, feed, tmp_path, source, start, schema, keys,
 
 @pytest.mark.parametrize("crash_after", ["records", "files"])
 def test_dump_loading(spark, feed, quarantine, tmp_path, crash_after):
-    dumps = feed.stream("blacklist_dumps")
+    dumps = feed.stream("blacklist_dumps").withColumnRenamed("dump_id", "file")
     tables = {
         "records": FolderTable(spark, f"{tmp_path}/records", blacklist.LOADED_RECORDS),
         "files": FolderTable(spark, f"{tmp_path}/files", blacklist.LOADED_FILES),
