@@ -25,13 +25,22 @@ def lookup_join(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has one row, or a few, per key. `how` is left, inner, semi or anti.
 
-    A lookup within Spark's broadcast threshold is joined in place. Beyond it both sides are shuffled: each hot key
-    of `rows`, null included, is salted over as many tasks as it needs, and only its lookup row is copied.
-    Pass a `sample` of the underlying table if `rows` are costly to compute.
+    Spark broadcasts a lookup that is within its threshold; beyond it this is a `salted_join`. Pass a `sample` of
+    the underlying table if `rows` are costly to compute.
     """
-    keys = list(keys)
     if fits_in_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how, sample)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sample: RowSample | None = None
+) -> DataFrame:
+    """A shuffled join in which each hot key of `rows`, null included, is spread over as many tasks as it needs.
+
+    Only the lookup rows of those keys are copied.
+    """
+    keys = list(keys)
     hot = (sample or RowSample(rows)).hot_keys(keys)
     if hot is None:
         return rows.join(lookup, keys, how)
@@ -50,7 +59,9 @@ def narrowed(table: DataFrame, key: str, sample: RowSample) -> DataFrame:
     A micro-batch then costs one scan of a huge lookup table instead of a shuffle.
     """
     few_rows = None if fits_in_broadcast(table) else sample.all_rows_if_few()
-    return table if few_rows is None else table.join(F.broadcast(few_rows.select(key)), key, "semi")
+    if few_rows is None or not fits_in_broadcast(few_rows.select(key)):
+        return table
+    return table.join(few_rows.select(key), key, "semi")
 
 
 def rows_in_spans(history: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:

@@ -56,8 +56,8 @@ class RowSample:
     """A sample of `rows` that is drawn only when it is needed.
 
     A table is thought of as `SLICES_PER_TASK` slices per task, and a group is hot if it fills more than one. So
-    there are never more hot groups, or cuts through them, than slices. `prepare` derives the key columns from the
-    sampled rows where they are costly to compute.
+    the number of hot groups, and of cuts through them, is bounded by that of the tasks. `prepare` derives the key
+    columns from the sampled rows where they are costly to compute.
     """
 
     def __init__(self, rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instalake.functions.binary import single_bit
-from instalake.operators.joins import lookup_join
+from instalake.operators.joins import lookup_join, salted_join
 from instalake.operators.screening import with_columns_once
 from instalake.operators.sequences import top_per_group
 from instalake.operators.skew import RowSample, partitions_for, spread
@@ -109,7 +109,7 @@ def _candidates(probes: DataFrame, index: DataFrame) -> DataFrame:
     differences = F.bit_count(F.col("bitmap").bitwiseXOR(F.col("target_bitmap")))
     overlap = F.least("reach", "target_reach", (sizes - differences) / 2)
     # Spark takes exploded rows for as small as their source, and must not broadcast the probes on that estimate.
-    met = lookup_join(probes.hint("merge"), index, ["signature", "target_skipped"], "inner")
+    met = salted_join(probes.hint("merge"), index, ["signature", "target_skipped"], "inner")
     return met.where(overlap >= F.col("bar") * (sizes - overlap) - _SLACK).select("query_id", "target_id").distinct()
 
 

@@ -10,6 +10,10 @@ from instalake.operators.skew import RowSample
 from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
 
+# The letter before a node's value, so that a phone and a person are never the same node.
+_PHONE, _PERSON = "p", "i"
+
+# The risk scores are stored after this many exchanges between people and phones, which keeps the plan small.
 _EXCHANGES_PER_PLAN = 3
 
 
@@ -30,9 +34,8 @@ def find_rings(uses: DataFrame) -> DataFrame:
         F.count_distinct("ctn").alias("ring_phones"),
         F.count_distinct(F.when(F.col("blacklisted"), F.col("ctn"))).alias("listed_phones"),
     )
-    return lookup_join(
-        members.select("iin", "component").distinct(), rings, ["component"], sample=RowSample(members)
-    ).drop("component")
+    everyone = members.select("iin", "component").distinct()
+    return lookup_join(everyone, rings, ["component"], sample=RowSample(members)).drop("component")
 
 
 def distances_to_listed(uses: DataFrame) -> DataFrame:
@@ -46,13 +49,12 @@ def distances_to_listed(uses: DataFrame) -> DataFrame:
 
     links = uses.dropna()
     bridges = links.groupBy("iin").count().where(F.col("count") > 1)
-    edges = lookup_join(links, bridges, ["iin"], "semi").select(
-        node("p", "ctn").alias("src"), node("i", "iin").alias("dst")
-    )
-    listed = uses.where("blacklisted").select(node("p", "ctn").alias("node")).distinct()
+    crossings = lookup_join(links, bridges, ["iin"], "semi")
+    edges = crossings.select(node(_PHONE, "ctn").alias("src"), node(_PERSON, "iin").alias("dst"))
+    listed = uses.where("blacklisted").select(node(_PHONE, "ctn").alias("node")).distinct()
     return (
         nearest_sources(edges, listed)
-        .where(F.col("node").startswith("p"))
+        .where(F.col("node").startswith(_PHONE))
         .select(
             phone("node").alias("ctn"),
             (F.col("hops") / 2).cast("int").alias("hops"),

@@ -37,15 +37,11 @@ def stacked_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
 def _opening_balances(hot_plans: DataFrame, policy: Policy) -> DataFrame:
     """What is committed at the start of each slice; one row per slice."""
     earlier_slices = Window.partitionBy("iin").orderBy(SLICE)
+    spent = F.sum(F.when(F.col("granted"), F.col("price")).otherwise(0)).alias("spent")
+    opening = (F.sum("spent").over(earlier_slices) - F.col("spent")).alias("opening")
     guess = None
     while True:
-        walked = _walk(hot_plans, guess, policy)
-        spent = walked.groupBy("iin", SLICE).agg(
-            F.sum(F.when(F.col("granted"), F.col("price")).otherwise(0)).alias("spent")
-        )
-        implied = pin(
-            spent.select("iin", SLICE, (F.sum("spent").over(earlier_slices) - F.col("spent")).alias("opening"))
-        )
+        implied = pin(_walk(hot_plans, guess, policy).groupBy("iin", SLICE).agg(spent).select("iin", SLICE, opening))
         if guess is not None and set(implied.collect()) == set(guess.collect()):
             return implied
         guess = implied
@@ -63,15 +59,13 @@ def _walk(sliced_plans: DataFrame, openings: DataFrame | None, policy: Policy) -
                 committed.append(balance)
                 granted.append(policy.affords(balance + price, income))
                 balance += price if granted[-1] else 0
-            yield batch.append_column("committed", pa.array(committed, pa.int64())).append_column(
-                "granted", pa.array(granted, pa.bool_())
-            )
+            batch = batch.append_column("committed", pa.array(committed, pa.int64()))
+            yield batch.append_column("granted", pa.array(granted, pa.bool_()))
 
     if openings is None:
         plans = sliced_plans.withColumn("opening", F.lit(0))
     else:
         plans = sliced_plans.join(F.broadcast(openings), ["iin", SLICE], "left")
     in_order = plans.repartition("iin", SLICE).sortWithinPartitions("iin", SLICE, *ARRIVAL)
-    return in_order.mapInArrow(
-        walk_sorted_rows, f"{plans.schema.toNullable().toDDL()}, committed bigint, granted boolean"
-    )
+    schema = f"{plans.schema.toNullable().toDDL()}, committed bigint, granted boolean"
+    return in_order.mapInArrow(walk_sorted_rows, schema)

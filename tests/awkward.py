@@ -28,7 +28,10 @@ SMARTPHONES = [
     (1, "Acme", "One 128GB", 180000),
     (2, "Acme", "Two", 60000),
     (5, "Acme", "Gone", 60000),
-    (2**33, "Bolt", '6.1", blue', None), (2**33 + 1, None, None, 90000), (7, "", "Lead X", 30000), (8, "Solo", "", 0),
+    (2**33, "Bolt", '6.1", blue', None),
+    (2**33 + 1, None, None, 90000),
+    (7, "", "Lead X", 30000),
+    (8, "Solo", "", 0),
     (9, "Acme", "Refund", -50000),
     (10, None, None, None),
 ]
@@ -193,6 +196,7 @@ def _lines() -> list[tuple]:
         '-1,"1","2024-01-01 00:00:00"',
         '1.5,"1","2024-01-01 00:00:00"', '1,"1","2023-02-29 00:00:00"', '1,"1","2024-01-01"', '1,"1"', "", header,
         '1,"1","2024-01-01 00:00:00",', '1,"1"x,"2024-01-01 00:00:00"', '1,"1,2024-01-01 00:00:00',
+        "," * 30_000,
     ]
     return [(file_id, number, line) for file_id in (1, 2) for number, line in enumerate(lines[file_id - 1 :], 1)]
 

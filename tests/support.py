@@ -2,7 +2,8 @@
 
 import csv
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from io import StringIO
@@ -140,6 +141,16 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[-1]
 
 
+@contextmanager
+def side_by_side(request, check: Callable) -> Iterator[dict[Hashable, Future]]:
+    """Start `check` for every selected `case` of a test module. Small queries leave most cores idle one at a time."""
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = dict.fromkeys(test.callspec.params["case"] for test in tests)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(check, case) for case in cases}
+        pool.shutdown(cancel_futures=True)
+
+
 class Crash(Exception):
     pass
 

@@ -6,7 +6,7 @@ import pytest
 
 from instalake import cli, schemas
 from instalake.operators.decisions import APPROVED, REFUSED
-from instalake.sources.database import URL_SETTING, embedded_database
+from instalake.sources.database import URL_SETTING, NoDatabaseError, embedded_database
 from instalake.sources.topics import KafkaTopic
 from tests.awkward import listing, pack_record, product_page
 from tests.support import assert_same_rows, at, configured, write_tables
@@ -69,7 +69,6 @@ def test_a_kafka_location_names_servers_and_topic(spark):
     )
 
 
-@pytest.mark.parametrize("name", cli.named_queries())
-def test_named_queries_accept_empty_tables(spark, empty_dir, name):
-    always_there = {"policy_grid": 25, "outcome_cube": 1, "brand_price_rollup": 1}
-    assert len(cli.named_queries()[name](spark, empty_dir).collect()) == always_there.get(name, 0)
+def test_a_database_table_needs_a_configured_database(spark):
+    with pytest.raises(NoDatabaseError):
+        cli.open_table(spark, "db:blacklist", schemas.BLACKLIST)

@@ -59,8 +59,9 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, how):
 
 def test_a_small_batch_takes_only_its_own_keys_from_a_large_table(spark):
     large, small = spark.range(1000), table(spark, "id bigint", [(5,), (5,), (None,)])
-    assert_same_rows(narrowed(large, "id", RowSample(small)), [(5,)])
-    assert narrowed(large, "id", RowSample(large)) is large
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert_same_rows(narrowed(large, "id", RowSample(small)), [(5,)])
+        assert narrowed(large, "id", RowSample(large)) is large
 
 
 def test_full_null_safe_join_keeps_the_keys_of_both_sides(spark):

@@ -23,7 +23,7 @@ from instalake.streaming import blacklist as blacklist_streams
 from instalake.streaming import catalog as catalog_streams
 from instalake.streaming import decisions as decision_streams
 from instalake.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, side_by_side
 
 QUERIES_AND_SQL = [
     (coverage.listing_frontier, crawl_sql.LISTING_STATES),
@@ -104,6 +104,18 @@ QUERIES_AND_SQL = [
 ]
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL])
-def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, data_dir, awkward_dir):
+    folder, settings = (data_dir, {}) if request.param == "sample" else (awkward_dir, AS_IF_HUGE)
+
+    def compare(case):
+        query, sql = case
+        assert_matches_sql(query(spark, folder), sql, folder)
+
+    with configured(spark, settings), side_by_side(request, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("case", QUERIES_AND_SQL, ids=lambda case: case[0].__name__)
+def test_query_matches_its_sql(comparisons, case):
+    comparisons[case].result()
