@@ -42,6 +42,11 @@ def epoch_micros(time: Column) -> Column:
     return seconds * 1_000_000 + (F.extract(F.lit("second"), time) * 1_000_000).cast("bigint")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
+    return moment(datetime(1970, 1, 1)) + interval(timedelta(microseconds=1)) * micros
+
+
 def month_start(time: Column) -> Column:
     """The first day of the time's month."""
     return F.trunc(time.cast("date"), "month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from instalake import schemas
 from instalake.operators.catalog import MODEL, average_prices, number_models, with_brand_and_model
 from instalake.operators.joins import null_safe_join
+from instalake.operators.skew import spread
 from instalake.sources import csv_files
 from instalake.sources.database import DatabaseTable, NoDatabaseError, scratch_table
 from instalake.sources.datasets import read_table, read_tables
@@ -60,7 +61,7 @@ def renumber_catalog(offers: DataFrame, published: DataFrame) -> DataFrame:
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the offers of all crawls as a products CSV and run the catalog job on it."""
     output = scratch_path(spark, "catalog")
-    products_csv = csv_files.write_products(read_table(spark, data_dir, "offers"), output)
+    products_csv = csv_files.write_products(spread(read_table(spark, data_dir, "offers")), output)
     return run_catalog_build(spark, products_csv, f"{output}/smartphones", optional_catalog_table(spark)).drop("offers")
 
 

@@ -23,6 +23,19 @@ def listed_cards(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     return materialize(cards(latest_fetches(read_markup(listings(fetches, shop), shop))))
 
 
+def owed_pages(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+    """The links whose page is 'missing' or 'failed', with the `cards` that each costs and its `fetches` so far."""
+    links = listed_cards(fetches, shop).where(F.isnotnull("link")).groupBy("link").agg(F.count("*").alias("cards"))
+    owed = attach_pages(links, latest_fetches(fetches.drop("html"))).where(~is_answered())
+    state = F.when(F.col("stored"), "failed").otherwise("missing").alias("state")
+    return owed.select("link", state, "cards", F.coalesce("fetches", F.lit(0)).alias("fetches"))
+
+
+def recrawl_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product links that the next crawl should fetch."""
+    return owed_pages(read_table(spark, data_dir, "shop_pages"))
+
+
 def listing_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing up to the highest one stored, with its url, its fetches and whether it needs fetching again."""
     return listing_states(latest_fetches(read_table(spark, data_dir, "shop_pages").drop("html")))

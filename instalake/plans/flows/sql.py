@@ -1,8 +1,8 @@
 """The results of the end-to-end flows in DuckDB's SQL, as far as they need no HTML parser."""
 
-from instalake.plans.blacklist.sql import DUMP_ENTRIES, MESSAGES
+from instalake.plans.blacklist.sql import DECODED_MESSAGES, DUMP_ENTRIES, ENCODED_LINES, MESSAGES, SCREENED_RECORDS
 from instalake.plans.catalog.sql import same_model
-from instalake.plans.lending.sql import answers
+from instalake.plans.lending.sql import ANSWERS_AND_ERRORS, answers
 
 ENTRIES_THAT_FIT_THE_KEY = f"SELECT * FROM ({DUMP_ENTRIES}) WHERE id <= 65535"
 
@@ -14,3 +14,16 @@ WITH {MESSAGES}, refreshed AS (
 ), {answers("refreshed", "ctn IN (SELECT phone FROM blacklist UNION SELECT phone FROM topic_entries)")}
 SELECT request_id, result, reason, error FROM answers
 """
+
+# Needs a table `cards` with the `reason`, or null, of every card on the listing pages.
+REJECTS_BY_STAGE = f"""
+WITH reasons AS (
+    SELECT 'cards' AS stage, reason FROM cards
+    UNION ALL SELECT 'decode', reason FROM ({SCREENED_RECORDS})
+    UNION ALL SELECT 'publish', reason FROM ({ENCODED_LINES})
+    UNION ALL SELECT 'ingest', nullif(status, 'ok') FROM ({DECODED_MESSAGES})
+    UNION ALL SELECT 'decide', error FROM ({ANSWERS_AND_ERRORS})
+)
+SELECT stage, reason, count(*) AS rejects, count(*) / sum(count(*)) OVER (PARTITION BY stage) AS share
+FROM reasons GROUP BY stage, reason QUALIFY reason IS NOT NULL
+"""

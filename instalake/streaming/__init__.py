@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 Each `start_*` function takes its input stream, its targets and a `Progress`, and returns the running query. All of
-them store every row exactly once across restarts, and none drops a row for being late. The named queries, which
+them store every row exactly once across restarts, and none drops a late row unless told to. The named queries, which
 take `(spark, data_dir)`, drain an input table through one of them and return the target.
 """

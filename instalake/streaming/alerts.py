@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instalake.functions.times import epoch_micros, interval
+from instalake.functions.times import epoch_micros, from_epoch_micros, interval
 from instalake.operators.decisions import REFUSED
 from instalake.operators.joins import rows_in_spans
 from instalake.operators.messages import valid_entries
@@ -30,12 +30,22 @@ def start_refusal_alerts(
     min_refusals: int = 3,
     length: str = "1 hour",
     every: str = "15 minutes",
+    forget_after: str | None = None,
 ) -> StreamingQuery:
-    """Keep one alert per phone and sliding window in which the phone is refused at least `min_refusals` times."""
+    """Keep one alert per phone and sliding window in which the phone is refused at least `min_refusals` times.
+
+    Every window stays open for late rows. A delay such as '7 days' in `forget_after` bounds the state instead, at
+    the price of ignoring rows that come later than that.
+    """
+    # A watermark needs an instant, so the wall-clock time is carried through the window as if it were UTC.
+    calls = logs.where(F.isnotnull("ctn")).withColumn(
+        "instant", F.timestamp_micros(epoch_micros(F.col("log_timestamp")))
+    )
     windows = (
-        logs.where(F.isnotnull("ctn"))
-        .groupBy("ctn", F.window("log_timestamp", length, every)["start"].alias("window_start"))
+        (calls.withWatermark("instant", forget_after) if forget_after else calls)
+        .groupBy("ctn", F.window("instant", length, every))
         .agg(F.count("*").alias("decisions"), F.count_if(F.col("result") == REFUSED).alias("refusals"))
+        .withColumn("window_start", from_epoch_micros(F.unix_micros("window.start")))
     )
     return progress.start_upserts(windows.where(F.col("refusals") >= min_refusals), alerts)
 

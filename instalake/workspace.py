@@ -46,7 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Dictionaries slow the write, and make a table look far smaller than it would be in a broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,8 +9,8 @@ from instalake import schemas
 from instalake.operators.markup import Page, Selector
 from instalake.operators.pages import DEFAULT_SHOP
 from instalake.plans.crawl import coverage, extraction, fields
-from instalake.plans.flows import end_to_end
-from instalake.plans.flows.sql import ANSWERS_AFTER_REFRESH
+from instalake.plans.flows import dry_run, end_to_end
+from instalake.plans.flows.sql import ANSWERS_AFTER_REFRESH, REJECTS_BY_STAGE
 from instalake.sources.datasets import read_table
 from tests.awkward import BASE, listing, product_page
 from tests.brute_force import crawl, latest_pages, page_fields, typed_fields
@@ -61,6 +61,9 @@ def test_links(spark, any_dir):
     assert_same_rows(coverage.listing_links(spark, any_dir), [(*card, card[2] in pages) for card in links])
     followed = [(*card, card[2] in pages, pages.get(card[2], {}).get("status"), fetches[card[2]]) for card in links]
     assert_same_rows(coverage.follow_links(spark, any_dir), followed)
+    owed = Counter(link for *_, link in links if link is not None and pages.get(link, {}).get("status") != 200)
+    queue = [(link, "failed" if link in pages else "missing", cards, fetches[link]) for link, cards in owed.items()]
+    assert_same_rows(coverage.recrawl_queue(spark, any_dir), queue)
 
 
 def test_fields_of_every_product_fetch(spark, any_dir):
@@ -109,6 +112,12 @@ def test_sources_to_decisions(spark, any_dir):
     assert_same_rows(end_to_end.sources_to_decisions(spark, any_dir), database.sql(ANSWERS_AFTER_REFRESH).fetchall())
 
 
+def test_reject_summary(spark, any_dir):
+    database = duckdb_tables(any_dir)
+    database.register("cards", arrow_table("reason string", [card[-1:] for card in crawl(any_dir)]))
+    assert_same_rows(dry_run.reject_summary(spark, any_dir), database.sql(REJECTS_BY_STAGE).fetchall())
+
+
 def test_each_run_writes_a_new_csv_and_quarantines_the_rest(spark, awkward_dir, quarantine, tmp_path):
     fetches, cards = read_table(spark, awkward_dir, "shop_pages"), crawl(awkward_dir)
     whole = extraction.run_extraction(fetches, str(tmp_path), quarantine)

@@ -3,7 +3,7 @@
 import json
 import math
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -163,6 +163,9 @@ def test_times_ignore_daylight_saving_and_calendar_reforms(spark):
     moments = [datetime(2024, 3, 10, 2, 30, 1, 999999), datetime(1582, 10, 10), datetime(1, 1, 1, 0, 0, 0, 5)]
     check(spark, times.whole_seconds, {time: time.replace(microsecond=0) for time in moments}, "timestamp_ntz")
     check(spark, times.format_time, {time: time.isoformat(" ", "seconds") for time in moments}, "timestamp_ntz")
+    micros = {time: (time - datetime(1970, 1, 1)) // timedelta(microseconds=1) for time in moments}
+    check(spark, times.epoch_micros, micros, "timestamp_ntz")
+    check(spark, times.from_epoch_micros, {count: time for time, count in micros.items()}, "bigint")
 
 
 def test_a_number_is_never_cut_to_fit_its_bytes(spark):

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from instalake import schemas
 from instalake.operators.catalog import MODEL
+from instalake.operators.decisions import REFUSED
 from instalake.operators.screening import BLACKLIST_LIMITS, column_types
 from instalake.plans.lending.requests import DecisionOutputs
 from instalake.sources.database import DatabaseTable, embedded_database
@@ -116,6 +117,17 @@ def test_running_aggregates(spark, feed, tmp_path, source, start, schema, keys,
     assert_matches_sql(target.read(), expected, feed.source_dir)
 
 
+def test_refusal_alerts_can_forget_old_windows(spark, feed, tmp_path):
+    logs = feed.stream("decision_logs")
+    target = VersionedTable(spark, f"{tmp_path}/alerts", alerts.REFUSAL_ALERTS, ["ctn", "window_start"])
+    for day in (0, 30):
+        feed.deliver("decision_logs", [(day + n, "/decide", "5", REFUSED, at(days=day)) for n in range(3)])
+        query = alerts.start_refusal_alerts(logs, target, feed.progress, forget_after="7 days")
+        query.awaitTermination()
+    assert target.read().count() == 8
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
 @pytest.mark.parametrize("crash_after", ["records", "files"])
 def test_dump_loading(spark, feed, quarantine, tmp_path, crash_after):
     dumps = feed.stream("blacklist_dumps").withColumnRenamed("dump_id", "file")
