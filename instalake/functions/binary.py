@@ -14,6 +14,11 @@ def to_big_endian(number: Column, width: int) -> Column:
     return F.when(number.between(0, 256**width - 1), F.unhex(F.lpad(F.hex(number), 2 * width, "0")))
 
 
+def hex_text(data: Column) -> Column:
+    """The bytes as lower-case hexadecimal digits."""
+    return F.translate(F.hex(data), "ABCDEF", "abcdef")
+
+
 def single_bit(number: Column) -> Column:
     """A 64-bit word in which one bit is set, chosen by the lowest six bits of `number`."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))

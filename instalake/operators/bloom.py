@@ -18,13 +18,17 @@ FILTER_SCHEMA = "word_no bigint, bits bigint, words bigint"
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 
+# Enough that the overhead of a file is nothing beside its words.
+WORDS_PER_FILE = 1_000_000
+
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
     """The filter of the distinct non-null values of `key`: its non-empty words, each with the total of `words`."""
     keys = rows.select(key).dropna()
     words = keys.distinct().count() // KEYS_PER_WORD + 1
     filled = keys.groupBy(_word_no(key, words).alias("word_no")).agg(F.bit_or(_mask(key)).alias("bits"))
-    return filled.withColumn("words", F.lit(words).cast("bigint")).sortWithinPartitions("word_no")
+    packed = filled.repartition(words // WORDS_PER_FILE + 1, "word_no").sortWithinPartitions("word_no")
+    return packed.withColumn("words", F.lit(words).cast("bigint"))
 
 
 def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:

@@ -11,6 +11,7 @@ from instalake.functions.times import make_time, parse_time
 from instalake.operators.screening import first_that_applies, with_columns_once
 
 ENTRY = ("id", "phone", "datetime")
+TIME_BYTES = 7
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,7 @@ class RecordLayout:
 
     @property
     def width(self) -> int:
-        return self.id_bytes + self.phone_bytes + 7
+        return self.id_bytes + self.phone_bytes + TIME_BYTES
 
 
 DEFAULT_LAYOUT = RecordLayout()
@@ -34,17 +35,19 @@ DEFAULT_LAYOUT = RecordLayout()
 def screen_records(records: DataFrame, layout: RecordLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Decode the bytes in `record`. The `reason` is 'bad_phone' for invalid UTF-8, else 'bad_time' for no real time."""
 
-    def field(offset: int, length: int = 1) -> Column:
+    def field(offset: int, length: int) -> Column:
         return F.substring("record", offset + 1, length)
 
-    time_offsets = range(layout.id_bytes + layout.phone_bytes, layout.width)
-    year_low, year_high, *month_to_second = (from_big_endian(field(offset)).cast("int") for offset in time_offsets)
+    def time_byte(place: int) -> Column:
+        return F.shiftright("time_bits", 8 * (TIME_BYTES - 1 - place)).bitwiseAND(255).cast("int")
+
+    year_low, year_high, *month_to_second = map(time_byte, range(TIME_BYTES))
     decoded = with_columns_once(
-        records,
+        records.withColumn("time_bits", from_big_endian(field(layout.width - TIME_BYTES, TIME_BYTES))),
         id=from_big_endian(field(0, layout.id_bytes)),
         phone=utf8_text(field(layout.id_bytes, layout.phone_bytes)),
         datetime=make_time(year_high * 256 + year_low, *month_to_second),
-    )
+    ).drop("time_bits")
     return decoded.withColumn("reason", first_that_applies(bad_phone=F.isnull("phone"), bad_time=F.isnull("datetime")))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from instalake.functions.binary import hex_text
 from instalake.functions.times import format_time, parse_time
 from instalake.operators.messages import KEY_BYTES, with_messages
 from instalake.operators.records import ENTRY, screen_csv_fields
@@ -72,4 +73,4 @@ def _publish_waiting_lines(spark: SparkSession, data_dir: str) -> tuple[FolderTo
 
 
 def _message_as_text() -> list[Column]:
-    return [F.lower(F.hex("msg_key")).alias("key_hex"), F.col("msg_value").cast("string").alias("value_json")]
+    return [hex_text(F.col("msg_key")).alias("key_hex"), F.col("msg_value").cast("string").alias("value_json")]

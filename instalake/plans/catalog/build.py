@@ -12,6 +12,7 @@ from instalake.operators.skew import spread
 from instalake.sources import csv_files
 from instalake.sources.database import DatabaseTable, NoDatabaseError, scratch_table
 from instalake.sources.datasets import read_table, read_tables
+from instalake.sources.filesystem import Folder
 from instalake.sources.tables import column_names
 from instalake.workspace import scratch_path
 
@@ -32,7 +33,7 @@ def publish_catalog(catalog: DataFrame, folder: str, table: DatabaseTable | None
 
     The table is filled from the files, so both copies hold the same rows and ids.
     """
-    catalog.select(column_names(schemas.SMARTPHONES)).write.mode("overwrite").parquet(folder)
+    Folder(catalog.sparkSession, folder).replace(catalog.select(column_names(schemas.SMARTPHONES)).write.parquet)
     published = catalog.sparkSession.read.schema(schemas.SMARTPHONES).parquet(folder)
     if table is not None:
         table.replace(published)

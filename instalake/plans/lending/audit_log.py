@@ -1,5 +1,6 @@
 """Archiving the audit log and learning from it."""
 
+import secrets
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,9 @@ class LogArchive:
             rows = rows.join(self.read().where(in_range), "id", "anti")
         self._progress.child(f"begun-{high}").create()
         by_day = rows.repartitionByRange(partitions_for(logs), "log_date", "id")
-        by_day.write.mode("append").partitionBy("log_date").parquet(self._days.path)
+        # Under the default attempt id, Hadoop would also commit the task outputs that a killed load left behind.
+        writer = by_day.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy("log_date").parquet(self._days.path)
         self._progress.child(f"through-{high}").create()
 
 

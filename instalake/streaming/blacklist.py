@@ -119,16 +119,14 @@ def start_topic_copy(messages: DataFrame, archive: AppendTable, progress: Progre
 
 def ingest_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topic into a copy of the blacklist and return that table."""
-    return _drain_topic(
-        spark, data_dir, start_ingest, copy_blacklist(spark, data_dir, scratch_path(spark, "blacklist"))
-    )
+    blacklist = copy_blacklist(spark, data_dir, scratch_path(spark, "blacklist"))
+    return _drain_topic(spark, data_dir, start_ingest, blacklist)
 
 
 def blacklist_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the blacklist from the topic alone, in a table that does not exist yet."""
-    return _drain_topic(
-        spark, data_dir, start_ingest, FolderTable(spark, scratch_path(spark, "blacklist"), schemas.BLACKLIST)
-    )
+    blacklist = FolderTable(spark, scratch_path(spark, "blacklist"), schemas.BLACKLIST)
+    return _drain_topic(spark, data_dir, start_ingest, blacklist)
 
 
 def stream_blacklist_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +172,6 @@ def _drain_topic(
 ) -> DataFrame:
     output = scratch_path(spark, "ingest")
     messages = stream_table(spark, data_dir, "blacklist_topic")
-    start(
-        messages, blacklist, Quarantine(spark, f"{output}/quarantine"), Progress(f"{output}/progress")
-    ).awaitTermination()
+    quarantine, progress = Quarantine(spark, f"{output}/quarantine"), Progress(f"{output}/progress")
+    start(messages, blacklist, quarantine, progress).awaitTermination()
     return blacklist.read()

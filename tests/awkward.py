@@ -55,8 +55,8 @@ def product_page(title="Acme One 64GB", price="120000.90", seller=" Shop One ",
     )
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     pick = rng.choice
 
     def time(fraction: bool = False) -> datetime:

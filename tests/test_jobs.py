@@ -1,14 +1,20 @@
 """What the batch jobs store, and what running them again does. Phones and identity numbers are made up."""
 
 import json
+import struct
+from contextlib import suppress
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from instalake import schemas
 from instalake.operators.decisions import APPROVED, BLACKLIST_REASON, INCOME_REASON, REFUSED, Policy, with_outcomes
+from instalake.operators.screening import accepted
 from instalake.plans.blacklist import dumps, screening, upkeep
 from instalake.plans.catalog.build import run_catalog_build
 from instalake.plans.catalog.upkeep import run_catalog_upsert
@@ -21,7 +27,8 @@ from instalake.sources.database import DatabaseTable, embedded_database, scratch
 from instalake.sources.datasets import read_table, read_tables, stream_table
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.sources.topics import FolderTopic
-from tests.support import Crash, assert_same_rows, at, crashing, csv_rows, records, table
+from tests.awkward import pack_record
+from tests.support import Crash, assert_same_rows, at, crashing, csv_rows, in_batches, records, table
 
 
 def test_a_known_record_is_decoded_and_a_bad_one_costs_only_itself(spark, quarantine, tmp_path):
@@ -34,6 +41,29 @@ def test_a_known_record_is_decoded_and_a_bad_one_costs_only_itself(spark, quaran
     assert_same_rows(quarantine.read("decode"), [(f"file:{tmp_path}/dump.bin", 0, february_30, "bad_time", "decode")])
 
 
+@in_batches
+@given(
+    st.lists(
+        st.builds(
+            pack_record,
+            st.integers(0, 2**32 - 1),
+            st.binary(max_size=10) | st.text(max_size=10).map(str.encode),
+            *(st.integers(0, highest) for highest in (10_001, 13, 32, 24, 60, 60)),
+        ),
+        min_size=100,
+        max_size=150,
+    )
+)
+def test_decoding_agrees_with_struct(spark, made_up_records):
+    expected = []
+    for place, record in enumerate(made_up_records):
+        entry_id, phone = struct.unpack(">I10s", record[:14])
+        with suppress(ValueError):
+            expected.append((place, entry_id, phone.decode(), datetime(*struct.unpack("<H5B", record[14:]))))
+    decoded = dumps.records_in_payloads(table(spark, "payload binary", [(b"".join(made_up_records),)]))
+    assert_same_rows(accepted(decoded).drop("record"), expected)
+
+
 def test_a_second_catalog_build_replaces_both_copies(spark, tmp_path):
     database_copy = DatabaseTable(spark, embedded_database(spark), "smartphones", schemas.SMARTPHONES)
     folder = f"{tmp_path}/smartphones"
@@ -45,6 +75,7 @@ def test_a_second_catalog_build_replaces_both_copies(spark, tmp_path):
         run_catalog_build(spark, csv_files.write_products(products, str(tmp_path)), folder, database_copy)
     for copy in (spark.read.parquet(folder), database_copy.read()):
         assert_same_rows(copy, [(0, None, None, None), (1, "B", '6.1" X, blue', 100)])
+    assert spark.read.parquet(f"{folder}.replaced-*").count() == 3
 
 
 def test_merging_the_same_crawl_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -180,6 +211,8 @@ def test_the_archive_takes_late_rows_and_survives_a_half_finished_load(spark, aw
     archive.load(logs.where("id < 300"))
     with crashing(DataFrameWriter, "parquet"), pytest.raises(Crash):
         archive.load(logs.where("id > 500 and id % 2 = 0"))
+    # What a killed application leaves behind: the output of a finished task whose job was never committed.
+    dated.where("id > 850").write.partitionBy("log_date").parquet(f"{tmp_path}/_temporary/0/task_0_0000_m_000099")
     archive.load(logs, loads=2)
     files = set(tmp_path.rglob("*.parquet"))
     archive.load(logs)
