@@ -39,6 +39,7 @@ DATABASE_PREFIX = "db:"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one subcommand, in a new session unless one is given."""
     arguments = build_parser().parse_args(argv)
     arguments.run(spark or build_session(f"instalake {arguments.command}"), arguments)
 
@@ -59,12 +60,14 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def open_table(spark: SparkSession, location: str, schema: str, types: str = "") -> AppendTable:
+    """The table at a TABLE location; `types` applies if it has to be created in a database."""
     if location.startswith(DATABASE_PREFIX):
         return DatabaseTable(spark, configured_database(spark), location.removeprefix(DATABASE_PREFIX), schema, types)
     return FolderTable(spark, location, schema)
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at a TOPIC location."""
     url = urlsplit(location)
     return (
         KafkaTopic(spark, url.netloc, url.path.lstrip("/")) if url.scheme == "kafka" else FolderTopic(spark, location)
@@ -72,6 +75,7 @@ def open_topic(spark: SparkSession, location: str) -> Topic:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands; each stores the function that runs it in `run`."""
     parser = argparse.ArgumentParser(
         "instalake", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )

@@ -49,6 +49,7 @@ def merged_totals(totals: Column) -> Column:
 
 
 def mean_of_totals(totals: Column) -> Column:
+    """The catalog price that `price_totals` amount to."""
     total, count = totals["total"], totals["numbers"]
     divisible = (totals["added"] == count) & (F.abs(total.cast("double")) < count * float(2**32))
     return F.when(divisible, F.call_function("div", total, count).try_cast("int"))

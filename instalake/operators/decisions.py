@@ -114,6 +114,7 @@ def with_outcomes(
 
 
 def is_approved() -> Column:
+    """Whether a decided application's outcome is an approval."""
     return F.col("outcome") == "approve"
 
 

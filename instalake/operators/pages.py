@@ -45,6 +45,7 @@ DEFAULT_SHOP = Shop()
 
 
 def listing_url(page_no: Column, shop: Shop = DEFAULT_SHOP) -> Column:
+    """The url of the listing with this page number."""
     return F.concat(F.lit(shop.listing_prefix), page_no.cast("string"), F.lit(shop.listing_suffix))
 
 

@@ -20,10 +20,12 @@ def first_that_applies(**conditions: Column) -> Column:
 
 
 def accepted(screened: DataFrame) -> DataFrame:
+    """The good rows, without their empty `reason`."""
     return screened.where(F.col("reason").isNull()).drop("reason")
 
 
 def rejected(screened: DataFrame) -> DataFrame:
+    """The rows that have a `reason`."""
     return screened.where(F.col("reason").isNotNull())
 
 

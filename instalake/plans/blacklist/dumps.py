@@ -25,6 +25,8 @@ VERDICTS = ("bad_phone", "bad_time", "over_column", "over_key", "loadable")
 
 
 class Decoding(NamedTuple):
+    """The valid entries of one run and the CSV folder they were written to."""
+
     entries: DataFrame
     csv_path: str
 
@@ -40,6 +42,7 @@ def records_in_payloads(dumps: DataFrame, layout: RecordLayout = DEFAULT_LAYOUT)
 
 
 def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screened records of the data folder's dumps, each with its bytes."""
     return records_in_payloads(read_table(spark, data_dir, "blacklist_dumps").drop("modified_at"))
 
 

@@ -25,10 +25,12 @@ CRAWL_PRICES = f"""crawl_prices AS (
 
 
 def same_model(one: str, other: str) -> str:
+    """A join condition on brand and model in which null equals null."""
     return " AND ".join(f"{one}.{name} IS NOT DISTINCT FROM {other}.{name}" for name in MODEL.split(", "))
 
 
 def normal_form(title: str) -> str:
+    """The title in lower case with single spaces, or null."""
     return rf"nullif(trim(regexp_replace(lower({title}), '[\t-\r\x{{85}}\p{{Z}}]+', ' ', 'g'), ' '), '')"
 
 

@@ -13,6 +13,7 @@ LABEL_SEPARATOR = ": "
 
 
 def product_fetches(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+    """The fetches of product pages, whatever their status."""
     return fetches.where(F.col("url").startswith(shop.product_prefix))
 
 

@@ -22,6 +22,8 @@ PARSED_APPLICATIONS = schemas.APPLICATIONS.replace("application_id", "request_id
 
 @dataclass(frozen=True)
 class DecisionOutputs:
+    """Where the decision job stores its answers, audit rows and errors."""
+
     answers: AppendTable
     log: AppendTable
     quarantine: Quarantine

@@ -7,6 +7,7 @@ _WAS_LISTED = "EXISTS (SELECT 1 FROM blacklist WHERE phone = ctn AND coalesce(da
 
 
 def outcome(price: str, is_listed: str = IS_LISTED) -> str:
+    """The lending rule as an expression."""
     return f"""CASE WHEN {is_listed} THEN 'blacklist'
                     WHEN {price} IS NULL OR income IS NULL OR NOT isfinite(income) THEN 'error'
                     WHEN {price} / 12 >= income * 0.2::DOUBLE THEN 'income' ELSE 'approve' END"""
@@ -45,6 +46,7 @@ _REQUESTS = f"""shaped AS (
 
 
 def answers(catalog: str = "smartphones", is_listed: str = IS_LISTED) -> str:
+    """Common table expressions that end in `answers`, with one row per request."""
     return f"""{_REQUESTS}, judged AS (
         SELECT *, {outcome("smartphone_price", is_listed)} AS verdict
         FROM parsed LEFT JOIN {catalog} USING (smartphone_id)

@@ -9,6 +9,7 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -33,5 +34,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Options for any file stream: look into subfolders, bound each batch, and skip no file for its age."""
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}

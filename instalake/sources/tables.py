@@ -29,10 +29,12 @@ class AppendTable(Protocol):
 
 
 def column_names(schema: str) -> list[str]:
+    """The names in a declared schema."""
     return StructType.fromDDL(schema).fieldNames()
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema).fields
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 

@@ -13,6 +13,8 @@ from instalake.sources.tables import FolderTable
 
 
 class Topic(Protocol):
+    """A log of keyed binary messages."""
+
     def publish(self, messages: DataFrame, load_id: str | None = None) -> None:
         """Append one message per row of `msg_key` and `msg_value`."""
 
@@ -63,10 +65,12 @@ class KafkaTopic:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages in the columns that the Kafka sink expects."""
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """Rows of the Kafka source as messages."""
     return records.select(
         F.col("partition").cast("bigint").alias("topic_partition"),
         F.col("offset").alias("topic_offset"),
