@@ -22,6 +22,7 @@ from instalake.operators.screening import BLACKLIST_LIMITS, LOG_LIMITS, column_t
 from instalake.plans.blacklist.dumps import records_in_files, run_decoding
 from instalake.plans.blacklist.publishing import run_publishing
 from instalake.plans.catalog.build import run_catalog_build
+from instalake.plans.catalog.upkeep import CATALOG_KEY, run_catalog_upsert
 from instalake.plans.crawl.extraction import run_extraction
 from instalake.plans.lending.requests import ANSWERS, DecisionOutputs, run_decisions
 from instalake.session import build_session
@@ -29,7 +30,7 @@ from instalake.sources import csv_files
 from instalake.sources.database import DatabaseTable, configured_database
 from instalake.sources.datasets import stream_parquet
 from instalake.sources.quarantine import Quarantine
-from instalake.sources.tables import AppendTable, FolderTable
+from instalake.sources.tables import AppendTable, FolderTable, VersionedTable
 from instalake.sources.topics import FolderTopic, KafkaTopic, Topic
 from instalake.streaming.blacklist import start_distinct_ingest, start_ingest
 from instalake.streaming.decisions import Lookups, start_request_decisions
@@ -66,12 +67,23 @@ def open_table(spark: SparkSession, location: str, schema: str, types: str = "")
     return FolderTable(spark, location, schema)
 
 
+def open_lookup(
+    spark: SparkSession, location: str, schema: str, keys: Sequence[str] = ()
+) -> AppendTable | VersionedTable:
+    """Like `open_table`, for a table that is only read and may be one that is kept in versions."""
+    if not location.startswith(DATABASE_PREFIX):
+        versioned = VersionedTable(spark, location, schema, keys)
+        if versioned.exists():
+            return versioned
+    return open_table(spark, location, schema)
+
+
 def open_topic(spark: SparkSession, location: str) -> Topic:
     """The topic at a TOPIC location."""
     url = urlsplit(location)
-    return (
-        KafkaTopic(spark, url.netloc, url.path.lstrip("/")) if url.scheme == "kafka" else FolderTopic(spark, location)
-    )
+    if url.scheme == "kafka":
+        return KafkaTopic(spark, url.netloc, url.path.lstrip("/"))
+    return FolderTopic(spark, location)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -101,11 +113,13 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("catalog", _catalog, rejects=False, products="CSV", output="FOLDER")
     options.add_argument("--table", metavar="NAME", help="also replace this database table")
 
+    command("reprice", _reprice, rejects=False, products="CSV", catalog="FOLDER")
+
     command("decode", _decode, dumps="FILES", output="FOLDER")
 
     options = command("publish", _publish, entries="CSV", topic="TOPIC")
     options.add_argument("--key-bytes", type=int, default=KEY_BYTES, choices=range(1, LONGEST_KEY_BYTES + 1))
-    options.add_argument("--load-id", help="a name that makes repeating this run harmless")
+    options.add_argument("--load-id", help="a name that makes repeating this run harmless (folder topics only)")
 
     options = command("ingest", _ingest, topic="TOPIC", blacklist="TABLE", progress="FOLDER")
     options.add_argument("--distinct", action="store_true", help="store each entry only once")
@@ -144,6 +158,15 @@ def _catalog(spark: SparkSession, given: argparse.Namespace) -> None:
     run_catalog_build(spark, given.products, given.output, table)
 
 
+def _reprice(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Merge a products CSV into a catalog that is kept in versions, so that no model's id ever changes."""
+    catalog = VersionedTable(spark, given.catalog, schemas.SMARTPHONES, CATALOG_KEY)
+    published = FolderTable(spark, given.catalog, schemas.SMARTPHONES)
+    if published.folder.exists() and not catalog.exists():
+        published.folder.replace(lambda path: VersionedTable(spark, path, catalog.schema).replace(published.read()))
+    run_catalog_upsert(csv_files.read_products(spark, given.products), catalog)
+
+
 def _decode(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decode binary dumps into a blacklist CSV and print its path."""
     print(run_decoding(records_in_files(spark, given.dumps), given.output, _quarantine(spark, given)).csv_path)
@@ -166,8 +189,8 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decide raw requests, in one batch or as a stream, and write the answers and the audit log."""
     lookups = Lookups(
-        open_table(spark, given.blacklist, schemas.BLACKLIST).read,
-        open_table(spark, given.catalog, schemas.SMARTPHONES).read,
+        open_lookup(spark, given.blacklist, schemas.BLACKLIST).read,
+        open_lookup(spark, given.catalog, schemas.SMARTPHONES, CATALOG_KEY).read,
     )
     outputs = DecisionOutputs(
         FolderTable(spark, given.answers, ANSWERS, file_format="json"),

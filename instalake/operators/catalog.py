@@ -8,6 +8,7 @@ from instalake.functions.text import brand_of, model_of
 from instalake.functions.times import moment
 from instalake.operators.joins import null_safe_join
 from instalake.operators.numbering import number_rows
+from instalake.operators.screening import with_columns_once
 
 MODEL = ("smartphone_brand", "smartphone_model")
 
@@ -45,4 +46,5 @@ def split_at_last_crawl(offers: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def priced_offers(offers: DataFrame) -> DataFrame:
     """The offers with a positive amount, with `price` as a double."""
-    return offers.withColumn("price", usable_price(F.col("price"))).where(F.col("price").isNotNull())
+    typed = with_columns_once(offers.withColumnRenamed("price", "price_text"), price=usable_price(F.col("price_text")))
+    return typed.where(F.isnotnull("price")).select(offers.columns)

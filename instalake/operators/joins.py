@@ -47,8 +47,11 @@ def salted_join(
 
     hot = F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
-    # The input partition is a salt that parts even identical rows and that a retried task finds again.
-    salted = null_safe_join(rows, hot, keys).withColumn("_salt", F.spark_partition_id() % slices)
+    # Unlike a random salt, a retried task finds this one again. The partition parts even identical rows, and one
+    # other column parts the rows of a single partition without keeping the rest from being pruned.
+    other = next((name for name in rows.columns if name not in keys), keys[0])
+    salt = (F.pmod(F.xxhash64(other), slices) + F.spark_partition_id()) % slices
+    salted = null_safe_join(rows, hot, keys).withColumn("_salt", salt.cast("int"))
     copies = null_safe_join(lookup, hot, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.drop("_slices").join(copies.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
 

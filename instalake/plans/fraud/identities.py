@@ -13,9 +13,6 @@ from instalake.workspace import materialize
 # The letter before a node's value, so that a phone and a person are never the same node.
 _PHONE, _PERSON = "p", "i"
 
-# The risk scores are stored after this many exchanges between people and phones, which keeps the plan small.
-_EXCHANGES_PER_PLAN = 3
-
 
 def phone_uses(applications: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Each distinct pair of `ctn` and `iin`, either of which may be null, and whether the phone is `blacklisted`."""
@@ -67,26 +64,31 @@ def spread_risk(uses: DataFrame, steps: int = 20, damping: float = 0.85) -> Data
     """Each person's score after `steps` steps of a walk that keeps restarting at listed phones.
 
     All scores start at 0. In a step every node takes `damping` times the mean of its neighbours' scores, and a
-    listed phone adds the rest of 1. People neighbour only phones, so the two sides change in turn and each step
-    needs to compute just one of them.
+    listed phone adds the rest of 1. People neighbour only phones, so two steps make one exchange: a person's new
+    score is the `own_risk` from their listed phones plus an echo of the mean score on each of their phones. A phone
+    that nobody shares echoes only its owner, so only the shared ones take part in the iteration.
     """
-    if steps < 2:
+    exchanges, echo = steps // 2, damping**2
+    if not exchanges:
         raise ValueError("risk needs two steps to reach a person")
     links = uses.dropna()
     sample = RowSample(links)
-    restart = (1 - damping) * F.col("blacklisted").cast("double")
-
-    def score_people(scored_links: DataFrame) -> DataFrame:
-        return scored_links.groupBy("iin").agg(F.count("*").alias("phones"), (damping * F.avg("score")).alias("risk"))
+    sharing = links.groupBy("ctn").agg((F.count("*") > 1).alias("shared"))
+    links = materialize(lookup_join(links, sharing, ["ctn"], sample=sample))
+    people = links.groupBy("iin").agg(
+        F.count("*").alias("phones"),
+        (damping * (1 - damping) * F.avg(F.col("blacklisted").cast("int"))).alias("own_risk"),
+        F.avg((~F.col("shared")).cast("int")).alias("private_share"),
+    )
+    settled = F.col("own_risk") * sum(echo**exchange for exchange in range(exchanges))
+    loners = people.where(F.col("private_share") == 1).select("iin", "phones", settled.alias("risk"))
 
-    people = score_people(links.withColumn("score", restart))
-    for exchange in range(1, steps // 2):
-        if exchange % _EXCHANGES_PER_PLAN == 0:
-            people = materialize(people)
-        from_people = lookup_join(links, people, ["iin"], "inner", sample)
-        phones = from_people.groupBy("ctn").agg((F.max(restart) + damping * F.avg("risk")).alias("score"))
-        people = score_people(lookup_join(links, phones, ["ctn"], "inner", sample))
-    return people
+    shared_links = materialize(lookup_join(links.where("shared"), people, ["iin"], "inner", sample))
+    sample = RowSample(shared_links)
+    sharers = shared_links.select("iin", "phones", F.col("own_risk").alias("risk")).distinct()
+    for _ in range(exchanges - 1):
+        sharers = materialize(_exchange_risk(shared_links, sharers, echo, sample))
+    return loners.unionByName(sharers)
 
 
 def identity_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +108,12 @@ def blacklist_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     return phone_uses(*read_tables(spark, data_dir, "applications", "blacklist"))
+
+
+def _exchange_risk(shared_links: DataFrame, people: DataFrame, echo: float, sample: RowSample) -> DataFrame:
+    scored = lookup_join(shared_links, people.drop("phones"), ["iin"], "inner", sample)
+    phones = scored.groupBy("ctn").agg(F.avg("risk").alias("phone_risk"))
+    from_private_phones = F.max(F.col("private_share") * F.col("risk"))
+    from_shared_phones = F.sum("phone_risk") / F.col("phones")
+    risk = F.max("own_risk") + echo * (from_private_phones + from_shared_phones)
+    return lookup_join(scored, phones, ["ctn"], "inner", sample).groupBy("iin", "phones").agg(risk.alias("risk"))

@@ -6,6 +6,7 @@ import pytest
 
 from instalake import cli, schemas
 from instalake.operators.decisions import APPROVED, REFUSED
+from instalake.plans.catalog.upkeep import CATALOG_KEY
 from instalake.sources.database import URL_SETTING, NoDatabaseError, embedded_database
 from instalake.sources.topics import KafkaTopic
 from tests.awkward import listing, pack_record, product_page
@@ -55,6 +56,16 @@ def test_from_pages_and_dumps_to_the_audit_log(spark, tmp_path, capsys):
     )
 
 
+def test_repricing_a_published_catalog_keeps_its_ids(spark, tmp_path):
+    catalog = f"{tmp_path}/catalog"
+    for name, lines in {"old": ["Bolt One,5,,,"], "new": ["Acme One,7,,,", "Bolt One,6,,,"]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(["title,price,seller,ram,memory", *lines]))
+    cli.main(["catalog", "--products", f"{tmp_path}/old.csv", "--output", catalog], spark)
+    cli.main(["reprice", "--products", f"{tmp_path}/new.csv", "--catalog", catalog], spark)
+    merged = cli.open_lookup(spark, catalog, schemas.SMARTPHONES, CATALOG_KEY).read()
+    assert_same_rows(merged, [(0, "Bolt", "One", 6), (1, "Acme", "One", 7)])
+
+
 def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path):
     cli.main(["query", "policy_grid", "--data", awkward_dir, "--output", f"{tmp_path}/grid"], spark)
     assert spark.read.parquet(f"{tmp_path}/grid").count() == 25

@@ -43,8 +43,11 @@ def skewed(spark, skewed_rows):
     return table(spark, "id bigint, key string, time int, value int", skewed_rows)
 
 
-def test_lookup_join_spreads_a_key_that_holds_every_row(spark):
-    rows = spark.range(0, 4000, numPartitions=16).withColumn("key", F.least("id", F.lit(0)))
+@pytest.mark.parametrize(
+    ("partitions", "columns"), [(16, ["key"]), (1, ["id", "key"])], ids=["copies", "one partition"]
+)
+def test_lookup_join_spreads_a_key_that_holds_every_row(spark, partitions, columns):
+    rows = spark.range(0, 4000, numPartitions=partitions).withColumn("key", F.least("id", F.lit(0))).select(columns)
     joined = lookup_join(rows, table(spark, "key bigint, label string", [(0, "hot"), (1, "cold")]), ["key"])
     sizes = dict(joined.groupBy(F.spark_partition_id()).agg(F.count("label")).collect())
     assert sum(sizes.values()) == 4000
