@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into the first of itself and its neighbours in a random order, which shrinks any
     graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    limit = _task_edges(edges.sparkSession)
+    limit = task_edges(edges.sparkSession)
     edges, merges = materialize(edges), []
     for pass_no in count():
         merges.append(materialize(_first_neighbours(edges, pass_no)))
@@ -102,11 +102,12 @@ def _split_by_component_size(edges: DataFrame, frontier: DataFrame) -> tuple[Dat
     sizes = parts.groupBy("component").agg(F.count("src").alias("_edges"), F.count("node").alias("_frontier_nodes"))
     sizes = materialize(sizes.where(F.col("_frontier_nodes") > 0))
     parts = lookup_join(parts, sizes, ["component"], "inner")
-    fits = F.col("_edges") <= _task_edges(edges.sparkSession)
+    fits = F.col("_edges") <= task_edges(edges.sparkSession)
     return parts.where(fits), None if sizes.where(~fits).isEmpty() else parts.where(~fits)
 
 
-def _task_edges(spark: SparkSession) -> int:
+def task_edges(spark: SparkSession) -> int:
+    """How many edges one task may hold at a time."""
     return int(spark.conf.get(TASK_EDGES_SETTING, str(DEFAULT_TASK_EDGES)))
 
 

@@ -6,18 +6,21 @@ made here and removed when the application exits.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from instalake.session import is_local
+from instalake.session import configured, is_local
 from instalake.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files stay on the executors' disks until the next garbage collection happens to free them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _inner_folder: ContextVar[Folder | None] = ContextVar("inner_folder", default=None)
 
 
@@ -44,11 +47,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a cache, the table survives lost executors, lets each reader prune columns and
     tells the optimizer its true size.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free the tables and shuffle files that it made on the way."""
     path = scratch_path(spark, "table")
-    # Dictionaries slow the write, and make a table look far smaller than it would be in a broadcast.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived(spark), configured(spark, _FREE_SHUFFLE_FILES):
+        return _store(compute(), path)
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -62,6 +68,12 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.createDataFrame(relaxed.toArrow(), schema)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    # Dictionaries slow the write, and make a table look far smaller than it would be in a broadcast.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:

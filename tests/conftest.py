@@ -3,10 +3,13 @@ import os
 import pytest
 
 from instalake import schemas
-from instalake.session import build_session
+from instalake.session import build_session, configured
 from instalake.sources.quarantine import Quarantine
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_HUGE, configured, write_tables
+from tests.support import AS_IF_HUGE, write_tables
+
+# Tests run many small plans once each, so the optimising compiler would never pay for itself.
+JAVA_OPTIONS = "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +19,7 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("instalake tests", "local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -25,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

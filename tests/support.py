@@ -84,26 +84,11 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], values:
     return [row[1] for row in sorted(rows.select("place", function(rows["value"])).collect())]
 
 
-@contextmanager
-def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def duckdb_tables(data_dir: str):
     """A DuckDB connection with a view of every input table."""
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
     return connection
 
 

@@ -7,10 +7,11 @@ import pytest
 from instalake import cli, schemas
 from instalake.operators.decisions import APPROVED, REFUSED
 from instalake.plans.catalog.upkeep import CATALOG_KEY
+from instalake.session import configured
 from instalake.sources.database import URL_SETTING, NoDatabaseError, embedded_database
 from instalake.sources.topics import KafkaTopic
 from tests.awkward import listing, pack_record, product_page
-from tests.support import assert_same_rows, at, configured, write_tables
+from tests.support import assert_same_rows, at, write_tables
 
 
 def test_from_pages_and_dumps_to_the_audit_log(spark, tmp_path, capsys):

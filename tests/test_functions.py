@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from instalake.functions import binary, json_objects, prices, specs, text, times
-from tests.support import configured, evaluate, in_batches, table
+from instalake.session import configured
+from tests.support import evaluate, in_batches, table
 
 
 def check(spark, function, cases: dict, kind: str = "string"):

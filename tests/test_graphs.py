@@ -8,8 +8,9 @@ import pytest
 
 from instalake.operators.graphs import TASK_EDGES_SETTING, connected_components, nearest_sources
 from instalake.plans.fraud import identities
+from instalake.session import configured
 from tests.brute_force import components_of, neighbours_of
-from tests.support import assert_same_rows, configured, records, table
+from tests.support import assert_same_rows, records, table
 
 
 @pytest.fixture

@@ -23,7 +23,8 @@ from instalake.operators.sequences import (
     top_per_group,
 )
 from instalake.operators.skew import RowSample
-from tests.support import assert_same_rows, configured, plan_of, table
+from instalake.session import configured
+from tests.support import assert_same_rows, plan_of, table
 
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 

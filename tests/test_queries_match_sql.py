@@ -18,12 +18,13 @@ from instalake.plans.lending import audit_log, batches, reports, requests, scena
 from instalake.plans.lending import sql as lending_sql
 from instalake.plans.pricing import changes, medians, sellers, summaries
 from instalake.plans.pricing import sql as pricing_sql
+from instalake.session import configured
 from instalake.streaming import alerts, sessions
 from instalake.streaming import blacklist as blacklist_streams
 from instalake.streaming import catalog as catalog_streams
 from instalake.streaming import decisions as decision_streams
 from instalake.streaming import sql as streaming_sql
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, side_by_side
+from tests.support import AS_IF_HUGE, assert_matches_sql, side_by_side
 
 QUERIES_AND_SQL = [
     (coverage.listing_frontier, crawl_sql.LISTING_STATES),

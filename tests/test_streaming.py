@@ -15,6 +15,7 @@ from instalake.operators.catalog import MODEL
 from instalake.operators.decisions import REFUSED
 from instalake.operators.screening import BLACKLIST_LIMITS, column_types
 from instalake.plans.lending.requests import DecisionOutputs
+from instalake.session import configured
 from instalake.sources.database import DatabaseTable, embedded_database
 from instalake.sources.datasets import BATCH_BYTES_SETTING, stream_table
 from instalake.sources.fixed_width import stream_payloads
@@ -22,7 +23,7 @@ from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.streaming import alerts, blacklist, catalog, decisions, sessions, sql
 from instalake.streaming.progress import Progress
 from tests.awkward import pack_record
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, configured, crashing, records, table
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, crashing, records, table
 
 
 class Feed:
