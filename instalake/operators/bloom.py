@@ -1,7 +1,7 @@
 """A Bloom filter that is an ordinary table, so that no single machine has to build or hold it.
 
 Each key sets a few bits in one 64-bit word (Putze, Sanders and Singler, "Cache-, hash- and space-efficient Bloom
-filters", 2007). A test is therefore one equi-join on the word's number.
+filters", 2007). Words are packed into pages. A filter within its budget is broadcast and probed without a shuffle.
 """
 
 from functools import reduce
@@ -12,30 +12,45 @@ from pyspark.sql import functions as F
 from instalake.functions.binary import single_bit
 from instalake.operators.joins import lookup_join
 
-FILTER_SCHEMA = "word_no bigint, bits bigint, words bigint"
+FILTER_SCHEMA = "page_no bigint, page array<bigint>, words bigint"
 
-# About 1% false positives. A stored word and its number take 16 bytes, or 3.2 per key before compression.
+# The default holds some 160 million keys.
+FILTER_BYTES_SETTING = "spark.instalake.maxFilterBroadcastBytes"
+DEFAULT_FILTER_BYTES = 256 * 1024**2
+
+# About 1% false positives at 1.6 bytes per key.
 KEYS_PER_WORD = 5
 BITS_PER_KEY = 6
 
+WORDS_PER_PAGE = 256
 # Enough that the overhead of a file is nothing beside its words.
 WORDS_PER_FILE = 1_000_000
 
 
 def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of the distinct non-null values of `key`: its non-empty words, each with the total of `words`."""
+    """The filter of the distinct non-null values of `key`: its pages, each with the total of `words`."""
     keys = rows.select(key).dropna()
     words = keys.distinct().count() // KEYS_PER_WORD + 1
-    filled = keys.groupBy(_word_no(key, words).alias("word_no")).agg(F.bit_or(_mask(key)).alias("bits"))
-    packed = filled.repartition(words // WORDS_PER_FILE + 1, "word_no").sortWithinPartitions("word_no")
-    return packed.withColumn("words", F.lit(words).cast("bigint"))
+    blank = rows.sparkSession.range(words).select("id", F.lit(0))
+    masks = keys.select(_word_no(key, words).alias("word_no"), _mask(key).alias("bits")).union(blank)
+    filled = masks.groupBy("word_no").agg(F.bit_or("bits").alias("bits")).withColumn("page_no", _page_no())
+    pages = filled.repartition(words // WORDS_PER_FILE + 1, "page_no").groupBy("page_no")
+    page = F.sort_array(F.collect_list(F.struct("word_no", "bits")))["bits"]
+    return pages.agg(page.alias("page"), F.lit(words).cast("bigint").alias("words"))
 
 
 def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: str) -> DataFrame:
     """Add the column `name`: true for every key in the filter and a few others, false for null."""
-    words = bloom_filter.agg(F.max("words")).first()[0] or 1
-    found = lookup_join(rows.withColumn("word_no", _word_no(key, words)), bloom_filter.drop("words"), ["word_no"])
-    unset = _mask(key).bitwiseAND(F.bitwise_not("bits"))
+    words = (bloom_filter.select("words").first() or [1])[0]
+    probes = rows.withColumn("word_no", _word_no(key, words))
+    if 8 * words <= int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))):
+        found = probes.withColumn("page_no", _page_no()).join(F.broadcast(bloom_filter.drop("words")), "page_no", "left")
+        bits = F.get("page", (F.col("word_no") % WORDS_PER_PAGE).cast("int"))
+    else:
+        places = bloom_filter.select("page_no", F.posexplode("page").alias("place", "bits"))
+        unpacked = places.select((F.col("page_no") * WORDS_PER_PAGE + F.col("place")).alias("word_no"), "bits")
+        found, bits = lookup_join(probes, unpacked.hint("merge"), ["word_no"]), F.col("bits")
+    unset = _mask(key).bitwiseAND(F.bitwise_not(bits))
     return found.select(*rows.columns, (F.isnotnull(key) & unset.eqNullSafe(0)).alias(name))
 
 
@@ -43,6 +58,10 @@ def _word_no(key: str, words: int) -> Column:
     return F.pmod(F.xxhash64(key), words)
 
 
+def _page_no() -> Column:
+    return F.floor(F.col("word_no") / WORDS_PER_PAGE)
+
+
 def _mask(key: str) -> Column:
     """Successive groups of six bits in one hash pick the key's bits."""
     choice = F.xxhash64(key, F.lit("bits"))
