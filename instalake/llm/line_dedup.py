@@ -83,7 +83,7 @@ def min_hashes(sets: Ragged, cells: int) -> np.ndarray:
     Knudsen and Thorup, "Fast similarity sketching", 2017).
     """
     multipliers = mix(np.arange(_SCATTER_ROUNDS + cells)) | 1
-    signatures = np.full((len(sets.sizes), cells), _EMPTY)
+    signatures = np.full((len(sets.sizes), cells), _EMPTY, np.uint64)
     rows, sizes, values = np.arange(len(signatures)), sets.sizes, sets.values
     for round_no in range(_SCATTER_ROUNDS):
         hashes = values * multipliers[round_no]
