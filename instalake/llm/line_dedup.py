@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instalake.llm.arrays import Ragged, mix
@@ -17,6 +17,7 @@ from instalake.llm.circles import JaccardTest, exact_threshold, gather_circles,
 from instalake.llm.shared_keys import shared_keys
 from instalake.llm.texts import Texts
 from instalake.llm.union_find import lowest_reachable
+from instalake.operators.bloom import build_filter, with_membership
 from instalake.operators.joins import lookup_join, null_safe_join
 from instalake.workspace import distill, materialize
 
@@ -104,7 +105,7 @@ def _without_repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
     rows = documents.select("doc_id", F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
     removals = distill(documents.sparkSession, lambda: _removals(rows.select(*_DOCUMENT, "row.text"), matching))
     marked = null_safe_join(rows, removals, _DOCUMENT).withColumns(
-        {"lines": _split(F.col("row.text")), "removed_lines": F.coalesce("line_nos", F.array().cast("array<int>"))}
+        {"lines": F.split("row.text", "\n"), "removed_lines": F.coalesce("line_nos", F.array().cast("array<int>"))}
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "line_nos")
     text = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
@@ -116,18 +117,10 @@ def _without_repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _split(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
-def _compared(line: Column) -> Column:
-    return F.btrim(line, F.lit(_OUTER_SPACE))
-
-
 def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The `line_nos` that each document loses. Equal lines are one node, however many there are."""
-    lines = texts.select(*_DOCUMENT, F.posexplode(_split(F.col("text"))).alias("line_no", "line"))
-    lines = lines.withColumn("text", _compared(F.col("line"))).where(F.col("text") != "")
+    lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.withColumn("text", F.btrim("line", F.lit(_OUTER_SPACE))).where(F.col("text") != "")
     lines = lines.select(F.xxhash64("text").alias("node"), F.struct(*_DOCUMENT, "line_no").alias("place"), "text")
     places = materialize(lines.drop("text"))
 
@@ -138,7 +131,7 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     nodes = materialize(nodes.where((F.col("copies") > 1) | F.col("is_candidate")))
     candidates = nodes.where("is_candidate")
 
-    contents = materialize(_lines_at(texts, candidates.select("first.*")))
+    contents = materialize(_first_copies(lines, candidates))
     lowest = lowest_reachable(spanning_links(circles, contents, matching.test_of), candidates, "first")
     keepers = nodes.join(lowest, "node", "left").select("node", F.coalesce("lowest", "first").alias("keeper"))
     repeats = lookup_join(places, materialize(keepers), ["node"], "inner").where(F.col("place") != F.col("keeper"))
@@ -149,8 +142,9 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
-def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
-    wanted = null_safe_join(texts, materialize(_by_document(places)), _DOCUMENT, "inner")
-    lines = wanted.withColumn("lines", _split(F.col("text"))).select("lines", F.explode("line_nos").alias("line_no"))
-    found = lines.select(_compared(F.col("lines")[F.col("line_no")]).alias("text"))
-    return found.select(F.xxhash64("text").alias("node"), F.octet_length("text").alias("size"), "text")
+def _first_copies(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of each of the nodes. A Bloom filter keeps nearly all other lines out of the shuffle."""
+    wanted = nodes.select(F.xxhash64("first").alias("mark"))
+    marked = lines.select(F.xxhash64("place").alias("mark"), "node", "text")
+    likely = with_membership(marked, "mark", materialize(build_filter(wanted, "mark")), "is_likely").where("is_likely")
+    return likely.join(wanted, "mark").distinct().select("node", F.octet_length("text").alias("size"), "text")

@@ -16,9 +16,9 @@ from instalake.llm.arrays import Ragged, binary_array, run_offsets
 from instalake.llm.texts import Texts, chunks
 from instalake.operators.skew import task_count
 
-# How many keys a task holds at a time, on either side of the shuffle.
+# How many keys a task holds at a time before the shuffle, and after it.
 HELD_KEYS = 2**20
-BUCKETS_PER_TASK = 4
+BUCKET_KEYS = 2**21
 
 
 def shared_keys(texts: DataFrame, keys_of: Callable[[Texts], Ragged], key_count: int) -> DataFrame:
@@ -27,13 +27,14 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[Texts], Ragged], key_count:
     `texts` has the columns `node`, a hash of the text, and `text`; copies may repeat. `keys_of` gives each text's
     distinct keys, and `key_count` about how many there are in all, which sizes the shuffle.
 
-    The nodes of a frequent key come in several rows, and a node with many copies may be in more than one of them.
+    The nodes of a frequent key come in several rows, which `is_part` marks, and a node with many copies may be in
+    more than one of them.
     """
-    tasks = max(task_count(texts.sparkSession), math.ceil(key_count / HELD_KEYS / BUCKETS_PER_TASK))
-    pack = partial(_pack, keys_of, tasks * BUCKETS_PER_TASK)
+    buckets = max(task_count(texts.sparkSession), math.ceil(key_count / BUCKET_KEYS))
     # Sorting brings copies together, and makes a retried task send every key where it went the first time.
-    blocks = texts.sortWithinPartitions("node").mapInArrow(pack, "bucket long, keys binary, nodes binary")
-    return blocks.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_repeated, "key long, nodes array<long>")
+    ordered = texts.sortWithinPartitions("node")
+    blocks = ordered.mapInArrow(partial(_pack, keys_of, buckets), "bucket int, keys binary, nodes binary")
+    return blocks.repartitionById(buckets, "bucket").mapInArrow(_repeated, "key long, nodes array<long>, is_part boolean")
 
 
 def _pack(
@@ -60,28 +61,38 @@ def _pack(
 def _blocks(keys: np.ndarray, nodes: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Of a key that is here more than three times, two nodes go to its own bucket and the rest to a salted one.
 
-    Either bucket can tell that the key is shared, and no bucket gets all the nodes of a frequent key.
+    Either bucket can tell that the key is shared, and no bucket gets all the nodes of a frequent key. The lowest bit
+    of a key is given up to say that it was split.
     """
+    keys = keys >> 1
     order = np.argsort(keys)
     ordered = keys[order]
-    beyond_third = np.flatnonzero(ordered[3:] == ordered[:-3]) + 3
-    salted = order[np.concatenate([beyond_third - 1, beyond_third])]
+    fourth = np.flatnonzero(ordered[3:] == ordered[:-3]) + 3
+    salted = order[np.concatenate([fourth - 1, fourth])]
     bucket = keys % buckets
     bucket[salted] = (keys[salted] + keys.sum()) % buckets
+    keys <<= 1
+    keys[order[fourth[:, None] - np.arange(4)]] |= 1
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket = bucket[order].view(np.int64)
+    bucket = bucket[order].astype(np.int32)
     offsets = run_offsets(bucket)
     columns = [bucket[offsets[:-1]], binary_array(keys[order], offsets), binary_array(nodes[order], offsets)]
     return pa.record_batch(columns, ["bucket", "keys", "nodes"])
 
 
-def _repeated(blocks: pa.Table) -> pa.Table:
-    keys, nodes = (np.frombuffer(b"".join(blocks[name].to_pylist()), np.int64) for name in ("keys", "nodes"))
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packed = {"keys": bytearray(), "nodes": bytearray()}
+    for batch in batches:
+        for name, so_far in packed.items():
+            so_far += Texts.from_arrow(batch[name]).data
+    marked, nodes = (np.frombuffer(data, np.int64) for data in packed.values())
+    keys = marked >> 1
     order = np.argsort(keys)
     by_key = Ragged(order, run_offsets(keys[order]))
     order = by_key.take(np.flatnonzero(by_key.sizes > 1)).values
-    order = order[np.lexsort((nodes[order], keys[order]))]
+    order = order[np.lexsort((~marked[order], nodes[order], keys[order]))]
     order = order[run_offsets(keys[order], nodes[order])[:-1]]
-    by_key = Ragged(nodes[order], run_offsets(keys[order]))
-    shared = np.flatnonzero(by_key.sizes > 1)
-    return pa.table({"key": keys[order[by_key.offsets[shared]]], "nodes": by_key.take(shared).to_arrow()})
+    by_key = Ragged(order, run_offsets(keys[order]))
+    order, offsets = shared = by_key.take(np.flatnonzero(by_key.sizes > 1))
+    columns = [keys[order[offsets[:-1]]], Ragged(nodes[order], offsets).to_arrow(), shared.sums(marked[order] & 1) > 0]
+    yield pa.record_batch(columns, ["key", "nodes", "is_part"])
