@@ -3,6 +3,8 @@
 An application's score is its surprise in bits: how improbable its traits are, by their frequency among all
 applications. Frequencies need no assumption about the shape of a distribution, treat missing and impossible values
 as the rarities they are, and do not flag what is odd but commonplace, such as a filler phone.
+
+A mix of traits adds to the score if it is rarer than the frequencies of its parts would make it.
 """
 
 from typing import NamedTuple
@@ -33,12 +35,16 @@ FACTORS = {
     "model": Factor(("price",)),
     "sharing": Factor(("people", "phones")),
 }
+# The traits whose mix is judged, against each of these groups occurring independently of the others.
+MIX = (("quarter_of_day",), ("income",), ("people", "phones"))
+REASONS = (*FACTORS, "mix")
 
 
 def describe_applications(applications: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each application's `hour` and its other traits as bands on a logarithmic scale.
 
-    They are its `income` and `price`, its person's `phones` and `same_day` applications, and its phone's `people`.
+    They are its `income` and `price`, its person's `phones` and `same_day` applications, its phone's `people`,
+    and the `demand` for its model.
     """
     dated = applications.withColumn("day", F.col("received_at").cast("date"))
     uses = materialize(applications.select("ctn", "iin").dropna().distinct())
@@ -46,6 +52,7 @@ def describe_applications(applications: DataFrame, catalog: DataFrame) -> DataFr
         ("ctn",): uses.groupBy("ctn").agg(F.count("*").alias("people")),
         ("iin",): uses.groupBy("iin").agg(F.count("*").alias("phones")),
         ("iin", "day"): dated.groupBy("iin", "day").agg(F.count("*").alias("same_day")),
+        ("smartphone_id",): applications.groupBy("smartphone_id").agg(F.count("*").alias("demand")),
     }
     sample = RowSample(dated)
     described = with_catalog(dated, catalog, sample)
@@ -54,6 +61,8 @@ def describe_applications(applications: DataFrame, catalog: DataFrame) -> DataFr
     return described.select(
         "application_id",
         F.hour("received_at").alias("hour"),
+        F.floor(F.hour("received_at") / 6).alias("quarter_of_day"),
+        F.floor(F.log2(F.coalesce("demand", F.lit(1)))).alias("demand"),
         *(magnitude(F.col(name), steps_per_doubling=2).alias(name) for name in ("income", "price")),
         *(magnitude(F.coalesce(name, F.lit(1))).alias(name) for name in ("same_day", "people", "phones")),
     )
@@ -67,8 +76,12 @@ def rank_anomalies(applications: DataFrame, catalog: DataFrame) -> DataFrame:
     for name, factor in FACTORS.items():
         surprises = _surprises(cells, factor).withColumnRenamed("bits", f"{name}_bits")
         scored = lookup_join(scored, surprises, factor.judged + factor.given, sample=sample)
+    scored = lookup_join(scored, materialize(_mix_surprises(cells)), sum(MIX, ()), sample=sample)
+    # Each halving of a model's demand, from that behind the median application, is one bit more.
+    usual_demand = cells.agg(F.percentile("demand", 0.5, F.col("count"))).first()[0] or 0
+    scored = scored.withColumn("model_bits", F.col("model_bits") + F.greatest(usual_demand - F.col("demand"), F.lit(0)))
 
-    bits = {name: F.col(f"{name}_bits") for name in FACTORS}
+    bits = {name: F.col(f"{name}_bits") for name in REASONS}
     main_factor = first_that_applies(**{name: own == F.greatest(*bits.values()) for name, own in bits.items()})
     queue = scored.select("application_id", *bits.values(), (-sum(bits.values())).alias("ordinariness"))
     return number_rows(queue, ["ordinariness", "application_id"], "review_rank", first=1).select(
@@ -93,3 +106,12 @@ def _surprises(cells: DataFrame, factor: Factor) -> DataFrame:
     else:
         usual = F.lit(frequencies.agg(F.max("count")).first()[0])
     return frequencies.withColumn("bits", F.log2(usual / F.col("count"))).drop("count")
+
+
+def _mix_surprises(cells: DataFrame) -> DataFrame:
+    """By how many `mix_bits` each mix of bands is rarer than expected. The windows run over bands, not applications."""
+    total = expected = F.lit(float(cells.agg(F.sum("count")).first()[0] or 1))
+    for part in MIX:
+        expected = expected * F.sum("count").over(Window.partitionBy(*part)) / total
+    mixes = cells.groupBy(*sum(MIX, ())).agg(F.sum("count").alias("count"))
+    return mixes.withColumn("mix_bits", F.greatest(F.log2(expected / F.col("count")), F.lit(0.0))).drop("count")

@@ -14,9 +14,10 @@ from instalake.operators.decisions import with_catalog
 from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
 
-HISTORY_WEEKS = 12
 # How much a day counts towards a brand's share, compared with the day after it.
 DAILY_DECAY = 0.95
+# The same for the common trend and rhythm, which change more slowly.
+CURVE_DECAY = 0.985
 
 
 def daily_demand(applications: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -26,16 +27,16 @@ def daily_demand(applications: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast `days` days from `first_day` on for every brand seen before it, using only the days before it."""
+    """Forecast `days` days from `first_day` on for every brand seen before it, from all earlier days, weighted by age."""
     past = demand.where(F.isnotnull("brand") & (F.col("day") < first_day)).withColumn(
         "age", F.datediff(F.lit(first_day), "day")
     )
-    known_days = min(past.agg(F.max("age")).first()[0] or 1, 7 * HISTORY_WEEKS)
-    totals = dict(past.where(F.col("age") <= known_days).groupBy("age").agg(F.sum("actual")).collect())
+    totals = dict(past.groupBy("age").agg(F.sum("actual")).collect())
+    known_days = max(totals, default=1)
     ages = np.arange(known_days, 0, -1)
     curve = _common_curve(np.array([totals.get(age, 0) for age in ages], dtype=float), days)
 
-    recent = F.sum(F.when(F.col("age") <= known_days, F.col("actual") * F.pow(DAILY_DECAY, "age")).otherwise(0))
+    recent = F.sum(F.col("actual") * F.pow(DAILY_DECAY, "age"))
     shares = past.groupBy("brand").agg((recent / float(curve[:known_days] @ DAILY_DECAY**ages)).alias("share"))
     ahead = shares.select("brand", "share", F.posexplode(F.lit(curve[known_days:].tolist())).alias("offset", "level"))
     # Absolute errors are least at the median, which for counts lies just below the mean and is a whole number.
@@ -61,14 +62,22 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _common_curve(totals: np.ndarray, days_ahead: int) -> np.ndarray:
     """Steady growth times a factor per weekday, over the days of `totals` and `days_ahead` more."""
-    steps = np.arange(len(totals) + days_ahead)
-    weeks = totals[len(totals) % 7 :].reshape(-1, 7).sum(axis=1)
-    # The median of the slopes between all pairs of weeks is not misled by a single odd week.
-    earlier, later = np.triu_indices(len(weeks), 1)
-    slopes = (np.log1p(weeks[later]) - np.log1p(weeks[earlier])) / (later - earlier)
-    trend = np.exp(steps * (np.median(slopes) / 7 if len(weeks) >= 4 else 0.0))
-    weekdays, level = steps[: len(totals)] % 7, totals / trend[: len(totals)]
+    steps = np.arange(-len(totals), days_ahead)
+    trend = np.exp(np.clip(steps * _weekly_growth(totals) / 7, -50, 50))
+    weekdays, weights = steps[: len(totals)] % 7, CURVE_DECAY ** -steps[: len(totals)]
+    seen, expected = (np.bincount(weekdays, weights * level, 7) for level in (totals, trend[: len(totals)]))
     # One application's worth of an average day keeps every weekday's factor above zero.
-    average_days = len(level) / max(level.sum(), 1.0)
-    rhythm = (np.bincount(weekdays, level, 7) + 1) / (np.bincount(weekdays, minlength=7) + average_days)
+    rhythm = (seen + 1) / (expected + expected.sum() / max(seen.sum(), 1.0))
     return trend * rhythm[steps % 7]
+
+
+def _weekly_growth(totals: np.ndarray) -> float:
+    """The weighted median of the slopes between weeks 1, 2, 4, ... apart, which a single odd week cannot mislead."""
+    weeks = np.log1p(totals[len(totals) % 7 :].reshape(-1, 7).sum(axis=1))[::-1]
+    if len(weeks) < 4:
+        return 0.0
+    lags = [2**power for power in range((len(weeks) - 1).bit_length())]
+    slopes = np.concatenate([(weeks[:-lag] - weeks[lag:]) / lag for lag in lags])
+    weights = np.concatenate([lag * CURVE_DECAY ** (7 * np.arange(lag, len(weeks))) for lag in lags])
+    order = np.argsort(slopes)
+    return slopes[order][np.searchsorted(np.cumsum(weights[order]), weights.sum() / 2)]

@@ -1,5 +1,7 @@
 """Pricing new or unpriced offers from their brand, RAM and storage."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +11,38 @@ from instalake.functions.prices import is_finite
 from instalake.functions.specs import megabytes
 from instalake.functions.text import brand_of, normal_form
 from instalake.operators.catalog import priced_offers, split_at_last_crawl
+from instalake.operators.joins import lookup_join
 from instalake.plans.learning.traits import fit_on_traits, traits
 from instalake.sources.datasets import read_table
 from instalake.workspace import materialize, scratch_path
 
 CONFIGURATION = ("brand", "ram", "memory")
+BRAND_EFFECTS = "maker string, effect double"
+
+# A brand's effect is drawn towards none as if by an average configuration of this weight.
+PRIOR_WEIGHT = 0.1
+# Sizes and brands are fitted in turns, each to what the other leaves unexplained.
+TURNS = 2
+
+
+@dataclass(frozen=True)
+class PriceModel:
+    """The log price is what `sizes` predicts plus the effect in `brands`, a table with a row for every brand."""
+
+    sizes: PipelineModel
+    brands: DataFrame
 
+    def save(self, path: str) -> None:
+        self.sizes.save(f"{path}/sizes")
+        self.brands.write.parquet(f"{path}/brands")
 
-def train_price_model(offers: DataFrame) -> PipelineModel | None:
-    """A ridge regression of the log price on the three traits; None if no offer has a price.
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PriceModel":
+        return cls(PipelineModel.load(f"{path}/sizes"), spark.read.schema(BRAND_EFFECTS).parquet(f"{path}/brands"))
+
+
+def train_price_model(offers: DataFrame) -> PriceModel | None:
+    """A ridge regression of the log price on the sizes, and an effect per brand; None if no offer has a price.
 
     Each configuration is represented by its median, which mistyped amounts cannot move.
     """
@@ -29,27 +54,33 @@ def train_price_model(offers: DataFrame) -> PipelineModel | None:
         .agg(F.min(F.ln("price")).alias("log_price"), F.count("*").alias("offers"))
     )
     cells = materialize(
-        sightings.groupBy(_traits().alias("traits")).agg(
+        sightings.groupBy(_maker().alias("maker"), _traits().alias("traits")).agg(
             F.percentile("log_price", 0.5, F.col("offers")).alias("label"), F.sqrt(F.sum("offers")).alias("weight")
         )
     )
     if cells.isEmpty():
         return None
-    return fit_on_traits(
-        cells, LinearRegression(weightCol="weight", solver="normal", regParam=1e-4, standardization=False)
-    )
+    regression, adjusted = LinearRegression(weightCol="weight", regParam=1e-4, standardization=False), cells
+    effect = F.sum(F.col("weight") * (F.col("label") - F.col("prediction"))) / (F.sum("weight") + PRIOR_WEIGHT)
+    for _ in range(TURNS):
+        sizes = fit_on_traits(adjusted, regression)
+        brands = materialize(sizes.transform(cells).groupBy("maker").agg(effect.alias("effect")))
+        adjusted = lookup_join(cells, brands, ["maker"]).withColumn("label", F.col("label") - F.col("effect"))
+    return PriceModel(sizes, brands)
 
 
-def with_predicted_prices(configurations: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_predicted_prices(configurations: DataFrame, model: PriceModel | None) -> DataFrame:
     """Add `predicted_price` to rows with a `brand`, `ram` and `memory` as written; null without a model."""
     if model is None:
         return configurations.withColumn("predicted_price", F.lit(None).cast("double"))
-    scored = model.transform(configurations.withColumn("traits", _traits()))
-    return scored.select(*configurations.columns, F.exp("prediction").alias("predicted_price"))
+    described = configurations.withColumns({"maker": _maker(), "traits": _traits()})
+    scored = model.sizes.transform(lookup_join(described, model.brands, ["maker"]))
+    log_price = F.col("prediction") + F.zeroifnull("effect")
+    return scored.select(*configurations.columns, F.exp(log_price).alias("predicted_price"))
 
 
 def run_price_model(offers: DataFrame, model_path: str) -> DataFrame:
-    """Learn from all crawls but the last, save the model for `PipelineModel.load`, and price the last crawl."""
+    """Learn from all crawls but the last, save the model for `PriceModel.load`, and price the last crawl."""
     earlier, last_crawl = split_at_last_crawl(offers)
     model = train_price_model(earlier)
     if model is not None:
@@ -67,6 +98,9 @@ def price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_price_model(read_table(spark, data_dir, "offers"), scratch_path(spark, "price-model"))
 
 
+def _maker() -> Column:
+    return F.coalesce(F.substring_index(brand_of(normal_form(F.col("brand"))), "-", 1), F.lit(""))
+
+
 def _traits() -> Column:
-    brand = F.substring_index(brand_of(normal_form(F.col("brand"))), "-", 1)
-    return traits(brand=brand, ram=megabytes(F.col("ram")), storage=megabytes(F.col("memory")))
+    return traits(ram=megabytes(F.col("ram")), storage=megabytes(F.col("memory")))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from instalake.functions.prices import is_finite
 
-# The most widespread traits get a weight each. The bound keeps the model small enough to solve in closed form.
-VOCABULARY_SIZE = 1024
+# The encoder asks for a size; this one is beyond any vocabulary, so every trait gets its weight.
+_EVERY_TRAIT = 2**31 - 1
 
 
 def traits(**values: Column) -> Column:
@@ -23,6 +23,6 @@ def magnitude(amount: Column, steps_per_doubling: int = 1) -> Column:
 
 
 def fit_on_traits(cells: DataFrame, estimator: Estimator) -> PipelineModel:
-    """Fit a model that reads the column `traits`."""
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    """Fit a model that reads the column `traits`. They should be bands or sizes, which do not grow with the data."""
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT, binary=True)
     return Pipeline(stages=[encoder, estimator]).fit(cells)

@@ -30,9 +30,15 @@ def test_the_price_model_halves_the_error_of_a_constant_and_can_be_reloaded(spar
     constant = median(row.price for row in earlier)
     error = median(abs(math.log(predicted[row.brand, row.ram, row.memory] / row.price)) for row in last)
     assert error <= 0.5 * median(abs(math.log(constant / row.price)) for row in last)
-    assert_same_rows(
-        prices.with_predicted_prices(scored.drop("predicted_price"), PipelineModel.load(f"{tmp_path}/model")), scored
-    )
+    reloaded = prices.PriceModel.load(spark, f"{tmp_path}/model")
+    assert_same_rows(prices.with_predicted_prices(scored.drop("predicted_price"), reloaded), scored)
+
+
+def test_every_one_of_thousands_of_brands_gets_its_own_price(spark, tmp_path):
+    price = {f"Brand{number}": int(100 * 1.001**number) for number in range(6000)}
+    offers = [(at(days=day), f"{brand} One", str(price[brand]), "A", "4 Гб", "64 Гб") for brand in price for day in (0, 1)]
+    scored = prices.run_price_model(table(spark, schemas.OFFERS, offers), f"{tmp_path}/model").collect()
+    assert max(abs(math.log(row.predicted_price / price[row.brand])) for row in scored) < 0.3
 
 
 @pytest.mark.parametrize(("earlier_price", "expected"), [("100", 100.0), ("1", 1.0), ("ask", None)])
@@ -147,4 +153,23 @@ def test_planted_anomalies_lead_the_review_queue(spark, data_dir):
 def test_every_application_gets_a_finite_anomaly_score(spark, awkward_dir, as_if_huge):
     ranked = anomalies.application_anomalies(spark, awkward_dir).collect()
     assert len(ranked) == len(records(awkward_dir, "applications"))
-    assert all(0 <= row.score < math.inf and row.main_factor in anomalies.FACTORS for row in ranked)
+    assert all(0 <= row.score < math.inf and row.main_factor in anomalies.REASONS for row in ranked)
+
+
+def test_a_day_of_long_ago_still_moves_the_forecast(spark):
+    first_day = date(2024, 6, 1)
+
+    def forecast(old_count):
+        history = [(first_day - timedelta(days=age), "Acme", old_count if age == 100 else 1000) for age in range(1, 150)]
+        return demand.forecast_demand(table(spark, "day date, brand string, actual bigint", history), first_day).collect()
+
+    assert sorted(forecast(1000)) != sorted(forecast(9000))
+
+
+def test_a_rare_model_and_a_rare_mix_of_common_values_lead_the_queue(spark):
+    # Made-up applicants: low incomes come in the morning and high ones in the evening.
+    traits = [(9, 1e3, 0), (20, 1e5, 0)] * 200 + [(9, 1e5, 0), (9, 1e3, 1)]
+    rows = [(n, at(hours=hour), str(n), str(n), model, income, None) for n, (hour, income, model) in enumerate(traits)]
+    catalog = table(spark, schemas.SMARTPHONES, [(model, "Acme", str(model), 500) for model in (0, 1)])
+    ranked = anomalies.rank_anomalies(table(spark, schemas.APPLICATIONS, rows), catalog).where("review_rank <= 2")
+    assert_same_rows(ranked.select("application_id", "main_factor"), [(400, "mix"), (401, "model")])
