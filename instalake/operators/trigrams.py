@@ -45,21 +45,20 @@ def with_trigrams(texts: DataFrame, text: str) -> DataFrame:
     return with_columns_once(coded, grams=F.sort_array(F.array_distinct(grams))).drop("_codes")
 
 
-def best_matches(queries: DataFrame, targets: DataFrame, threshold: float, exact_from: float) -> DataFrame:
-    """For each query, at most one target with its true `similarity`, which is at least `threshold`.
+def best_matches(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
+    """For each query, its most similar target with their true `similarity`, if that is at least `threshold`.
 
-    A query whose best match reaches `exact_from` always gets that match. Below it, it gets the best of those that
-    share its rarest trigrams. `queries` are a stored table of `query_id` and `grams`; `targets` have `target_id`.
+    `queries` are a stored table of `query_id` and `grams`; `targets` have `target_id`.
     """
-    if not 0.5 < threshold <= exact_from <= 1:
-        raise ValueError("expected 0.5 < threshold <= exact_from <= 1")
+    if not 0.5 < threshold <= 1:
+        raise ValueError("expected 0.5 < threshold <= 1")
     targets = materialize(targets.groupBy("grams").agg(F.min("target_id").alias("target_id")))
     looked_up = materialize(lookup_join(queries, targets, ["grams"]))
     identical = looked_up.where(F.isnotnull("target_id")).drop("grams").withColumn("similarity", F.lit(1.0))
 
     frequencies = materialize(targets.select(F.explode("grams").alias("gram")).groupBy("gram").count())
     others = _rarest_first(looked_up.where(F.isnull("target_id")), "query_id", frequencies)
-    index = materialize(_index(_rarest_first(targets, "target_id", frequencies), threshold, exact_from))
+    index = materialize(_index(_rarest_first(targets, "target_id", frequencies), threshold))
 
     def search(probes: DataFrame) -> DataFrame:
         return _scored(materialize(_candidates(probes, index)), others, targets)
@@ -70,18 +69,17 @@ def best_matches(queries: DataFrame, targets: DataFrame, threshold: float, exact
 
     in_glance = F.greatest(F.col("last") - F.col("unknown"), "target_skipped") < GLANCE_TRIGRAMS
     glanced = materialize(best(search(_probes(others.withColumn("bar", F.lit(threshold))).where(in_glance))))
-    raised = others.join(glanced, "query_id", "left").withColumn("bar", F.greatest("similarity", F.lit(exact_from)))
+    raised = others.join(glanced, "query_id", "left").withColumn("bar", F.greatest("similarity", F.lit(threshold)))
     return identical.unionByName(best(glanced.unionByName(search(_probes(raised.drop("target_id"))))))
 
 
-def _index(targets: DataFrame, threshold: float, exact_from: float) -> DataFrame:
+def _index(targets: DataFrame, threshold: float) -> DataFrame:
     """The representative targets by `signature` and by how many of their trigrams are skipped before it."""
     may_match_short = F.size("grams") * threshold <= LONG_TEXT_TRIGRAMS + _SLACK
     may_match_long = F.size("grams") >= threshold * LONG_TEXT_TRIGRAMS
     postings = _signatures(targets.withColumn("bar", F.lit(threshold)), may_match_short, may_match_long)
     skipped = F.col("size") - F.col("reach")
-    sought = postings.where((skipped < GLANCE_TRIGRAMS) | (F.col("reach") >= exact_from * F.col("size") - _SLACK))
-    return top_per_group(sought, ["signature", "tail"], [F.asc("size"), F.asc("target_id")], 1).select(
+    return top_per_group(postings, ["signature", "tail"], [F.asc("size"), F.asc("target_id")], 1).select(
         "signature",
         skipped.alias("target_skipped"),
         "target_id",

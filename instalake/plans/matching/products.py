@@ -22,8 +22,7 @@ from instalake.sources.datasets import read_tables
 from instalake.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:\.[0-9]+)?\+?"
-_SIZES = ("ram_mb", "storage_mb")
-_LONGEST_WORD_PAIR = 80
+_SIZES = {"ram_mb": "ram", "storage_mb": "memory"}
 
 
 @dataclass(frozen=True)
@@ -44,30 +43,29 @@ DEFAULT_EVIDENCE = Evidence()
 
 
 def describe_titles(offers: DataFrame) -> DataFrame:
-    """One row per title with a word: its offers, typical `log_price`, sizes, distinct `words` and `family`.
+    """One row per title with a word and per its sizes: the offers, typical `log_price`, `words` and `family`.
 
-    A size is the one most often stated for the title or, failing that, for titles with the same numbers in them.
+    A missing size is the one most often stated for the title or, failing that, for titles with the same numbers.
     """
     price = usable_price(F.col("price"))
     # At two decimals there are few enough distinct logarithms for the built-in median, however hot the title.
     log_price = F.when(is_finite(price), F.round(F.ln(price), 2))
     words = F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower("title"), F.lit(_WORD), 0)))
+    sized = offers.select("title", "price", *(megabytes(F.col(name)).alias(size) for size, name in _SIZES.items()))
+    usual_sizes = [F.mode(size, deterministic=True).alias(f"usual_{size}") for size in _SIZES]
+    completed = {size: F.coalesce(size, f"usual_{size}") for size in _SIZES}
     titles = materialize(
-        offers.groupBy("title")
-        .agg(
-            F.count("*").alias("offers"),
-            F.median(log_price).alias("log_price"),
-            F.mode(megabytes(F.col("ram")), deterministic=True).alias("ram_mb"),
-            F.mode(megabytes(F.col("memory")), deterministic=True).alias("storage_mb"),
-        )
+        lookup_join(sized, materialize(sized.groupBy("title").agg(*usual_sizes)), ["title"], "inner")
+        .withColumns(completed)
+        .groupBy("title", *_SIZES)
+        .agg(F.count("*").alias("offers"), F.median(log_price).alias("log_price"))
         .withColumns({"words": words, "title_id": F.monotonically_increasing_id()})
         .withColumn("numbers", F.xxhash64(F.filter("words", _is_number)))
         .where(F.size("words") > 0)
     )
-    usual = titles.groupBy("numbers").agg(*(F.mode(size, deterministic=True).alias(f"usual_{size}") for size in _SIZES))
     return (
-        lookup_join(titles, usual, ["numbers"])
-        .withColumns({size: F.coalesce(size, f"usual_{size}") for size in _SIZES})
+        lookup_join(titles, titles.groupBy("numbers").agg(*usual_sizes), ["numbers"])
+        .withColumns(completed)
         .withColumn("family", F.xxhash64("numbers", *_SIZES))
         .select("title_id", "title", "offers", "log_price", *_SIZES, "words", "family")
     )
@@ -120,7 +118,7 @@ def learn_cosmetic_words(titles: DataFrame, evidence: Evidence = DEFAULT_EVIDENC
 
 
 def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence = DEFAULT_EVIDENCE) -> DataFrame:
-    """One row per title as written, with the product it belongs to.
+    """One row per title as written and per RAM and storage that it is sold with, with the product it belongs to.
 
     `product_id` is a hash of the product's words and sizes, `product_title` its most offered title, and
     `smartphone_id` the catalog row under the most offered of its titles that has one.
@@ -135,7 +133,8 @@ def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence =
     published = catalog_titles(catalog).groupBy("normal_title").agg(F.min("smartphone_id").alias("own_id"))
     members = materialize(
         _with_words(titles, telling)
-        .select("title", "offers", product_id.alias("product_id"), normal_form(F.col("title")).alias("normal_title"))
+        .select("title", *_SIZES, "offers", product_id.alias("product_id"))
+        .withColumn("normal_title", normal_form(F.col("title")))
         .join(published, "normal_title", "left")
     )
     most_offered = F.struct(-F.col("offers"), "title")
@@ -143,7 +142,7 @@ def resolve_products(offers: DataFrame, catalog: DataFrame, evidence: Evidence =
         F.min_by("title", most_offered).alias("product_title"),
         F.min_by("own_id", F.when(F.isnotnull("own_id"), most_offered)).alias("smartphone_id"),
     )
-    return lookup_join(members, products, ["product_id"]).select("title", "offers", *products.columns)
+    return lookup_join(members, products, ["product_id"]).select("title", *_SIZES, "offers", *products.columns)
 
 
 def offer_product_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,9 +167,10 @@ def _one_edit_away(vocabulary: DataFrame) -> DataFrame:
 def _run_together(vocabulary: DataFrame) -> DataFrame:
     """The ways to read a word as two known ones between which a space was lost."""
     length, cut = F.char_length("word"), F.col("cut")
-    cuts = vocabulary.where(length.between(2, _LONGEST_WORD_PAIR)).withColumn(
-        "cut", F.explode(F.sequence(F.lit(1), length - 1))
-    )
+    # Words of n different lengths take n * n / 2 characters, so there are few lengths in any vocabulary.
+    lengths = F.lit([row[0] for row in vocabulary.select(length).distinct().collect()]).cast("array<int>")
+    possible = F.array_intersect(lengths, F.transform(lengths, lambda other: length - other))
+    cuts = vocabulary.withColumn("cut", F.explode(possible))
     halves = cuts.select("word_id", F.array(F.left("word", cut), F.right("word", length - cut)).alias("meant"))
     counted = lookup_join(halves.withColumn("word", F.explode("meant")), vocabulary.drop("word_id"), ["word"])
     return counted.groupBy("word_id", "meant").agg(F.min(F.coalesce("count", F.lit(0))).alias("meant_count"))

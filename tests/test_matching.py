@@ -10,7 +10,6 @@ import pytest
 
 from instalake import schemas
 from instalake.plans.matching import products, titles
-from instalake.sources.datasets import read_tables
 from tests.brute_force import components_of
 from tests.support import assert_same_rows, at, records, table, write_tables
 
@@ -55,13 +54,9 @@ def assert_best_matches(spark, data_dir):
         if (own := trigrams(form))
     }
     best = {(form, max(similarities.values())) for form, similarities in scores.items()}
-    by_default = titles.approx_title_match(spark, data_dir)
-    throughout = titles.match_to_catalog(*read_tables(spark, data_dir, "offers", "smartphones"), exact_from=0.7)
-    for found, exact_from in [(by_default.collect(), 0.8), (throughout.collect(), 0.7)]:
-        certain = [(row.normal_title, row.similarity) for row in found if row.similarity >= exact_from]
-        assert_same_rows(certain, [match for match in best if match[1] >= exact_from])
-        assert all(scores[form][model] == similarity >= 0.7 for form, model, similarity in found)
-        assert len({row.normal_title for row in found}) == len(found)
+    found = titles.approx_title_match(spark, data_dir).collect()
+    assert_same_rows([(row.normal_title, row.similarity) for row in found], [match for match in best if match[1] >= 0.7])
+    assert all(scores[form][model] == similarity for form, model, similarity in found)
 
 
 @pytest.fixture
@@ -129,3 +124,17 @@ def test_resolved_products_agree_with_model_numbers_and_storage(spark, data_dir)
     right = verdicts[True, True]
     assert right / (right + verdicts[True, False]) > 0.98
     assert right / (right + verdicts[False, True]) > 0.9
+
+
+def test_one_title_in_two_configurations_is_two_products(spark):
+    sizes = [("1000", "4 Гб", "64 Гб")] * 2 + [("1000", None, "64 Гб"), ("2500", "12 Гб", "512 Гб")]
+    offers = table(spark, schemas.OFFERS, [(at(), "Acme K1", price, "A", *rest) for price, *rest in sizes])
+    resolved = products.resolve_products(offers, table(spark, schemas.SMARTPHONES, [])).collect()
+    assert sorted((row.ram_mb, row.offers) for row in resolved) == [(4096, 3), (12288, 1)]
+    assert len({row.product_id for row in resolved}) == 2
+
+
+def test_a_lost_space_is_found_between_words_of_any_length(spark):
+    words = ["a" * 70, "b" * 90]
+    mentions = table(spark, "word string", zip([*words * 8, "".join(words)]))
+    assert products.learn_typos(mentions).collect() == [("".join(words), words)]
