@@ -67,28 +67,72 @@ def with_component(
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Every `node` that can reach one of the distinct `sources`: the least `hops`, and the lowest `source` that far.
 
-    Components of a checked size are searched side by side, each inside a task. In the others the frontier advances
-    by joins and the nodes behind it are cut away, until they too have fallen apart or the frontier dies out.
+    Components of a checked size are searched side by side, each inside a task. In the others, chains are first
+    collapsed into weighted edges, in a number of passes that grows with the logarithm of their length.
     """
     edges = materialize(edges)
     frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
-    return reduce(DataFrame.unionByName, _visits(edges, frontier))
+    small, large = _split_by_component_size(edges, frontier)
+    visits = small.repartition("component").sortWithinPartitions("component").mapInArrow(_search_components, frontier.schema)
+    if large is None:
+        return visits
+    return visits.unionByName(_search_large(*(large.select(part.columns).dropna() for part in (edges, frontier))))
+
+
+def _search_large(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Leaves hang on chains and junctions, and chains on junctions, so only the junctions need a search."""
+    steps = edges.union(edges.select("dst", "src")).where(F.col("src") != F.col("dst")).distinct().toDF("node", "via")
+    steps = materialize(steps.withColumn("length", F.lit(1)))
+
+    def of_degree(steps: DataFrame, degree: int) -> DataFrame:
+        nodes = steps.groupBy("node").agg(F.count("*").alias("degree"), F.min("via").alias("one"), F.max("via").alias("other"))
+        return materialize(nodes.where(F.col("degree") == degree).join(frontier, "node", "anti"))
+
+    def without(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+        sample = RowSample(steps)
+        for end in ("node", "via"):
+            steps = lookup_join(steps, nodes.select(F.col("node").alias(end)), [end], "anti", sample)
+        return steps
+
+    leaves = of_degree(steps, 1)
+    steps = materialize(without(steps, leaves))
+    chained = of_degree(steps, 2)
+    to_junctions = _chain_ends(chained)
+    ends = to_junctions.groupBy("node").agg(F.min("via").alias("one"), F.max("via").alias("other"), F.sum("length").alias("length"))
+    shortcuts = ends.select("one", "other", "length").union(ends.select("other", "one", "length")).distinct()
+    steps = materialize(without(steps, chained).unionByName(shortcuts.toDF("node", "via", "length")))
+
+    known, sample = frontier, RowSample(steps)
+    while not frontier.isEmpty():
+        offered = _beyond(steps, frontier, sample).withColumn("is_new", F.lit(True))
+        best = F.min(F.struct("hops", "source", "is_new")).alias("best")
+        merged = materialize(offered.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("node").agg(best))
+        known, frontier = (rows.select("node", "best.hops", "best.source") for rows in (merged, merged.where("best.is_new")))
+    known = materialize(known.unionByName(_beyond(to_junctions, known)))
+    return known.unionByName(_beyond(leaves.select("node", F.col("one").alias("via"), F.lit(1).alias("length")), known))
+
+
+def _chain_ends(chained: DataFrame) -> DataFrame:
+    """For each node with two neighbours and both ways from it, the first junction (`via`) and the `length` to it.
+
+    A walk that has come to a node from one side goes on as that node's own walk does, which doubles it in each pass.
+    """
+    ways = (chained.select("node", back, "node", via, F.lit(1)) for back, via in (("one", "other"), ("other", "one")))
+    walks = reduce(DataFrame.union, (way.toDF("node", "back", "before", "via", "length") for way in ways))
+    while True:
+        onward = walks.toDF("via", "before", "next_before", "next_via", "next_length")
+        joined = materialize(walks.join(onward, ["via", "before"], "left"))
+        if joined.where(F.isnotnull("next_via")).isEmpty():
+            return joined.select("node", "via", "length")
+        moved = F.coalesce("next_before", "before"), F.coalesce("next_via", "via")
+        walks = joined.select("node", "back", *moved, F.col("length") + F.zeroifnull("next_length")).toDF(*walks.columns)
 
 
-def _visits(edges: DataFrame, frontier: DataFrame) -> Iterator[DataFrame]:
-    """Finding components is dearer than one hop, so ever more hops are taken between two attempts."""
-    for attempt in count(1):
-        small, large = _split_by_component_size(edges, frontier)
-        side_by_side = small.repartition("component").sortWithinPartitions("component")
-        yield side_by_side.mapInArrow(_search_components, frontier.schema)
-        if large is None:
-            return
-        edges, frontier = (large.select(part.columns).dropna() for part in (edges, frontier))
-        for _ in range(4**attempt):
-            yield frontier
-            edges, frontier = _advance(edges, frontier)
-            if frontier.isEmpty():
-                return
+def _beyond(steps: DataFrame, visits: DataFrame, sample: RowSample | None = None) -> DataFrame:
+    """The best visit that each `node` can get from the visited nodes that are a step away."""
+    reached = lookup_join(steps, visits.withColumnRenamed("node", "via"), ["via"], "inner", sample)
+    visit = F.struct((F.col("hops") + F.col("length")).cast("int").alias("hops"), "source")
+    return reached.groupBy("node").agg(F.min(visit).alias("visit")).select("node", "visit.*")
 
 
 def _split_by_component_size(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -130,22 +174,6 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return between.select(F.greatest("_one", "_other").alias("src"), F.least("_one", "_other").alias("dst")).distinct()
 
 
-def _advance(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The edges that do not touch the frontier, and the nodes one hop beyond it."""
-    sample, marked = RowSample(edges), edges
-    for end in ("src", "dst"):
-        visits = frontier.select(F.col("node").alias(end), F.struct("hops", "source").alias(f"{end}_visit"))
-        marked = lookup_join(marked, visits, [end], sample=sample)
-    marked = materialize(marked)
-    outward = marked.where(F.isnull("src_visit") != F.isnull("dst_visit"))
-    beyond = F.when(F.isnull("src_visit"), F.col("src")).otherwise(F.col("dst"))
-    visit = F.coalesce("src_visit", "dst_visit")
-    next_frontier = outward.groupBy(beyond.alias("node")).agg(
-        (F.min(visit["hops"]) + 1).alias("hops"), F.min(visit["source"]).alias("source")
-    )
-    return marked.where(visit.isNull()).select("src", "dst"), materialize(next_frontier)
-
-
 def _tuples(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(batch[name].to_pylist() for name in names))

@@ -25,13 +25,15 @@ def find_rings(uses: DataFrame) -> DataFrame:
     people = uses.where(F.isnotnull("iin"))
     components = connected_components(star_edges(people.where(F.isnotnull("ctn")), ["ctn"], "iin"))
     members = materialize(with_component(people, "iin", components))
-    rings = members.groupBy("component").agg(
+    everyone = members.select("iin", "component").distinct()
+    phones = members.select("ctn", "blacklisted", "component").distinct()
+    rings = everyone.unionByName(phones, allowMissingColumns=True).groupBy("component")
+    rings = rings.agg(
         F.min("iin").alias("ring_id"),
-        F.count_distinct("iin").alias("ring_size"),
-        F.count_distinct("ctn").alias("ring_phones"),
-        F.count_distinct(F.when(F.col("blacklisted"), F.col("ctn"))).alias("listed_phones"),
+        F.count("iin").alias("ring_size"),
+        F.count("ctn").alias("ring_phones"),
+        F.count_if("blacklisted").alias("listed_phones"),
     )
-    everyone = members.select("iin", "component").distinct()
     return lookup_join(everyone, rings, ["component"], sample=RowSample(members)).drop("component")
 
 

@@ -2,20 +2,23 @@
 
 Whether a plan is granted depends on which earlier ones were, so no window function can express this. Each task
 walks its sorted rows instead. A person with more rows than one task should take, such as a filler number, is cut
-into slices that are walked in parallel from guessed opening balances. The first slice's guess is right, and each
-pass makes at least one more right; a pass that changes no guess proves them all.
+into slices. Their opening balances are found in order, passing over slices in which nothing can be granted, and then
+all slices are walked side by side. So no row is walked more than twice.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instalake.operators.decisions import ARRIVAL, DEFAULT_POLICY, Policy, is_approved
 from instalake.operators.sequences import SLICE, OrderedGroups
 from instalake.plans.lending.batches import decided_applications
-from instalake.workspace import materialize, pin
+from instalake.workspace import materialize
 
 
 def stack_plans(decided: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -36,15 +39,24 @@ def stacked_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _opening_balances(hot_plans: DataFrame, policy: Policy) -> DataFrame:
     """What is committed at the start of each slice; one row per slice."""
-    earlier_slices = Window.partitionBy("iin").orderBy(SLICE)
-    spent = F.sum(F.when(F.col("granted"), F.col("price")).otherwise(0)).alias("spent")
-    opening = (F.sum("spent").over(earlier_slices) - F.col("spent")).alias("opening")
-    guess = None
-    while True:
-        implied = pin(_walk(hot_plans, guess, policy).groupBy("iin", SLICE).agg(spent).select("iin", SLICE, opening))
-        if guess is not None and set(implied.collect()) == set(guess.collect()):
-            return implied
-        guess = implied
+
+    def as_table(rows: list[tuple]) -> DataFrame:
+        return hot_plans.sparkSession.createDataFrame(rows, f"iin string, {SLICE} int, opening bigint").coalesce(1)
+
+    hot_plans = materialize(hot_plans.repartition("iin", SLICE).sortWithinPartitions(SLICE))
+    extremes = hot_plans.groupBy(SLICE, "iin").agg(F.min("price"), F.max("income")).collect()
+    balances, openings = Counter(), []
+    for slice_no, slices in groupby(sorted(extremes), itemgetter(0)):
+        may_grow = []
+        for _, iin, lowest_price, highest_income in slices:
+            openings.append((iin, slice_no, balances[iin]))
+            if policy.affords(balances[iin] + lowest_price, highest_income):
+                may_grow.append(openings[-1])
+        if may_grow:
+            plans = hot_plans.where((F.col(SLICE) == slice_no) & F.col("iin").isin([row[0] for row in may_grow]))
+            granted = _walk(plans, as_table(may_grow), policy).where("granted")
+            balances.update(dict(granted.groupBy("iin").sum("price").collect()))
+    return as_table(openings)
 
 
 def _walk(sliced_plans: DataFrame, openings: DataFrame | None, policy: Policy) -> DataFrame:

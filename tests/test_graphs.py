@@ -87,3 +87,13 @@ def test_risk_spread_equals_twenty_steps_of_all_nodes_at_once(spark, any_dir):
         }
     expected = [(node[1], len(neighbours[node]), score) for node, score in scores.items() if node[0] == "person"]
     assert_same_rows(identities.blacklist_risk_spread(spark, any_dir), expected)
+
+
+def test_a_chain_too_long_for_one_task_takes_few_jobs(spark):
+    edges = [(node, node + 1) for node in range(1000)] + [(300, 700), (500, 2000), (40, 42), (990, 3000), (3000, 995)]
+    spark.sparkContext.setJobGroup("chain", "a long chain")
+    with configured(spark, {TASK_EDGES_SETTING: "1000"}):
+        found = nearest_sources(table(spark, "src bigint, dst bigint", edges), table(spark, "node bigint", [(0,)]))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("chain")) < 200
+    assert_same_rows(found, [(node, *visit) for node, visit in search(neighbours_of(edges), [0]).items()])
