@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from instalake.session import STATE_ON_DISK, configured
 from instalake.sources.filesystem import Folder
 from instalake.sources.tables import VersionedTable
 from instalake.workspace import short_lived
@@ -28,7 +29,8 @@ class Progress:
         """Call `store` with each micro-batch and its load id.
 
         A batch that is replayed after a failure has the same id again, which lets a table skip it. A stream that
-        starts afresh in another place gets other ids, so its replay of the input is stored.
+        starts afresh in another place gets other ids, so its replay of the input is stored. State is kept in RocksDB
+        unless the session names a store of its own.
         """
         stream_id = self._stream_id(stream)
 
@@ -36,13 +38,15 @@ class Progress:
             with short_lived(batch.sparkSession):
                 store(batch, f"{stream_id}-{batch_no}")
 
-        return (
-            stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", f"{self.path}/checkpoint={stream_id}")
-            .trigger(**self._trigger())
-            .foreachBatch(run_batch)
-            .start()
-        )
+        spark = stream.sparkSession
+        with configured(spark, {name: spark.conf.get(name, value) for name, value in STATE_ON_DISK.items()}):
+            return (
+                stream.writeStream.outputMode(output_mode)
+                .option("checkpointLocation", f"{self.path}/checkpoint={stream_id}")
+                .trigger(**self._trigger())
+                .foreachBatch(run_batch)
+                .start()
+            )
 
     def start_upserts(self, aggregates: DataFrame, table: VersionedTable) -> StreamingQuery:
         """Upsert the groups of a streaming aggregation that each batch changes. A replay writes the same values."""
