@@ -5,56 +5,56 @@ Bytes after a file's last whole record are ignored, and a file without a whole r
 """
 
 from collections.abc import Iterator
-from urllib.parse import quote
+from itertools import pairwise
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from instalake.operators.skew import partitions_for
+from instalake.operators.joins import lookup_join
+from instalake.operators.skew import estimated_bytes, partitions_for
 from instalake.sources.datasets import file_stream_options
+from instalake.workspace import materialize
 
 RECORDS_PER_CHUNK = 1024
 RECORDS_PER_RANGE = 1024 * RECORDS_PER_CHUNK
 
+# Any byte gives the same records. This one, the high byte of every year from 1792 to 2047, gives the shortest lines.
+_SEPARATOR = b"\x07"
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-def chunk_payloads(files: DataFrame, width: int, records_per_chunk: int = RECORDS_PER_CHUNK) -> DataFrame:
+
+def chunk_payloads(
+    files: DataFrame, width: int, records_per_chunk: int = RECORDS_PER_CHUNK, wanted: DataFrame | None = None
+) -> DataFrame:
     """Chunks of files that are held whole in a `payload` column, dealt out over all tasks.
 
-    The other columns name the file and are kept.
+    The other columns name the file and are kept. A table of `wanted` files is joined on them after the cut, so that
+    no whole payload is ever shuffled.
     """
     names = [name for name in files.columns if name != "payload"]
     chunks = _cut(files.withColumn("first_record", F.lit(0)), width, records_per_chunk)
+    if wanted is not None:
+        chunks = lookup_join(chunks, wanted, names, "inner")
     return chunks.repartition(partitions_for(files), *names, "first_record")
 
 
 def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: int = RECORDS_PER_RANGE) -> DataFrame:
     """Chunks of the files at `path`, whatever their size, each with its `file`.
 
-    Spark reads small files itself. It cannot split a binary file or read one above 2 GiB, so a file of more than
-    one range is divided by its length and each range is fetched by a task of its own.
+    All bytes come through Hadoop, with its schemes and credentials. Spark's binary reader cannot split a file or read
+    one above 2 GiB, so a file of more than one range is read by many tasks as lines, which are then joined again.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     range_bytes = records_per_range * width
-    small = files.where(F.col("length") <= range_bytes).select(
+    pieces = files.where(F.col("length") <= range_bytes).select(
         F.col("path").alias("file"), F.lit(0).alias("first_record"), F.col("content").alias("payload")
     )
-    ranges = files.where(F.col("length") > range_bytes).select(
-        F.col("path").alias("file"), F.explode(_starts(F.col("length"), width, records_per_range)).alias("first_record")
-    )
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for wanted in (row for batch in batches for row in batch.to_pylist()):
-            system, location = FileSystem.from_uri(quote(wanted["file"], safe="/:@"))
-            with system.open_input_file(location) as file:
-                payload = file.read_at(range_bytes, wanted["first_record"] * width)
-            yield pa.RecordBatch.from_pylist([{**wanted, "payload": payload}])
-
-    large = ranges.repartition(partitions_for(files), "file", "first_record").mapInArrow(
-        fetch, "file string, first_record bigint, payload binary"
-    )
-    return _cut(small.unionByName(large), width, RECORDS_PER_CHUNK)
+    if estimated_bytes(files) > range_bytes:
+        lines = spark.read.text(path, lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
+        pieces = pieces.union(_aligned(_byte_ranges(lines.where(F.col("_metadata.file_size") > range_bytes)), width))
+    return _cut(pieces, width, RECORDS_PER_CHUNK)
 
 
 def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -78,6 +78,52 @@ def split_records(chunks: DataFrame, width: int, keep_empty_files: bool = False)
     ).drop("first_record", "chunk", "place")
 
 
+def _byte_ranges(lines: DataFrame) -> DataFrame:
+    """The files behind `lines` as consecutive runs of `bytes`, each with its `file` and its `start` there."""
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = lines.select(file, "_metadata.file_size", "_metadata.file_block_start", F.col("value").cast("binary"))
+    runs = lines.toDF("file", "size", "split", "bytes")
+    runs = materialize(runs.mapInArrow(_join_lines, runs.schema).withColumn("run", F.monotonically_increasing_id()))
+
+    # Every line was closed with a separator, which the last may not have had, and the reader skips a byte order mark
+    # at the start of a file. The file's size tells both.
+    length, in_file = F.col("length"), Window.partitionBy("file")
+    sizes = runs.select("file", "size", "split", "run", F.length("bytes").alias("length"))
+    before = F.sum(length).over(in_file.orderBy("split", "run")) - length
+    skipped = F.when(F.sum(length).over(in_file) < F.col("size"), F.lit(_BYTE_ORDER_MARK)).otherwise(F.lit(b""))
+    placed = runs.join(sizes.select("run", before.alias("before"), skipped.alias("skipped")), "run")
+    is_first = F.col("before") == 0
+    start = F.when(is_first, 0).otherwise(F.col("before") + F.length("skipped"))
+    whole = F.when(is_first, F.concat("skipped", "bytes")).otherwise(F.col("bytes"))
+    kept = F.least(F.length(whole), F.col("size") - start).cast("int")
+    return placed.select("file", start.alias("start"), F.substring(whole, 1, kept).alias("bytes"))
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = {end for name in ("file", "split") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            run = _SEPARATOR.join([*batch["bytes"][start:end].to_numpy(zero_copy_only=False), b""])
+            yield batch.slice(start, 1).drop_columns("bytes").append_column("bytes", pa.array([run]))
+
+
+def _aligned(ranges: DataFrame, width: int) -> DataFrame:
+    """Runs of whole records. One that lies across ranges is put together from its fragments, `width` at most."""
+    start, length = F.col("start"), F.length("bytes")
+    head = F.least(F.pmod(-start, width), length).cast("int")
+    body = (length - head) - (length - head) % width
+
+    def part(skip: Column, size: Column) -> Column:
+        record_no, data = F.call_function("div", start + skip, F.lit(width)), F.substring("bytes", skip + 1, size)
+        return F.struct(record_no.alias("first_record"), data.alias("payload"))
+
+    fragments = ranges.select("file", start, F.inline(F.array(part(F.lit(0), head), part(head + body, length))))
+    in_order = F.sort_array(F.collect_list(F.struct(start, "payload")))["payload"]
+    record = F.aggregate(in_order, F.lit(b""), lambda so_far, fragment: F.concat(so_far, fragment))
+    inner = ranges.select("file", F.inline(F.array(part(head, body))))
+    return inner.union(fragments.groupBy("file", "first_record").agg(record)).where(F.length("payload") >= width)
+
+
 def _cut(pieces: DataFrame, width: int, records_per_chunk: int) -> DataFrame:
     places = pieces.select("*", F.explode_outer(_starts(F.length("payload"), width, records_per_chunk)).alias("place"))
     return places.withColumns(

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instalake import schemas
 from instalake.operators.messages import screen_messages, valid_entries
-from instalake.operators.records import DEFAULT_LAYOUT, ENTRY, RecordLayout
+from instalake.operators.records import DEFAULT_LAYOUT, ENTRY, RecordLayout, screen_records
 from instalake.operators.screening import accepted, only_if_rejected, rejected
 from instalake.operators.skew import spread
-from instalake.plans.blacklist.dumps import records_in_payloads
 from instalake.plans.blacklist.upkeep import copy_blacklist
 from instalake.sources.datasets import stream_table
+from instalake.sources.fixed_width import chunk_payloads, split_records
 from instalake.sources.quarantine import Quarantine
 from instalake.sources.tables import AppendTable, FolderTable, VersionedTable
 from instalake.streaming.progress import Progress
@@ -100,7 +100,8 @@ def start_dump_loading(
         contents = batch.groupBy(F.sha2("payload", 256).alias("content_hash")).agg(F.min("file").alias("file"))
         known = loaded_files.read().where(F.col("load_id") != load_id).drop("file")
         new_files = materialize(contents.join(known, "content_hash", "left").where(F.isnull("load_id")).drop("load_id"))
-        decoded = records_in_payloads(batch.select("file", "payload").join(new_files, "file"), layout)
+        chunks = chunk_payloads(batch.select("file", "payload"), layout.width, wanted=new_files)
+        decoded = screen_records(split_records(chunks, layout.width), layout)
         screened = materialize(only_if_rejected(decoded, "file", "record"))
         quarantine.put("decode", rejected(screened).drop(*ENTRY), load_id)
         records.append(accepted(screened), load_id)
