@@ -21,10 +21,11 @@ from instalake.operators.pages import DEFAULT_SHOP
 from instalake.operators.screening import BLACKLIST_LIMITS, LOG_LIMITS, column_types
 from instalake.plans.blacklist.dumps import records_in_files, run_decoding
 from instalake.plans.blacklist.publishing import run_publishing
-from instalake.plans.catalog.build import run_catalog_build
+from instalake.plans.catalog.build import catalog_at, run_catalog_build
 from instalake.plans.catalog.upkeep import CATALOG_KEY, run_catalog_upsert
 from instalake.plans.crawl.extraction import run_extraction
-from instalake.plans.lending.requests import ANSWERS, DecisionOutputs, run_decisions
+from instalake.plans.flows.export import run_export
+from instalake.plans.lending.requests import ANSWERS, DECIDED, DecisionOutputs, run_decisions
 from instalake.session import build_session
 from instalake.sources import csv_files
 from instalake.sources.database import DatabaseTable, configured_database
@@ -67,15 +68,13 @@ def open_table(spark: SparkSession, location: str, schema: str, types: str = "")
     return FolderTable(spark, location, schema)
 
 
-def open_lookup(
-    spark: SparkSession, location: str, schema: str, keys: Sequence[str] = ()
-) -> AppendTable | VersionedTable:
-    """Like `open_table`, for a table that is only read and may be one that is kept in versions."""
+def read_lookup(spark: SparkSession, location: str, schema: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows at a TABLE location as they stand now, whether or not the table is kept in versions."""
     if not location.startswith(DATABASE_PREFIX):
         versioned = VersionedTable(spark, location, schema, keys)
         if versioned.exists():
-            return versioned
-    return open_table(spark, location, schema)
+            return versioned.read()
+    return open_table(spark, location, schema).read()
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
@@ -118,6 +117,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("decode", _decode, dumps="FILES", output="FOLDER")
 
     options = command("publish", _publish, entries="CSV", topic="TOPIC")
+    options.add_argument("--multi-line", action="store_true", help="fields may hold line breaks, as decode writes them")
     options.add_argument("--key-bytes", type=int, default=KEY_BYTES, choices=range(1, LONGEST_KEY_BYTES + 1))
     options.add_argument("--load-id", help="a name that makes repeating this run harmless (folder topics only)")
 
@@ -135,6 +135,8 @@ def build_parser() -> argparse.ArgumentParser:
     mode.add_argument("--progress", metavar="FOLDER", help="read the requests as a stream and keep its progress here")
     options.add_argument("--poll-seconds", type=float, help="keep the stream running instead of stopping when drained")
 
+    command("export", _export, rejects=False, output="FOLDER")
+
     options = command("query", _query, rejects=False, data="FOLDER")
     options.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
     options.add_argument(
@@ -160,10 +162,9 @@ def _catalog(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _reprice(spark: SparkSession, given: argparse.Namespace) -> None:
     """Merge a products CSV into a catalog that is kept in versions, so that no model's id ever changes."""
-    catalog = VersionedTable(spark, given.catalog, schemas.SMARTPHONES, CATALOG_KEY)
-    published = FolderTable(spark, given.catalog, schemas.SMARTPHONES)
-    if published.folder.exists() and not catalog.exists():
-        published.folder.replace(lambda path: VersionedTable(spark, path, catalog.schema).replace(published.read()))
+    catalog, plain = catalog_at(spark, given.catalog), FolderTable(spark, given.catalog, schemas.SMARTPHONES)
+    if plain.folder.exists() and not catalog.exists():
+        catalog.replace(plain.read())
     run_catalog_upsert(csv_files.read_products(spark, given.products), catalog)
 
 
@@ -174,7 +175,8 @@ def _decode(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, given: argparse.Namespace) -> None:
     """Publish the records of a blacklist CSV to the topic."""
-    fields, topic = csv_files.read_blacklist(spark, given.entries), open_topic(spark, given.topic)
+    read = csv_files.read_blacklist if given.multi_line else csv_files.read_blacklist_lines
+    fields, topic = read(spark, given.entries), open_topic(spark, given.topic)
     run_publishing(fields, topic, _quarantine(spark, given), given.key_bytes, given.load_id)
 
 
@@ -189,13 +191,14 @@ def _ingest(spark: SparkSession, given: argparse.Namespace) -> None:
 def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
     """Decide raw requests, in one batch or as a stream, and write the answers and the audit log."""
     lookups = Lookups(
-        open_lookup(spark, given.blacklist, schemas.BLACKLIST).read,
-        open_lookup(spark, given.catalog, schemas.SMARTPHONES, CATALOG_KEY).read,
+        lambda: read_lookup(spark, given.blacklist, schemas.BLACKLIST),
+        lambda: read_lookup(spark, given.catalog, schemas.SMARTPHONES, CATALOG_KEY),
     )
     outputs = DecisionOutputs(
         FolderTable(spark, given.answers, ANSWERS, file_format="json"),
         open_table(spark, given.log, schemas.DECISION_LOGS, column_types(LOG_LIMITS)),
         _quarantine(spark, given),
+        FolderTable(spark, f"{given.answers.rstrip('/')}.decided", DECIDED),
     )
     policy = Policy(given.term_months, given.income_share)
     if given.progress:
@@ -208,6 +211,11 @@ def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
         run_decisions(requests, lookups.blacklist(), lookups.catalog(), outputs, policy, given.load_id)
 
 
+def _export(spark: SparkSession, given: argparse.Namespace) -> None:
+    """Copy the database's catalog, blacklist and audit log to verified Parquet folders and print their parent."""
+    print(run_export(spark, configured_database(spark), given.output))
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:
     """Run a named query over the tables in a data folder."""
     result = named_queries()[given.name](spark, given.data)

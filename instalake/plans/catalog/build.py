@@ -1,7 +1,5 @@
 """The catalog job: the products CSV in, average prices by brand and model out, as files and as a database table."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +7,36 @@ from instalake import schemas
 from instalake.operators.catalog import MODEL, average_prices, number_models, with_brand_and_model
 from instalake.operators.joins import null_safe_join
 from instalake.operators.skew import spread
+from instalake.plans.catalog.upkeep import CATALOG_KEY
 from instalake.sources import csv_files
-from instalake.sources.database import DatabaseTable, NoDatabaseError, scratch_table
+from instalake.sources.database import DatabaseTable, scratch_table
 from instalake.sources.datasets import read_table, read_tables
-from instalake.sources.filesystem import Folder
-from instalake.sources.tables import column_names
+from instalake.sources.tables import VersionedTable
 from instalake.workspace import scratch_path
 
-logger = logging.getLogger(__name__)
+FILES_ONLY_SETTING = "spark.instalake.catalogFilesOnly"
 
 
 def optional_catalog_table(spark: SparkSession) -> DatabaseTable | None:
-    """A scratch table for the catalog's database copy; None on a cluster that has no database."""
-    try:
-        return scratch_table(spark, "smartphones", schemas.SMARTPHONES)
-    except NoDatabaseError as problem:
-        logger.warning("the catalog is published as files only: %s", problem)
+    """A scratch table for the catalog's database copy; None only if the session asks for files alone."""
+    if spark.conf.get(FILES_ONLY_SETTING, "false").lower() == "true":
         return None
+    return scratch_table(spark, "smartphones", schemas.SMARTPHONES)
+
+
+def catalog_at(spark: SparkSession, folder: str) -> VersionedTable:
+    """The catalog in a folder. Rebuilds and price updates both add a version to it, each in one atomic step."""
+    return VersionedTable(spark, folder, schemas.SMARTPHONES, CATALOG_KEY)
 
 
 def publish_catalog(catalog: DataFrame, folder: str, table: DatabaseTable | None = None) -> DataFrame:
-    """Replace the Parquet `folder` and the database `table`, and return the rows as published.
+    """Replace the Parquet catalog in `folder` and the database `table`, and return the rows as published.
 
     The table is filled from the files, so both copies hold the same rows and ids.
     """
-    Folder(catalog.sparkSession, folder).replace(catalog.select(column_names(schemas.SMARTPHONES)).write.parquet)
-    published = catalog.sparkSession.read.schema(schemas.SMARTPHONES).parquet(folder)
+    files = catalog_at(catalog.sparkSession, folder)
+    files.replace(catalog)
+    published = files.read()
     if table is not None:
         table.replace(published)
     return published

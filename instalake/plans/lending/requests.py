@@ -12,35 +12,44 @@ from instalake.operators.requests import APPLICATION_FIELDS, REQUEST_KEYS, parse
 from instalake.operators.screening import LOG_LIMITS, exceeds
 from instalake.operators.skew import spread
 from instalake.sources.datasets import read_table, read_tables
+from instalake.sources.filesystem import run_stamp
 from instalake.sources.quarantine import Quarantine
-from instalake.sources.tables import AppendTable, FolderTable
+from instalake.sources.tables import AppendTable, FolderTable, column_names
 from instalake.workspace import materialize, scratch_path
 
 ANSWERS = "request_id bigint, result string, reason string"
+DECIDED = f"{schemas.API_REQUESTS}, ctn string, result string, reason string, error string, response_json string"
 PARSED_APPLICATIONS = schemas.APPLICATIONS.replace("application_id", "request_id")
 
 
 @dataclass(frozen=True)
 class DecisionOutputs:
-    """Where the decision job stores its answers, audit rows and errors."""
+    """Where the decision job stores its answers, audit rows and errors, and the `decided` batches they come from."""
 
     answers: AppendTable
     log: AppendTable
     quarantine: Quarantine
+    decided: FolderTable
 
     @classmethod
     def under(cls, spark: SparkSession, folder: str) -> "DecisionOutputs":
-        """All three in subfolders of one folder. Answers are JSON lines in which a null reason is left out."""
+        """All four in subfolders of one folder. Answers are JSON lines in which a null reason is left out."""
         return cls(
             FolderTable(spark, f"{folder}/answers", ANSWERS, file_format="json"),
             FolderTable(spark, f"{folder}/logs", schemas.TRACED_LOGS),
             Quarantine(spark, f"{folder}/quarantine"),
+            FolderTable(spark, f"{folder}/decided", DECIDED),
         )
 
 
 def append_to_log(answers: DataFrame, log: AppendTable, load_id: str | None = None) -> DataFrame:
-    """Log the answers under serial ids that continue from the log's highest, and return those rows."""
+    """Log the answers under serial ids that continue from the log's highest, and return those rows.
+
+    A load that is already stored is not logged again, and its rows come with the ids that they were given then.
+    """
     log.create()
+    if load_id and (first_id := log.first_in_load(load_id)) is not None:
+        return log_rows(answers, first_id)
     highest = log.highest("id")
     rows = log_rows(answers, 1 if highest is None else highest + 1)
     log.append(rows, load_id)
@@ -57,13 +66,16 @@ def run_decisions(
 ) -> DataFrame:
     """Decide the requests, store each answer and its audit row, and return every request's answer or error.
 
-    Errors go to the quarantine's 'decide' stage with their body and leave no audit row. A repeated run with the
-    same `load_id` completes whatever an interrupted one left out and stores nothing twice.
+    Errors go to the quarantine's 'decide' stage with their body and leave no audit row.
+
+    The decisions are stored once under their `load_id`, and everything else is written from that copy. A repeated
+    run therefore completes what an interrupted one left out, with the same decisions whatever the lookups say by then.
     """
-    failed = F.isnotnull("error")
+    failed, load_id = F.isnotnull("error"), load_id or run_stamp()
     answered = answer_requests(requests, blacklist, catalog, policy)
-    decisions = materialize(answered.withColumn("body", F.when(failed, F.col("body"))))
-    errors = decisions.where(failed).select(*requests.columns, F.col("error").alias("reason"))
+    outputs.decided.append(answered.withColumn("body", F.when(failed, F.col("body"))), load_id)
+    decisions = outputs.decided.read_loads(load_id)
+    errors = decisions.where(failed).select(*column_names(schemas.API_REQUESTS), F.col("error").alias("reason"))
     outputs.quarantine.put("decide", errors, load_id)
     outputs.answers.append(decisions.where(~failed), load_id)
     append_to_log(decisions.where(~failed), outputs.log, load_id)

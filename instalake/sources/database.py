@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from instalake.sources.filesystem import Folder
 from instalake.sources.tables import column_names, no_rows
 from instalake.workspace import scratch_path
 
-URL_SETTING = "spark.instalake.jdbc.url"
-_CREDENTIAL_SETTINGS = {"user": "spark.instalake.jdbc.user", "password": "spark.instalake.jdbc.password"}
+SETTINGS_PREFIX = "spark.instalake.jdbc."
+URL_SETTING = f"{SETTINGS_PREFIX}url"
+DEFAULT_CONNECTIONS = 8
 
 
 class NoDatabaseError(RuntimeError):
@@ -26,11 +28,11 @@ class NoDatabaseError(RuntimeError):
 
 @dataclass(frozen=True)
 class Database:
-    """Connection settings. `properties` holds credentials and any other JDBC options."""
+    """Connection settings. `properties` holds credentials, the `driver` class and any other JDBC options."""
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     def options(self) -> dict[str, str]:
         tuning = {"numPartitions": str(self.connections), "batchsize": "10000", "fetchsize": "10000"}
@@ -61,12 +63,13 @@ class Database:
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session's `spark.instalake.jdbc.*` settings name."""
-    url = spark.conf.get(URL_SETTING, None)
+    """The database that the `spark.instalake.jdbc.*` settings name: `url`, `connections` and any JDBC option."""
+    settings = spark.conf.getAll
+    options = {name.removeprefix(SETTINGS_PREFIX): settings[name] for name in settings if name.startswith(SETTINGS_PREFIX)}
+    url, connections = options.pop("url", None), int(options.pop("connections", DEFAULT_CONNECTIONS))
     if not url:
         raise NoDatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
-    credentials = {name: spark.conf.get(setting, None) for name, setting in _CREDENTIAL_SETTINGS.items()}
-    return Database(url, {name: value for name, value in credentials.items() if value})
+    return Database(url, options, connections)
 
 
 def embedded_database(spark: SparkSession) -> Database:
@@ -80,11 +83,11 @@ def embedded_database(spark: SparkSession) -> Database:
 class DatabaseTable:
     """An `AppendTable` in a database, which can also be replaced.
 
-    Tasks write to a staging table, and one transaction moves the rows on. Readers therefore never see half a
-    write, and neither a retried task nor a repeated load stores a row twice.
+    Tasks write to a staging table, and one transaction moves its rows on or puts it in this table's place. Readers
+    therefore never see half a write, and neither a retried task nor a repeated load stores a row twice.
 
-    Reads are divided among the connections by the remainder of the first column, an integer; ranges of it would be
-    very uneven. `column_types`, such as 'phone VARCHAR(10)', overrides the default types when the table is created.
+    Each connection reads a range of the first column, an integer, cut at its quantiles. `column_types`, such as
+    'phone VARCHAR(10)', overrides the default types when the table is created.
     """
 
     STAGING_ATTEMPTS = 3
@@ -102,39 +105,79 @@ class DatabaseTable:
         self._create(self.name, self.schema, self.column_types)
 
     def read(self) -> DataFrame:
-        column, shares = column_names(self.schema)[0], self.database.connections
-        remainders = [f'ABS(MOD(COALESCE("{column}", 0), {shares})) = {share}' for share in range(shares)]
-        rows = self.spark.read.jdbc(
-            self.database.url, self.name, predicates=remainders, properties=self.database.options()
-        )
+        options = self.database.options()
+        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=self._ranges(), properties=options)
         return rows.to(StructType.fromDDL(self.schema))
 
     def highest(self, column: str) -> int | None:
         return self._value_of(f'SELECT MAX("{column}") AS highest FROM {self.name}')
 
+    def first_in_load(self, load_id: str) -> int | None:
+        ledger = self.spark.read.format("jdbc").options(**self.database.options(), dbtable=self._ledger()).load()
+        return (ledger.where(ledger["load_id"] == load_id).select("first_value").first() or [None])[0]
+
+    def count(self) -> int:
+        """The number of rows, as the database counts them."""
+        return self._value_of(f"SELECT COUNT(*) AS total FROM {self.name}")
+
     def replace(self, rows: DataFrame) -> None:
-        """Create the table if absent and make `rows` its whole contents."""
-        with self._staged(rows) as move_rows, self.database.transaction(self.spark) as execute:
-            execute(f"DELETE FROM {self.name}")
-            execute(move_rows)
+        """Create the table if absent and make `rows` its whole contents.
+
+        The staging table is swapped in, so each row is written once; as with Spark's overwrite, indexes and grants
+        are not carried over. A table with `column_types` keeps its definition instead, and the rows are copied.
+        """
+        with self._staged(rows) as staging, self.database.transaction(self.spark) as execute:
+            if self.column_types:
+                execute(f"DELETE FROM {self.name}")
+                execute(self._copy_from(staging))
+            else:
+                for old, new in ((self.name, f"{staging}_"), (staging, self.name), (f"{staging}_", staging)):
+                    execute(self._renaming(old, new))
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        ledger = f"{self.name}_loads"
-        if load_id:
-            self._create(ledger, "load_id string", "load_id VARCHAR(255)")
-        with self._staged(rows) as move_rows, self.database.transaction(self.spark) as execute:
+        ledger = load_id and self._ledger()
+        with self._staged(rows) as staging, self.database.transaction(self.spark) as execute:
             if load_id:
                 if execute(f'UPDATE {ledger} SET "load_id" = "load_id" WHERE "load_id" = ?', load_id):
                     return
-                execute(f"INSERT INTO {ledger} VALUES (?)", load_id)
-            execute(move_rows)
+                entry = f'CAST(? AS VARCHAR(255)), MIN("{column_names(self.schema)[0]}")'
+                execute(f"INSERT INTO {ledger} SELECT {entry} FROM {staging}", load_id)
+            execute(self._copy_from(staging))
+
+    def _ledger(self) -> str:
+        self._create(f"{self.name}_loads", "load_id string, first_value bigint", "load_id VARCHAR(255)")
+        return f"{self.name}_loads"
+
+    def _copy_from(self, staging: str) -> str:
+        columns = ", ".join(f'"{name}"' for name in column_names(self.schema))
+        return f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+
+    def _renaming(self, old: str, new: str) -> str:
+        is_derby, new = self.database.url.startswith("jdbc:derby:"), new.rpartition(".")[2]
+        return f"RENAME TABLE {old} TO {new}" if is_derby else f"ALTER TABLE {old} RENAME TO {new}"
+
+    def _ranges(self) -> list[str]:
+        """Conditions that part the rows about evenly, from a logarithmic histogram of under 3,000 bands."""
+        key = f'"{column_names(self.schema)[0]}"'
+        lowest = self._value_of(f"SELECT MIN({key}) AS lowest FROM {self.name}") or 0
+        band = f"FLOOR(64 * LN(ABS(CAST({key} AS DOUBLE PRECISION) - ({lowest})) + 1))"
+        banded = f"SELECT {key} AS id, {band} AS band FROM {self.name} WHERE {key} IS NOT NULL"
+        bands = sorted(self._query(f"SELECT MIN(id) AS low, COUNT(*) AS n FROM ({banded}) b GROUP BY band").collect())
+        share, passed, cuts = sum(size for _, size in bands) / self.database.connections, 0, []
+        for low, size in bands:
+            if passed >= share * (len(cuts) + 1):
+                cuts.append(low)
+            passed += size
+        if not cuts:
+            return ["1 = 1"]
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts))
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *inner, f"{key} >= {cuts[-1]}"]
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """Fill a new staging table and yield the statement that copies it into this table."""
+        """Fill a new staging table and yield its name. Whatever table has that name afterwards is dropped."""
         self.create()
         rows = rows.to(StructType.fromDDL(self.schema))
-        columns = ", ".join(f'"{name}"' for name in rows.columns)
         expected = rows.count()
         for _ in range(self.STAGING_ATTEMPTS):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
@@ -143,7 +186,7 @@ class DatabaseTable:
                 self._save(rows, "append", dbtable=staging)
                 # An executor that is lost just after its commit makes Spark write that partition again.
                 if self._value_of(f"SELECT COUNT(*) AS staged FROM {staging}") == expected:
-                    yield f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                    yield staging
                     return
             finally:
                 with self.database.transaction(self.spark) as execute:
@@ -155,18 +198,21 @@ class DatabaseTable:
         self._save(no_rows(self.spark, schema), "ignore", dbtable=name, **types)
 
     def _value_of(self, query: str) -> int | None:
-        return self.spark.read.format("jdbc").options(**self.database.options(), query=query).load().first()[0]
+        return self._query(query).first()[0]
+
+    def _query(self, query: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self.database.options(), query=query).load()
 
     def _save(self, rows: DataFrame, mode: str, **options) -> None:
         rows.write.format("jdbc").options(**self.database.options(), **options).mode(mode).save()
 
 
-def scratch_table(spark: SparkSession, label: str, schema: str) -> DatabaseTable:
-    """A table under a new name, so that a trial run never touches a real one.
-
-    It is in the configured database or, failing that, in an embedded one. The latter needs a local session, because
-    no other process can see it.
-    """
+def scratch_database(spark: SparkSession) -> Database:
+    """The configured database or, failing that, an embedded one. The latter needs a local session."""
     embed = is_local(spark) and not spark.conf.get(URL_SETTING, None)
-    database = embedded_database(spark) if embed else configured_database(spark)
-    return DatabaseTable(spark, database, f"{label}_{uuid.uuid4().hex[:8]}", schema)
+    return embedded_database(spark) if embed else configured_database(spark)
+
+
+def scratch_table(spark: SparkSession, label: str, schema: str) -> DatabaseTable:
+    """A table in the `scratch_database` under a new name, so that a trial run never touches a real one."""
+    return DatabaseTable(spark, scratch_database(spark), f"{label}_{uuid.uuid4().hex[:8]}", schema)

@@ -62,19 +62,6 @@ class Folder:
         staging._rename_to(target)
         return target.path
 
-    def replace(self, write: Callable[[str], None]) -> None:
-        """Put what `write` makes in this folder's place, once it is complete.
-
-        Unlike an overwrite, a failed write costs nothing and no reader finds the folder empty. What was here
-        before is kept beside it as `<path>.replaced-<time>`.
-        """
-        stamp = run_stamp()
-        staging = Folder(self.spark, f"{self.path}.staging-{stamp}")
-        write(staging.path)
-        if self.exists():
-            self._rename_to(Folder(self.spark, f"{self.path}.replaced-{stamp}"))
-        staging._rename_to(self)
-
     def _rename_to(self, target: "Folder") -> None:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}; is another writer at work?")

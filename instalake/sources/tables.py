@@ -27,6 +27,9 @@ class AppendTable(Protocol):
     def highest(self, column: str) -> int | None:
         """The greatest value in an integer column."""
 
+    def first_in_load(self, load_id: str) -> int | None:
+        """The least value that a load put into the first column, an integer; None if no such load is stored."""
+
 
 def column_names(schema: str) -> list[str]:
     """The names in a declared schema."""
@@ -76,6 +79,11 @@ class FolderTable:
         self._highest[column] = (loads, highest)
         return highest
 
+    def first_in_load(self, load_id: str) -> int | None:
+        if not self.folder.child(f"load={load_id}").exists():
+            return None
+        return self.read_loads(load_id).agg(F.min(column_names(self.schema)[0])).first()[0]
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.load(list(paths), self.file_format, self.schema, recursiveFileLookup=True)
 

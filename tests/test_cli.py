@@ -63,8 +63,19 @@ def test_repricing_a_published_catalog_keeps_its_ids(spark, tmp_path):
         (tmp_path / f"{name}.csv").write_text("\n".join(["title,price,seller,ram,memory", *lines]))
     cli.main(["catalog", "--products", f"{tmp_path}/old.csv", "--output", catalog], spark)
     cli.main(["reprice", "--products", f"{tmp_path}/new.csv", "--catalog", catalog], spark)
-    merged = cli.open_lookup(spark, catalog, schemas.SMARTPHONES, CATALOG_KEY).read()
+    merged = cli.read_lookup(spark, catalog, schemas.SMARTPHONES, CATALOG_KEY)
     assert_same_rows(merged, [(0, "Bolt", "One", 6), (1, "Acme", "One", 7)])
+    cli.main(["catalog", "--products", f"{tmp_path}/old.csv", "--output", catalog], spark)
+    assert_same_rows(cli.read_lookup(spark, catalog, schemas.SMARTPHONES, CATALOG_KEY), [(0, "Bolt", "One", 5)])
+    assert merged.count() == 2
+
+
+def test_a_cut_line_in_a_supplied_file_costs_only_itself(spark, quarantine, tmp_path):
+    good = [f'{number},"5550000001","2024-01-01 00:00:00"' for number in range(11)]
+    (tmp_path / "in.csv").write_text("\r\n".join(["id,phone,datetime", good[0], '2,"55500', *good[1:]]))
+    cli.main(["publish", f"--entries={tmp_path}/in.csv", f"--topic={tmp_path}/topic", "--quarantine", quarantine.path], spark)
+    assert cli.open_topic(spark, f"{tmp_path}/topic").messages.read().count() == 11
+    assert_same_rows(quarantine.read("publish").select("line_no", "malformed_line"), [(3, '2,"55500')])
 
 
 def test_a_named_query_writes_its_result(spark, awkward_dir, tmp_path):

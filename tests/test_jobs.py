@@ -13,22 +13,30 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from instalake import schemas
+from instalake.operators.bloom import FILTER_BYTES_SETTING
 from instalake.operators.decisions import APPROVED, BLACKLIST_REASON, INCOME_REASON, REFUSED, Policy, with_outcomes
 from instalake.operators.screening import accepted
 from instalake.plans.blacklist import dumps, screening, upkeep
-from instalake.plans.catalog.build import run_catalog_build
+from instalake.plans.catalog.build import catalog_at, run_catalog_build
 from instalake.plans.catalog.upkeep import run_catalog_upsert
 from instalake.plans.flows import end_to_end
 from instalake.plans.lending.audit_log import LogArchive
 from instalake.plans.lending.batches import lending_tables, run_batch_logging
-from instalake.plans.lending.requests import DecisionOutputs, run_decisions
+from instalake.plans.lending.requests import (
+    PARSED_APPLICATIONS,
+    DecisionOutputs,
+    append_to_log,
+    run_decisions,
+    run_request_parsing,
+)
+from instalake.session import configured
 from instalake.sources import csv_files
 from instalake.sources.database import DatabaseTable, embedded_database, scratch_table
 from instalake.sources.datasets import read_table, read_tables, stream_table
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.sources.topics import FolderTopic
 from tests.awkward import pack_record
-from tests.support import Crash, assert_same_rows, at, crashing, csv_rows, in_batches, records, table
+from tests.support import Crash, assert_same_rows, at, crashing, csv_rows, in_batches, plan_of, records, table
 
 
 def test_a_known_record_is_decoded_and_a_bad_one_costs_only_itself(spark, quarantine, tmp_path):
@@ -73,9 +81,9 @@ def test_a_second_catalog_build_replaces_both_copies(spark, tmp_path):
     ):
         products = table(spark, schemas.PRODUCTS_CSV, [{"title": title, "price": price} for title, price in offers])
         run_catalog_build(spark, csv_files.write_products(products, str(tmp_path)), folder, database_copy)
-    for copy in (spark.read.parquet(folder), database_copy.read()):
+    for copy in (catalog_at(spark, folder).read(), database_copy.read()):
         assert_same_rows(copy, [(0, None, None, None), (1, "B", '6.1" X, blue', 100)])
-    assert spark.read.parquet(f"{folder}.replaced-*").count() == 3
+    assert spark.read.parquet(f"{folder}/snapshots/version=1").count() == 3
 
 
 def test_merging_the_same_crawl_again_changes_nothing(spark, awkward_dir, tmp_path):
@@ -236,3 +244,32 @@ def test_the_prescreen_is_small_and_never_misses(spark, any_dir, tmp_path):
 def test_a_missing_summary_clears_nobody(spark, awkward_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         screening.prescreen(read_table(spark, awkward_dir, "applications"), str(tmp_path))
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_repeated_load_returns_the_ids_that_the_log_holds(spark, tmp_path, in_database):
+    log = FolderTable(spark, str(tmp_path), schemas.DECISION_LOGS)
+    log = scratch_table(spark, "logs", log.schema) if in_database else log
+    schema = "request_id bigint, url string, ctn string, result string, received_at timestamp_ntz"
+    answers = table(spark, schema, [(7, "/decide", "5", APPROVED, at())])
+    assert [append_to_log(answers, log, load_id).first().id for load_id in ("one", "two", "one")] == [1, 2, 1]
+    assert log.read().count() == 2
+
+
+def test_parsing_stores_typed_rows_and_sets_the_rest_aside(spark, quarantine, tmp_path):
+    body = json.dumps({"ctn": "05", "iin": 1, "smartphoneID": "3", "income": 2.5, "creationDate": "x"})
+    requests = [(1, "/decide", at(), body), (2, "/decide", at(), body[:-1])]
+    typed = FolderTable(spark, f"{tmp_path}/typed", PARSED_APPLICATIONS)
+    run_request_parsing(table(spark, schemas.API_REQUESTS, requests), typed, quarantine)
+    assert_same_rows(typed.read(), [(1, at(), "05", "1", 3, 2.5, "x")])
+    assert_same_rows(quarantine.read("parse"), [(*requests[1], "bad_request", "parse")])
+
+
+def test_the_prescreen_shuffles_applications_only_beyond_its_budget(spark, data_dir, as_if_huge, tmp_path):
+    applications, blacklist = read_tables(spark, data_dir, "applications", "blacklist")
+    screening.run_summary_publishing(blacklist, str(tmp_path))
+    within = screening.prescreen(applications, str(tmp_path))
+    with configured(spark, {FILTER_BYTES_SETTING: "8"}):
+        beyond = screening.prescreen(applications, str(tmp_path))
+    assert "hashpartitioning" not in plan_of(within) and "hashpartitioning" in plan_of(beyond)
+    assert_same_rows(*(rows.select("application_id", "maybe_listed") for rows in (within, beyond)))

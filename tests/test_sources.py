@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from instalake import schemas, workspace
 from instalake.operators.screening import BLACKLIST_LIMITS, column_types
+from instalake.plans.flows import export
+from instalake.session import configured
 from instalake.sources import csv_files
-from instalake.sources.database import DatabaseTable, embedded_database
+from instalake.sources.database import SETTINGS_PREFIX, DatabaseTable, configured_database, embedded_database
 from instalake.sources.fixed_width import chunk_payloads, read_chunks, split_records
 from instalake.sources.quarantine import Quarantine, RejectedRowsError
 from instalake.sources.tables import FolderTable, VersionedTable
@@ -28,6 +30,7 @@ ENTRIES = [
     (None, None, None),
     (-5, "", at()),
 ]
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2000"}
 
 
 def failing(rows):
@@ -61,12 +64,51 @@ def test_csv_written_by_other_tools_is_read(spark, tmp_path):
     assert [row.malformed_line.strip() for row in fields[1:]] == ['1,"2"', '1,"2","3","4"']
 
 
+def test_one_large_products_file_is_read_in_splits(spark, as_if_huge, tmp_path):
+    rng = random.Random(1)
+    titles = ["".join(rng.choices(' ,"\\\n\r\t#\0aя', k=rng.randint(1, 8))) for _ in range(300)] + ["line\n" * 900]
+    products = [(title, "1", None, "x", title[::-1]) for title in titles]
+    with open(tmp_path / "large.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, quoting=csv.QUOTE_ALL).writerows([("title", "price", "seller", "ram", "memory"), *products])
+    (tmp_path / "small.csv").write_text("title,price,seller,ram,memory\na,b,c,d,e\n")
+    with configured(spark, SMALL_SPLITS):
+        assert_same_rows(csv_files.read_products(spark, str(tmp_path)), [*products, tuple("abcde")])
+
+
+def test_database_settings_are_passed_on_and_connections_read_even_ranges(spark):
+    options = {"url": embedded_database(spark).url, "connections": "3", "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    with configured(spark, {SETTINGS_PREFIX + name: value for name, value in options.items()}):
+        database = configured_database(spark)
+    assert database.properties == {"driver": options["driver"]}
+    ids = [(None,), *((number**7 - 5,) for number in range(300))]
+    stored = DatabaseTable(spark, database, "numbers", "id bigint")
+    stored.replace(table(spark, "id bigint", ids))
+    assert_same_rows(stored.read(), ids)
+    assert [90 < size < 110 for _, size in stored.read().groupBy(F.spark_partition_id()).count().collect()] == [True] * 3
+
+
+def test_an_export_replaces_the_last_only_if_its_counts_agree(spark, tmp_path, monkeypatch):
+    database = embedded_database(spark)
+    stored = {name: DatabaseTable(spark, database, name, schema) for name, schema in export.SERVICE_TABLES.items()}
+    for target in stored.values():
+        target.create()
+    for entries in (ENTRIES[:1], ENTRIES):
+        stored["blacklist"].replace(table(spark, schemas.BLACKLIST, entries))
+        export.run_export(spark, database, str(tmp_path))
+    monkeypatch.setattr(DatabaseTable, "count", lambda _: 99)
+    with pytest.raises(export.IncompleteExportError):
+        export.run_export(spark, database, str(tmp_path))
+    assert_same_rows(export.read_export(spark, str(tmp_path))["blacklist"], ENTRIES)
+
+
 def test_binary_files_of_any_size_are_cut_into_records(spark, tmp_path):
     rng = random.Random(5)
     contents = {"empty": b"", "short": b"abc", "small": rng.randbytes(75), "large 100% #1": rng.randbytes(7 * 3000 + 6)}
+    contents |= {"a+mark": b"\xef\xbb\xbf" + rng.randbytes(7 * 1200 + 3) + b"\x07", "zeros": bytes(7 * 1200 + 6)}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    found = split_records(read_chunks(spark, str(tmp_path), 7, records_per_range=1100), 7)
+    with configured(spark, SMALL_SPLITS):
+        found = split_records(read_chunks(spark, str(tmp_path), 7, records_per_range=1100), 7)
     expected = [
         (name, n, content[7 * n : 7 * n + 7]) for name, content in contents.items() for n in range(len(content) // 7)
     ]

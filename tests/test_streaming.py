@@ -3,6 +3,7 @@
 Phones and identity numbers are made up.
 """
 
+import json
 import random
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from instalake import schemas
 from instalake.operators.catalog import MODEL
-from instalake.operators.decisions import REFUSED
+from instalake.operators.decisions import APPROVED, REFUSED
 from instalake.operators.screening import BLACKLIST_LIMITS, column_types
 from instalake.plans.lending.requests import DecisionOutputs
 from instalake.session import configured
@@ -172,6 +173,26 @@ def test_request_decisions(spark, feed, tmp_path, crash_after):
     assert sorted(row.id for row in log.collect()) == list(range(1, outputs.answers.read().count() + 1))
 
 
+@pytest.mark.parametrize(("sink", "write"), [("decided", "append"), ("quarantine", "put"), ("answers", "append")])
+def test_a_decision_is_final_though_both_lookups_change_before_the_restart(spark, feed, tmp_path, sink, write):
+    requests, outputs = feed.stream("api_requests"), DecisionOutputs.under(spark, str(tmp_path))
+    bodies = (json.dumps({"ctn": n, "iin": n, "smartphoneID": n, "income": 900, "creationDate": ""}) for n in range(3))
+    feed.deliver("api_requests", [(n, "/decide", at(), body) for n, body in enumerate(bodies)])
+
+    def run(listed: list[str], priced: list[int]) -> None:
+        entries = table(spark, schemas.BLACKLIST, [(1, phone, None) for phone in listed])
+        models = table(spark, schemas.SMARTPHONES, [(model, "Acme", "One", 12) for model in priced])
+        lookups = decisions.Lookups(lambda: entries, lambda: models)
+        decisions.start_request_decisions(requests, lookups, outputs, feed.progress).awaitTermination()
+
+    with crashing(getattr(outputs, sink), write), pytest.raises(StreamingQueryException, match="Crash"):
+        run([], [0, 1])
+    run(["0"], [0, 2])
+    for stored in (outputs.answers, outputs.log):
+        assert_same_rows(stored.read().select("request_id", "result"), [(0, APPROVED), (1, APPROVED)])
+    assert_same_rows(outputs.quarantine.read("decide").select("request_id", "reason"), [(2, "no_price")])
+
+
 def test_hourly_outcomes(spark, feed, tmp_path):
     applications, lookups = feed.stream("applications"), decisions.Lookups.in_folder(spark, feed.source_dir)
     hours = VersionedTable(spark, f"{tmp_path}/hours", decisions.HOURLY_OUTCOMES, ["hour_start"])
