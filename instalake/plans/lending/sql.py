@@ -240,3 +240,33 @@ SELECT date_trunc('week', refused_at)::DATE AS week_start, count(*) AS phones,
        count(*) FILTER (back_at <= refused_at + INTERVAL 720 HOUR) AS within_month, count(back_at) AS ever
 FROM phones GROUP BY ALL
 """
+
+POPULATION_STABILITY = f"""
+WITH {_REQUESTS}, sides AS (
+    SELECT true AS is_past, smartphone_id, income FROM applications
+    UNION ALL SELECT false, smartphone_id, income FROM parsed WHERE accepted
+), features AS (
+    SELECT is_past, unnest(['income', 'price', 'burden']) AS feature,
+           unnest([income, smartphone_price::DOUBLE,
+                   CASE WHEN isfinite(income) AND income > 0 THEN smartphone_price::DOUBLE / 12 / income END]) AS value
+    FROM sides LEFT JOIN smartphones USING (smartphone_id)
+), ranked AS (
+    SELECT feature, list(value ORDER BY value) AS past FROM features WHERE is_past AND isfinite(value) GROUP BY feature
+), cuts AS MATERIALIZED (
+    SELECT feature, [past[(k * len(past) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM ranked
+), banded AS (
+    SELECT feature, is_past,
+           CASE WHEN isfinite(value) THEN 1 + coalesce(len([cut FOR cut IN cuts IF cut < value]), 0) ELSE 0 END AS band
+    FROM features LEFT JOIN cuts USING (feature)
+    UNION ALL SELECT feature, NULL, unnest(range(11)) FROM (SELECT unnest(['income', 'price', 'burden']) AS feature)
+), shares AS (
+    SELECT feature, band::INTEGER AS band, count(*) FILTER (is_past) AS past_rows,
+           count(*) FILTER (NOT is_past) AS waiting_rows,
+           (past_rows + 1) / sum(past_rows + 1) OVER (PARTITION BY feature) AS p,
+           (waiting_rows + 1) / sum(waiting_rows + 1) OVER (PARTITION BY feature) AS q
+    FROM banded GROUP BY feature, band
+)
+SELECT * EXCLUDE (p, q), (q - p) * ln(q / p) AS contribution,
+       sum((q - p) * ln(q / p)) OVER (PARTITION BY feature) AS stability_index
+FROM shares
+"""

@@ -90,3 +90,20 @@ SELECT CASE grouping(crawled_at, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'crawl'
        count(*) - count(price) AS unpriced, {_PRICE_RANGE}
 FROM amounts GROUP BY ROLLUP (crawled_at, brand)
 """
+
+PRICE_LEVELS = f"""
+WITH {_PRICED}, crawls AS (
+    SELECT crawled_at, lag(crawled_at) OVER (ORDER BY crawled_at) AS previous FROM offers GROUP BY crawled_at
+), items AS (
+    SELECT now.crawled_at, split_part(now.title, ' ', 1) AS brand,
+           CASE WHEN now.price <= 3 * old.price AND old.price <= 3 * now.price THEN ln(now.price / old.price) END AS step
+    FROM quotes now JOIN crawls USING (crawled_at)
+    LEFT JOIN quotes old ON old.crawled_at = previous AND old.title = now.title AND old.seller = now.seller
+    WHERE now.title <> '' AND now.seller IS NOT NULL
+), ratios AS (
+    SELECT CASE WHEN grouping(brand) = 1 THEN 'crawl' ELSE 'brand' END AS grain, brand, crawled_at,
+           count(step) AS matched, exp(coalesce(avg(step), 0)) AS price_ratio
+    FROM items GROUP BY GROUPING SETS ((crawled_at, brand), (crawled_at))
+)
+SELECT *, 100 * product(price_ratio) OVER (PARTITION BY grain, brand ORDER BY crawled_at) AS price_level FROM ratios
+"""

@@ -14,9 +14,9 @@ from instalake.plans.flows import end_to_end
 from instalake.plans.flows import sql as flows_sql
 from instalake.plans.fraud import repeats, velocity
 from instalake.plans.fraud import sql as fraud_sql
-from instalake.plans.lending import audit_log, batches, reports, requests, scenarios, stacking
+from instalake.plans.lending import audit_log, batches, drift, reports, requests, scenarios, stacking
 from instalake.plans.lending import sql as lending_sql
-from instalake.plans.pricing import changes, medians, sellers, summaries
+from instalake.plans.pricing import changes, medians, sellers, summaries, trend
 from instalake.plans.pricing import sql as pricing_sql
 from instalake.session import configured
 from instalake.streaming import alerts, sessions
@@ -41,6 +41,8 @@ QUERIES_AND_SQL = [
     (normalized.catalog_normalized, catalog_sql.NORMALIZED_CATALOG),
     (summaries.spec_prices, pricing_sql.PRICES_BY_CONFIGURATION),
     (summaries.brand_price_rollup, pricing_sql.BRAND_ROLLUP),
+    (trend.market_price_trend, pricing_sql.PRICE_LEVELS),
+    (drift.applicant_population_shift, lending_sql.POPULATION_STABILITY),
     (medians.catalog_median_prices, pricing_sql.MARKET_MEDIANS),
     (medians.offer_price_outliers, pricing_sql.PRICE_OUTLIERS),
     (sellers.cheapest_sellers, pricing_sql.CHEAPEST_SELLERS),
