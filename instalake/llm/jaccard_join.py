@@ -156,10 +156,11 @@ def _shingle_sets(shingle_words: int, texts: Texts) -> Ragged:
 
 def _ordered_tokens(shingles: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """The nodes that share enough `tokens` to have a partner, with those tokens and their `frequencies`, rarest first."""
-    totals = shingles.groupBy("key").agg(F.sum(F.size("nodes")).alias("frequency"), F.count("*").alias("rows"))
-    counted = lookup_join(shingles, materialize(totals.where(F.col("rows") > 1).drop("rows")), ["key"])
-    frequency = F.coalesce("frequency", F.size("nodes")).alias("frequency")
-    by_node = counted.select(frequency, "key", F.explode("nodes").alias("node")).repartition("node").distinct()
+    parts = shingles.where("is_part")
+    totals = materialize(parts.groupBy("key").agg(F.sum(F.size("nodes")).alias("frequency")))
+    whole = shingles.where(~F.col("is_part")).withColumn("frequency", F.size("nodes"))
+    counted = lookup_join(parts, totals, ["key"], "inner").unionByName(whole)
+    by_node = counted.select("frequency", "key", F.explode("nodes").alias("node")).repartition("node").distinct()
     # No list is longer than its text.
     tokens = F.sort_array(F.collect_list(F.struct("frequency", "key")))
     ordered = by_node.groupBy("node").agg(tokens.alias("shared")).join(nodes, "node")
