@@ -37,7 +37,7 @@ _PIVOT, _REACHED, _OPEN = range(3)
 
 
 class JaccardTest:
-    """Tells exactly which of the sets in a batch are similar. Tokens that only one node has may be left out of `sets`."""
+    """Tells exactly which sets in a batch are similar. Tokens that only one node has may be left out of `sets`."""
 
     def __init__(self, sets: Ragged, sizes: np.ndarray, threshold: Fraction):
         self._sets, self._sizes, self._threshold = sets, sizes, threshold
@@ -154,7 +154,7 @@ def _in_tiles(members: DataFrame, first: Column, second: Column, role: Column) -
 
 
 def _tiles_of_strays(members: DataFrame, contents: DataFrame, roots: DataFrame) -> DataFrame | None:
-    """Tiles that set the nodes outside each circle's largest component against all its blocks; None if there are none."""
+    """Tiles that set the nodes outside each circle's largest component against all its blocks, or None."""
     members = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     sizes = members.groupBy("hub", "root").count()
     bulk = materialize(sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("pivot")))

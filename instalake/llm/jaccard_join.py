@@ -155,7 +155,7 @@ def _shingle_sets(shingle_words: int, texts: Texts) -> Ragged:
 
 
 def _ordered_tokens(shingles: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The nodes that share enough `tokens` to have a partner, with those tokens and their `frequencies`, rarest first."""
+    """The nodes that share enough `tokens` to have a partner, with those and their `frequencies`, rarest first."""
     parts = shingles.where("is_part")
     totals = materialize(parts.groupBy("key").agg(F.sum(F.size("nodes")).alias("frequency")))
     whole = shingles.where(~F.col("is_part")).withColumn("frequency", F.size("nodes"))

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """Wording that earns a text the `label`. The `form` says whether it is a mention, a notice or the license itself."""
+    """Wording that earns a text the `label`. Its `form` is a mention, a notice or the license itself."""
 
     label: str
     form: str

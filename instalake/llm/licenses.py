@@ -46,7 +46,8 @@ def scan_licenses(
     plain = [tuple(template) for template in templates]
     TemplateAutomaton(plain, replaceable_words)
     automaton = PerWorker(documents.sparkSession, TemplateAutomaton, plain, replaceable_words)
-    scan = per_text(lambda texts: automaton.get().scan(texts), f"n_words long, matches array<{_MATCH}>, coverage double")
+    schema = f"n_words long, matches array<{_MATCH}>, coverage double"
+    scan = per_text(lambda texts: automaton.get().scan(texts), schema)
     return documents.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*")
 
 

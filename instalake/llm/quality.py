@@ -59,7 +59,8 @@ class Training:
         for back in (1, 2):
             repeats[back:] |= (hashed.values[back:] == hashed.values[:-back]) & (owners[back:] == owners[:-back])
         lengths = np.minimum(words.ends - words.starts, _LONGEST_SHAPE) // 2
-        shapes = hash_sequences([_BYTE_SHAPES[data[words.starts]], _BYTE_SHAPES[data[words.ends - 1]], lengths, repeats])
+        first, last = _BYTE_SHAPES[data[words.starts]], _BYTE_SHAPES[data[words.ends - 1]]
+        shapes = hash_sequences([first, last, lengths, repeats])
 
         size, rows = 1 << self.hash_bits, np.arange(len(texts.offsets))
         cells = [rows[:-1] * size]

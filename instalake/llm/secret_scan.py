@@ -19,7 +19,7 @@ _BLOCK_BITS = 6
 
 
 class Rule(NamedTuple):
-    """A Java regular expression that cannot match nothing. A match counts if its `group` has `min_length` characters."""
+    """A Java regular expression without empty matches. A match counts if its `group` has `min_length` characters."""
 
     kind: str
     pattern: str
@@ -86,7 +86,8 @@ def build_index(documents: DataFrame, trigrams: Collection[str] | None = None) -
 
     With all trigrams it serves any later rule. Limited to the given `trigrams`, it is a small part of that.
     """
-    texts = documents.select(_block().alias("block"), _bit().alias("bit"), F.lower("text").cast("binary").alias("bytes"))
+    lowered = F.lower("text").cast("binary")
+    texts = documents.select(_block().alias("block"), _bit().alias("bit"), lowered.alias("bytes"))
     places = texts.withColumn("place", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))))
     postings = places.select(F.substring("bytes", F.col("place"), 3).alias("trigram"), "block", "bit")
     wanted = F.length("trigram") == 3 if trigrams is None else _is_among(trigrams)

@@ -34,7 +34,8 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[Texts], Ragged], key_count:
     # Sorting brings copies together, and makes a retried task send every key where it went the first time.
     ordered = texts.sortWithinPartitions("node")
     blocks = ordered.mapInArrow(partial(_pack, keys_of, buckets), "bucket int, keys binary, nodes binary")
-    return blocks.repartitionById(buckets, "bucket").mapInArrow(_repeated, "key long, nodes array<long>, is_part boolean")
+    by_bucket = blocks.repartitionById(buckets, "bucket")
+    return by_bucket.mapInArrow(_repeated, "key long, nodes array<long>, is_part boolean")
 
 
 def _pack(

@@ -70,7 +70,8 @@ class Encoder:
         words = binary_array(np.frombuffer(texts.data, np.uint8), cuts).dictionary_encode()
         packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        ids, offsets = Ragged(np.frombuffer(b"".join(packed), np.uint32), offsets_of(sizes)).take(words.indices.to_numpy())
+        by_word = Ragged(np.frombuffer(b"".join(packed), np.uint32), offsets_of(sizes))
+        ids, offsets = by_word.take(words.indices.to_numpy())
         return Ragged(ids, offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
