@@ -44,7 +44,8 @@ def with_membership(rows: DataFrame, key: str, bloom_filter: DataFrame, name: st
     words = (bloom_filter.select("words").first() or [1])[0]
     probes = rows.withColumn("word_no", _word_no(key, words))
     if 8 * words <= int(rows.sparkSession.conf.get(FILTER_BYTES_SETTING, str(DEFAULT_FILTER_BYTES))):
-        found = probes.withColumn("page_no", _page_no()).join(F.broadcast(bloom_filter.drop("words")), "page_no", "left")
+        pages = F.broadcast(bloom_filter.drop("words"))
+        found = probes.withColumn("page_no", _page_no()).join(pages, "page_no", "left")
         bits = F.get("page", (F.col("word_no") % WORDS_PER_PAGE).cast("int"))
     else:
         places = bloom_filter.select("page_no", F.posexplode("page").alias("place", "bits"))

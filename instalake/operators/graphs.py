@@ -73,7 +73,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     edges = materialize(edges)
     frontier = materialize(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
     small, large = _split_by_component_size(edges, frontier)
-    visits = small.repartition("component").sortWithinPartitions("component").mapInArrow(_search_components, frontier.schema)
+    side_by_side = small.repartition("component").sortWithinPartitions("component")
+    visits = side_by_side.mapInArrow(_search_components, frontier.schema)
     if large is None:
         return visits
     return visits.unionByName(_search_large(*(large.select(part.columns).dropna() for part in (edges, frontier))))
@@ -83,9 +84,10 @@ def _search_large(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     """Leaves hang on chains and junctions, and chains on junctions, so only the junctions need a search."""
     steps = edges.union(edges.select("dst", "src")).where(F.col("src") != F.col("dst")).distinct().toDF("node", "via")
     steps = materialize(steps.withColumn("length", F.lit(1)))
+    both_ways = F.min("via").alias("one"), F.max("via").alias("other")
 
     def of_degree(steps: DataFrame, degree: int) -> DataFrame:
-        nodes = steps.groupBy("node").agg(F.count("*").alias("degree"), F.min("via").alias("one"), F.max("via").alias("other"))
+        nodes = steps.groupBy("node").agg(F.count("*").alias("degree"), *both_ways)
         return materialize(nodes.where(F.col("degree") == degree).join(frontier, "node", "anti"))
 
     def without(steps: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _search_large(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     steps = materialize(without(steps, leaves))
     chained = of_degree(steps, 2)
     to_junctions = _chain_ends(chained)
-    ends = to_junctions.groupBy("node").agg(F.min("via").alias("one"), F.max("via").alias("other"), F.sum("length").alias("length"))
+    ends = to_junctions.groupBy("node").agg(*both_ways, F.sum("length").alias("length"))
     shortcuts = ends.select("one", "other", "length").union(ends.select("other", "one", "length")).distinct()
     steps = materialize(without(steps, chained).unionByName(shortcuts.toDF("node", "via", "length")))
 
@@ -107,7 +109,8 @@ def _search_large(edges: DataFrame, frontier: DataFrame) -> DataFrame:
         offered = _beyond(steps, frontier, sample).withColumn("is_new", F.lit(True))
         best = F.min(F.struct("hops", "source", "is_new")).alias("best")
         merged = materialize(offered.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("node").agg(best))
-        known, frontier = (rows.select("node", "best.hops", "best.source") for rows in (merged, merged.where("best.is_new")))
+        visits = merged.select("node", "best.*")
+        known, frontier = visits.drop("is_new"), visits.where("is_new").drop("is_new")
     known = materialize(known.unionByName(_beyond(to_junctions, known)))
     return known.unionByName(_beyond(leaves.select("node", F.col("one").alias("via"), F.lit(1).alias("length")), known))
 
@@ -125,7 +128,8 @@ def _chain_ends(chained: DataFrame) -> DataFrame:
         if joined.where(F.isnotnull("next_via")).isEmpty():
             return joined.select("node", "via", "length")
         moved = F.coalesce("next_before", "before"), F.coalesce("next_via", "via")
-        walks = joined.select("node", "back", *moved, F.col("length") + F.zeroifnull("next_length")).toDF(*walks.columns)
+        length = F.col("length") + F.zeroifnull("next_length")
+        walks = joined.select("node", "back", *moved, length).toDF(*walks.columns)
 
 
 def _beyond(steps: DataFrame, visits: DataFrame, sample: RowSample | None = None) -> DataFrame:

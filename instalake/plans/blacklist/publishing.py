@@ -21,7 +21,7 @@ def run_publishing(
 ) -> DataFrame:
     """Publish every good record, repeats included, and return those records with their messages.
 
-    `csv_fields` come from `read_blacklist` or `split_blacklist_lines`. Malformed records and ids that do not fit
+    `csv_fields` come from one of the blacklist readers in `csv_files`. Malformed records and ids that do not fit
     the key go to the quarantine's 'publish' stage as they were written.
     """
     records = materialize(_encode(csv_fields, key_bytes))

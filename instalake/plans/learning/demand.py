@@ -27,7 +27,7 @@ def daily_demand(applications: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def forecast_demand(demand: DataFrame, first_day: date, days: int = 14) -> DataFrame:
-    """Forecast `days` days from `first_day` on for every brand seen before it, from all earlier days, weighted by age."""
+    """Forecast `days` days from `first_day` on for every known brand, from all earlier days weighted by age."""
     past = demand.where(F.isnotnull("brand") & (F.col("day") < first_day)).withColumn(
         "age", F.datediff(F.lit(first_day), "day")
     )

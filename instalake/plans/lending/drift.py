@@ -24,12 +24,12 @@ def population_shift(
     One imaginary row in every band keeps the index finite. The burden is the share of a positive income that the
     monthly payment takes.
     """
-    sides = (rows.select("smartphone_id", "income", F.lit(flag).alias("is_past")) for rows, flag in ((past, True), (waiting, False)))
+    form = "smartphone_id", "income"
+    sides = past.select(*form, F.lit(True).alias("is_past")).union(waiting.select(*form, F.lit(False)))
     income, price, value = F.col("income"), F.col("price").cast("double"), F.col("value")
     burden = F.when(is_finite(income) & (income > 0), policy.payment(price) / income)
-    values = with_catalog(DataFrame.union(*sides), catalog).select(
-        "is_past", F.explode(F.map_from_arrays(F.lit(FEATURES), F.array(income, price, burden))).alias("feature", "value")
-    )
+    features = F.map_from_arrays(F.lit(FEATURES), F.array(income, price, burden))
+    values = with_catalog(sides, catalog).select("is_past", F.explode(features).alias("feature", "value"))
     histogram = materialize(
         values.groupBy("feature", F.when(is_finite(value), value).alias("value")).agg(
             F.count_if("is_past").alias("past_rows"), F.count_if(~F.col("is_past")).alias("waiting_rows")

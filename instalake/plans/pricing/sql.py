@@ -96,7 +96,8 @@ WITH {_PRICED}, crawls AS (
     SELECT crawled_at, lag(crawled_at) OVER (ORDER BY crawled_at) AS previous FROM offers GROUP BY crawled_at
 ), items AS (
     SELECT now.crawled_at, split_part(now.title, ' ', 1) AS brand,
-           CASE WHEN now.price <= 3 * old.price AND old.price <= 3 * now.price THEN ln(now.price / old.price) END AS step
+           CASE WHEN now.price <= 3 * old.price AND old.price <= 3 * now.price
+                THEN ln(now.price / old.price) END AS step
     FROM quotes now JOIN crawls USING (crawled_at)
     LEFT JOIN quotes old ON old.crawled_at = previous AND old.title = now.title AND old.seller = now.seller
     WHERE now.title <> '' AND now.seller IS NOT NULL

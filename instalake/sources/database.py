@@ -64,8 +64,8 @@ class Database:
 
 def configured_database(spark: SparkSession) -> Database:
     """The database that the `spark.instalake.jdbc.*` settings name: `url`, `connections` and any JDBC option."""
-    settings = spark.conf.getAll
-    options = {name.removeprefix(SETTINGS_PREFIX): settings[name] for name in settings if name.startswith(SETTINGS_PREFIX)}
+    names = (name for name in spark.conf.getAll if name.startswith(SETTINGS_PREFIX))
+    options = {name.removeprefix(SETTINGS_PREFIX): spark.conf.get(name) for name in names}
     url, connections = options.pop("url", None), int(options.pop("connections", DEFAULT_CONNECTIONS))
     if not url:
         raise NoDatabaseError(f"set {URL_SETTING} to a database that all executors can reach")
