@@ -6,7 +6,7 @@ from instalake.cli import named_queries
 from tests.support import side_by_side
 
 # Grids and grand totals have rows whatever the input.
-ROWS_OF_NOTHING = {"policy_grid": 25, "outcome_cube": 1, "brand_price_rollup": 1}
+ROWS_OF_NOTHING = {"policy_grid": 25, "outcome_cube": 1, "brand_price_rollup": 1, "applicant_population_shift": 33}
 
 
 @pytest.fixture(scope="module")
