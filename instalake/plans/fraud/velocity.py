@@ -1,6 +1,6 @@
 """How busy an application's phone has recently been."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from instalake.functions.times import epoch_micros
@@ -22,11 +22,59 @@ def phone_activity(applications: DataFrame, **tallies: Column) -> DataFrame:
     That is its applications in the `last_hour` and `last_day`, the distinct people among the latter, and the
     application just before. Each of `tallies` counts those of all its applications so far that meet a condition.
 
-    A sliding window would count its whole frame again for every row. Instead each application adds one to a
-    counter when it arrives and takes one away when it expires, and a running sum reads the counters off. A person
-    who applies again while still counted is taken over by the new application when the earlier one expires.
+    A sliding window would count its whole frame again for every row, so both ways of counting here use running
+    sums. Ordinary phones take one shuffle; those too busy for one task are cut into slices.
     """
     calls = applications.where(F.isnotnull("ctn")).withColumn("arrival", epoch_micros(F.col("received_at")))
+    hot = RowSample(calls).hot_keys(["ctn"])
+    if hot is None:
+        return _count_in_windows(calls, tallies)
+    ordinary, busy = (calls.join(F.broadcast(hot), "ctn", how) for how in ("anti", "semi"))
+    return _count_in_windows(ordinary, tallies).unionByName(_count_in_slices(busy, tallies))
+
+
+def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent activity behind every application."""
+    return phone_activity(read_table(spark, data_dir, "applications"))
+
+
+def _count_in_windows(calls: DataFrame, tallies: dict[str, Column]) -> DataFrame:
+    """A period holds what has come so far less what had gone before it began.
+
+    A person comes with an application after a pause of over a day, and goes with the last before the next such pause.
+    """
+    arrival, always = F.col("arrival"), F.lit(True)
+    by_phone, by_person = Window.partitionBy("ctn"), Window.partitionBy("ctn", "iin").orderBy(arrival)
+
+    def so_far(condition: Column, offset: int = 0) -> Column:
+        return F.count_if(condition).over(by_phone.orderBy(arrival).rangeBetween(Window.unboundedPreceding, offset))
+
+    def is_long(pause: Column) -> Column:
+        return F.isnotnull("iin") & F.coalesce(pause > _DAY, always)
+
+    marked = calls.repartition("ctn").withColumns(
+        {
+            "comes": is_long(arrival - F.lag(arrival).over(by_person)),
+            "goes": is_long(F.lead(arrival).over(by_person) - arrival),
+        }
+    )
+    previous_id = F.lag("application_id").over(by_phone.orderBy(arrival, "application_id"))
+    return marked.withColumn("previous_id", previous_id).select(
+        "application_id",
+        (so_far(always) - so_far(always, -_HOUR - 1)).alias("last_hour"),
+        (so_far(always) - so_far(always, -_DAY - 1)).alias("last_day"),
+        (so_far(F.col("comes")) - so_far(F.col("goes"), -_DAY - 1)).alias("iins_last_day"),
+        "previous_id",
+        *(so_far(condition).alias(name) for name, condition in tallies.items()),
+    )
+
+
+def _count_in_slices(calls: DataFrame, tallies: dict[str, Column]) -> DataFrame:
+    """Each application adds one to a counter when it arrives and takes one away when it expires.
+
+    No row looks back, so the events can be cut anywhere. A person who applies again while still counted is taken
+    over by the new application when the earlier one expires.
+    """
     by_person = OrderedGroups.of(calls, ["ctn", "iin"], ["arrival", "application_id"])
     visits = by_person.fold(counted_until=max_before(F.col("arrival") + _DAY)).rows.select(
         "ctn",
@@ -56,11 +104,6 @@ def phone_activity(applications: DataFrame, **tallies: Column) -> DataFrame:
     )
 
 
-def application_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent activity behind every application."""
-    return phone_activity(read_table(spark, data_dir, "applications"))
-
-
 def _events(visits: DataFrame) -> DataFrame:
     event, arrival = F.col("event"), F.col("arrival")
     time = (
