@@ -1,20 +1,13 @@
 """Lookups that stay balanced when one key holds much of the table."""
 
 from collections.abc import Sequence
-from functools import reduce
-from heapq import nlargest
-from itertools import accumulate
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from instalake.operators.skew import RowSample, fits_in_broadcast
 from instalake.workspace import materialize
 
-# How many gaps a pushed-down filter spells out. Rows in any others are dropped after the scan.
-_SKIPPED_GAPS = 32
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which null equals null. The keys come once in the result."""
@@ -75,28 +68,6 @@ def narrowed(table: DataFrame, key: str, sample: RowSample) -> DataFrame:
 
 
 def rows_in_spans(history: DataFrame, spans: DataFrame, key: str, time: str) -> DataFrame:
-    """The rows of `history` whose `time` lies from `since` to `until` of their key's one row in `spans`.
-
-    The periods that the spans cover are pushed down to the scan, so files from other times are skipped, also those
-    between a back-filled entry and today.
-    """
-    spans = materialize(spans)
-    recent = history.where(_on_days_of(spans, F.col(time)))
-    within = lookup_join(recent, spans, [key], "inner").where(F.col(time).between(F.col("since"), F.col("until")))
-    return materialize(within.select(history.columns))
-
-
-def _on_days_of(spans: DataFrame, time: Column) -> Column:
-    """True on every day that a span touches; false before, after and in the widest gaps."""
-
-    def midnight(day: int) -> Column:
-        return F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz")
-
-    first, last = (F.unix_date(F.col(name).cast("date")) for name in ("since", "until"))
-    days = sorted(spans.groupBy(first).agg(F.max(last) + 1).dropna().collect())
-    if not days:
-        return F.lit(False)
-    ends = list(accumulate((end for _, end in days), max))
-    gaps = [(start - end, end, start) for end, (start, _) in zip(ends, days[1:]) if start > end]
-    outside = ((time < midnight(end)) | (time >= midnight(start)) for _, end, start in nlargest(_SKIPPED_GAPS, gaps))
-    return reduce(and_, outside, (time >= midnight(days[0][0])) & (time < midnight(ends[-1])))
+    """The rows of `history` whose `time` lies from `since` to `until` of their key's one row in `spans`."""
+    matched = lookup_join(history, materialize(spans), [key], "inner")
+    return materialize(matched.where(F.col(time).between(F.col("since"), F.col("until"))).select(history.columns))

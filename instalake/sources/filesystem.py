@@ -62,6 +62,20 @@ class Folder:
         staging._rename_to(target)
         return target.path
 
+    def publish_by(self, prefix: str, name: str, write: Callable[[str], None]) -> None:
+        """Like `publish`, for a `write` that makes partitions whose names start with `prefix`.
+
+        Each becomes the subfolder `name` of this folder's partition of the same name, unless that is there already.
+        """
+        with self.temporary_child() as staging:
+            written = staging.child(name)
+            write(written.path)
+            for label in written.labels(prefix):
+                partition = self.child(prefix + label)
+                partition.create()
+                if not (target := partition.child(name)).exists():
+                    written.child(prefix + label)._rename_to(target)
+
     def _rename_to(self, target: "Folder") -> None:
         if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}; is another writer at work?")

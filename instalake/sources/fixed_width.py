@@ -4,8 +4,12 @@ A chunk is a row with `first_record`, the place of its first record in the file,
 Bytes after a file's last whole record are ignored, and a file without a whole record has one chunk that is null.
 """
 
+import hashlib
+import re
 from collections.abc import Iterator
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +27,7 @@ RECORDS_PER_RANGE = 1024 * RECORDS_PER_CHUNK
 # Any byte gives the same records. This one, the high byte of every year from 1792 to 2047, gives the shortest lines.
 _SEPARATOR = b"\x07"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 
 
 def chunk_payloads(
@@ -40,28 +45,71 @@ def chunk_payloads(
     return chunks.repartition(partitions_for(files), *names, "first_record")
 
 
-def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: int = RECORDS_PER_RANGE) -> DataFrame:
-    """Chunks of the files at `path`, whatever their size, each with its `file`.
+@dataclass(frozen=True)
+class BinaryFiles:
+    """Files that are held `whole`, as `file` and `payload`, and larger ones as `ranges`: `file`, `start`, `bytes`."""
+
+    whole: DataFrame
+    ranges: DataFrame | None = None
+
+    @classmethod
+    def at(cls, spark: SparkSession, paths: str | list[str], range_bytes: int) -> "BinaryFiles":
+        """The files at `paths`, whatever their size. All bytes come through Hadoop, with its schemes and credentials.
+
+        Spark's binary reader cannot split a file or read one above 2 GiB, so a file of more than `range_bytes` is
+        read by many tasks as lines, which are then joined again.
+        """
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        whole = files.where(F.col("length") <= range_bytes).select("path", "content").toDF("file", "payload")
+        if estimated_bytes(files) <= range_bytes:
+            return cls(whole)
+        lines = spark.read.text(paths, lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
+        return cls(whole, _byte_ranges(lines.where(F.col("_metadata.file_size") > range_bytes)))
+
+    @classmethod
+    def in_batch(cls, batch: DataFrame, range_bytes: int) -> "BinaryFiles":
+        """The files of a micro-batch, which either holds each `payload` or comes from `stream_paths`."""
+        if "payload" in batch.columns:
+            return cls(batch.select("file", "payload"))
+        paths = [_WILDCARD.sub(r"\\\g<0>", row.file) for row in batch.collect()]
+        if not paths:
+            return cls(batch.withColumn("payload", F.lit(b"")))
+        return cls.at(batch.sparkSession, paths, range_bytes)
+
+    def digests(self) -> DataFrame:
+        """Each `file` with its `content_hash`, a SHA-256.
+
+        That hash is sequential, so the ranges of one file stream through one task, which holds a few at a time.
+        """
+        digests = self.whole.select("file", F.sha2("payload", 256).alias("content_hash"))
+        if self.ranges is None:
+            return digests
+        in_order = self.ranges.repartition("file").sortWithinPartitions("file", "start")
+        return digests.union(in_order.mapInArrow(_digest_ranges, digests.schema))
+
+    def chunks(self, width: int, wanted: DataFrame) -> DataFrame:
+        """Chunks of the files that are `wanted`, each with the columns of its file's row there."""
+        chunks = chunk_payloads(self.whole, width, wanted=wanted)
+        if self.ranges is None:
+            return chunks
+        of_ranges = _cut(_aligned(self.ranges, width), width, RECORDS_PER_CHUNK)
+        return chunks.unionByName(lookup_join(of_ranges, wanted, ["file"], "inner"))
 
-    All bytes come through Hadoop, with its schemes and credentials. Spark's binary reader cannot split a file or read
-    one above 2 GiB, so a file of more than one range is read by many tasks as lines, which are then joined again.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    range_bytes = records_per_range * width
-    pieces = files.where(F.col("length") <= range_bytes).select(
-        F.col("path").alias("file"), F.lit(0).alias("first_record"), F.col("content").alias("payload")
-    )
-    if estimated_bytes(files) > range_bytes:
-        lines = spark.read.text(path, lineSep=_SEPARATOR.decode(), recursiveFileLookup=True)
-        pieces = pieces.union(_aligned(_byte_ranges(lines.where(F.col("_metadata.file_size") > range_bytes)), width))
+
+def read_chunks(spark: SparkSession, path: str, width: int, records_per_range: int = RECORDS_PER_RANGE) -> DataFrame:
+    """Chunks of the files at `path`, whatever their size, each with its `file`."""
+    files = BinaryFiles.at(spark, path, records_per_range * width)
+    pieces = files.whole.select("file", F.lit(0).alias("first_record"), "payload")
+    if files.ranges is not None:
+        pieces = pieces.union(_aligned(files.ranges, width))
     return _cut(pieces, width, RECORDS_PER_CHUNK)
 
 
-def stream_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """The files that land in a folder, each under 2 GiB, as a stream of `file` and `payload`."""
+def stream_paths(spark: SparkSession, path: str) -> DataFrame:
+    """The path of each `file` that lands in a folder, as a stream. No file is opened, so any size will do."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).options(**file_stream_options(spark)).load(path)
-    return files.select(F.col("path").alias("file"), F.col("content").alias("payload"))
+    return files.select(F.col("path").alias("file"))
 
 
 def split_records(chunks: DataFrame, width: int, keep_empty_files: bool = False) -> DataFrame:
@@ -107,6 +155,15 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, 1).drop_columns("bytes").append_column("bytes", pa.array([run]))
 
 
+def _digest_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ranges = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["bytes"]))
+    for file, own in groupby(ranges, itemgetter(0)):
+        digest = hashlib.sha256()
+        for _, data in own:
+            digest.update(data.as_py())
+        yield pa.record_batch({"file": [file], "content_hash": [digest.hexdigest()]})
+
+
 def _aligned(ranges: DataFrame, width: int) -> DataFrame:
     """Runs of whole records. One that lies across ranges is put together from its fragments, `width` at most."""
     start, length = F.col("start"), F.length("bytes")

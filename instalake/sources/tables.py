@@ -94,15 +94,23 @@ class VersionedTable:
     A version is a full snapshot or only the rows that changed. Readers see the latest snapshot with the later
     changes laid over it, so a write costs as much as its changes and a failed write leaves the table as it was.
     Every `changes_per_snapshot` upserts are folded into a new snapshot; older versions may then be expired.
+    Snapshots that are `sorted_by` a column let a filter on it skip all other row groups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), changes_per_snapshot: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        changes_per_snapshot: int = 16,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.keys = list(keys)
         self.changes_per_snapshot = changes_per_snapshot
+        self.sorted_by = sorted_by
         self._snapshots = Folder(spark, path).child("snapshots")
         self._changes = Folder(spark, path).child("changes")
 
@@ -129,6 +137,8 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. They may be computed from its current contents."""
         snapshot, pending = self._versions()
+        if self.sorted_by:
+            rows = rows.orderBy(self.sorted_by)
         self._snapshots.publish(f"version={max([snapshot, *pending]) + 1}", self._conform(rows).write.parquet)
 
     def upsert(self, rows: DataFrame, deletions: DataFrame | None = None) -> None:

@@ -10,9 +10,11 @@ from instalake.functions.times import epoch_micros, from_epoch_micros, interval
 from instalake.operators.decisions import REFUSED
 from instalake.operators.joins import rows_in_spans
 from instalake.operators.messages import valid_entries
+from instalake.operators.periods import Periods
 from instalake.operators.sequences import as_of_join
 from instalake.sources.datasets import stream_table
-from instalake.sources.tables import FolderTable, VersionedTable
+from instalake.sources.history import HistoryTable
+from instalake.sources.tables import VersionedTable
 from instalake.streaming.progress import Progress
 from instalake.workspace import materialize, scratch_path
 
@@ -50,10 +52,15 @@ def start_refusal_alerts(
     return progress.start_upserts(windows.where(F.col("refusals") >= min_refusals), alerts)
 
 
+def phone_events(spark: SparkSession, path: str, days: int = 15) -> HistoryTable:
+    """The history behind the listing alerts. A batch looks weeks back, so a folder holds many `days`."""
+    return HistoryTable(spark, path, PHONE_EVENTS, "time", days)
+
+
 def start_listing_alerts(
     applications: DataFrame,
     messages: DataFrame,
-    events: FolderTable,
+    events: HistoryTable,
     alerts: VersionedTable,
     progress: Progress,
     horizon: timedelta = timedelta(days=30),
@@ -62,18 +69,21 @@ def start_listing_alerts(
 
     A stream-stream join would pair every application of a filler phone with every listing of it. Instead both
     streams are appended to `events`, where they wait for each other, and each batch looks again at only the phones
-    it touches and the period it can affect.
+    it touches and the periods it can affect.
     """
     applied = applications.where(F.isnotnull("ctn")).select("ctn", F.col("received_at").alias("time"), "application_id")
     listed = valid_entries(messages).select(F.col("phone").alias("ctn"), F.col("datetime").alias("time"))
 
     def store(batch: DataFrame, load_id: str) -> None:
-        events.append(batch, load_id)
-        affected = events.read()
-        if alerts.exists():
-            since, until = F.min("time") - interval(horizon), F.max("time") + interval(horizon)
-            spans = events.read_loads(load_id).groupBy("ctn").agg(since.alias("since"), until.alias("until"))
-            affected = rows_in_spans(affected, spans, "ctn", "time")
+        added = events.append(batch, load_id)
+        if not alerts.exists():
+            alerts.replace(next_listings(events.read(), horizon))
+            return
+        since, until = F.col("time") - interval(horizon), F.col("time") + interval(horizon)
+        # Across a gap shorter than the horizon, an application would pass over the listings that lie in it.
+        history = events.read(Periods.covering(added, since, until, events.days, bridge=horizon))
+        spans = added.groupBy("ctn").agg(F.min(since).alias("since"), F.max(until).alias("until"))
+        affected = rows_in_spans(history, spans, "ctn", "time")
         alerts.upsert(next_listings(affected, horizon))
 
     return progress.start(applied.unionByName(listed, allowMissingColumns=True), store)
@@ -108,7 +118,7 @@ def stream_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     start_listing_alerts(
         stream_table(spark, data_dir, "applications"),
         stream_table(spark, data_dir, "blacklist_topic"),
-        FolderTable(spark, f"{output}/events", PHONE_EVENTS),
+        phone_events(spark, f"{output}/events"),
         alerts,
         Progress(f"{output}/progress"),
     ).awaitTermination()

@@ -13,7 +13,7 @@ from instalake.operators.screening import accepted, only_if_rejected, rejected
 from instalake.operators.skew import spread
 from instalake.plans.blacklist.upkeep import copy_blacklist
 from instalake.sources.datasets import stream_table
-from instalake.sources.fixed_width import chunk_payloads, split_records
+from instalake.sources.fixed_width import RECORDS_PER_RANGE, BinaryFiles, split_records
 from instalake.sources.quarantine import Quarantine
 from instalake.sources.tables import AppendTable, FolderTable, VersionedTable
 from instalake.streaming.progress import Progress
@@ -89,19 +89,21 @@ def start_dump_loading(
     quarantine: Quarantine,
     progress: Progress,
     layout: RecordLayout = DEFAULT_LAYOUT,
+    records_per_range: int = RECORDS_PER_RANGE,
 ) -> StreamingQuery:
     """Append the valid records of each arriving dump unless the same content was loaded before.
 
-    A dump has a `payload` and a `file` that names it uniquely. `loaded_files` keeps one row per content, with its
-    SHA-256. Copies are told by their hashes alone, so their bytes are neither decoded nor gathered in one task.
+    `dumps` are the `stream_paths` of files of any size, or rows of a `payload` and a `file` that names it uniquely.
+    `loaded_files` keeps one row per content, with its SHA-256. Copies are told by their hashes alone, so their bytes
+    are neither decoded nor gathered in one task.
     """
 
     def store(batch: DataFrame, load_id: str) -> None:
-        contents = batch.groupBy(F.sha2("payload", 256).alias("content_hash")).agg(F.min("file").alias("file"))
+        files = BinaryFiles.in_batch(batch, records_per_range * layout.width)
+        contents = files.digests().groupBy("content_hash").agg(F.min("file").alias("file"))
         known = loaded_files.read().where(F.col("load_id") != load_id).drop("file")
         new_files = materialize(contents.join(known, "content_hash", "left").where(F.isnull("load_id")).drop("load_id"))
-        chunks = chunk_payloads(batch.select("file", "payload"), layout.width, wanted=new_files)
-        decoded = screen_records(split_records(chunks, layout.width), layout)
+        decoded = screen_records(split_records(files.chunks(layout.width, new_files), layout.width), layout)
         screened = materialize(only_if_rejected(decoded, "file", "record"))
         quarantine.put("decode", rejected(screened).drop(*ENTRY), load_id)
         records.append(accepted(screened), load_id)

@@ -1,7 +1,7 @@
 """Shopping sessions: a person's applications with no long pause between them.
 
 Spark's `session_window` keeps a person's state in one task and needs a watermark, behind which it drops rows. Here
-the applications are appended to an activity table, and each batch rebuilds just the sessions that it touches.
+the applications are appended to a history by day, and each batch rebuilds just the sessions that it touches.
 """
 
 from datetime import timedelta
@@ -12,9 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from instalake.functions.times import interval
 from instalake.operators.joins import lookup_join, rows_in_spans
+from instalake.operators.periods import Periods
 from instalake.operators.sequences import OrderedGroups, max_before
 from instalake.sources.datasets import stream_table
-from instalake.sources.tables import FolderTable, VersionedTable
+from instalake.sources.history import HistoryTable
+from instalake.sources.tables import VersionedTable
 from instalake.streaming.progress import Progress
 from instalake.workspace import materialize, scratch_path
 
@@ -27,6 +29,14 @@ SESSION_KEY = ["iin", "session_start"]
 LONGEST_PAUSE = timedelta(minutes=30)
 
 
+def session_tables(spark: SparkSession, folder: str) -> tuple[HistoryTable, VersionedTable]:
+    """The activity and the sessions of one stream, in subfolders of `folder`."""
+    return (
+        HistoryTable(spark, f"{folder}/activity", ACTIVITY, "received_at"),
+        VersionedTable(spark, f"{folder}/sessions", SESSIONS, SESSION_KEY, sorted_by="session_end"),
+    )
+
+
 def find_sessions(activity: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """One row per session, with its span and its numbers of applications, distinct models and distinct phones."""
     time = F.col("received_at")
@@ -47,23 +57,31 @@ def find_sessions(activity: DataFrame, longest_pause: timedelta = LONGEST_PAUSE)
 
 def start_sessions(
     applications: DataFrame,
-    activity: FolderTable,
+    activity: HistoryTable,
     sessions: VersionedTable,
     progress: Progress,
     longest_pause: timedelta = LONGEST_PAUSE,
 ) -> StreamingQuery:
-    """Keep every known person's sessions, open ones included. A late application may join two of them into one."""
+    """Keep every known person's sessions, open ones included. A late application may join two of them into one.
+
+    A batch reads the sessions around the days of its own applications, and the activity of the days that these span.
+    """
+    time, start, end = F.col("received_at"), F.col("session_start"), F.col("session_end")
+    pause = interval(longest_pause)
 
     def store(batch: DataFrame, load_id: str) -> None:
-        activity.append(batch, load_id)
+        added = activity.append(batch, load_id)
         if not sessions.exists():
             sessions.replace(find_sessions(activity.read(), longest_pause))
             return
-        time = F.col("received_at")
-        arrivals = activity.read_loads(load_id).select("iin", time.alias("session_start"), time.alias("session_end"))
-        touched = materialize(_within_reach(sessions.read(), arrivals, longest_pause))
-        affected = rows_in_spans(activity.read(), _spans(arrivals.union(touched)), "iin", "received_at")
-        sessions.upsert(find_sessions(affected, longest_pause), deletions=touched)
+        arrivals = added.select("iin", time.alias("session_start"), time.alias("session_end"))
+        on_their_days = Periods.covering(arrivals, start - pause, end + pause).may_overlap(start, end)
+        touched = materialize(_within_reach(sessions.read().where(on_their_days), arrivals, longest_pause))
+        parts = arrivals.union(touched)
+        history = activity.read(Periods.covering(parts, start, end, activity.days))
+        rebuilt = find_sessions(rows_in_spans(history, _spans(parts), "iin", "received_at"), longest_pause)
+        # A session on other days has not changed, and may have been read only in part.
+        sessions.upsert(rebuilt.where(on_their_days), deletions=touched)
 
     return progress.start(applications.where(F.isnotnull("iin")), store)
 
@@ -71,8 +89,7 @@ def start_sessions(
 def stream_applicant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all applications and return everyone's sessions."""
     output = scratch_path(spark, "sessions")
-    activity = FolderTable(spark, f"{output}/activity", ACTIVITY)
-    sessions = VersionedTable(spark, f"{output}/sessions", SESSIONS, SESSION_KEY)
+    activity, sessions = session_tables(spark, output)
     applications = stream_table(spark, data_dir, "applications")
     start_sessions(applications, activity, sessions, Progress(f"{output}/progress")).awaitTermination()
     return sessions.read()

@@ -3,8 +3,10 @@
 Phones and identity numbers are made up.
 """
 
+import hashlib
 import json
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,13 +21,15 @@ from instalake.plans.lending.requests import DecisionOutputs
 from instalake.session import configured
 from instalake.sources.database import DatabaseTable, embedded_database
 from instalake.sources.datasets import BATCH_BYTES_SETTING, stream_table
-from instalake.sources.fixed_width import stream_payloads
+from instalake.sources.fixed_width import stream_paths
 from instalake.sources.tables import FolderTable, VersionedTable
 from instalake.streaming import alerts, blacklist, catalog, decisions, sessions, sql
 from instalake.streaming.progress import Progress
 from tests.awkward import pack_record
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, at, crashing, records, table
 
+DAY = 24 * 60
+
 
 class Feed:
     """Input folders that are filled one file, and so one micro-batch, at a time."""
@@ -61,6 +65,18 @@ class Feed:
         start().awaitTermination()
 
 
+def application(minutes: int, person: str = "1") -> dict:
+    return {"application_id": minutes, "received_at": at(minutes=minutes), "iin": person, "ctn": "5"}
+
+
+def spoil_files_of(history: Path, column: str, time: datetime) -> None:
+    """Overwrite the files that hold `time` with bytes made up for the test, so that reading them fails."""
+    files = [path for path in history.rglob("*.parquet") if time in pq.ParquetFile(path).read()[column].to_pylist()]
+    assert files
+    for path in files:
+        path.write_bytes(b"not a table")
+
+
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path):
     with configured(spark, {BATCH_BYTES_SETTING: "1"}):
@@ -153,11 +169,32 @@ def test_a_file_that_lands_again_under_another_name_is_skipped(spark, quarantine
     for name in ("first.bin", "again.bin"):
         (inbox / name).write_bytes(pack_record(7, b"5550000001", 2024, 3, 1, 0, 0, 0) * 2)
         blacklist.start_dump_loading(
-            stream_payloads(spark, str(inbox)), loaded, files, quarantine, progress
+            stream_paths(spark, str(inbox)), loaded, files, quarantine, progress
         ).awaitTermination()
     assert_same_rows(loaded.read().drop("content_hash"), [(place, 7, "5550000001", at()) for place in (0, 1)])
 
 
+def test_a_large_file_that_lands_is_read_in_ranges(spark, quarantine, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    packed = [pack_record(number, b"5550000001", 2024, 3, 1, 0, 0, 0) for number in range(300)]
+    large, small = b"".join(packed) + b"cut", packed[0]
+    for name, content in {"large [1]+.bin": large, "copy{a,b}.bin": large, "small.bin": small, "empty": b""}.items():
+        (inbox / name).write_bytes(content)
+    loaded = FolderTable(spark, f"{tmp_path}/records", blacklist.LOADED_RECORDS)
+    files, progress = FolderTable(spark, f"{tmp_path}/files", blacklist.LOADED_FILES), Progress(f"{tmp_path}/progress")
+    small_limits = {"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "2k"}
+    with configured(spark, small_limits):
+        dumps = stream_paths(spark, str(inbox))
+        blacklist.start_dump_loading(dumps, loaded, files, quarantine, progress, records_per_range=9).awaitTermination()
+    expected = [
+        (hashlib.sha256(content).hexdigest(), number, number, "5550000001", at())
+        for content, size in ((large, 300), (small, 1))
+        for number in range(size)
+    ]
+    assert_same_rows(loaded.read(), expected)
+
+
 @pytest.mark.parametrize("crash_after", ["answers", "log"])
 def test_request_decisions(spark, feed, tmp_path, crash_after):
     requests, lookups = feed.stream("api_requests"), decisions.Lookups.in_folder(spark, feed.source_dir)
@@ -204,7 +241,7 @@ def test_hourly_outcomes(spark, feed, tmp_path):
 
 def test_listing_alerts(spark, feed, tmp_path):
     streams = feed.stream("applications"), feed.stream("blacklist_topic")
-    events = FolderTable(spark, f"{tmp_path}/events", alerts.PHONE_EVENTS)
+    events = alerts.phone_events(spark, f"{tmp_path}/events")
     target = VersionedTable(spark, f"{tmp_path}/alerts", alerts.LISTING_ALERTS, ["application_id"])
     feed.run_with_interruptions(
         lambda: alerts.start_listing_alerts(*streams, events, target, feed.progress), events, "append"
@@ -214,8 +251,7 @@ def test_listing_alerts(spark, feed, tmp_path):
 
 @pytest.fixture
 def session_job(spark, feed, tmp_path):
-    applications, activity = feed.stream("applications"), FolderTable(spark, f"{tmp_path}/activity", sessions.ACTIVITY)
-    target = VersionedTable(spark, f"{tmp_path}/sessions", sessions.SESSIONS, sessions.SESSION_KEY)
+    applications, (activity, target) = feed.stream("applications"), sessions.session_tables(spark, str(tmp_path))
     return lambda: sessions.start_sessions(applications, activity, target, feed.progress), target
 
 
@@ -228,16 +264,51 @@ def test_sessions(feed, session_job):
 def test_a_late_application_joins_two_sessions(feed, session_job):
     start, target = session_job
     for minutes in ([0, 60, 200], [30]):
-        feed.deliver(
-            "applications",
-            [{"application_id": m, "received_at": at(minutes=m), "iin": "1", "ctn": "5"} for m in minutes],
-        )
+        feed.deliver("applications", [application(minute) for minute in minutes])
         start().awaitTermination()
     assert_same_rows(
         target.read(), [("1", at(), at(minutes=60), 3, 0, 1), ("1", at(minutes=200), at(minutes=200), 1, 0, 1)]
     )
 
 
+def test_a_late_batch_of_sessions_reads_no_day_in_between(feed, session_job, tmp_path):
+    start, target = session_job
+    feed.deliver("applications", [application(day * DAY + 60) for day in (0, 10, 20)])
+    start().awaitTermination()
+    spoil_files_of(tmp_path / "activity", "received_at", at(days=10, minutes=60))
+    feed.deliver("applications", [application(day * DAY + 70) for day in (0, 20)])
+    start().awaitTermination()
+    expected = [(0, 70, 2), (10, 60, 1), (20, 70, 2)]
+    assert_same_rows(
+        target.read(), [("1", at(days=day, minutes=60), at(days=day, minutes=end), n, 0, 1) for day, end, n in expected]
+    )
+
+
+def test_a_session_that_a_batch_sees_in_part_stays_whole(feed, session_job):
+    start, target = session_job
+    # The second person's session makes the batch read day 1, which holds half of a session of the first person.
+    overnight = [(DAY - 5, "2"), (DAY + 5, "2"), (2 * DAY - 5, "1"), (2 * DAY + 5, "1"), (DAY - 35, "2")]
+    for calls in (overnight, [(DAY - 40, "2"), (60, "1"), (9 * DAY + 60, "1")]):
+        feed.deliver("applications", [application(*call) for call in calls])
+        start().awaitTermination()
+    expected = [("1", 60, 1), ("1", 2 * DAY - 5, 2), ("1", 9 * DAY + 60, 1), ("2", DAY - 40, 4)]
+    found = target.read().select("iin", "session_start", "applications")
+    assert_same_rows(found, [(person, at(minutes=minute), size) for person, minute, size in expected])
+
+
+def test_a_back_filled_listing_reads_no_period_in_between(spark, feed, tmp_path):
+    streams = feed.stream("applications"), feed.stream("blacklist_topic")
+    events = alerts.phone_events(spark, f"{tmp_path}/events")
+    target = VersionedTable(spark, f"{tmp_path}/alerts", alerts.LISTING_ALERTS, ["application_id"])
+    feed.deliver("applications", [application(day * DAY) for day in (0, 150, 300)])
+    alerts.start_listing_alerts(*streams, events, target, feed.progress).awaitTermination()
+    spoil_files_of(tmp_path / "events", "time", at(days=150))
+    entries = (json.dumps({"id": 1, "phone": "5", "datetime": str(at(days=day))}) for day in (1, 301))
+    feed.deliver("blacklist_topic", [(0, offset, at(), None, entry.encode()) for offset, entry in enumerate(entries)])
+    alerts.start_listing_alerts(*streams, events, target, feed.progress).awaitTermination()
+    assert_same_rows(target.read(), [(0, "5", at(days=1)), (300 * DAY, "5", at(days=301))])
+
+
 def test_a_running_stream_honours_new_blacklist_entries(spark, feed, tmp_path):
     entries = FolderTable(spark, f"{tmp_path}/entries", schemas.BLACKLIST)
     entries.create()
