@@ -55,6 +55,13 @@ def listing_number(url: Column, shop: Shop = DEFAULT_SHOP) -> Column:
     return F.regexp_extract(url, pattern, 1).try_cast("bigint")
 
 
+def is_listing(shop: Shop = DEFAULT_SHOP, page_count: int | None = None) -> Column:
+    """Whether a page's url is that of a listing, and of one of the first `page_count` if that is given."""
+    page_no = listing_number(F.col("url"), shop)
+    is_wanted = page_no.isNotNull() if page_count is None else page_no <= page_count
+    return F.col("url").startswith(shop.listing_prefix) & is_wanted
+
+
 def is_answered() -> Column:
     """Whether a fetch succeeded; false without a status."""
     return F.col("status").eqNullSafe(HTTP_OK)
@@ -67,17 +74,19 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.groupBy("url").agg(latest, F.count("*").alias("fetches")).select("url", "fetches", "latest.*")
 
 
-def read_markup(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
+def read_markup(fetches: DataFrame, shop: Shop = DEFAULT_SHOP, has_cards: Column | bool = False) -> DataFrame:
     """Replace `html` with what it holds: the product `FIELDS`, and `links` with one entry per card.
 
-    A field or link that is missing is null, and so is everything in a fetch that failed.
+    Cards are sought only where `has_cards` holds. A field or link that is missing is null, and so is everything in a
+    fetch that failed.
     """
     found_schema = pa.schema([("links", pa.list_(pa.string())), *((name, pa.string()) for name in FIELDS)])
 
-    def read_page(html: str) -> dict:
-        page = Page(html)
+    def read_page(html: pa.Scalar, with_cards: bool | None) -> dict:
+        page = Page(html.as_py() or "")
+        found_cards = page.find_all(shop.card) if with_cards else []
         return {
-            "links": [page.attribute(page.find(*shop.link, inside=card), "href") for card in page.find_all(shop.card)],
+            "links": [page.attribute(page.find(*shop.link, inside=card), "href") for card in found_cards],
             "title": page.text(page.find(*shop.title)),
             "seller": page.text(page.find(*shop.seller)),
             "price_text": page.attribute(page.find(*shop.price), "content"),
@@ -86,11 +95,13 @@ def read_markup(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([read_page(html.as_py() or "") for html in batch["html"]], found_schema)
-            kept = batch.drop_columns("html")
+            pages = list(map(read_page, batch["html"], batch["_has_cards"].to_pylist()))
+            found = pa.RecordBatch.from_pylist(pages, found_schema)
+            kept = batch.drop_columns(["html", "_has_cards"])
             yield pa.RecordBatch.from_arrays(kept.columns + found.columns, kept.schema.names + found.schema.names)
 
-    answered = spread(fetches.withColumn("html", F.when(is_answered(), F.col("html"))))
+    html = F.when(is_answered(), F.col("html"))
+    answered = spread(fetches.withColumns({"html": html, "_has_cards": F.lit(has_cards)}))
     kept_columns = fetches.drop("html").schema.toNullable().toDDL()
     found_columns = ", ".join(["links array<string>", *(f"{name} string" for name in FIELDS)])
     parsed = answered.mapInArrow(read_batches, f"{kept_columns}, {found_columns}")
@@ -99,10 +110,7 @@ def read_markup(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
 
 def listings(pages: DataFrame, shop: Shop = DEFAULT_SHOP, page_count: int | None = None) -> DataFrame:
     """The listings among the pages, with their `page_no`; only the first `page_count` if that is given."""
-    numbered = pages.where(F.col("url").startswith(shop.listing_prefix)).withColumn(
-        "page_no", listing_number(F.col("url"), shop)
-    )
-    return numbered.where(F.col("page_no").isNotNull() if page_count is None else F.col("page_no") <= page_count)
+    return pages.where(is_listing(shop, page_count)).withColumn("page_no", listing_number(F.col("url"), shop))
 
 
 def listing_states(pages: DataFrame, shop: Shop = DEFAULT_SHOP, page_count: int | None = None) -> DataFrame:

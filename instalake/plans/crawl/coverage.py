@@ -20,7 +20,7 @@ from instalake.workspace import materialize
 
 def listed_cards(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
     """The cards of every listing's latest fetch. Product pages are not parsed."""
-    return materialize(cards(latest_fetches(read_markup(listings(fetches, shop), shop))))
+    return materialize(cards(latest_fetches(read_markup(listings(fetches, shop), shop, has_cards=True))))
 
 
 def owed_pages(fetches: DataFrame, shop: Shop = DEFAULT_SHOP) -> DataFrame:
