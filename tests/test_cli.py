@@ -2,7 +2,9 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from instalake import cli, schemas
 from instalake.operators.decisions import APPROVED, REFUSED
@@ -11,7 +13,7 @@ from instalake.session import configured
 from instalake.sources.database import URL_SETTING, NoDatabaseError, embedded_database
 from instalake.sources.topics import KafkaTopic
 from tests.awkward import listing, pack_record, product_page
-from tests.support import assert_same_rows, at, write_tables
+from tests.support import arrow_table, assert_same_rows, at, write_tables
 
 
 def test_from_pages_and_dumps_to_the_audit_log(spark, tmp_path, capsys):
@@ -70,6 +72,39 @@ def test_repricing_a_published_catalog_keeps_its_ids(spark, tmp_path):
     assert merged.count() == 2
 
 
+def test_a_running_decision_stream_follows_rebuilds_and_repricing(spark, tmp_path, monkeypatch):
+    def run(command: str, *options: str, **folders: str) -> None:
+        cli.main([command, *options, *(f"--{name}={tmp_path / folder}" for name, folder in folders.items())], spark)
+
+    def products(price: int) -> str:
+        (tmp_path / f"{price}.csv").write_text(f"title,price,seller,ram,memory\nAcme One,{price},,,")
+        return f"{price}.csv"
+
+    def ask(number: int) -> None:
+        body = json.dumps({"ctn": "5", "iin": "1", "smartphoneID": 0, "income": 100, "creationDate": ""})
+        pq.write_table(arrow_table(schemas.API_REQUESTS, [(number, "/decide", at(), body)]), tmp_path / "arriving")
+        (tmp_path / "arriving").rename(tmp_path / "requests" / f"{number}.parquet")
+        stream.processAllAvailable()
+
+    for name in ("requests", "blacklist"):
+        (tmp_path / name).mkdir()
+    run("catalog", products=products(100), output="catalog")
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", lambda _: None)
+    folders = {name: name for name in ("requests", "blacklist", "catalog", "answers", "log", "quarantine", "progress")}
+    run("decide", "--poll-seconds=0.1", **folders)
+    (stream,) = spark.streams.active
+    try:
+        ask(1)
+        run("reprice", products=products(900), catalog="catalog")
+        ask(2)
+        run("catalog", products=products(200), output="catalog")
+        ask(3)
+    finally:
+        stream.stop()
+    answers = spark.read.json(f"{tmp_path}/answers").select("request_id", "result")
+    assert_same_rows(answers, [(1, APPROVED), (2, REFUSED), (3, APPROVED)])
+
+
 def test_a_cut_line_in_a_supplied_file_costs_only_itself(spark, quarantine, tmp_path):
     good = [f'{number},"5550000001","2024-01-01 00:00:00"' for number in range(11)]
     (tmp_path / "in.csv").write_text("\r\n".join(["id,phone,datetime", good[0], '2,"55500', *good[1:]]))

@@ -1,10 +1,14 @@
 """Small cases whose results were worked out by hand. Phones and identity numbers are made up."""
 
 from instalake import schemas
+from instalake.operators.decisions import APPROVED, REFUSED
 from instalake.plans.fraud.velocity import phone_activity
+from instalake.plans.lending.audit_log import recovery_cohorts
 from instalake.plans.lending.drift import population_shift
+from instalake.plans.lending.scenarios import compare_policies, replay_decisions, suggest_alternatives
 from instalake.plans.lending.stacking import stack_plans
 from instalake.plans.pricing.changes import compare_crawls
+from instalake.plans.pricing.sellers import index_sellers
 from instalake.plans.pricing.trend import price_levels
 from tests.support import assert_same_rows, at, table
 
@@ -53,3 +57,52 @@ def test_a_value_on_a_cut_falls_in_the_band_below(spark):
     assert len(shift) == 33
     incomes = [row[1:4] for row in sorted(shift) if row.feature == "income" and row.waiting_rows]
     assert incomes == [(0, 0, 1), (1, 2, 1), (2, 2, 1), (10, 2, 1)]
+
+
+def test_a_replay_knows_only_earlier_crawls_and_listings(spark):
+    # An income of 60 carries a price of under 144.
+    times = [at(seconds=-1), at(), at(days=1), at(days=3)]
+    applications = table(spark, schemas.APPLICATIONS, [(n, time, "5", "1", 0, 60.0, "") for n, time in enumerate(times)])
+    blacklist = table(spark, schemas.BLACKLIST, [(1, "5", at(days=3))])
+    catalog = table(spark, schemas.SMARTPHONES, [(0, "A", "one", 1)])
+    expected = [
+        (0, None, None, "error"),
+        (1, at(), 100, "approve"),
+        (2, at(days=1), 200, "income"),
+        (3, at(days=2), 200, "blacklist"),
+    ]
+    assert_same_rows(replay_decisions(applications, blacklist, catalog, table(spark, schemas.OFFERS, OFFERS)), expected)
+
+
+def test_an_alternative_is_the_dearest_of_the_brand_below_the_limit(spark):
+    # An income of 100 carries a price of under 240, and one of 10 a price of under 24.
+    phones = [("A", 1000), ("A", 240), ("A", 230), ("A", 230), ("A", 30), ("A", 0), ("B", 239), ("B", 1)]
+    catalog = table(spark, schemas.SMARTPHONES, [(n, brand, str(n), price) for n, (brand, price) in enumerate(phones)])
+    rows = [(n, at(), "5", "1", 0, income, None) for n, income in enumerate([100.0, 10.0, 9000.0])]
+    offered = suggest_alternatives(table(spark, schemas.APPLICATIONS, rows), table(spark, schemas.BLACKLIST, []), catalog)
+    assert_same_rows(offered, [(0, 2, 230), (1, None, None)])
+
+
+def test_a_payment_exactly_at_a_policys_share_is_refused(spark):
+    rows = [("approve", 120, 100.0), ("income", 300, 100.0), ("blacklist", 1, 100.0), ("error", None, 100.0)]
+    grid = compare_policies(table(spark, "outcome string, price int, income double", rows), [6, 12], [10, 30])
+    assert_same_rows(grid, [(6, 10, 0, 2, 0), (6, 30, 1, 1, 120), (12, 10, 0, 2, 0), (12, 30, 2, 0, 420)])
+
+
+def test_a_seller_is_measured_by_its_lowest_quotes_against_its_rivals(spark):
+    markets = {
+        "A one": [("S", "100"), ("S", "900"), ("T", "400"), ("U", "free")],
+        "A two": [("S", "50"), ("T", "50")],
+        "A three": [("S", "7"), (None, "1")],
+    }
+    rows = [(at(), title, price, seller, None, None) for title, quotes in markets.items() for seller, price in quotes]
+    assert_same_rows(index_sellers(table(spark, schemas.OFFERS, rows)), [("S", 2, 2, 0.5), ("T", 2, 1, 2.0)])
+
+
+def test_only_an_approval_after_the_first_refusal_is_a_recovery(spark):
+    waits = {"1": 24, "2": 25, "3": 720, "4": 721}
+    calls = [("5", APPROVED, 0), ("5", REFUSED, 0), (None, REFUSED, 0), ("6", REFUSED, 72), ("3", REFUSED, 719)]
+    calls += [call for ctn, hours in waits.items() for call in ((ctn, REFUSED, 0), (ctn, APPROVED, hours))]
+    rows = [(n, "/decide", ctn, result, at(hours=hours)) for n, (ctn, result, hours) in enumerate(calls)]
+    expected = [(at(days=-4).date(), 5, 1, 2, 3, 4), (at(days=3).date(), 1, 0, 0, 0, 0)]
+    assert_same_rows(recovery_cohorts(table(spark, schemas.DECISION_LOGS, rows)), expected)
