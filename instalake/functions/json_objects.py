@@ -18,10 +18,20 @@ _NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _SENTINEL = "end"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser refuses a longer number. In quotes but without the mark, it gives the same raw value as if it were bare.
+_LONGEST_BARE = 1000
+_BARE = r"[-+.\w]"
+_UP_TO_LONG_NUMBER = (
+    rf'(?s)\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^-+.\w"]++|{_BARE}{{1,{_LONGEST_BARE}}}+(?!{_BARE}))*+)'
+    rf"(?!-?0[0-9])((?>{_NUMBER}))(?!{_BARE}|\s*+:)"
+)
+
 
 def read_object(text: Column) -> Column:
-    """The top-level members of `text`; null unless it is exactly one JSON object."""
+    """The top-level members of `text`; null unless it is exactly one JSON object, nested less than 1,000 deep."""
     marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    quoted = F.regexp_replace(marked, _UP_TO_LONG_NUMBER, '$1"$2"')
+    marked = F.when(F.octet_length(text) > _LONGEST_BARE, quoted).otherwise(marked)
     values = F.from_json(
         F.concat(F.lit("["), marked, F.lit(f',{{"{_SENTINEL}":0}}]')), "array<map<string, string>>", _STRICT
     )

@@ -1,5 +1,7 @@
 """Prices as they are written on pages and in the products CSV."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from instalake.functions.text import fully_matches, strip_white_space
 
 _AMOUNT = r"[0-9]+(?:\.[0-9]+)?"
 
-# Sums of this type are exact, so a mean does not depend on the order in which rows are added up.
-_EXACT = "decimal(38, 18)"
+# An amount is added up in parts of 20 digits. Part 0 has ten on either side of the point, so it is nearly always the
+# only one. Sums of parts are exact, and a mean does not depend on the order in which rows are added up.
+_DECIMALS = 10
+_PART_DIGITS = 2 * _DECIMALS
+_PART = "decimal(38, 0)"
 
 
 def page_price(content: Column) -> Column:
@@ -22,37 +27,52 @@ def usable_price(text: Column) -> Column:
     return F.when(fully_matches(text, f" *(?=[0.]*+[1-9]){_AMOUNT} *"), text.try_cast("double"))
 
 
-def catalog_price(text: Column) -> Column:
-    """Aggregate: the exact mean of the numeric prices, cut toward zero.
+def price_parts(text: Column) -> Column:
+    """A plain decimal number of any length as an array of `place` and signed `digits`, with no gap in the places.
 
-    Text that is no plain decimal number is ignored. The result is null without any number, and when the mean does
-    not fit the catalog's 32-bit price column, as with any amount of more than 20 digits.
+    Place 0 is always there. Its digits are null if the text is no such number.
     """
-    return mean_of_totals(price_totals(text))
-
-
-def price_totals(text: Column) -> Column:
-    """Aggregate: the sum and counts behind `catalog_price`, which can be merged across groups."""
-    numeric = F.when(fully_matches(text, f" *-?{_AMOUNT} *"), text)
-    amount = numeric.try_cast(_EXACT)
-    return F.struct(F.try_sum(amount).alias("total"), F.count(amount).alias("added"), F.count(numeric).alias("numbers"))
+    unsigned = F.btrim(text, F.lit(" -"))
+    whole, fraction = F.substring_index(unsigned, ".", 1), F.split_part(unsigned, F.lit("."), F.lit(2))
+    above, below = (F.ceil((F.length(side) - _DECIMALS) / _PART_DIGITS).cast("int") for side in (whole, fraction))
+    padded = F.concat(
+        F.lpad(whole, above * _PART_DIGITS + _DECIMALS, "0"), F.rpad(fraction, below * _PART_DIGITS + _DECIMALS, "0")
+    )
+    signed = F.regexp_replace(padded, f".{{{_PART_DIGITS}}}", F.when(text.contains("-"), " -$0").otherwise(" $0"))
+    parts = F.arrays_zip(F.sequence(above, -below, F.lit(-1)), F.split(F.ltrim(signed), " "))
 
+    def only_part(digits: Column) -> Column:
+        return F.array(F.struct(F.lit(0).alias("place"), digits.cast(_PART).alias("digits")))
 
-def merged_totals(totals: Column) -> Column:
-    """Aggregate: several groups' `price_totals` as one. Amounts whose sum overflowed count as not added."""
-    added = F.when(totals["total"].isNotNull(), totals["added"]).otherwise(0)
-    return F.struct(
-        F.try_sum(totals["total"]).alias("total"),
-        F.sum(added).alias("added"),
-        F.sum(totals["numbers"]).alias("numbers"),
+    is_short = fully_matches(text, rf" *-?[0-9]{{1,{_DECIMALS}}}(?:\.[0-9]{{1,{_DECIMALS}}})? *")
+    return (
+        F.when(is_short, only_part(text.try_cast(f"decimal({_PART_DIGITS}, {_DECIMALS})") * 10**_DECIMALS))
+        .when(fully_matches(text, f" *-?{_AMOUNT} *"), parts.cast(f"array<struct<place: int, digits: {_PART}>>"))
+        .otherwise(only_part(F.lit(None)))
     )
 
 
-def mean_of_totals(totals: Column) -> Column:
-    """The catalog price that `price_totals` amount to."""
-    total, count = totals["total"], totals["numbers"]
-    divisible = (totals["added"] == count) & (F.abs(total.cast("double")) < count * float(2**32))
-    return F.when(divisible, F.call_function("div", total, count).try_cast("int"))
+def mean_of_parts(totals: Column, count: Column) -> Column:
+    """The exact mean of `count` amounts, cut toward zero; null without any, or if it does not fit into 32 bits.
+
+    `totals` is an array of `place` and the `total` of the amounts' `price_parts` there, in ascending order.
+    """
+    base = F.lit(Decimal(10**_PART_DIGITS))
+
+    def shift_in(so_far: Column, part: Column) -> Column:
+        # A value that overflows here is beyond what the lower places could cancel.
+        return F.try_add(F.try_multiply(so_far, base), part["total"])
+
+    def carry_up(halves: Column, part: Column) -> Column:
+        # Carries count in halves. An odd one stands for any value between two whole numbers, which is all a cut needs.
+        total = 2 * part["total"] + halves
+        return 2 * F.call_function("div", total, 2 * base) + F.signum(total % (2 * base)).cast("bigint")
+
+    upper = F.aggregate(F.reverse(F.filter(totals, lambda part: part["place"] >= 0)), F.lit(0).cast(_PART), shift_in)
+    lower = F.aggregate(F.filter(totals, lambda part: part["place"] < 0), F.lit(0).cast("bigint"), carry_up)
+    total, divisor = F.try_add(F.try_multiply(upper, F.lit(2)), lower), count.cast(_PART) * (2 * 10**_DECIMALS)
+    fits = F.abs(total.cast("double")) < divisor * float(2**32)
+    return F.when(fits, F.call_function("div", total, divisor).try_cast("int"))
 
 
 def is_finite(number: Column) -> Column:

@@ -1,9 +1,11 @@
 """The catalog: one average price per brand and model."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instalake.functions.prices import catalog_price, usable_price
+from instalake.functions.prices import mean_of_parts, price_parts, usable_price
 from instalake.functions.text import brand_of, model_of
 from instalake.functions.times import moment
 from instalake.operators.joins import null_safe_join
@@ -19,10 +21,35 @@ def with_brand_and_model(offers: DataFrame) -> DataFrame:
     return offers.withColumns({"smartphone_brand": brand_of(title), "smartphone_model": model_of(title)})
 
 
+def price_totals(offers: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Per group and `place` of `price_parts`: their exact `total`, and the `numbers` and `offers` that reach there.
+
+    Every offer reaches place 0, so the counts in that row, and the aggregates in `others`, are the whole group's.
+    """
+    parts = offers.select("*", F.inline(price_parts(F.col("price").cast("string"))).alias("_place", "_digits"))
+    return parts.groupBy(*keys, F.col("_place").alias("place")).agg(
+        F.sum("_digits").alias("total"), F.count("_digits").alias("numbers"), F.count("*").alias("offers"), *others
+    )
+
+
+def mean_prices(totals: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row per group of `price_totals`, with the exact mean of its numeric prices, cut toward zero, as `name`.
+
+    Text that is no plain decimal number is ignored. The mean is null without any number, and when it does not fit
+    the catalog's 32-bit price column. A group gathers one value for every 20 digits of its longest price.
+    """
+    others = [column for column in totals.columns if column not in (*keys, "place", "total", "numbers")]
+    groups = totals.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("place", "total"))).alias("totals"),
+        *(F.max(F.when(F.col("place") == 0, F.col(column))).alias(column) for column in ("numbers", *others)),
+    )
+    return groups.select(*keys, mean_of_parts(F.col("totals"), F.col("numbers")).alias(name), *others)
+
+
 def average_prices(offers: DataFrame, *also_by: str) -> DataFrame:
     """Each model's `smartphone_price` and number of `offers`. Repeated offers each weigh on the mean."""
-    price = catalog_price(F.col("price").cast("string")).alias("smartphone_price")
-    return with_brand_and_model(offers).groupBy(*MODEL, *also_by).agg(price, F.count("*").alias("offers"))
+    keys = [*MODEL, *also_by]
+    return mean_prices(price_totals(with_brand_and_model(offers), keys), keys, "smartphone_price")
 
 
 def number_models(models: DataFrame, first_id: int = 0) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from instalake.functions.prices import mean_of_totals, merged_totals, price_totals
 from instalake.functions.text import brand_of, model_of, normal_form
+from instalake.operators.catalog import mean_prices, price_totals
 from instalake.sources.datasets import read_table
 
 
@@ -13,13 +13,13 @@ def normalize_catalog(offers: DataFrame) -> DataFrame:
 
     Offers are first added up by title, so each spelling is normalized once.
     """
-    spellings = offers.groupBy("title").agg(F.count("*").alias("offers"), price_totals(F.col("price")).alias("totals"))
-    forms = spellings.groupBy(normal_form(F.col("title")).alias("form")).agg(
+    spellings = price_totals(offers, ["title"])
+    totals = spellings.groupBy(normal_form(F.col("title")).alias("form"), "place").agg(
         F.min_by("title", F.struct(-F.col("offers"), "title")).alias("display_title"),
         F.count("*").alias("spellings"),
-        F.sum("offers").alias("offers"),
-        mean_of_totals(merged_totals(F.col("totals"))).alias("price"),
+        *(F.sum(name).alias(name) for name in ("total", "numbers", "offers")),
     )
+    forms = mean_prices(totals, ["form"], "price")
     form = F.col("form")
     return forms.where(form.isNotNull()).select(
         brand_of(form).alias("brand"), model_of(form).alias("model"), "display_title", "spellings", "offers", "price"

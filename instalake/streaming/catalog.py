@@ -4,30 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from instalake.functions.prices import catalog_price
-from instalake.operators.catalog import MODEL, with_brand_and_model
+from instalake.operators.catalog import MODEL, mean_prices, price_totals, with_brand_and_model
 from instalake.sources.datasets import stream_table
 from instalake.sources.tables import VersionedTable
 from instalake.streaming.progress import Progress
-from instalake.workspace import scratch_path
+from instalake.workspace import materialize, scratch_path
 
 RUNNING_CATALOG = (
     "smartphone_brand string, smartphone_model string, offers bigint, smartphone_price int, last_crawled timestamp_ntz"
 )
+_FAR_DIGITS = "smartphone_brand string, smartphone_model string, place int, total decimal(38, 0)"
 
 
 def start_running_catalog(offers: DataFrame, catalog: VersionedTable, progress: Progress) -> StreamingQuery:
-    """Upsert each model whose offers grow. Its state is an exact sum, so batch boundaries cannot move its price."""
-    models = (
-        with_brand_and_model(offers)
-        .groupBy(*MODEL)
-        .agg(
-            F.count("*").alias("offers"),
-            catalog_price(F.col("price")).alias("smartphone_price"),
-            F.max("crawled_at").alias("last_crawled"),
-        )
-    )
-    return progress.start_upserts(models, catalog)
+    """Upsert each model whose offers grow. Its state is an exact sum, so batch boundaries cannot move its price.
+
+    A batch sees only the totals that it changes. Those of digits far from the point, which few prices have, are
+    therefore also kept in a table beside the stream's checkpoint.
+    """
+
+    def store(batch: DataFrame, _load_id: str) -> None:
+        far_digits = VersionedTable(batch.sparkSession, f"{progress.path}/far-digits", _FAR_DIGITS, [*MODEL, "place"])
+        changed, is_far = materialize(batch), F.col("place") != 0
+        if not changed.where(is_far).isEmpty():
+            far_digits.upsert(changed.where(is_far))
+        totals = changed.where(~is_far).unionByName(far_digits.read(), allowMissingColumns=True)
+        catalog.upsert(mean_prices(totals, MODEL, "smartphone_price").where(F.isnotnull("offers")))
+
+    running = price_totals(with_brand_and_model(offers), MODEL, F.max("crawled_at").alias("last_crawled"))
+    return progress.start(running, store, "update")
 
 
 def stream_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

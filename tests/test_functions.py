@@ -2,8 +2,10 @@
 
 import json
 import math
+import random
 import re
 from datetime import datetime, timedelta
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -12,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from instalake.functions import binary, json_objects, prices, specs, text, times
+from instalake.operators.catalog import mean_prices, price_totals
 from instalake.session import configured
 from tests.support import evaluate, in_batches, table
 
@@ -77,6 +80,22 @@ def test_usable_price(spark):
     check(spark, prices.usable_price, cases)
 
 
+def catalog_prices(offers) -> list:
+    return mean_prices(price_totals(offers, ["model"]), ["model"], "price").drop("offers").collect()
+
+
+def test_long_amounts_that_nearly_cancel_keep_their_exact_mean(spark):
+    draw, groups = random.Random(1), []
+    for _ in range(300):
+        places = draw.randrange(70)
+        amounts = [draw.randrange(-(10**90), 10**90) // 10 ** draw.randrange(90) for _ in range(3)]
+        amounts.append(4 * draw.randrange(-9, 9) * 10**places + draw.choice([-1, 0, 1]) - sum(amounts))
+        groups.append([f"{Decimal(f'{amount}e-{places}'):f}" for amount in amounts])
+    rows = table(spark, "model int, price string", [(n, price) for n, group in enumerate(groups) for price in group])
+    expected = [math.trunc(sum(map(Fraction, group)) / 4) for group in groups]
+    assert [mean for _, mean in sorted(catalog_prices(rows))] == expected
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_catalog_price_is_an_exact_mean_cut_toward_zero(spark, ansi):
     cases = {
@@ -91,12 +110,19 @@ def test_catalog_price_is_an_exact_mean_cut_toward_zero(spark, ansi):
         ("9" * 50, "1"): None,
         ("9" * 19, "-" + "9" * 19, "30"): 10,
         ("x",): None,
+        ("99." + "9" * 19,): 99,
+        (" -99." + "9" * 500 + " ",): -99,
+        ("99." + "9" * 70, "100." + "0" * 69 + "1"): 100,
+        ("200", "-0." + "0" * 90 + "1"): 99,
+        ("1" + "0" * 20, "-1" + "0" * 20, "30"): 10,
+        ("1" + "0" * 400, "-" + "9" * 400, "29"): 10,
+        ("0" * 100 + "7",): 7,
     }
     rows = table(
-        spark, "place int, price string", [(place, price) for place, group in enumerate(cases) for price in group]
+        spark, "model int, price string", [(model, price) for model, group in enumerate(cases) for price in group]
     )
     with configured(spark, {"spark.sql.ansi.enabled": ansi}):
-        means = rows.groupBy("place").agg(prices.catalog_price(F.col("price"))).collect()
+        means = catalog_prices(rows)
     assert [mean for _, mean in sorted(means)] == list(cases.values())
 
 
@@ -104,7 +130,7 @@ def test_catalog_price_is_an_exact_mean_cut_toward_zero(spark, ansi):
 @given(st.lists(st.tuples(st.integers(0, 20), st.decimals(-(10**10), 10**10, places=6)), min_size=100, max_size=200))
 def test_catalog_price_agrees_with_fractions(spark, amounts):
     rows = table(spark, "model int, price string", [(model, f"{amount:f}") for model, amount in amounts])
-    for model, price in rows.groupBy("model").agg(prices.catalog_price(F.col("price"))).collect():
+    for model, price in catalog_prices(rows):
         own = [Fraction(amount) for other, amount in amounts if other == model]
         mean = math.trunc(sum(own) / len(own))
         assert price == (mean if -(2**31) <= mean < 2**31 else None)
@@ -258,3 +284,23 @@ def test_json_validity_agrees_with_python(spark, insides):
     assert evaluate(
         spark, lambda body: json_objects.member_names(json_objects.read_object(body)), bodies
     ) == list(map(keys, bodies))
+
+
+def test_json_numbers_may_have_any_length(spark):
+    zeros = "0" * 3000
+    cases = {
+        f'{{"n": 1.5{zeros}}}': (1.5, None),
+        f'{{"a": [1{zeros}, "\\" 1{zeros}"], "b": true, "n": -2{zeros}e-3000}}': (-2.0, None),
+        f'{{"n": 1{zeros}}}': (None, None),
+        f'{{"n": "x 1{zeros} y"}}': (None, f"x 1{zeros} y"),
+        f'{{"n": 0{zeros}}}': None,
+        f'{{"n": 1{zeros}x}}': None,
+        f'{{"n": 1, 1{zeros} : 2}}': None,
+    }
+
+    def typed(body):
+        members = json_objects.read_object(body)
+        value = json_objects.member(members, "n")
+        return F.when(members.isNotNull(), F.struct(json_objects.as_number(value), json_objects.as_string(value)))
+
+    assert evaluate(spark, typed, cases) == list(cases.values())

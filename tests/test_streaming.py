@@ -135,6 +135,15 @@ def test_running_aggregates(spark, feed, tmp_path, source, start, schema, keys,
     assert_matches_sql(target.read(), expected, feed.source_dir)
 
 
+def test_a_running_catalog_remembers_every_digit(spark, feed, tmp_path):
+    offers, target = feed.stream("offers"), VersionedTable(spark, f"{tmp_path}/target", catalog.RUNNING_CATALOG, MODEL)
+    for prices in (["1" + "0" * 40, "-0." + "0" * 40 + "1"], ["-1" + "0" * 40], ["40"]):
+        feed.deliver("offers", [(at(), "Acme One", price, None, None, None) for price in prices])
+    feed.deliver("offers", [(at(), "Acme Two", "5", None, None, None)])
+    catalog.start_running_catalog(offers, target, feed.progress).awaitTermination()
+    assert_same_rows(target.read(), [("Acme", "One", 4, 9, at()), ("Acme", "Two", 1, 5, at())])
+
+
 def test_refusal_alerts_can_forget_old_windows(spark, feed, tmp_path):
     logs = feed.stream("decision_logs")
     target = VersionedTable(spark, f"{tmp_path}/alerts", alerts.REFUSAL_ALERTS, ["ctn", "window_start"])
