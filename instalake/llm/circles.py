@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from instalake.llm.arrays import Ragged, mix, search
+from instalake.llm.arrays import Ragged, run_offsets, search
 from instalake.llm.tasks import group_offsets, map_groups
 from instalake.llm.union_find import find_roots, unite
 from instalake.operators.joins import lookup_join
@@ -43,11 +43,13 @@ class JaccardTest:
         self._sets, self._sizes, self._threshold = sets, sizes, threshold
 
     def with_partners(self, partners: np.ndarray) -> np.ndarray:
-        """Whether each row is similar to the one row that `partners` names for it."""
-        sets = self._sets
-        tagged = sets.values.view(np.uint64) + np.repeat(mix(partners), sets.sizes)
-        of_partners = np.sort(tagged[np.repeat(partners == np.arange(len(partners)), sets.sizes)])
-        return self._similar(sets.sums(search(of_partners, tagged) >= 0), self._sizes + self._sizes[partners])
+        """Whether each row is similar to its partner: the first row of its run of equal `partners`."""
+        values, offsets = self._sets.values, self._sets.offsets.tolist()
+        shared = np.ones(len(values), bool)
+        for start, end in pairwise(run_offsets(partners).tolist()):
+            others = slice(offsets[start + 1], offsets[end])
+            shared[others] = search(np.sort(values[offsets[start] : others.start]), values[others]) >= 0
+        return self._similar(self._sets.sums(shared), self._sizes + self._sizes[partners])
 
     def matrix(self, start: int, end: int, rows: np.ndarray) -> np.ndarray:
         """Whether each of `rows`, counted from `start`, is similar to each row from `start` to `end`."""

@@ -6,10 +6,12 @@ each component only the first line stays.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from instalake.llm.arrays import Ragged, mix
@@ -25,7 +27,8 @@ from instalake.workspace import distill, materialize
 _DOCUMENT = ("doc_id", "version")
 _OUTER_SPACE = " \t\r"
 _SCATTER_ROUNDS = 24
-_EMPTY = np.iinfo(np.uint64).max
+_ROUND_BITS = 5
+_EMPTY = np.iinfo(np.uint32).max
 
 
 @dataclass(frozen=True)
@@ -41,17 +44,17 @@ class LineMatching:
     bands: int = 28
     band_rows: int = 7
 
-    def shingle_sets(self, lines: Texts) -> Ragged:
-        return lines.code_points().shingles(self.shingle_chars).distinct()
+    def shingles(self, lines: Texts) -> Ragged:
+        return lines.code_points().shingles(self.shingle_chars)
 
     def band_keys(self, lines: Texts) -> Ragged:
         cells = self.bands * self.band_rows
-        weighted = min_hashes(self.shingle_sets(lines), cells) * (mix(np.arange(cells)) | 1)
+        weighted = min_hashes(self.shingles(lines), cells) * (mix(np.arange(cells)) | 1)
         keys = mix(weighted.reshape(-1, self.band_rows, self.bands).sum(axis=1).ravel())
         return Ragged(keys, np.arange(0, len(keys) + 1, self.bands))
 
     def test_of(self, batch: pa.RecordBatch) -> JaccardTest:
-        sets = self.shingle_sets(Texts.from_arrow(batch["text"]))
+        sets = self.shingles(Texts.from_arrow(batch["text"])).distinct()
         return JaccardTest(sets, sets.sizes, exact_threshold(self.threshold))
 
 
@@ -81,15 +84,18 @@ def min_hashes(sets: Ragged, cells: int) -> np.ndarray:
 
     Instead of hashing every value once for each cell, each round scatters the values over the cells, where earlier
     rounds win, and a set is done once no cell is empty. Cells that stay empty get a minimum of their own (Dahlgaard,
-    Knudsen and Thorup, "Fast similarity sketching", 2017).
+    Knudsen and Thorup, "Fast similarity sketching", 2017). Repeated values change nothing.
     """
-    multipliers = mix(np.arange(_SCATTER_ROUNDS + cells)) | 1
-    signatures = np.full((len(sets.sizes), cells), _EMPTY, np.uint64)
-    rows, sizes, values = np.arange(len(signatures)), sets.sizes, sets.values
+    multipliers = mix(np.arange(_SCATTER_ROUNDS + cells)).astype(np.uint32) | 1
+    signatures = np.full((len(sets.sizes), cells), _EMPTY, np.uint32)
+    rows, sizes, values = np.arange(len(signatures)), sets.sizes, sets.values.astype(np.uint32)
     for round_no in range(_SCATTER_ROUNDS):
         hashes = values * multipliers[round_no]
-        cell = ((hashes >> 32) * cells >> 32).view(np.int64) + np.repeat(rows * cells, sizes)
-        np.minimum.at(signatures.ravel(), cell, hashes >> 8 | round_no << 56)
+        cell = np.repeat(rows * cells, sizes)
+        cell += (hashes >> 16) * cells >> 16
+        hashes >>= _ROUND_BITS
+        hashes |= round_no << (32 - _ROUND_BITS)
+        np.minimum.at(signatures.ravel(), cell, hashes)
         unfinished = signatures[rows].max(axis=1) == _EMPTY
         if not unfinished.any():
             return signatures
@@ -120,7 +126,7 @@ def _without_repeats(documents: DataFrame, matching: LineMatching) -> DataFrame:
 def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The `line_nos` that each document loses. Equal lines are one node, however many there are."""
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.withColumn("text", F.btrim("line", F.lit(_OUTER_SPACE))).where(F.col("text") != "")
+    lines = lines.withColumn("text", _trimmed(F.col("line"))).where(F.col("text") != "")
     lines = lines.select(F.xxhash64("text").alias("node"), F.struct(*_DOCUMENT, "line_no").alias("place"), "text")
     places = materialize(lines.drop("text"))
 
@@ -138,6 +144,12 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
     return _by_document(repeats.select("place.*"))
 
 
+def _trimmed(line: Column) -> Column:
+    """`btrim` decodes a whole line, so it is kept for those that have something to lose."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in _OUTER_SPACE))
+    return F.when(is_padded, F.btrim(line, F.lit(_OUTER_SPACE))).otherwise(line)
+
+
 def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
