@@ -131,6 +131,16 @@ def test_each_run_writes_a_new_csv_and_quarantines_the_rest(spark, awkward_dir,
         assert_same_rows(csv_rows(run.csv_path, header), expected)
 
 
+def test_a_partial_crawl_parses_little_beyond_the_pages_that_its_listings_link_to(spark):
+    pages = [(number, f"p{number}", 200, product_page(), BASE) for number in range(1, 201)]
+    pages += [(-k, f"{DEFAULT_SHOP.listing_prefix}{k}#products", 200, listing(f"p{k}"), BASE) for k in range(1, 201)]
+    pages += [(999, "p2", 404, None, BASE)]
+    parsed = extraction.parse_crawl(table(spark, schemas.SHOP_PAGES, pages), page_count=2)
+    statuses = dict(parsed.select("url", "status").collect())
+    assert (statuses["p1"], statuses["p2"]) == (200, 404)
+    assert 4 <= len(statuses) < 20
+
+
 def test_another_shop_needs_only_other_settings(spark, quarantine, tmp_path):
     shop = replace(
         DEFAULT_SHOP, listing_prefix="https://b.example/list?(p)=", listing_suffix="", title=(Selector("h2"),)
