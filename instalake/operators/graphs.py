@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from instalake.operators.joins import lookup_join
 from instalake.operators.skew import RowSample
-from instalake.workspace import materialize
+from instalake.workspace import distill, materialize
 
 TASK_EDGES_SETTING = "spark.instalake.maxEdgesPerTask"
 DEFAULT_TASK_EDGES = 100_000
@@ -37,23 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node merges into the first of itself and its neighbours in a random order, which shrinks any
     graph by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The tables and shuffle files of the passes are freed at the end.
     """
-    limit = task_edges(edges.sparkSession)
-    edges, merges = materialize(edges), []
-    for pass_no in count():
-        merges.append(materialize(_first_neighbours(edges, pass_no)))
-        edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= limit:
-            break
-    if remaining:
-        # Just counted: what is left of the graph is within one task's limit.
-        merges.append(materialize(edges.coalesce(1).mapInArrow(_union_find, merges[0].schema)))
-
-    def follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return materialize(with_component(earlier.withColumnRenamed("component", "_via"), "_via", later).drop("_via"))
-
-    return reduce(follow, reversed(merges))
+    return distill(edges.sparkSession, lambda: _components(edges))
 
 
 def with_component(
@@ -80,6 +66,25 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return visits.unionByName(_search_large(*(large.select(part.columns).dropna() for part in (edges, frontier))))
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    limit = task_edges(edges.sparkSession)
+    edges, merges = materialize(edges), []
+    for pass_no in count():
+        merges.append(materialize(_first_neighbours(edges, pass_no)))
+        edges = materialize(_contract(edges, merges[-1]))
+        remaining = edges.count()
+        if remaining <= limit:
+            break
+    if remaining:
+        # Just counted: what is left of the graph is within one task's limit.
+        merges.append(materialize(edges.coalesce(1).mapInArrow(_union_find, merges[0].schema)))
+    later = merges.pop()
+    while merges:
+        followed = with_component(merges.pop().withColumnRenamed("component", "_via"), "_via", later).drop("_via")
+        later = materialize(followed) if merges else followed
+    return later
+
+
 def _search_large(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     """Leaves hang on chains and junctions, and chains on junctions, so only the junctions need a search."""
     steps = edges.union(edges.select("dst", "src")).where(F.col("src") != F.col("dst")).distinct().toDF("node", "via")

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 from statistics import fmean
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from instalake.operators.graphs import TASK_EDGES_SETTING, connected_components, nearest_sources
 from instalake.plans.fraud import identities
 from instalake.session import configured
+from instalake.workspace import scratch_path, short_lived
 from tests.brute_force import components_of, neighbours_of
 from tests.support import assert_same_rows, records, table
 
@@ -39,6 +41,13 @@ def identity_graph(data_dir):
     return uses, listed, links
 
 
+def test_components_leave_only_their_result_in_the_shared_folder(spark, edges):
+    with short_lived(spark):
+        labelled = connected_components(table(spark, "src bigint, dst bigint", edges))
+        left = Path(scratch_path(spark, "any")).parent.rglob("*.parquet")
+        assert {path.as_uri() for path in left} == set(labelled.inputFiles())
+
+
 @pytest.mark.parametrize("task_edges", ["0", "100"])
 def test_connected_components(spark, edges, task_edges):
     with configured(spark, {TASK_EDGES_SETTING: task_edges}):
