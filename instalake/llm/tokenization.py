@@ -2,15 +2,16 @@
 
 import json
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from instalake.llm.arrays import Ragged, binary_array, offsets_of, ranges
 from instalake.llm.tasks import PerWorker
@@ -19,7 +20,8 @@ from instalake.llm.texts import Texts, chunks
 _CHUNK_BYTES = 2 * 1024**2
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
-_ENCODED_AT_ONCE = 4096
+_JOINED_WORDS = 64
+_ENCODED_AT_ONCE = 16
 
 
 def cut_into_pieces(
@@ -51,7 +53,8 @@ class Encoder:
     """A tokenizer that remembers the ids of words, where that cannot change the result.
 
     Byte-level BPE never merges a token across the start of a run of white space. A text can be cut there, and
-    nine words in ten have been seen before. Any other kind of tokenizer gets whole texts.
+    nine words in ten have been seen before. The others are joined at such places and encoded many at a time. Any
+    other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, literal_special_tokens: bool):
@@ -61,34 +64,53 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = literal_special_tokens
-        self._by_words = _is_plain_byte_level(json.loads(definition))
+        settings = json.loads(definition)
+        self._token_bytes = _token_bytes(settings) if _is_plain_byte_level(settings) else None
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> Ragged:
         """The ids of each text."""
-        cuts = _word_cuts(texts) if self._by_words else np.unique(texts.offsets)
+        if self._token_bytes is None:
+            return self._encode_each(texts)
+        texts = _well_formed(texts)
+        cuts = _word_cuts(texts)
         words = binary_array(np.frombuffer(texts.data, np.uint8), cuts).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        by_word = Ragged(np.frombuffer(b"".join(packed), np.uint32), offsets_of(sizes))
-        ids, offsets = by_word.take(words.indices.to_numpy())
+        ids, offsets = self._encode_words(words.dictionary).take(words.indices.to_numpy())
         return Ragged(ids, offsets[np.searchsorted(cuts, texts.offsets)])
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._cache.get, words))
-        unknown = iter([place for place, ids in enumerate(packed) if ids is None])
-        while places := list(islice(unknown, _ENCODED_AT_ONCE)):
-            texts = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                packed[place] = array("I", encoding.ids).tobytes()
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        spellings = words.to_numpy(zero_copy_only=False)
+        packed = pa.array(list(map(self._cache.get, spellings.tolist())), pa.binary())
+        if packed.null_count:
+            is_new = packed.is_null()
+            new_words = Texts.from_arrow(words.filter(is_new))
+            found = binary_array(*self._encode_joined(new_words))
+            packed = pc.replace_with_mask(packed, is_new, found)
             if len(self._cache) < _CACHED_WORDS:
-                short = (place for place in places if len(words[place]) <= _LONGEST_CACHED_WORD)
-                self._cache.update((words[place], packed[place]) for place in short)
-        return packed
+                is_short = np.diff(new_words.offsets) <= _LONGEST_CACHED_WORD
+                short_words = spellings[is_new.to_numpy(zero_copy_only=False)][is_short]
+                self._cache.update(zip(short_words, found.filter(is_short).to_numpy(zero_copy_only=False)))
+        data, offsets = Texts.from_arrow(packed)
+        return Ragged(np.frombuffer(data, np.uint32), offsets // 4)
+
+    def _encode_joined(self, words: Texts) -> Ragged:
+        """Tokens spell out their text byte for byte, so their lengths tell where each word's ids begin."""
+        stays_apart = ~_may_cut(words.data)[words.offsets]
+        stays_apart[::_JOINED_WORDS] = True
+        ids = self._encode_each(Texts(words.data, words.offsets[stays_apart])).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
+
+    def _encode_each(self, texts: Texts) -> Ragged:
+        decoded, lists = [text.decode(errors="replace") for text in texts.each()], []
+        for first in range(0, len(decoded), _ENCODED_AT_ONCE):
+            batch = decoded[first : first + _ENCODED_AT_ONCE]
+            lists += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
+        offsets = offsets_of(np.fromiter(map(len, lists), np.int64, len(lists)))
+        return Ragged(np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     reaches_space = (
         token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
         for token in definition.get("added_tokens", ())
@@ -97,17 +119,38 @@ def _is_plain_byte_level(definition: dict) -> bool:
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition.get("normalizer") or any(reaches_space))
+        and "merges" in model
+        and not (model.get("dropout") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
 
 
-def _word_cuts(texts: Texts) -> np.ndarray:
-    """Between texts, and before each space or line feed that follows what is certainly no white space."""
-    data = np.frombuffer(texts.data, np.uint8)
+def _token_bytes(definition: dict) -> np.ndarray:
+    """By id, how many bytes of text a token stands for. A byte-level vocabulary spells a byte as one character."""
+    sizes = {token_id: len(token) for token, token_id in definition["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens", ())}
+    return np.array([sizes.get(token_id, 0) for token_id in range(max(sizes) + 1)])
+
+
+def _well_formed(texts: Texts) -> Texts:
+    """The same texts with a replacement character for whatever is not UTF-8."""
+    mended = [text.decode(errors="replace").encode() for text in texts.each()]
+    return Texts(b"".join(mended), offsets_of(np.fromiter(map(len, mended), np.int64, len(mended))))
+
+
+def _may_cut(text: bytes) -> np.ndarray:
+    """For each offset, whether a space or line feed stands there and follows what is certainly no white space."""
+    data = np.frombuffer(text, np.uint8)
     solid = (data > 0x20) & (data < 0x7F)
     # No character from U+00C0 to U+07FF is white space.
     solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & solid[:-1]
+    return cut
+
+
+def _word_cuts(texts: Texts) -> np.ndarray:
+    cut = _may_cut(texts.data)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 

@@ -5,6 +5,7 @@ from array import array
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from tokenizers import Tokenizer
 from instalake.llm.packing import Packing, assemble_sequences, best_fit, pack_pieces
 from instalake.llm.queries import packed_pieces
 from instalake.llm.tables import tokenizer_path
+from instalake.llm.texts import Texts
 from instalake.llm.tokenization import Encoder, cut_into_pieces
 from tests.llm.corpus import ODD_TEXTS, as_texts, documents, prose
 from tests.support import assert_same_rows, records, table
@@ -58,6 +60,17 @@ def test_remembering_words_changes_no_id(name, literal):
     check()
 
 
+def test_new_words_get_the_same_ids_when_they_are_encoded_together():
+    draw = random.Random(4)
+    # The broken UTF-8 is made up for the test.
+    fragments = [*map(str.encode, FRAGMENTS), b"\xff", b"\xc3", b"\x00"]
+    texts = [b"".join(draw.choices(fragments, k=draw.randrange(200))) for _ in range(1000)]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    expected = [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+    encoded = Encoder(Path(tokenizer_path()).read_text(), False).encode(Texts.from_arrow(pa.array(texts)))
+    assert encoded.to_arrow().to_pylist() == expected
+
+
 @quickly
 @given(st.lists(st.integers(1, 20)))
 def test_each_item_takes_the_fullest_bin_with_room(lengths):
