@@ -130,6 +130,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     options.add_argument("--term-months", type=int, default=DEFAULT_POLICY.term_months)
     options.add_argument("--income-share", type=float, default=DEFAULT_POLICY.income_share)
+    options.add_argument("--unordered-ids", action="store_true", help="save the sort that numbers the log by arrival")
     mode = options.add_mutually_exclusive_group()
     mode.add_argument("--load-id", help="a name that makes repeating this run harmless")
     mode.add_argument("--progress", metavar="FOLDER", help="read the requests as a stream and keep its progress here")
@@ -199,6 +200,7 @@ def _decide(spark: SparkSession, given: argparse.Namespace) -> None:
         open_table(spark, given.log, schemas.DECISION_LOGS, column_types(LOG_LIMITS)),
         _quarantine(spark, given),
         FolderTable(spark, f"{given.answers.rstrip('/')}.decided", DECIDED),
+        ids_by_arrival=not given.unordered_ids,
     )
     policy = Policy(given.term_months, given.income_share)
     if given.progress:

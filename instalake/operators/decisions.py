@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from instalake.functions.prices import is_finite
 from instalake.functions.times import whole_seconds
 from instalake.operators.joins import lookup_join, narrowed
-from instalake.operators.numbering import number_rows
+from instalake.operators.numbering import number_as_stored, number_rows
 from instalake.operators.requests import parse_requests
 from instalake.operators.screening import LOG_LIMITS, exceeds, first_that_applies
 from instalake.operators.skew import RowSample, spread
@@ -165,6 +165,15 @@ def answer_requests(
 def log_rows(answers: DataFrame, first_id: int = 1) -> DataFrame:
     """One audit row per answer, numbered without gaps in order of arrival and timed in whole seconds."""
     calls = answers.select("request_id", "url", "ctn", "result", "received_at")
-    return number_rows(calls, ["received_at", "request_id"], "id", first_id).select(
+    return _as_log(number_rows(calls, ["received_at", "request_id"], "id", first_id))
+
+
+def log_rows_as_stored(answers: DataFrame, first_id: int = 1) -> DataFrame:
+    """Like `log_rows` for answers that are read from Parquet files, numbered as they lie there. Nothing is sorted."""
+    return _as_log(number_as_stored(answers, "id", first_id))
+
+
+def _as_log(numbered: DataFrame) -> DataFrame:
+    return numbered.select(
         "id", "url", "ctn", "result", whole_seconds(F.col("received_at")).alias("log_timestamp"), "request_id"
     )

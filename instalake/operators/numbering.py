@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from instalake.operators.joins import lookup_join
 from instalake.workspace import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in its lowest 33 bits.
@@ -33,3 +35,18 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 0
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=first)
     start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[F.col("_partition")]
     return placed.withColumn(name, start + F.col(name)).drop("_partition")
+
+
+def number_as_stored(stored: DataFrame, name: str, first: int = 0) -> DataFrame:
+    """Add the column `name`, counting up from `first` in the order in which the rows lie in their Parquet files.
+
+    `stored` is a scan, which may be filtered. One count per file is collected, and no row is shuffled as long as
+    those counts fit in a broadcast. The same files always give the same numbers, with a gap only where a row that
+    was filtered out precedes a kept one.
+    """
+    placed = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias(name))
+    sizes = placed.groupBy("_file").agg((F.max(name) + 1).alias("size")).toArrow().sort_by("_file")
+    starts = pa.array(accumulate(sizes["size"].to_pylist(), initial=first), pa.int64())[:-1]
+    files = stored.sparkSession.createDataFrame(pa.table({"_file": sizes["_file"], "_start": starts}))
+    numbered = lookup_join(placed, files, ["_file"], "inner")
+    return numbered.select(*stored.columns, (F.col("_start") + F.col(name)).alias(name))

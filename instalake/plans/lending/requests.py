@@ -1,5 +1,6 @@
 """The decision job: raw requests in; answers, audit log and errors out."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from instalake import schemas
 from instalake.functions.json_objects import member_names, read_object
-from instalake.operators.decisions import DEFAULT_POLICY, Policy, answer_requests, log_rows
+from instalake.operators.decisions import DEFAULT_POLICY, Policy, answer_requests, log_rows, log_rows_as_stored
 from instalake.operators.requests import APPLICATION_FIELDS, REQUEST_KEYS, parse_requests
 from instalake.operators.screening import LOG_LIMITS, exceeds
 from instalake.operators.skew import spread
@@ -24,34 +25,45 @@ PARSED_APPLICATIONS = schemas.APPLICATIONS.replace("application_id", "request_id
 
 @dataclass(frozen=True)
 class DecisionOutputs:
-    """Where the decision job stores its answers, audit rows and errors, and the `decided` batches they come from."""
+    """Where the decision job stores its answers, audit rows and errors, and the `decided` batches they come from.
+
+    The log's ids are unique and gapless. Unless `ids_by_arrival` is turned off, those of a batch also follow the
+    order of its requests, which costs a sort across all tasks.
+    """
 
     answers: AppendTable
     log: AppendTable
     quarantine: Quarantine
     decided: FolderTable
+    ids_by_arrival: bool = True
 
     @classmethod
-    def under(cls, spark: SparkSession, folder: str) -> "DecisionOutputs":
+    def under(cls, spark: SparkSession, folder: str, ids_by_arrival: bool = True) -> "DecisionOutputs":
         """All four in subfolders of one folder. Answers are JSON lines in which a null reason is left out."""
         return cls(
             FolderTable(spark, f"{folder}/answers", ANSWERS, file_format="json"),
             FolderTable(spark, f"{folder}/logs", schemas.TRACED_LOGS),
             Quarantine(spark, f"{folder}/quarantine"),
             FolderTable(spark, f"{folder}/decided", DECIDED),
+            ids_by_arrival,
         )
 
 
-def append_to_log(answers: DataFrame, log: AppendTable, load_id: str | None = None) -> DataFrame:
+def append_to_log(
+    answers: DataFrame,
+    log: AppendTable,
+    load_id: str | None = None,
+    numbered: Callable[[DataFrame, int], DataFrame] = log_rows,
+) -> DataFrame:
     """Log the answers under serial ids that continue from the log's highest, and return those rows.
 
     A load that is already stored is not logged again, and its rows come with the ids that they were given then.
     """
     log.create()
     if load_id and (first_id := log.first_in_load(load_id)) is not None:
-        return log_rows(answers, first_id)
+        return numbered(answers, first_id)
     highest = log.highest("id")
-    rows = log_rows(answers, 1 if highest is None else highest + 1)
+    rows = numbered(answers, 1 if highest is None else highest + 1)
     log.append(rows, load_id)
     return rows
 
@@ -72,13 +84,17 @@ def run_decisions(
     run therefore completes what an interrupted one left out, with the same decisions whatever the lookups say by then.
     """
     failed, load_id = F.isnotnull("error"), load_id or run_stamp()
-    answered = answer_requests(requests, blacklist, catalog, policy)
-    outputs.decided.append(answered.withColumn("body", F.when(failed, F.col("body"))), load_id)
+    answered = answer_requests(requests, blacklist, catalog, policy).withColumn("body", F.when(failed, F.col("body")))
+    numbered = log_rows
+    if not outputs.ids_by_arrival:
+        # With the errors at the end of each file, they leave no gaps among the answers' places.
+        answered, numbered = answered.sortWithinPartitions(failed), log_rows_as_stored
+    outputs.decided.append(answered, load_id)
     decisions = outputs.decided.read_loads(load_id)
     errors = decisions.where(failed).select(*column_names(schemas.API_REQUESTS), F.col("error").alias("reason"))
     outputs.quarantine.put("decide", errors, load_id)
     outputs.answers.append(decisions.where(~failed), load_id)
-    append_to_log(decisions.where(~failed), outputs.log, load_id)
+    append_to_log(decisions.where(~failed), outputs.log, load_id, numbered)
     return decisions.select("request_id", "result", "reason", "error", "response_json")
 
 
@@ -108,7 +124,7 @@ def request_shapes(requests: DataFrame) -> DataFrame:
 
 def decide_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the decision job over all waiting requests."""
-    outputs = DecisionOutputs.under(spark, scratch_path(spark, "decisions"))
+    outputs = DecisionOutputs.under(spark, scratch_path(spark, "decisions"), ids_by_arrival=False)
     return run_decisions(*read_tables(spark, data_dir, "api_requests", "blacklist", "smartphones"), outputs)
 
 

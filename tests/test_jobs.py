@@ -171,6 +171,20 @@ def test_decisions_answers_log_and_errors(spark, tmp_path):
     assert sorted(row.id for row in outputs.log.read().collect()) == list(range(1, 9))
 
 
+def test_unordered_log_ids_have_no_gaps_across_errors_and_repeated_loads(spark, tmp_path):
+    body = json.dumps({"ctn": "5020000002", "iin": "1", "smartphoneID": 0, "income": 50001, "creationDate": ""})
+    calls = [(n, "/decide", at(seconds=n), body if n % 3 else None) for n in range(90)]
+    requests, blacklist = table(spark, schemas.API_REQUESTS, calls), table(spark, schemas.BLACKLIST, [])
+    catalog = table(spark, schemas.SMARTPHONES, [(0, "Acme", "One", 120000)])
+    outputs = DecisionOutputs.under(spark, str(tmp_path), ids_by_arrival=False)
+    for load_id in ("one", "two", "one"):
+        run_decisions(requests, blacklist, catalog, outputs, load_id=load_id)
+    logged = sorted(outputs.log.read().select("id", "request_id").collect())
+    assert [row.id for row in logged] == list(range(1, 121))
+    for load in (logged[:60], logged[60:]):
+        assert sorted(row.request_id for row in load) == [n for n in range(90) if n % 3]
+
+
 def test_a_batch_extends_the_log_and_leaves_its_rows_alone(spark, awkward_dir, quarantine, tmp_path):
     earlier, log = (
         read_table(spark, awkward_dir, "decision_logs"), FolderTable(spark, f"{tmp_path}/logs", schemas.DECISION_LOGS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from instalake.operators.bloom import build_filter, with_membership
 from instalake.operators.joins import lookup_join, narrowed, null_safe_join
-from instalake.operators.numbering import number_rows
+from instalake.operators.numbering import number_as_stored, number_rows
 from instalake.operators.screening import with_columns_once
 from instalake.operators.sequences import (
     SLICE,
@@ -144,6 +144,19 @@ def test_numbers_do_not_depend_on_partitioning(skewed, skewed_rows, partitions):
     assert_same_rows(numbered, [(*row, number) for number, row in enumerate(in_order, -3)])
 
 
+def test_stored_rows_are_numbered_without_a_shuffle_however_their_files_are_split(spark, tmp_path):
+    spark.range(3000, numPartitions=3).write.option("parquet.block.size", "1024").parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    kept = [number for number in range(3000) if number % 1000 < 900]
+    for split_bytes, broadcast_bytes in [("2k", "10m"), ("128m", "10m"), ("128m", "-1")]:
+        sizes = {"spark.sql.files.maxPartitionBytes": split_bytes}
+        with configured(spark, sizes | {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+            numbered = number_as_stored(stored.where(F.col("id") % 1000 < 900), "number", first=5)
+            assert_same_rows(numbered, [(row, number) for number, row in enumerate(kept, 5)])
+            assert ("partitioning(" in plan_of(numbered)) == (broadcast_bytes == "-1")
+    assert number_as_stored(stored.where(F.col("id") < 0), "number").collect() == []
+
+
 def test_top_rows_are_limited_before_the_shuffle(skewed):
     assert "row_number(), 2, Partial" in plan_of(top_per_group(skewed, ["key"], [F.desc("id")], 2))
 
