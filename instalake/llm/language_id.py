@@ -5,13 +5,18 @@ modeling", 1998), counted over all labelled documents and kept as sorted arrays
 language under which it costs the fewest bits per character, and is rejected if even that is too many.
 
 Only letters and marks are modelled, in lower case; every run of other characters is one space.
+
+Small models are broadcast. Large ones are built by Spark and stay in a table, from which each chunk of texts fetches
+the entries that it needs. The results are the same either way.
 """
 
 import math
 import unicodedata
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
@@ -19,11 +24,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from instalake.llm.arrays import Ragged, binary_array, hash_sequences, offsets_of, ranges, search
+from instalake.llm.arrays import Ragged, binary_array, hash_sequences, offsets_of, ranges, run_offsets, search
 from instalake.llm.texts import Texts, chunks, per_text
-from instalake.operators.joins import lookup_join
-from instalake.workspace import materialize, short_lived
+from instalake.workspace import distill, materialize
 
 UNDETERMINED = "und"
 
@@ -33,6 +39,7 @@ UNKNOWN_BITS = 17
 CALIBRATION_FOLDS = 10
 
 _CHUNK_BYTES = 1024**2
+_POINT_BYTES = 4
 _SPACE = ord(" ")
 _DISCOUNT_RANGE = 0.3, 0.9
 
@@ -44,11 +51,14 @@ class LanguageModels:
     `tables` has for each language and each order, from the lowest, the sorted hashes of the n-grams, their
     discounted probabilities, the sorted hashes of their contexts and the weights that those leave to the order
     below. A text of n characters is rejected above `limits + allowances / sqrt(n)` bits per character.
+
+    Tables too large to broadcast are a DataFrame in this run's workspace, with a row for each hash: the number of its
+    language as `model`, the `level` of its order from 0, whether it `is_context`, the hash as `key`, and its `value`.
     """
 
     order: int
     languages: Sequence[str]
-    tables: list
+    tables: list | DataFrame
     limits: np.ndarray
     allowances: np.ndarray
 
@@ -58,8 +68,8 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the `text` and `lang` of all rows that have a language and a letter. A repeated row counts each time.
 
-    The models are broadcast, so they keep at most `max_ngrams` n-grams of the highest order: those with the largest
-    share of their language. Any others are scored through their shorter suffixes.
+    Every n-gram counts. `max_ngrams` only chooses the plan: models with more n-grams of the highest order than that,
+    over all languages, are joined to the texts instead of being broadcast.
 
     Rejection is calibrated on held-out texts. A language's limit lies halfway between what its own texts cost and
     what those of the nearest other language cost under its model. Short texts are allowed `deviations` standard
@@ -69,15 +79,11 @@ def train_language_models(
         raise ValueError("a language model needs an order of 2 or more")
     held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
     rows = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), held_out.alias("held_out"), "text")
-    counts = _count_ngrams(rows, order, max_ngrams)
-    languages = sorted(counts["lang"].unique().to_pylist())
-    tables, trial_tables = [], []
-    for language in languages:
-        own = counts.filter(pc.field("lang") == language)
-        grams = np.frombuffer(Texts.from_arrow(own["gram"].combine_chunks()).data, np.uint32).reshape(-1, order)
-        total, rest = own["total"].to_numpy(), own["rest"].to_numpy()
-        tables.append(kneser_ney(grams, total))
-        trial_tables.append(kneser_ney(grams[rest > 0], rest[rest > 0]))
+    counts = materialize(_count_ngrams(rows, order))
+    sizes = dict(counts.groupBy("lang").count().collect())
+    languages = sorted(sizes)
+    build = _array_tables if sum(sizes.values()) <= max_ngrams else _stored_tables
+    tables, trial_tables = build(counts, order, languages)
     limits, spreads = _calibrate(rows.where("held_out"), order, languages, trial_tables)
     return LanguageModels(order, languages, tables, limits, deviations * spreads)
 
@@ -90,12 +96,12 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     letter, and any text if no language was learned, is `und` and rejected, with a score of 0 and null bits.
     Repeated rows get the same result, and other columns are ignored.
     """
-    return documents.select("doc_id", _identified(documents, models).alias("found")).select("doc_id", "found.*")
+    return _identified(documents.select("doc_id", "text"), models).select("row.doc_id", "found.*")
 
 
 def drop_unidentified(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """The documents that `identify_languages` does not reject."""
-    return documents.where(~_identified(documents, models)["rejected"])
+    return _identified(documents, models).where(~F.col("found.rejected")).select("row.*")
 
 
 def kneser_ney(grams: np.ndarray, counts: np.ndarray) -> list[tuple]:
@@ -135,6 +141,10 @@ def _hash_rows(grams: np.ndarray) -> np.ndarray:
     return hash_sequences([np.zeros(len(grams), np.uint64), *grams.T])
 
 
+def _unpacked(grams: pa.Array, width: int) -> np.ndarray:
+    return np.frombuffer(Texts.from_arrow(grams).data, np.uint32).reshape(len(grams), width)
+
+
 def _ngrams(texts: Texts, order: int) -> tuple[np.ndarray, Ragged]:
     """The distinct n-grams in a chunk, and each text as their numbers. A text without a letter has none."""
     points = texts.code_points(" " * (order - 1), " ")
@@ -160,17 +170,10 @@ def _ngrams(texts: Texts, order: int) -> tuple[np.ndarray, Ragged]:
     return symbols[examples[:, None] + np.arange(order)], Ragged(numbers, offsets_of(counts))
 
 
-def _count_ngrams(rows: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+def _count_ngrams(rows: DataFrame, order: int) -> DataFrame:
     """Each `lang` and `gram` with its `total` count and its count in the `rest`, the texts that are not held out."""
     partial_counts = rows.mapInArrow(partial(_count_batches, order), "lang string, gram binary, total long, rest long")
-    with short_lived(rows.sparkSession):
-        sums = (F.sum(name).alias(name) for name in ("total", "rest"))
-        counts = materialize(partial_counts.groupBy("lang", "gram").agg(*sums))
-        if counts.count() > max_ngrams:
-            sizes = materialize(counts.groupBy("lang").agg(F.sum("total").alias("size")))
-            by_share = lookup_join(counts, sizes, ["lang"]).orderBy(F.col("size") / F.col("total"), "lang", "gram")
-            counts = by_share.limit(max_ngrams)
-        return counts.toArrow()
+    return partial_counts.groupBy("lang", "gram").agg(*(F.sum(name).alias(name) for name in ("total", "rest")))
 
 
 def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +193,59 @@ def _count_batches(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield from pa.table(columns, ["lang", "gram", "total", "rest"]).to_batches()
 
 
+def _array_tables(counts: DataFrame, order: int, languages: list[str]) -> tuple[list, list]:
+    """The tables of all texts and of those that are not held out, as arrays."""
+    collected, tables, trial_tables = counts.toArrow(), [], []
+    for language in languages:
+        own = collected.filter(pc.field("lang") == language)
+        grams = _unpacked(own["gram"].combine_chunks(), order)
+        total, rest = own["total"].to_numpy(), own["rest"].to_numpy()
+        tables.append(kneser_ney(grams, total))
+        trial_tables.append(kneser_ney(grams[rest > 0], rest[rest > 0]))
+    return tables, trial_tables
+
+
+def _stored_tables(counts: DataFrame, order: int, languages: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Like `_array_tables`, for counts of any size."""
+    model = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+
+    def build(name: str) -> DataFrame:
+        own = counts.where(F.col(name) > 0).select(model.alias("model"), "gram", F.col(name).alias("count"))
+        return distill(counts.sparkSession, partial(_kneser_ney_rows, own, order))
+
+    return build("total"), build("rest")
+
+
+def _kneser_ney_rows(counts: DataFrame, order: int) -> DataFrame:
+    """What `kneser_ney` computes, for all languages at once, from rows of `model`, `gram` and `count`."""
+    count, discount, total = map(F.col, ("count", "discount", "total"))
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
+    lowest, highest = map(F.lit, _DISCOUNT_RANGE)
+    estimate = F.least(F.greatest(once / F.greatest(once + 2 * twice, F.lit(1)), lowest), highest)
+    seen, left = ((count - discount) / total).cast("float"), (discount * F.col("kinds") / total).cast("float")
+    parts = []
+    for level in reversed(range(order)):
+        discounts = counts.groupBy("model").agg(estimate.alias("discount"))
+        grams = counts.withColumn("context", F.substring("gram", 1, _POINT_BYTES * level))
+        contexts = grams.groupBy("model", "context").agg(F.sum(count).alias("total"), F.count("*").alias("kinds"))
+        # A language has one discount, and a context no more n-grams than there are letters.
+        contexts = materialize(contexts.join(F.broadcast(discounts), "model"))
+        grams = grams.join(contexts, ["model", "context"])
+        parts.append(grams.select("model", F.lit(level), F.lit(False), _key("gram", level + 1), seen))
+        parts.append(contexts.select("model", F.lit(level), F.lit(True), _key("context", level), left))
+        if level:
+            suffix = F.substring("gram", _POINT_BYTES + 1, _POINT_BYTES * level)
+            counts = materialize(counts.groupBy("model", suffix.alias("gram")).count())
+    return reduce(DataFrame.union, (part.toDF("model", "level", "is_context", "key", "value") for part in parts))
+
+
+def _key(grams: str, width: int) -> Column:
+    def hashes(packed: pa.Array) -> pa.Array:
+        return pa.array(_hash_rows(_unpacked(packed, width)).view(np.int64))
+
+    return F.arrow_udf(hashes, "long")(grams)
+
+
 def _text_bits(tables: list, order: int, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """What each text costs in each language, and how many characters it has."""
     grams, numbers = _ngrams(texts, order)
@@ -197,20 +253,76 @@ def _text_bits(tables: list, order: int, texts: Texts) -> tuple[np.ndarray, np.n
     return np.column_stack(bits), numbers.sizes
 
 
-def _calibrate(held_out: DataFrame, order: int, languages: list[str], tables: list) -> tuple[np.ndarray, np.ndarray]:
+def _judged(
+    rows: DataFrame, order: int, n_languages: int, tables: list | DataFrame, judge: Callable, schema: str
+) -> DataFrame:
+    """Each `row` as a struct, and as `found` the fields that `judge` makes of the `_text_bits` of its `text`."""
+    row = F.struct("*").alias("row")
+    if not isinstance(tables, DataFrame):
+        shared = rows.sparkSession.sparkContext.broadcast(tables)
+        found = per_text(lambda texts: judge(*_text_bits(shared.value, order, texts)), schema, _CHUNK_BYTES)
+        return rows.select(row, found("text").alias("found"))
+
+    kind = to_arrow_type(StructType.fromDDL(schema))
+
+    def of_chunk(texts: pa.Table, entries: pa.Table) -> pa.Table:
+        fetched = _fetched_tables(entries, order, n_languages)
+        fields = judge(*_text_bits(fetched, order, Texts.from_arrow(texts["text"].combine_chunks())))
+        columns = [pa.array(values, field.type) for values, field in zip(fields, kind, strict=True)]
+        return pa.table([texts["item"], *columns], ["item", *kind.names])
+
+    # Chunks and items are stored with their numbers, so a retried task finds the same ones again.
+    chunk = per_text(lambda texts: [np.full(len(texts.offsets) - 1, uuid.uuid4().int >> 65)], "id long", _CHUNK_BYTES)
+    item = F.monotonically_increasing_id().alias("item")
+    stored = materialize(rows.select(row, chunk("text")["id"].alias("chunk"), item))
+    texts = stored.select("chunk", "item", "row.text")
+    wanted = texts.mapInArrow(partial(_wanted_keys, order), "chunk long, level int, is_context boolean, key long")
+    entries = wanted.join(tables, ["level", "is_context", "key"])
+    found = texts.groupBy("chunk").cogroup(entries.groupBy("chunk")).applyInArrow(of_chunk, f"item long, {schema}")
+    return stored.join(found, "item").select("row", F.struct(*kind.names).alias("found"))
+
+
+def _wanted_keys(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes that `ngram_bits` looks up for each chunk. A common one takes no more rows there than a rare one."""
+    for batch in filter(len, batches):
+        chunk = batch["chunk"].to_numpy()
+        for start, end in pairwise(run_offsets(chunk).tolist()):
+            grams, _ = _ngrams(Texts.from_arrow(batch["text"][start:end]), order)
+            for level, is_context in product(range(order), (False, True)):
+                keys = pd.unique(_hash_rows(grams[:, -1 - level : order - is_context])).view(np.int64)
+                labels = [np.full(len(keys), label) for label in (chunk[start], np.int32(level), is_context)]
+                yield pa.record_batch([*labels, keys], ["chunk", "level", "is_context", "key"])
+
+
+def _fetched_tables(entries: pa.Table, order: int, n_languages: int) -> list:
+    """Rows of stored tables as the arrays that `ngram_bits` takes."""
+    model, level, is_context = (entries[name].to_numpy() for name in ("model", "level", "is_context"))
+    keys, values = entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    parts = 2 * (model * order + level) + is_context
+    places = Ragged(np.lexsort((keys, parts)), offsets_of(np.bincount(parts, minlength=2 * n_languages * order)))
+
+    def arrays(part: int, if_not_found: int) -> tuple:
+        own = places.rows(part, part + 1).values
+        return keys[own], np.append(values[own], np.float32(if_not_found))
+
+    levels = [(*arrays(2 * number, 0), *arrays(2 * number + 1, 1)) for number in range(n_languages * order)]
+    return [levels[start : start + order] for start in range(0, len(levels), order)]
+
+
+def _calibrate(
+    held_out: DataFrame, order: int, languages: list[str], tables: list | DataFrame
+) -> tuple[np.ndarray, np.ndarray]:
     """By language, the limit in bits per character and the standard deviation of one character's cost."""
     limits, spreads = np.full(len(languages), np.inf), np.zeros(len(languages))
     if not languages:
         return limits, spreads
-    shared = held_out.sparkSession.sparkContext.broadcast(tables)
 
-    def costs(texts: Texts) -> tuple:
-        bits, sizes = _text_bits(shared.value, order, texts)
+    def costs(bits: np.ndarray, sizes: np.ndarray) -> tuple:
         return [of_text if size else [] for of_text, size in zip(bits, sizes)], sizes
 
-    cost = per_text(costs, "bits array<double>, chars long", _CHUNK_BYTES)("text")
-    scored = held_out.where(F.col("lang").isin(languages)).select("lang", cost.alias("cost"))
-    scored = scored.select("lang", "cost.chars", F.posexplode("cost.bits").alias("model", "bits"))
+    known = held_out.where(F.col("lang").isin(languages))
+    scored = _judged(known, order, len(languages), tables, costs, "bits array<double>, chars long")
+    scored = scored.select("row.lang", "found.chars", F.posexplode("found.bits").alias("model", "bits"))
     rate = F.sum("bits") / F.sum("chars")
     variance = (F.sum(F.col("bits") ** 2 / F.col("chars")) - rate * F.sum("bits")) / F.count("*")
     # One row for each pair of languages.
@@ -222,16 +334,15 @@ def _calibrate(held_out: DataFrame, order: int, languages: list[str], tables: li
     return limits, spreads
 
 
-def _identified(documents: DataFrame, models: LanguageModels) -> Column:
+def _identified(documents: DataFrame, models: LanguageModels) -> DataFrame:
     schema = "lang_pred string, score double, bits_per_char double, rejected boolean"
     if not models.languages:
-        return F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, True))).cast(f"struct<{schema}>")
-    tables = documents.sparkSession.sparkContext.broadcast(models.tables)
-    order, limits, allowances = models.order, models.limits, models.allowances
+        found = F.struct(*map(F.lit, (UNDETERMINED, 0.0, None, True))).cast(f"struct<{schema}>")
+        return documents.select(F.struct("*").alias("row"), found.alias("found"))
+    limits, allowances = models.limits, models.allowances
     names = np.array(models.languages, object)
 
-    def identify(texts: Texts) -> tuple:
-        bits, sizes = _text_bits(tables.value, order, texts)
+    def identify(bits: np.ndarray, sizes: np.ndarray) -> tuple:
         best, least, blank, sizes = bits.argmin(axis=1), bits.min(axis=1), sizes == 0, np.maximum(sizes, 1)
         most = limits[best] * sizes + allowances[best] * np.sqrt(sizes)
         evidence = np.logaddexp2.reduce(-np.column_stack([bits, most]), axis=1)
@@ -239,4 +350,4 @@ def _identified(documents: DataFrame, models: LanguageModels) -> Column:
         rate = pa.array(least / sizes, mask=blank)
         return np.where(blank, UNDETERMINED, names[best]), score, rate, blank | (least > most)
 
-    return per_text(identify, schema, _CHUNK_BYTES)("text")
+    return _judged(documents, models.order, len(names), models.tables, identify, schema)

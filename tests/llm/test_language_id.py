@@ -4,11 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from instalake.llm import language_id
 from instalake.llm.language_id import drop_unidentified, identify_languages, train_language_models
 from instalake.llm.queries import language_report
-from tests.llm.corpus import SYLLABLES, documents, prose
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from tests.support import assert_same_rows, records, table
 
 # Made-up languages.
@@ -56,6 +57,21 @@ def test_known_languages_are_named_and_others_rejected(spark, labelled, max_ngra
     assert_same_rows(drop_unidentified(given, models), given.where("doc_id < 9"))
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark, labelled, as_if_huge):
+    # A made-up language of many letters, whose n-grams are all rare.
+    letters = [chr(0x4E00 + number) for number in range(400)]
+    corpus = labelled.union(table(spark, LABELLED, [(prose(seed, 40, letters), "ee") for seed in range(40)]))
+    texts = [prose(seed, 30, parts) for parts in (*LANGUAGES.values(), UNSEEN, letters) for seed in (1, 98, 99)]
+    given = documents(spark, [*enumerate(texts + ODD_TEXTS), (0, texts[0]), (None, texts[1])])
+    broadcast, joined = train_language_models(corpus), train_language_models(corpus, max_ngrams=100)
+    assert joined.languages == broadcast.languages
+    assert joined.limits == pytest.approx(broadcast.limits, rel=1e-9)
+    assert joined.allowances == pytest.approx(broadcast.allowances, rel=1e-9)
+    for rows in (given, documents(spark, [(1, None)]), documents(spark, [])):
+        assert_same_rows(identify_languages(rows, joined), identify_languages(rows, broadcast))
+    assert isinstance(joined.tables, DataFrame)
+
+
 def test_empty_tables_and_a_single_example(spark):
     nothing = train_language_models(table(spark, LABELLED, []))
     assert identify_languages(documents(spark, [(1, "text")]), nothing).collect() == [(1, "und", 0.0, None, True)]
