@@ -75,6 +75,26 @@ def test_one_large_products_file_is_read_in_splits(spark, as_if_huge, tmp_path):
         assert_same_rows(csv_files.read_products(spark, str(tmp_path)), [*products, tuple("abcde")])
 
 
+def test_stray_quotes_are_read_alike_below_and_above_the_split_size(spark, as_if_huge, tmp_path):
+    rng = random.Random(2)
+    # Made up for the test: inch marks, text after a closing quote, and then lines of random damage.
+    titles = ['Tab 10" wifi', '"two\nlines"', '"Max" 6" red', '"Tab 8" lte"', '"a\n""b"",\n"', *["plain"] * 20]
+    lines = [f"{rng.choice(titles)},{number},shop,4,64" for number in range(300)]
+    lines += ["x" + "".join(rng.choices('"",, a\n', k=12)) + "x" for _ in range(300)]
+    (tmp_path / "products.csv").write_text("\n".join(["title,price,seller,ram,memory", *lines, 'x",1,2,3,4\n']))
+    whole = csv_files.read_products(spark, str(tmp_path)).collect()
+    assert [row.price for row in whole[:300]] == list(map(str, range(300)))
+    with configured(spark, SMALL_SPLITS):
+        assert_same_rows(csv_files.read_products(spark, str(tmp_path)), whole)
+
+
+def test_a_quote_that_is_never_closed_does_not_swallow_a_large_file(spark, tmp_path):
+    # The damage is made up for the test.
+    (tmp_path / "products.csv").write_text('title,price,seller,ram,memory\n"' + "a,b,c,d,e\n" * 500)
+    with configured(spark, SMALL_SPLITS), pytest.raises(SparkRuntimeException, match="never closed in .*products.csv"):
+        csv_files.read_products(spark, str(tmp_path)).collect()
+
+
 def test_database_settings_are_passed_on_and_connections_read_even_ranges(spark):
     options = {"url": embedded_database(spark).url, "connections": "3", "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     with configured(spark, {SETTINGS_PREFIX + name: value for name, value in options.items()}):
