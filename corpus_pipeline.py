@@ -56,12 +56,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of a document, with a checksum of its token ids and its place in a sequence of 2,048.
+    """One row for each piece of a document, with its token `ids`, their checksum and its place in a sequence of 2,048.
 
+    `assemble_sequences` turns these rows into one for each sequence, and needs nothing else.
     A null or empty text is one piece of one token. Repeated rows are each packed. Other columns are left behind.
     """
     pieces = cut_into_pieces(docs, tokenizer_path(), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

@@ -1,10 +1,15 @@
+from array import array
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from instalake.llm.packing import assemble_sequences
+from instalake.llm.tables import END_OF_DOCUMENT, tokenizer_path
 from instalake.workspace import materialize
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 from tests.support import arrow_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,6 +51,20 @@ def test_each_stage_removes_its_own_kind_and_keeps_clean_documents(spark, corpus
     assert {row.doc_id for row in pack(spark, docs, str(corpus_dir)).collect()} == left
 
 
+def test_the_last_stage_holds_every_token_of_its_sequences(spark, corpus_dir):
+    _, pack = corpus_pipeline.STAGES[-1]
+    sequences = assemble_sequences(pack(spark, documents(spark, CLEAN.items()), str(corpus_dir))).collect()
+    pieces = sorted(
+        (piece.doc_id, piece.piece, row.ids[4 * piece.offset : 4 * (piece.offset + piece.length)])
+        for row in sequences
+        for piece in row.pieces
+    )
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    for doc_id, text in CLEAN.items():
+        ids = array("I", b"".join(ids for owner, _, ids in pieces if owner == doc_id))
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, END_OF_DOCUMENT]
+
+
 def test_no_documents(spark, corpus_dir):
     pq.write_table(arrow_table(DOCUMENTS, []), corpus_dir / "documents.parquet")
     assert corpus_pipeline.run(spark, str(corpus_dir)).collect() == []
