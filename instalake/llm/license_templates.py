@@ -25,7 +25,7 @@ def either(*wordings: str) -> str:
     return f'<<var;match="{"|".join(wordings)}">>'
 
 
-# Any few words, such as the name of a program or of its author.
+# Any words, such as the name of a program or a list of its authors.
 NAME = '<<var;match=".+">>'
 
 _COPYRIGHT = optional(f"Copyright {NAME}")

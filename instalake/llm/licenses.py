@@ -7,7 +7,7 @@ begin, and the automaton runs only from there. Documents are not shuffled.
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ REPLACEABLE_WORDS = 20
 _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _REPLACEABLE = re.compile(r'var;.*\bmatch="(.*?)"', re.DOTALL)
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+_WILDCARDS = ".+", ".*"
 _ANY = b""
 _START = 0
 _OPENING_SLOTS = 2**16
@@ -37,8 +38,10 @@ def scan_licenses(
     template's label and form, and its place in word numbers and in code points, ends exclusive. Matches may overlap,
     but one that lies within another of the same template is left out.
 
-    A replaceable region's `match` is wordings separated by `|`, or `.+` or `.*` for up to `replaceable_words` words
-    of any kind. Broken markup raises ValueError before any job starts.
+    A replaceable region's `match` is wordings separated by `|`, or `.+` or `.*` for words of any kind. Between
+    mandatory wording it takes any number of them, until the rest of the template is first found. Before or after all
+    such wording, as in a leading copyright line, nothing delimits it, so it takes up to `replaceable_words`. Broken
+    markup raises ValueError before any job starts.
 
     A null text has no words, no matches and a coverage of 0. Repeated rows get the same result, and other columns
     are ignored.
@@ -57,7 +60,9 @@ class TemplateAutomaton:
     def __init__(self, templates: Sequence[tuple[str, str, str]], replaceable_words: int):
         self._templates, self._replaceable_words = templates, replaceable_words
         self._moves: list[dict[bytes, list[int]]] = [{}]
-        self._accepts = {state: number for number, (*_, markup) in enumerate(templates) for state in self._add(markup)}
+        # The states that last over any word, and those in which a match may end, each with its template's number.
+        self._loops: dict[int, int] = {}
+        self._accepts = {state: number for number in range(len(templates)) for state in self._add(number)}
 
         # Tables of hashes: the words that may begin a match whatever follows, and the pairs that may begin one.
         self._opens_alone, self._opens_in_pair = np.zeros((2, _OPENING_SLOTS), bool)
@@ -83,12 +88,11 @@ class TemplateAutomaton:
     def _matches(self, text: Texts, openings: list[int]) -> tuple[list[tuple], float]:
         (starts, ends, _), lowered = text.words(LETTERS_AND_DIGITS), text.data.lower()
         found, reached = [], defaultdict(int)
-        for first in openings:
-            following = (lowered[starts[place] : ends[place]] for place in range(first, len(starts)))
-            for template, length in sorted(self._longest_runs(following).items()):
-                if first + length > reached[template]:
-                    reached[template] = first + length
-                    found.append((template, first, first + length))
+        runs = self._longest_runs(lambda place: lowered[starts[place] : ends[place]], len(starts), openings)
+        for (first, template), end in sorted(runs.items()):
+            if end > reached[template]:
+                reached[template] = end
+                found.append((template, first, end))
         if not found:
             return [], 0.0
         characters, covered, matches = text.characters_before(), np.zeros(len(starts), bool), []
@@ -98,20 +102,41 @@ class TemplateAutomaton:
             covered[first:end] = True
         return matches, covered.mean()
 
-    def _longest_runs(self, words: Iterator[bytes]) -> dict[int, int]:
-        """For each template that accepts some of the first `words`, how many at most."""
-        states, lengths = {_START}, {}
-        for length, word in enumerate(words, 1):
-            states = {target for state in states for key in (word, _ANY) for target in self._moves[state].get(key, ())}
-            if not states:
-                break
-            lengths |= {self._accepts[state]: length for state in states if state in self._accepts}
-        return lengths
-
-    def _add(self, markup: str) -> set[int]:
+    def _longest_runs(self, word_at: Callable[[int], bytes], n_words: int, openings: list[int]) -> dict[tuple, int]:
+        """By first word and template, where the longest match ends. All runs share one pass over the words."""
+        ends, may_open, place = {}, set(openings), 0
+        for opening in openings:
+            runs, place = {}, max(place, opening)
+            while place < n_words and (runs or place in may_open):
+                if place in may_open:
+                    runs[_START] = place
+                runs, place = self._advance(runs, word_at(place)), place + 1
+                for state in runs.keys() & self._accepts.keys():
+                    first, template = runs[state], self._accepts[state]
+                    ends[first, template] = place
+                    # The regions of a complete match close, or it would reach to the end of the license's next copy.
+                    for loop in runs.keys() & self._loops.keys():
+                        if self._loops[loop] == template and runs[loop] <= first:
+                            del runs[loop]
+        return ends
+
+    def _advance(self, runs: dict[int, int], word: bytes) -> dict[int, int]:
+        """The states after `word`, each with the first word of the earliest run in it.
+
+        A run that enters a loop replaces the one that waits there, so a broken-off copy is no part of the next one.
+        """
+        moved = {}
+        for state, first in runs.items():
+            for key in (word, _ANY):
+                for target in self._moves[state].get(key, ()):
+                    moved[target] = min(first, moved.get(target, first))
+        return {state: first for state, first in runs.items() if state in self._loops} | moved
+
+    def _add(self, template: int) -> set[int]:
         """Add a template's states and return those in which it may end."""
-        tails, skipping = {_START}, []
-        for place, piece in enumerate(_MARKUP.split(markup)):
+        *_, markup = self._templates[template]
+        tails, skipping, pieces = {_START}, [], _MARKUP.split(markup)
+        for place, piece in enumerate(pieces):
             if place % 2 == 0:
                 tails = self._add_wording(tails, piece)
             elif piece.startswith("beginOptional"):
@@ -119,15 +144,24 @@ class TemplateAutomaton:
             elif piece == "endOptional" and skipping:
                 tails = tails | skipping.pop()
             elif replaceable := _REPLACEABLE.match(piece):
-                tails = self._add_replaceable(tails, replaceable[1])
+                leading = any(_START in states for states in (tails, *skipping))
+                if replaceable[1] in _WILDCARDS and not leading and _needs_wording(pieces[place + 1 :]):
+                    tails = self._add_loop(tails, replaceable[1], template)
+                else:
+                    tails = self._add_replaceable(tails, replaceable[1])
             else:
                 raise ValueError(f"unexpected <<{piece}>> in a license template")
         if skipping or _START in tails:
             raise ValueError("a license template must close its optional regions and have mandatory wording")
         return tails
 
+    def _add_loop(self, tails: set[int], match: str, template: int) -> set[int]:
+        loop = self._add_word(tails, _ANY)
+        self._loops |= dict.fromkeys(loop, template)
+        return tails | loop if match == ".*" else loop
+
     def _add_replaceable(self, tails: set[int], match: str) -> set[int]:
-        if match not in (".+", ".*"):
+        if match not in _WILDCARDS:
             if re.search(r"[\\()\[\]{}?*+]", match):
                 raise ValueError(f"a replaceable region takes wordings separated by |, or .+ or .*, not {match!r}")
             return set().union(*(self._add_wording(tails, wording) for wording in match.split("|")))
@@ -151,6 +185,22 @@ class TemplateAutomaton:
         return {state}
 
 
+def _needs_wording(pieces: list[str]) -> bool:
+    """Whether the rest of a template, as text and markup in turns, has wording that cannot be skipped."""
+    depth = 0
+    for place, piece in enumerate(pieces):
+        if place % 2 == 0:
+            wordings = [piece]
+        elif replaceable := _REPLACEABLE.match(piece):
+            wordings = replaceable[1].split("|")
+        else:
+            depth = depth + 1 if piece.startswith("beginOptional") else max(depth - 1, 0)
+            continue
+        if not depth and all(_WORD.search(wording.encode().lower()) for wording in wordings):
+            return True
+    return False
+
+
 def _word_hashes(words: list[bytes]) -> np.ndarray:
     texts = Texts(b"".join(words), offsets_of([len(word) for word in words]))
     return texts.hashes(texts.words(LETTERS_AND_DIGITS)).values

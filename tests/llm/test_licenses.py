@@ -3,7 +3,7 @@ import re
 import pytest
 
 from instalake.llm.license_templates import NAME, TEMPLATES, Template, either, optional
-from instalake.llm.licenses import TemplateAutomaton, scan_licenses
+from instalake.llm.licenses import REPLACEABLE_WORDS, TemplateAutomaton, scan_licenses
 from instalake.llm.queries import license_report
 from tests.llm.corpus import ODD_TEXTS, as_texts, documents, prose, word_matches
 from tests.support import assert_same_rows, records
@@ -25,7 +25,7 @@ def spans(templates, text: str) -> list[tuple]:
         ("The Tiny you may ask me for it", "you may ask me for it"),
         ("You may not ask me for it", None),
         ("You may ask for it", None),
-        ("You may ask a b c d e for it", None),
+        ("You may ask a b c d e for it", "You may ask a b c d e for it"),
         ("You may ask me for", None),
     ],
 )
@@ -52,6 +52,24 @@ def test_each_template_accepts_its_own_wording_and_no_less(template):
     assert not spans([template], bare[: word_matches(bare)[-1].start()])
 
 
+@pytest.mark.parametrize("template", [each for each in TEMPLATES if each.form == "license"], ids=lambda each: each.label)
+@pytest.mark.parametrize("words", [21, 5000])
+def test_a_list_of_holders_may_have_any_length(template, words):
+    bare = re.sub("<<beginOptional>>.*?<<endOptional>>", " ", template.markup, flags=re.DOTALL)
+    # The holders, and the copy that breaks off among them, are made up for the test.
+    holders = prose(1, words)
+    text = re.sub(r'<<var;match="([^"|]*)[^"]*">>', r"\1", bare.replace(NAME, holders)).strip(" \n.")
+    broken_off = text[: text.rindex(holders) + 30]
+    assert spans(TEMPLATES, text) == [(template.label, text)]
+    assert spans(TEMPLATES, f" {prose(2, 50)} ".join([text, broken_off, text, ""])) == [(template.label, text)] * 2
+    assert TemplateAutomaton(TEMPLATES, REPLACEABLE_WORDS).scan(as_texts([text]))[2] == [1]
+
+
+def test_a_region_that_no_wording_delimits_stays_short():
+    templates = [Template("open", "notice", f"{optional('Copyright ' + NAME)} made by {NAME} {optional('only')}")]
+    assert spans(templates, "Copyright a b c d e made by f g h i j k") == [("open", "made by f g h i")]
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 100_000) + " CC BY-NC"
     rows = [*enumerate(ODD_TEXTS), (7, "cc by"), (8, "nc"), (9, long_text), (9, long_text)]
