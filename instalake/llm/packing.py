@@ -2,7 +2,7 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best fit, longest first (Ding and others,
 "Fewer truncations improve language modeling", 2024). Nearly full bins are final. Underfull ones go up a tree, where
-those of several partitions meet and are packed again as items, until a single partition is left.
+those of several partitions meet and are packed again as items, until no two of them fit into one sequence.
 """
 
 import math
@@ -24,8 +24,8 @@ _LEVEL_SHIFT, _PARTITION_SHIFT = 56, 24
 class Packing:
     """A sequence holds `capacity` tokens. A bin with no more than `slack` free is final.
 
-    A partition has about `partition_items` items, and `fan_in` of them merge at each level. So that the merged one
-    is no larger, each sends up at most its share: its emptiest bins. Any others are final as they are.
+    A partition has about `partition_items` items, and each level as many partitions as its items need. Best fit
+    leaves at most one bin of a partition half full or less; those of `fan_in` partitions meet at the next level.
     """
 
     capacity: int = 2048
@@ -93,19 +93,41 @@ def _pack(pieces: DataFrame, packing: Packing) -> DataFrame:
     partitions, levels = math.ceil(max(total, 1) / packing.partition_items), []
     items = stored.select("item", length.alias("length"), F.xxhash64("row.doc_id", "row.piece").alias("tie"))
     items = items.withColumn("partition", F.pmod("tie", F.lit(partitions)))
+    branches = partitions
     while True:
         packer = _packer(packing, len(levels))
         placed = items.groupBy("partition").applyInArrow(packer, "item long, bin long, offset long, rising long")
         levels.append(materialize(placed))
-        if partitions == 1:
+        branches = math.ceil(branches / packing.fan_in)
+        if partitions == 1 or not (above := _next_level(levels[-1], branches, packing)):
             break
-        partitions = math.ceil(partitions / packing.fan_in)
-        parent = F.shiftright("bin", _PARTITION_SHIFT) % partitions
-        items = levels[-1].where(F.isnotnull("rising")).select("bin", "rising", "bin", parent).toDF(*items.columns)
+        items, partitions = above
     layout = reduce(_nest, reversed(levels))
     return stored.join(layout, "item").select("row.*", F.col("bin").alias("sequence_id"), "offset")
 
 
+def _next_level(placed: DataFrame, branches: int, packing: Packing) -> tuple[DataFrame, int] | None:
+    """A level's underfull bins as items, and the number of partitions that they need. None if no two fit together.
+
+    Of two bins that fit together, one is half full or less. Those gather in the first `branches` partitions, and the
+    two emptiest always meet, so the tree ends at most one level after it has narrowed to a single branch.
+    """
+    item, length = F.col("item"), F.col("length")
+    bins = placed.where(F.isnotnull("rising")).select("bin", "rising", "bin").toDF("item", "length", "tie")
+    emptiest = bins.orderBy(length, item).take(2)
+    if len(emptiest) < 2 or sum(row.length for row in emptiest) > packing.capacity:
+        return None
+    # A bin without room for the emptiest has room for none, at this level or any above.
+    bins = bins.where(length + emptiest[0].length <= packing.capacity)
+    partitions = math.ceil(bins.count() / packing.partition_items)
+    parent = (
+        F.when(item.isin([row.item for row in emptiest]), 0)
+        .when(2 * length <= packing.capacity, F.shiftright(item, _PARTITION_SHIFT) % branches)
+        .otherwise(F.xxhash64(item))
+    )
+    return bins.withColumn("partition", F.pmod(parent, F.lit(partitions))), partitions
+
+
 def _nest(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Move the items of each bin that went up to where that bin was put."""
     moved = inner.join(outer.select("item", "bin", "offset").toDF("bin", "outer_bin", "shift"), "bin", "left")
@@ -122,7 +144,6 @@ def _packer(packing: Packing, level: int):
         bins, offsets = map(np.array, best_fit(lengths.tolist(), packing.capacity))
         fills = np.bincount(bins, lengths).astype(np.int64)
         rises = fills < packing.capacity - packing.slack
-        rises[np.argsort(fills, kind="stable")[packing.partition_items // packing.fan_in :]] = False
         first_id = level << _LEVEL_SHIFT | items["partition"][0].as_py() << _PARTITION_SHIFT
         rising = pa.array(fills[bins], mask=~rises[bins] | (offsets > 0))
         return pa.table({"item": items["item"], "bin": first_id + bins, "offset": offsets, "rising": rising})

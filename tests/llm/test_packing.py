@@ -105,6 +105,25 @@ def test_the_tree_merges_what_partitions_leave_underfull(spark):
     assert_same_rows(pack_pieces(pieces.repartition(3), packing), packed)
 
 
+def test_every_underfull_bin_of_a_partition_can_still_be_filled(spark):
+    dealt = spark.range(60).select("id", F.pmod(F.xxhash64("id", F.lit(0)), F.lit(3))).collect()
+    rows = [
+        (doc_id, 0, length)
+        for number, lengths in enumerate([(60, 60, 60), (40, 100, 100), (35, 100, 100)])
+        for doc_id, length in zip((doc_id for doc_id, partition in dealt if partition == number), lengths)
+    ]
+    packed = pack_pieces(table(spark, PIECES, rows), Packing(capacity=100, slack=0, partition_items=3, fan_in=3))
+    assert sorted(fills(packed.collect(), 100)) == [60, 95] + [100] * 5
+
+
+@pytest.mark.parametrize("short", [[], [45, 45, 45, 30, 20, 7]])
+def test_the_tree_ends_although_most_bins_stay_underfull(spark, short):
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate([*range(51, 99), *range(51, 99), *short])]
+    packed = pack_pieces(table(spark, PIECES, rows), Packing(capacity=100, slack=0, partition_items=2, fan_in=2))
+    assert_same_rows(packed.select("doc_id", "piece", "length"), rows)
+    assert sum(sorted(fills(packed.collect(), 100))[:2]) > 100
+
+
 def test_no_documents_and_impossible_lengths(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_path(), 0)).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
