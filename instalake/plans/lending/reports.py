@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from instalake.functions.times import month_start
-from instalake.operators.decisions import DEFAULT_POLICY, Policy, financed, is_approved, outcome_counts
+from instalake.operators.decisions import ARRIVAL, DEFAULT_POLICY, Policy, financed, is_approved, outcome_counts
 from instalake.operators.sequences import top_per_group
 from instalake.operators.subtotals import with_subtotals
 from instalake.plans.lending.batches import decided_applications
@@ -51,28 +51,32 @@ def rank_models(decided: DataFrame, places: int = 3) -> DataFrame:
 
 
 def profile_applicants(decided: DataFrame) -> DataFrame:
-    """One row per person: activity, outcomes, phones and the latest phone and income that they gave."""
-
-    def latest(name: str) -> Column:
-        return F.max_by(
-            name, F.when(F.isnotnull(name), F.struct("received_at", "application_id"))
-        ).alias(f"latest_{name}")
-
-    return (
-        decided.where(F.isnotnull("iin"))
-        .groupBy("iin")
-        .agg(
-            F.count("*").alias("applications"),
-            F.count_if(is_approved()).alias("approved"),
-            F.count_if(F.col("outcome") == "blacklist").alias("blacklist_rejects"),
-            financed(),
-            F.count_distinct("ctn").alias("phones"),
-            F.min("received_at").alias("first_seen"),
-            F.max("received_at").alias("last_seen"),
-            latest("ctn"),
-            latest("income"),
-        )
+    """One row per person: activity, outcomes, phones and the latest phone and income that they gave.
+
+    Outcomes are counted apart from the rest, so times and ids do not travel through the lookups' shuffles. Both
+    halves end up partitioned by person, and joining them shuffles nothing.
+    """
+    known = decided.where(F.isnotnull("iin"))
+    outcomes = known.groupBy("iin").agg(
+        F.count("*").alias("applications"),
+        F.count_if(is_approved()).alias("approved"),
+        F.count_if(F.col("outcome") == "blacklist").alias("blacklist_rejects"),
+        financed(),
     )
+    # Spark skips unused lookups under `min` and `max`, but not under `count` or `max_by`.
+    phones = known.groupBy("iin", "ctn").agg(
+        F.min("received_at").alias("first_seen"),
+        F.max(F.struct(*ARRIVAL)).alias("last_arrival"),
+        F.max(F.when(F.isnotnull("income"), F.struct(*ARRIVAL, "income"))).alias("last_declared"),
+    )
+    activity = phones.groupBy("iin").agg(
+        F.count("ctn").alias("phones"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_arrival.received_at").alias("last_seen"),
+        F.max_by("ctn", F.when(F.isnotnull("ctn"), F.col("last_arrival"))).alias("latest_ctn"),
+        F.max("last_declared")["income"].alias("latest_income"),
+    )
+    return outcomes.join(activity, "iin")
 
 
 def outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,6 +126,24 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[-1]
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[set[str], set[str]]]:
+    """The keys and the columns of every shuffle that is planned for `rows`."""
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def names(attributes) -> set[str]:
+        return {attribute.name() for attribute in items(attributes.toSeq())}
+
+    def walk(node) -> Iterator[tuple[set[str], set[str]]]:
+        if node.nodeName() == "Exchange":
+            yield names(node.references()), names(node.output())
+        for child in items(node.children()):
+            yield from walk(child)
+
+    return list(walk(rows._jdf.queryExecution().executedPlan().initialPlan()))
+
+
 @contextmanager
 def side_by_side(request, check: Callable) -> Iterator[dict[Hashable, Future]]:
     """Start `check` for every selected `case` of a test module. Small queries leave most cores idle one at a time."""
