outcome_cube: shuffle applicants once instead of once per grain

Symptom: outcome_cube wrote and read 188 MB of shuffle for 39 MB of input.
Evidence: The exact count of applicants copied each application for all four grains and shuffled 4,084,177 partial rows, 98 MB, from tasks that held up to 176 MB.
Fix: Shuffle four narrow columns by person once and count each person's first row in every month and brand; hot people, found in a bounded sample, are scattered over tasks and keep the distinct count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 353 -> 363 s, shuffle 1.47 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.47 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 711 -> 336 MB; at 6 GB of input CPU 2804 -> 1286 s, shuffle 10.44 -> 7.35 GB, spill 4.54 -> 0.00 GB, read 2.59 -> 3.03 GB, longest task 57 -> 18 s, peak JVM execution memory of a task 1311 -> 873 MB; with hot keys, at 1 GB of input CPU 343 -> 349 s, shuffle 1.56 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.46 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 774 -> 336 MB.

@@ -1,24 +1,40 @@
 """Reports on decided applications, that is, on the result of `with_outcomes`. Resubmissions each count."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from instalake.functions.times import month_start
 from instalake.operators.decisions import ARRIVAL, DEFAULT_POLICY, Policy, financed, is_approved, outcome_counts
+from instalake.operators.groups import PART, deal_groups
 from instalake.operators.sequences import top_per_group
+from instalake.operators.skew import RowSample
 from instalake.operators.subtotals import with_subtotals
 from instalake.plans.lending.batches import decided_applications
+from instalake.sources.datasets import read_table
 from instalake.workspace import materialize
 
 
-def summarize_outcomes(decided: DataFrame) -> DataFrame:
-    """Outcomes, distinct applicants and approval rate by month and brand, with every subtotal."""
+def summarize_outcomes(decided: DataFrame, sample: RowSample | None = None) -> DataFrame:
+    """Outcomes, distinct applicants and approval rate by month and brand, with every subtotal.
+
+    A distinct count shuffles every person once per grain. Only the few hot people, whose rows are spread over tasks,
+    are counted that way; all others count by their first row in each group. Pass a `sample` of the applications to
+    find the hot people without storing the decided rows.
+    """
+    dated = decided.select("iin", month_start(F.col("received_at")).alias("month_start"), "brand", "outcome")
+    firsts = {grain: f"first_in_{grain}" for grain in ("month_brand", "month", "brand", "all")}
     totals = with_subtotals(
-        decided.withColumn("month_start", month_start(F.col("received_at"))),
+        _with_first_rows(deal_groups(dated, ["iin"], sample)),
         {"month_brand": ["month_start", "brand"], "month": ["month_start"], "brand": ["brand"]},
         *outcome_counts(),
-        F.count_distinct("iin").alias("applicants"),
+        *(F.count_if(name).alias(name) for name in firsts.values()),
+        F.count_distinct(F.when(F.isnotnull(PART), F.col("iin"))).alias("hot_people"),
     )
+    ordinary_people = F.coalesce(*(F.when(F.col("grain") == grain, F.col(name)) for grain, name in firsts.items()))
+    totals = totals.withColumn("applicants", ordinary_people + F.col("hot_people")).drop(*firsts.values(), "hot_people")
     answered = F.col("approved") + F.col("blacklist_rejects") + F.col("income_rejects")
     return totals.withColumn("approval_rate", F.try_divide("approved", answered))
 
@@ -81,7 +97,8 @@ def profile_applicants(decided: DataFrame) -> DataFrame:
 
 def outcome_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of all applications by month and brand."""
-    return summarize_outcomes(decided_applications(spark, data_dir))
+    sample = RowSample(read_table(spark, data_dir, "applications"))
+    return summarize_outcomes(decided_applications(spark, data_dir), sample)
 
 
 def instalments_due(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +114,21 @@ def top_models_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def applicant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of everyone who has applied."""
     return profile_applicants(decided_applications(spark, data_dir))
+
+
+def _with_first_rows(dealt: DataFrame) -> DataFrame:
+    """Mark each ordinary person's first row overall and in every month, brand and pair of both."""
+    person = Window.partitionBy("iin", PART)
+    by_brand, by_month = person.orderBy("brand"), person.orderBy("month_start", "brand")
+
+    def is_first(window: WindowSpec, *columns: str) -> Column:
+        repeats = (F.lag(name).over(window).eqNullSafe(F.col(name)) for name in ("iin", *columns))
+        return F.isnotnull("iin") & F.isnull(PART) & ~reduce(and_, repeats)
+
+    return dealt.withColumn("first_in_brand", is_first(by_brand, "brand")).withColumns(
+        {
+            "first_in_all": is_first(by_month),
+            "first_in_month": is_first(by_month, "month_start"),
+            "first_in_month_brand": is_first(by_month, "month_start", "brand"),
+        }
+    )

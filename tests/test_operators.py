@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from instalake.operators.bloom import build_filter, with_membership
+from instalake.operators.groups import PART, deal_groups
 from instalake.operators.joins import lookup_join, narrowed, null_safe_join
 from instalake.operators.numbering import number_as_stored, number_rows
 from instalake.operators.screening import with_columns_once
@@ -74,6 +75,17 @@ def test_full_null_safe_join_keeps_the_keys_of_both_sides(spark):
     assert_same_rows(null_safe_join(left, right, ["key"], "full"), [(None, 1, 3), ("a", 2, None), ("b", None, 4)])
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_dealing_spreads_a_hot_group_and_keeps_the_others_whole(spark, hot_key):
+    key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
+    rows = spark.range(0, 8000, numPartitions=16).select(key.alias("key"))
+    dealt = deal_groups(rows, ["key"], RowSample(rows))
+    pieces = dealt.withColumn("task", F.spark_partition_id()).groupBy("key", "task", F.isnull(PART)).count().collect()
+    hot = [size for key, _, is_whole, size in pieces if key == hot_key and not is_whole]
+    assert sum(hot) == 4000 and max(hot) <= 2500
+    assert [size for _, _, is_whole, size in pieces if is_whole] == [8] * 500
+
+
 def test_a_hot_group_is_sliced_even_when_all_its_times_are_equal(spark):
     rows = spark.range(6000).withColumns({"key": F.greatest("id", F.lit(2000)), "time": F.lit(0)})
     slices = OrderedGroups.of(rows, ["key"], ["time", "id"]).sliced.groupBy("key", SLICE).count()

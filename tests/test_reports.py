@@ -1,9 +1,12 @@
 """What the reports shuffle, and their results on odd rows and hot keys. Phones and identity numbers are made up."""
 
+from datetime import date
+
 import pytest
 
 from instalake.plans.lending import sql as lending_sql
-from instalake.plans.lending.reports import applicant_profiles
+from instalake.plans.lending.batches import decided_applications
+from instalake.plans.lending.reports import applicant_profiles, outcome_cube, summarize_outcomes
 from tests.support import assert_matches_sql, assert_same_rows, at, shuffles_of, write_tables
 
 LOOKUPS = {
@@ -38,7 +41,7 @@ def odd_dir(spark, tmp_path):
 def hot_dir(spark, tmp_path):
     """A third of the applications come from one person with many phones, and a third name no person."""
     applications = [
-        (n, at(days=n % 70), "listed" if n % 5 == 0 else str(n % 101), ["hot", None, str(n % 83)][n % 3], n % 4, n, None)
+        (n, at(days=n % 70), str(n % 101) if n % 5 else "listed", ["hot", None, str(n % 83)][n % 3], n % 4, n, None)
         for n in range(1200)
     ]
     return write_tables(tmp_path, {**LOOKUPS, "applications": applications})
@@ -61,3 +64,31 @@ def test_profiles_of_null_empty_and_repeated_rows(spark, either_size, odd_dir):
 
 def test_profiles_with_a_hot_person(spark, as_if_huge, hot_dir):
     assert_matches_sql(applicant_profiles(spark, hot_dir), lending_sql.APPLICANT_PROFILES, hot_dir)
+
+
+def test_the_cube_shuffles_people_once_for_all_grains(spark, odd_dir):
+    by_person = [shuffle for shuffle in shuffles_of(outcome_cube(spark, odd_dir)) if "iin" in shuffle[0]]
+    assert by_person == [({"iin"}, {"iin", "month_start", "brand", "outcome"})]
+
+
+def test_cube_of_null_empty_and_repeated_rows(spark, either_size, odd_dir):
+    march, april = date(2024, 3, 1), date(2024, 4, 1)
+    expected = [
+        ("month_brand", march, "A", 3, 2, 0, 0, 2, 3 / 5),
+        ("month_brand", march, "B", 1, 0, 1, 0, 1, 1 / 2),
+        ("month_brand", march, None, 0, 0, 0, 1, 1, None),
+        ("month_brand", april, "A", 0, 0, 0, 1, 1, None),
+        ("month_brand", april, None, 0, 0, 0, 1, 1, None),
+        ("month", march, None, 4, 2, 1, 1, 3, 4 / 7),
+        ("month", april, None, 0, 0, 0, 2, 2, None),
+        ("brand", None, "A", 3, 2, 0, 1, 2, 3 / 5),
+        ("brand", None, "B", 1, 0, 1, 0, 1, 1 / 2),
+        ("brand", None, None, 0, 0, 0, 2, 1, None),
+        ("all", None, None, 4, 2, 1, 3, 3, 4 / 7),
+    ]
+    assert_same_rows(outcome_cube(spark, odd_dir), expected)
+
+
+def test_the_cube_counts_a_hot_person_once(spark, as_if_huge, hot_dir):
+    assert_matches_sql(outcome_cube(spark, hot_dir), lending_sql.OUTCOME_CUBE, hot_dir)
+    assert_matches_sql(summarize_outcomes(decided_applications(spark, hot_dir)), lending_sql.OUTCOME_CUBE, hot_dir)
