@@ -6,28 +6,33 @@ from pyspark.sql import functions as F
 from instalake.functions.text import brand_of
 from instalake.operators.catalog import priced_offers
 from instalake.operators.joins import lookup_join
+from instalake.operators.skew import RowSample
 from instalake.plans.pricing.changes import crawl_calendar
 from instalake.sources.datasets import read_table
 
+ITEM = ["title", "seller"]
+
 
 def price_levels(offers: DataFrame, largest_jump: float = 3.0) -> DataFrame:
     """A chained index, from 100, for each brand and for the whole crawl.
 
     An item is a title and seller at its lowest price. It is `matched` if the crawl just before priced it too and
     neither price is over `largest_jump` times the other. A crawl's `price_ratio` is the geometric mean of the matched
-    items' changes, or 1 without any. Both windows run over one row per crawl.
+    items' changes, or 1 without any. One shuffle and sort by item finds both its lowest and its previous price.
     """
-    counted = priced_offers(offers).where((F.col("title") != "") & F.isnotnull("seller"))
-    items = counted.groupBy("title", "seller", "crawled_at").agg(F.min("price").alias("price"))
-    history, new = Window.partitionBy("title", "seller").orderBy("crawl_no"), F.col("price")
-    old = F.when(F.lag("crawl_no").over(history) == F.col("crawl_no") - 1, F.lag(new).over(history))
+    calendar, sample = crawl_calendar(offers), RowSample(offers, _counted)
+    quotes = _without_hot_repeats(_counted(offers), sample)
+    numbered = lookup_join(quotes, calendar, ["crawled_at"], "inner", sample)
+    item, crawl_no, new = Window.partitionBy(*ITEM), F.col("crawl_no"), F.col("price")
+    is_lowest = ~F.lag(crawl_no).over(item.orderBy(crawl_no, new)).eqNullSafe(crawl_no)
+    items = numbered.withColumn("is_lowest", is_lowest).where("is_lowest")
+    history = item.orderBy(crawl_no)
+    old = F.when(F.lag(crawl_no).over(history) == crawl_no - 1, F.lag(new).over(history))
     step = F.when((new <= largest_jump * old) & (old <= largest_jump * new), F.ln(new / old))
-    steps = lookup_join(items, crawl_calendar(offers), ["crawled_at"], "inner").select(
-        "crawled_at", brand_of(F.col("title")).alias("brand"), step.alias("step")
-    )
-    both_grains = steps.withColumn("brand", F.explode(F.array("brand", F.lit(None)))).groupBy("brand", "crawled_at")
+    steps = items.select(crawl_no, brand_of(F.col("title")).alias("brand"), step.alias("step"))
+    both_grains = steps.withColumn("brand", F.explode(F.array("brand", F.lit(None)))).groupBy("brand", crawl_no)
     means = both_grains.agg(F.count("step").alias("matched"), F.zeroifnull(F.avg("step")).alias("step"))
-    return means.select(
+    return means.join(calendar, "crawl_no").select(
         F.when(F.isnull("brand"), "crawl").otherwise("brand").alias("grain"),
         "brand",
         "crawled_at",
@@ -40,3 +45,17 @@ def price_levels(offers: DataFrame, largest_jump: float = 3.0) -> DataFrame:
 def market_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price level in every crawl, per brand and overall."""
     return price_levels(read_table(spark, data_dir, "offers"))
+
+
+def _counted(offers: DataFrame) -> DataFrame:
+    named = priced_offers(offers).where((F.col("title") != "") & F.isnotnull("seller"))
+    return named.select(*ITEM, "crawled_at", "price")
+
+
+def _without_hot_repeats(quotes: DataFrame, sample: RowSample) -> DataFrame:
+    """Reduce each item that is too large for one task to its lowest price per crawl; leave the others as they are."""
+    hot = sample.hot_keys(ITEM)
+    if hot is None:
+        return quotes
+    ordinary, repeated = (quotes.join(F.broadcast(hot), ITEM, how) for how in ("anti", "semi"))
+    return ordinary.unionByName(repeated.groupBy(*ITEM, "crawled_at").agg(F.min("price").alias("price")))

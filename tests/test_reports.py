@@ -4,10 +4,13 @@ from datetime import date
 
 import pytest
 
+from instalake import schemas
 from instalake.plans.lending import sql as lending_sql
 from instalake.plans.lending.batches import decided_applications
 from instalake.plans.lending.reports import applicant_profiles, outcome_cube, summarize_outcomes
-from tests.support import assert_matches_sql, assert_same_rows, at, shuffles_of, write_tables
+from instalake.plans.pricing import sql as pricing_sql
+from instalake.plans.pricing.trend import market_price_trend, price_levels
+from tests.support import assert_matches_sql, assert_same_rows, at, plan_of, shuffles_of, table, write_tables
 
 LOOKUPS = {
     "blacklist": [(1, "listed", None), (1, "listed", None), (2, None, None)],
@@ -24,6 +27,13 @@ ODD_APPLICATIONS = [
     (6, at(days=2), "", "", 1, 90.0, None),
     (7, at(), "x", None, 2, 900.0, None),
 ]
+ODD_CRAWLS = [
+    [("A one", "100", "S"), ("A one", "100", "S"), ("A one", "900", "S"), (" two", "10", ""), ("A one", "1", None)],
+    [("A one", "250", "S"), ("A one", "200", "S"), ("A one", "0", "S"), (" two", "5", ""), ("A one", "2", None)],
+    [("A one", None, "S"), ("", "5", "S"), (None, "5", "S")],
+    [("A one", "300", "S"), ("", "5", "S")],
+]
+ODD_OFFERS = [(at(days=day), *offer, None, None) for day, crawl in enumerate(ODD_CRAWLS) for offer in crawl]
 
 
 @pytest.fixture(params=["small", "huge"])
@@ -34,7 +44,7 @@ def either_size(request):
 
 @pytest.fixture
 def odd_dir(spark, tmp_path):
-    return write_tables(tmp_path, {**LOOKUPS, "applications": ODD_APPLICATIONS})
+    return write_tables(tmp_path, {**LOOKUPS, "applications": ODD_APPLICATIONS, "offers": ODD_OFFERS})
 
 
 @pytest.fixture
@@ -92,3 +102,33 @@ def test_cube_of_null_empty_and_repeated_rows(spark, either_size, odd_dir):
 def test_the_cube_counts_a_hot_person_once(spark, as_if_huge, hot_dir):
     assert_matches_sql(outcome_cube(spark, hot_dir), lending_sql.OUTCOME_CUBE, hot_dir)
     assert_matches_sql(summarize_outcomes(decided_applications(spark, hot_dir)), lending_sql.OUTCOME_CUBE, hot_dir)
+
+
+def test_the_price_trend_shuffles_titles_once(spark, odd_dir):
+    with_titles = [shuffle for shuffle in shuffles_of(market_price_trend(spark, odd_dir)) if "title" in shuffle[1]]
+    assert with_titles == [({"title", "seller"}, {"title", "seller", "crawl_no", "price"})]
+
+
+def test_price_trend_of_null_empty_and_repeated_rows(spark, either_size):
+    offers = table(spark, schemas.OFFERS, [*ODD_OFFERS, (None, "A one", "50", "S", None, None)])
+    expected = [
+        ("brand", "A", at(), 0, 1.0, 100.0),
+        ("brand", "A", at(days=1), 1, 2.0, 200.0),
+        ("brand", "A", at(days=3), 0, 1.0, 200.0),
+        ("brand", "", at(), 0, 1.0, 100.0),
+        ("brand", "", at(days=1), 1, 0.5, 50.0),
+        ("crawl", None, at(), 0, 1.0, 100.0),
+        ("crawl", None, at(days=1), 2, 1.0, 100.0),
+        ("crawl", None, at(days=3), 0, 1.0, 100.0),
+    ]
+    assert_same_rows(price_levels(offers), expected)
+
+
+def test_the_price_trend_reduces_a_hot_item_before_shuffling_it(spark, as_if_huge, tmp_path):
+    offers = [
+        (at(days=n % 5), f"B {n % 97}" if n % 3 else "A hot", str(100 + n % 211), "S", None, None) for n in range(1200)
+    ]
+    folder = write_tables(tmp_path, {"offers": offers})
+    trend = market_price_trend(spark, folder)
+    assert "partial_min(price" in plan_of(trend)
+    assert_matches_sql(trend, pricing_sql.PRICE_LEVELS, folder)
